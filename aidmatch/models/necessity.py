@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aidmatch.functions.text import is_filled, words
 from aidmatch.models.holdout import Holdout
+from aidmatch.operators.frames import with_costly_columns
 
 # Hashing fixes the model's size without dropping any word.
 _HASHED_TERMS = 2**15
@@ -17,7 +18,8 @@ _HASHED_TERMS = 2**15
 def _with_terms(calls: DataFrame) -> DataFrame:
     said = F.col("_words")
     word_pairs = F.zip_with(said, F.slice(said, 2, F.size(said)), lambda first, second: F.concat_ws(" ", first, second))
-    return calls.where(is_filled("message")).withColumn("_words", words("message")).withColumn("terms", F.array_union(said, word_pairs))
+    worded = with_costly_columns(calls.where(is_filled("message")), _words=words("message"))
+    return worded.withColumn("terms", F.array_union(said, word_pairs))
 
 
 def training_calls(calls: DataFrame, holdout: Holdout) -> DataFrame:

@@ -24,8 +24,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this application's scratch folder."""
     application = spark.sparkContext.applicationId
     if application not in _by_application:
-        own = OwnFolders(spark)
-        _by_application[application] = own, own.make(_shared_folder(spark), "aidmatch")
+        shared, own = _shared_folder(spark), OwnFolders(spark)
+        _by_application[application] = own, own.make(shared, "aidmatch")
     return f"{_by_application[application][1]}/{label}-{uuid4().hex}"
 
 

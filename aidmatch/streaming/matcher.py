@@ -7,7 +7,7 @@ Live and replayed results therefore come from the same code, and neither depends
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +106,7 @@ def _start(
         for row in seen:
             clock[row.type] = max(row.second, clock.get(row.type, row.second))
         until = max(since, _first_open_window(clock, settings, policy))
-        version.notes.update(clock=clock, first_open=until)
+        version.notes.update(clock=clock, first_open=until, policy=asdict(policy))
 
         pool = messages.valid_records(decoded.where(F.isnull("route")))
         if previous:
@@ -124,6 +124,9 @@ def _start(
 
     require(**{f"{side} topic": topics.get(side) for side in SIDES})
     spark = topics[schemas.REQUEST].sparkSession
+    resumed = Versions(spark, settings.batches).latest()
+    if resumed and resumed.notes["policy"] != asdict(policy):
+        raise ValueError(f"the checkpoint's windows were cut under another policy: {resumed.notes['policy']}")
     rows = stack(*(topics[side] for side in SIDES), heartbeats(spark, settings))
     return append_each_batch(rows, step, tables, settings)
 

@@ -97,7 +97,8 @@ def caller_sessions(topics: Mapping[str, DataFrame], settings: StreamSettings, g
     """Each phone's bursts of messages per topic. A pause of more than ``gap_seconds`` starts a new one."""
     with_phone = (parse(deliveries, ["phone"]).where(is_filled("phone")) for deliveries in topics.values())
     return (
-        watermarked(with_phone, settings)
+        # A message at a session's very end still joins it, so the clock must be past that end.
+        watermarked(with_phone, settings, behind_seconds=1)
         .groupBy("type", "phone", F.session_window("publish_ts", f"{gap_seconds} seconds"))
         .agg(
             F.min("publish_ts").alias("first_ts"),

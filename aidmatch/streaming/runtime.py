@@ -75,12 +75,17 @@ def heartbeats(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     return beats.withColumn("type", F.lit(HEARTBEAT))
 
 
-def watermarked(topics: Iterable[DataFrame], settings: StreamSettings) -> DataFrame:
-    """Streams with ``type`` and ``publish_ts`` as one, under a watermark that heartbeats move as well."""
+def watermarked(topics: Iterable[DataFrame], settings: StreamSettings, behind_seconds: int = 0) -> DataFrame:
+    """Streams with ``type`` and ``publish_ts`` as one, under a watermark ``behind_seconds`` behind the clock.
+
+    Spark stores only the combined watermark. After a restart it moves again once every topic has had a
+    message, or with the next heartbeat.
+    """
     topics = list(topics)
     lateness = F.make_dt_interval(secs=F.lit(settings.lateness_seconds))
     beats = heartbeats(topics[0].sparkSession, settings).withColumn("publish_ts", F.col("publish_ts") + lateness)
-    marked = (stack(rows, beats).withWatermark("publish_ts", f"{settings.lateness_seconds} seconds") for rows in topics)
+    delay = f"{settings.lateness_seconds + behind_seconds} seconds"
+    marked = (stack(rows, beats).withWatermark("publish_ts", delay) for rows in topics)
     # A filter that does not name the event time would be pushed below the watermark and hide the beats.
     is_message = F.nullif(F.col("type"), F.when(F.isnotnull("publish_ts"), HEARTBEAT)).isNotNull()
     return stack(*marked).where(is_message)

@@ -18,7 +18,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
             if (path := Path(data_dir, f"{table}.parquet")).exists():
-                database.read_parquet(str(path)).create_view(table)
+                # Copied and not viewed: Parquet's statistics leave out NaN, and DuckDB would filter by them.
+                database.read_parquet(str(path)).create(table)
         return pa.table(database.sql(statement))
 
 
