@@ -15,7 +15,7 @@ MICROS_PER_SECOND = 1_000_000
 _WIRE_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
 
 
-def period_of(instant: Column | str, seconds: int = MINUTE) -> Column:
+def period_of(instant: Column | str, seconds: Column | int = MINUTE) -> Column:
     """The number of the period that holds ``instant``."""
     return F.floor(F.unix_seconds(instant) / seconds)
 

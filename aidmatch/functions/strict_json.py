@@ -7,7 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FAILED = "_corrupt_record"
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAILED}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": _FAILED,
+}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
@@ -33,10 +38,12 @@ def parse_object(text: Column, fields: Mapping[str, str], defaults: Mapping[str,
     fields: one applies where its field is absent, while an explicit null stays null.
     """
     schema = ", ".join(f"`{name}` {kind}" for name, kind in {**fields, _FAILED: "STRING"}.items())
-    opening = json.dumps(defaults, separators=(",", ":"))[:-1] + ("," if defaults else "")
-    after_brace = F.octet_length(F.substring_index(text, "{", 1)) + 2
-    own_fields = F.substring(text.cast("binary"), after_brace, F.octet_length(text)).cast("string")
-    return F.from_json(F.when(opens_object(text), F.concat(F.lit(opening), own_fields)), schema, _OPTIONS)
+    if defaults:
+        opening = json.dumps(defaults, separators=(",", ":")).removesuffix("}") + ","
+        after_brace = F.octet_length(F.substring_index(text, "{", 1)) + 2
+        own_fields = F.substring(text.cast("binary"), after_brace, F.octet_length(text)).cast("string")
+        text = F.when(opens_object(text), F.concat(F.lit(opening), own_fields))
+    return F.from_json(text, schema, _OPTIONS)
 
 
 def parsed_cleanly(parsed: Column) -> Column:
@@ -90,5 +97,9 @@ def field_kinds(marked: Column) -> Column:
         return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("kind"))
 
     names, entries = F.map_keys(marked), F.map_entries(marked)
-    last_of_each = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"]))
-    return F.transform(F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each), describe)
+    last_of_each = F.filter(
+        entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"])
+    )
+    return F.transform(
+        F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each), describe
+    )

@@ -6,9 +6,9 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNICODE_SPACE = r"\p{IsWhite_Space}"
-# What the form strips: Unicode white space and the four ASCII separator controls.
-FORM_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# What the form strips: Unicode white space, which ends at U+3000, and the four ASCII separator controls.
+FORM_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+UNICODE_SPACE = FORM_SPACE.replace("\x1c\x1d\x1e\x1f", "")
 
 _BASIC_PLANE = range(0x80, 0x10000)
 
@@ -19,14 +19,13 @@ def is_filled(text: Column | str) -> Column:
 
 
 def strip(text: Column | str, space: str = FORM_SPACE) -> Column:
-    """Remove leading and trailing white space, of which ``trim`` knows only the plain blank."""
-    # The look-behind tries each inner run of spaces once, which keeps long texts linear.
-    return F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
+    """Remove leading and trailing white space of any kind, not only blanks."""
+    return F.btrim(text, F.lit(space))
 
 
 def is_blank(text: Column | str) -> Column:
     """True if the value is null, empty or only white space."""
-    return ~is_filled(strip(text))
+    return ~is_filled(F.ltrim(text, F.lit(FORM_SPACE)))
 
 
 def clean_message(text: Column | str) -> Column:

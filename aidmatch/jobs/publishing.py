@@ -13,7 +13,9 @@ def route_registrations(registrations: DataFrame, cities: DataFrame, need_labels
     """Split registrations into envelopes for each side's topic and the ``rejected`` rest."""
     validated = validate(registrations, cities, need_labels)
     accepted = encode(validated)
-    routes = {side: to_envelopes(accepted.where(F.col("topic") == side), "registration_id", "submitted_ts") for side in SIDES}
+    routes = {
+        side: to_envelopes(accepted.where(F.col("topic") == side), "registration_id", "submitted_ts") for side in SIDES
+    }
     return routes | {"rejected": rejected(validated)}
 
 

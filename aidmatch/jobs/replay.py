@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aidmatch.operators import matching, messages, outcomes
 from aidmatch.operators.matching import STANDARD, RetryPolicy
 from aidmatch.sources.scratch import materialize, store
+from aidmatch.sources.tables import spread
 from aidmatch.sources.topics import Topics, require
 from aidmatch.sources.versions import Version, Versions
 
@@ -23,7 +24,7 @@ def replay(spark: SparkSession, topics: Topics, output: str, policy: RetryPolicy
     - ``records``: every record with its fate.
     """
     require(topics=topics, output=output)
-    decoded = messages.decode(topics.read(spark))
+    decoded = messages.decode(spread(topics.read(spark), "message_id"))
     decoded = materialize(decoded.withColumn("value", F.when(F.isnotnull("reason"), F.col("value"))), "decoded")
 
     runs = Versions(spark, output)

@@ -50,5 +50,10 @@ def forecast(calls: DataFrame, holdout: Holdout, half_life_days: float = 14.0) -
         .withColumn("day", F.explode(test_days))
         .join(daily, ["city", "day"], "left")
         .withColumn("forecast", F.col("level") * factor)
-        .select("city", F.date_from_unix_date("day").alias("day"), F.coalesce("actual", F.lit(0)).alias("actual"), "forecast")
+        .select(
+            "city",
+            F.date_from_unix_date("day").alias("day"),
+            F.coalesce("actual", F.lit(0)).alias("actual"),
+            "forecast",
+        )
     )

@@ -26,7 +26,9 @@ _MOST_ITERATIONS = 300
 
 def trusted_points(unmatched: DataFrame, cities: DataFrame, tolerance_degrees: float = 0.05) -> DataFrame:
     """The coordinates of the expired requests that lie at the city they name."""
-    near_centre = (F.abs(F.col(f"affected_{axis}") - F.col("site_place")[axis]) <= tolerance_degrees for axis in COORDINATES)
+    near_centre = (
+        F.abs(F.col(f"affected_{axis}") - F.col("site_place")[axis]) <= tolerance_degrees for axis in COORDINATES
+    )
     located = unmatched.where(is_request()).join(city_sites(cities).withColumnRenamed("site", "city"), "city")
     return located.where(all_of(near_centre)).select(*(F.col(f"affected_{axis}").alias(axis) for axis in COORDINATES))
 
@@ -61,7 +63,9 @@ def _starting_places(summary: np.ndarray, sites: int, seed: int) -> list[Place]:
             before, owner = owner, squared_distances(centres).argmin(axis=1)
             if np.array_equal(before, owner):
                 break
-            centres = np.array([np.average(cells[owner == n], axis=0, weights=weights[owner == n]) for n in np.unique(owner)])
+            centres = np.array(
+                [np.average(cells[owner == n], axis=0, weights=weights[owner == n]) for n in np.unique(owner)]
+            )
         return centres
 
     best = min((run() for _ in range(_STARTS)), key=lambda centres: weights @ squared_distances(centres).min(axis=1))
@@ -70,7 +74,9 @@ def _starting_places(summary: np.ndarray, sites: int, seed: int) -> list[Place]:
 
 def _catchments(points: DataFrame, places: list[Place]) -> list[Row]:
     """A row for each place that is some point's nearest, ties going to the first."""
-    distances = ", ".join(f"power(latitude - {latitude!r}D, 2) + power(longitude - {longitude!r}D, 2)" for latitude, longitude in places)
+    distances = ", ".join(
+        f"power(latitude - {latitude!r}D, 2) + power(longitude - {longitude!r}D, 2)" for latitude, longitude in places
+    )
     return (
         points.withColumn("distances", F.expr(f"array({distances})"))
         .withColumn("distance", F.array_min("distances"))
@@ -109,6 +115,8 @@ def choose_sites(points: DataFrame, sites: int = 20, tolerance_degrees: float =
             for row, place in zip(served, moved, strict=True)
         )
         if at_rest and not fresh and len(served) == len(places):
-            return spark.createDataFrame(sorted((row.place + 1, *places[row.place], row.requests) for row in served), schema)
+            return spark.createDataFrame(
+                sorted((row.place + 1, *places[row.place], row.requests) for row in served), schema
+            )
         places = moved + fresh
     raise RuntimeError(f"the sites did not come to rest in {_MOST_ITERATIONS} iterations")

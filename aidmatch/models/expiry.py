@@ -56,7 +56,9 @@ def describe_requests(records: DataFrame) -> DataFrame:
         "time_of_day_sin": F.sin(angle),
         "time_of_day_cos": F.cos(angle),
     }
-    described = settle(cohorts(records, extra=[F.min("publish_ts").alias("first_ts")])).withColumns(history).where(is_request())
+    described = (
+        settle(cohorts(records, extra=[F.min("publish_ts").alias("first_ts")])).withColumns(history).where(is_request())
+    )
     offer_waiting = (F.col("offer_held_until") >= arrival) | (F.col("first_offer_ts") <= F.col("publish_ts"))
     return (
         join_on(with_wait(records.where(is_request())), described, COHORT)
@@ -77,7 +79,9 @@ def _with_vector(requests: DataFrame) -> DataFrame:
 
 def train(requests: DataFrame, holdout: Holdout, model_path: str) -> None:
     """Fit and store a logistic regression on the described requests whose wait ended before the test days."""
-    examples = requests.where(F.col("known_ts") <= holdout.start).select(F.col("expired").cast("double").alias("label"), *FEATURES)
+    examples = requests.where(F.col("known_ts") <= holdout.start).select(
+        F.col("expired").cast("double").alias("label"), *FEATURES
+    )
     # One blank example of each outcome keeps the fit finite when the history is one-sided or empty.
     prior = requests.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     regression = LogisticRegression(family="binomial", regParam=0.01, maxIter=25, tol=1e-3)

@@ -29,7 +29,10 @@ def _phrases(message: str, most_words: int) -> Column:
         said, content = clause["said"], clause["content"]
 
         def starting(first: Column, index: Column) -> Column:
-            return F.transform(F.slice(content, index + 1, most_words), lambda last: F.array_join(F.slice(said, first, last - first + 1), " "))
+            return F.transform(
+                F.slice(content, index + 1, most_words),
+                lambda last: F.array_join(F.slice(said, first, last - first + 1), " "),
+            )
 
         return F.flatten(F.transform(content, starting))
 
@@ -37,7 +40,9 @@ def _phrases(message: str, most_words: int) -> Column:
         content = F.array_compact(F.transform(said, lambda word, index: F.when(~word.isin(SMALL_WORDS), index + 1)))
         return F.struct(said.alias("said"), content.alias("content"))
 
-    clauses = F.transform(F.regexp_extract_all(F.lower(message), F.lit(_CLAUSE), 0), lambda clause: F.split(clause, r"\h+"))
+    clauses = F.transform(
+        F.regexp_extract_all(F.lower(message), F.lit(_CLAUSE), 0), lambda clause: F.split(clause, r"\h+")
+    )
     found = F.flatten(F.transform(F.transform(clauses, with_content_positions), of_clause))
     return F.array_union(found, F.array(F.lit(_EVERY_MESSAGE)))
 
@@ -45,7 +50,10 @@ def _phrases(message: str, most_words: int) -> Column:
 def _parts(phrase: str) -> Column:
     """A phrase without its first content word, and without its last."""
     small = "|".join(SMALL_WORDS)
-    return F.array(F.regexp_replace(phrase, rf"\A\S+ (?:(?:{small}) )*+", ""), F.regexp_replace(phrase, rf"(?: (?:{small})(?= ))*+ \S+\z", ""))
+    return F.array(
+        F.regexp_replace(phrase, rf"\A\S+ (?:(?:{small}) )*+", ""),
+        F.regexp_replace(phrase, rf"(?: (?:{small})(?= ))*+ \S+\z", ""),
+    )
 
 
 def find_themes(requests: DataFrame, least_requests: int = 5, most_words: int = 4, mostly: float = 0.7) -> DataFrame:
@@ -64,11 +72,16 @@ def find_themes(requests: DataFrame, least_requests: int = 5, most_words: int =
     )
     theme = Window.partitionBy("theme")
     counted = filed.withColumns(
-        {"requests": F.sum("filed").over(theme), "rank": F.row_number().over(theme.orderBy(F.desc("filed"), F.asc_nulls_last("necessity")))}
+        {
+            "requests": F.sum("filed").over(theme),
+            "rank": F.row_number().over(theme.orderBy(F.desc("filed"), F.asc_nulls_last("necessity"))),
+        }
     )
     counted = materialize(counted.where(F.col("requests") >= least_requests), "phrases")
     is_phrase = F.col("theme") != _EVERY_MESSAGE
-    overall = counted.where(~is_phrase).select("necessity", F.col("filed").alias("all_filed"), F.col("requests").alias("all_requests"))
+    overall = counted.where(~is_phrase).select(
+        "necessity", F.col("filed").alias("all_filed"), F.col("requests").alias("all_requests")
+    )
     phrases = counted.where(is_phrase & (F.col("rank") == 1))
 
     inside = (

@@ -97,7 +97,9 @@ def _serve_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _served(runs: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} {'STRING' if kind is str else 'BIGINT'}" for name, kind in _SERVED.items())
-    in_order = runs.select(*_STRETCH, *Run._fields).repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "arrival", "place")
+    in_order = (
+        runs.select(*_STRETCH, *Run._fields).repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "arrival", "place")
+    )
     return in_order.mapInArrow(_serve_partition, schema)
 
 
@@ -114,7 +116,10 @@ def _with_places(records: DataFrame) -> DataFrame:
 
 def _runs(placed: DataFrame, runs_per_stretch: int) -> DataFrame:
     """The runs, each with its ``stretch``, numbered from 1 per key."""
-    runs = placed.groupBy(*MATCH_KEY, "type", "arrival", F.col("run").alias("place"), "deadline").agg(F.count("*").alias("size"))
+    runs = (
+        placed.groupBy(*MATCH_KEY, "type", "arrival", F.col("run").alias("place"), "deadline")
+        .agg(F.count("*").alias("size"))
+    )
     timeline = Window.partitionBy(*MATCH_KEY)
     runs_before = F.sum("count").over(timeline.orderBy("arrival")) - F.col("count")
     stretches = (
@@ -159,7 +164,13 @@ def assign(records: DataFrame, policy: RetryPolicy = STANDARD, runs_per_stretch:
     spans = _spans(materialize(_runs(placed, runs_per_stretch), "runs")).select(*MATCH_KEY, *Span._fields)
     pairs = spans.withColumn("_offset", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pairs") - 1)))
     for side, role in ((REQUEST, "request"), (OFFER, "offer")):
-        seats = placed.where(F.col("type") == side).select(*MATCH_KEY, "arrival", "place", F.col("message_id").alias(f"{role}_message_id"))
-        seated = pairs.withColumns({"arrival": F.col(f"{role}_arrival"), "place": F.col(f"{role}_place") + F.col("_offset")})
+        seats = placed.where(F.col("type") == side).select(
+            *MATCH_KEY, "arrival", "place", F.col("message_id").alias(f"{role}_message_id")
+        )
+        seated = pairs.withColumns(
+            {"arrival": F.col(f"{role}_arrival"), "place": F.col(f"{role}_place") + F.col("_offset")}
+        )
         pairs = join_on(seated, seats, ["arrival", "place", *MATCH_KEY])
-    return pairs.select("request_message_id", "offer_message_id", policy.start_of("window").alias("window_start"), *MATCH_KEY)
+    return pairs.select(
+        "request_message_id", "offer_message_id", policy.start_of("window").alias("window_start"), *MATCH_KEY
+    )

@@ -32,11 +32,15 @@ def _with_shared_fields(calls: DataFrame, side: str) -> DataFrame:
     )
 
 
-def request_messages(calls: DataFrame, cities: DataFrame, unknown_centre: tuple[float, float] = UNKNOWN_CENTRE) -> DataFrame:
+def request_messages(
+    calls: DataFrame, cities: DataFrame, unknown_centre: tuple[float, float] = UNKNOWN_CENTRE
+) -> DataFrame:
     """Calls for help with their twelve fields and the JSON ``value``, placed by their city's centre."""
     place = {
         axis: finite(F.col(offset) + F.coalesce(finite(F.col(axis)), F.lit(fallback)))
-        for axis, offset, fallback in zip(("latitude", "longitude"), ("lat_offset", "lon_offset"), unknown_centre, strict=True)
+        for axis, offset, fallback in zip(
+            ("latitude", "longitude"), ("lat_offset", "lon_offset"), unknown_centre, strict=True
+        )
     }
     placed = _with_shared_fields(calls.join(cities, "city", "left"), REQUEST).withColumns(place)
     return placed.select("request_id", "created_ts", *REQUEST_FIELDS, to_object(*REQUEST_FIELDS).alias("value"))

@@ -44,5 +44,5 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     hinted: Spark broadcasts a side only when its size is under the session's threshold.
     """
     theirs = {key: f"_right_{key}" for key in keys}
-    same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items())
-    return left.join(right.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+    same = " AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items())
+    return left.join(right.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())

@@ -18,8 +18,9 @@ Settled cohorts and records have these further columns:
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import MINUTE, period_end, period_of, period_start
@@ -49,12 +50,6 @@ class RetryPolicy:
         """The window of a record's ``publish_ts``."""
         return period_of("publish_ts", self.window_seconds)
 
-    def deadline(self) -> Column:
-        """The last window in which a record is tried, given the attempts it has had."""
-        last_window = _LAST_SECOND // self.window_seconds
-        retries = self.max_attempts - 1 - F.greatest("processed", F.lit(-last_window))
-        return F.greatest(self.arrival(), F.least(self.arrival() + F.greatest(retries, F.lit(0)), F.lit(last_window)))
-
     def start_of(self, window: str) -> Column:
         return period_start(F.col(window), self.window_seconds)
 
@@ -70,9 +65,16 @@ def partners() -> Column:
     return F.when(is_request(), F.col("offers")).otherwise(F.col("requests"))
 
 
+def wait_columns(window_seconds: Column, max_attempts: Column) -> dict[str, Column]:
+    """The first and the last window in which a record is tried, given the attempts it has had."""
+    arrival, last_window = period_of("publish_ts", window_seconds), F.floor(_LAST_SECOND / window_seconds)
+    retries = F.greatest(max_attempts - 1 - F.greatest("processed", -last_window), F.lit(0))
+    return {"arrival": arrival, "deadline": F.greatest(arrival, F.least(arrival + retries, last_window))}
+
+
 def with_wait(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
     """Add each record's ``arrival`` and ``deadline``."""
-    return records.withColumns({"arrival": policy.arrival(), "deadline": policy.deadline()})
+    return records.withColumns(wait_columns(F.lit(policy.window_seconds), F.lit(policy.max_attempts)))
 
 
 def cohorts(records: DataFrame, policy: RetryPolicy = STANDARD, extra: Sequence[Column] = ()) -> DataFrame:
@@ -80,8 +82,9 @@ def cohorts(records: DataFrame, policy: RetryPolicy = STANDARD, extra: Sequence[
     return with_wait(records, policy).groupBy(*COHORT).agg(F.count("*").alias("records"), *extra)
 
 
-def _with_meetings(waiting: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``meets``: whether both sides wait in the window in which a cohort arrives.
+@cache
+def _meeting_steps(key: tuple[str, ...]) -> list[dict[str, Column]]:
+    """Columns that lead, one step after the other, to ``_meets``: do both sides wait as a cohort arrives?
 
     They do if both arrive in it. The other windows of a key form *turns*, runs of arrivals of one side.
     Only a turn's opening window can be a meeting, and only with records of the turn before:
@@ -98,10 +101,11 @@ def _with_meetings(waiting: DataFrame, key: Sequence[str]) -> DataFrame:
     before = timeline.rangeBetween(Window.unboundedPreceding, -1)
     arrival, never = F.col("arrival"), F.lit(-(2**63))
 
-    def latest(side: Column, frame) -> Column:
+    def latest(side: Column, frame: WindowSpec) -> Column:
         return F.coalesce(F.max(F.when(side, arrival)).over(frame), never)
 
     def still_waits(among: Column) -> Column:
+        """Whether one of these cohorts of the latest earlier turn has not yet passed its deadline."""
         longest = F.max(F.struct("_turn", F.when(among, F.col("deadline")).alias("deadline"))).over(before)
         return F.coalesce(longest["deadline"] >= arrival, F.lit(False))
 
@@ -110,32 +114,42 @@ def _with_meetings(waiting: DataFrame, key: Sequence[str]) -> DataFrame:
     own_previous = F.when(is_request(), latest(is_request(), before)).otherwise(latest(is_offer(), before))
     two_sided, opens = F.col("_turn") == arrival, F.col("_own_previous") <= F.col("_turn")
     requests_meet = F.when(still_waits(~opens), is_request()).when(~still_waits(~two_sided), is_offer())
-    return (
-        waiting.withColumns({"_turn": turn, "_own_previous": own_previous})
-        .withColumn("_decided", F.when(opens, requests_meet))
-        .withColumn("_requests_meet", F.last("_decided", ignorenulls=True).over(so_far))
-        .withColumn("meets", two_sided | (opens & (F.col("_requests_meet") == is_request())))
-        .drop("_turn", "_own_previous", "_decided", "_requests_meet")
-    )
-
-
-def settle(waiting: DataFrame, key: Sequence[str] = MATCH_KEY) -> DataFrame:
-    """Add the fate of each cohort: it pairs at its key's next meeting, unless its deadline comes first."""
-    backwards = Window.partitionBy(*key).orderBy(F.desc("arrival"))
-    group = Window.partitionBy(*key, "_meeting")
-    matched = F.col("matched")
+    own_side_meets = F.last("_requests_meet", ignorenulls=True).over(so_far) == is_request()
+    return [
+        {"_turn": turn, "_own_previous": own_previous},
+        {"_requests_meet": F.when(opens, requests_meet)},
+        {"_meets": two_sided | (opens & own_side_meets)},
+    ]
+
+
+@cache
+def _fate_steps(key: tuple[str, ...]) -> list[dict[str, Column]]:
+    """Columns that lead from ``_meets`` to the fate."""
+    before = Window.partitionBy(*key).orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
+    # A meeting leaves nobody waiting, so those who came since the same meeting all face the same next one.
+    group = Window.partitionBy(*key, "_last_meeting")
+    meeting = F.max(F.when(F.col("_meets"), F.col("arrival")))
+    matched = F.coalesce(F.col("_next_meeting") <= F.col("deadline"), F.lit(False))
 
     def group_size(side: Column) -> Column:
         return F.when(matched, sum_if(matched & side, "records").over(group)).otherwise(0)
 
-    return (
-        _with_meetings(waiting, key)
-        .withColumn("_meeting", F.min(F.when(F.col("meets"), F.col("arrival"))).over(backwards))
-        .withColumn("matched", F.coalesce(F.col("_meeting") <= F.col("deadline"), F.lit(False)))
-        .withColumn("settled", F.least("_meeting", "deadline"))
-        .withColumns({"requests": group_size(is_request()), "offers": group_size(is_offer())})
-        .drop("meets", "_meeting")
-    )
+    return [
+        {"_last_meeting": meeting.over(before)},
+        {"_next_meeting": meeting.over(group)},
+        {
+            "matched": matched,
+            "settled": F.least("_next_meeting", "deadline"),
+            "requests": group_size(is_request()),
+            "offers": group_size(is_offer()),
+        },
+    ]
+
+
+def settle(waiting: DataFrame, key: tuple[str, ...] = MATCH_KEY) -> DataFrame:
+    """Add the fate of each cohort: it pairs at its key's next meeting, unless its deadline comes first."""
+    steps = _meeting_steps(key) + _fate_steps(key)
+    return reduce(lambda rows, step: rows.withColumns(step), steps, waiting).select(*waiting.columns, *FATE)
 
 
 def fates(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:

@@ -25,7 +25,9 @@ def _word(column: str, words: int) -> Column:
 def _mask(column: str) -> Column:
     # Each bit is chosen by the next six bits of a second hash.
     second_hash = f"xxhash64(`{column}`, 1)"
-    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({second_hash}, {6 * n}) & 63))" for n in range(_BITS_PER_VALUE)))
+    return F.expr(
+        " | ".join(f"shiftleft(1L, int(shiftright({second_hash}, {6 * n}) & 63))" for n in range(_BITS_PER_VALUE))
+    )
 
 
 def summarize(values: DataFrame, column: str) -> DataFrame:

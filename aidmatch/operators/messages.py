@@ -6,6 +6,7 @@ invalid one gets a reason instead.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,12 @@ _ID_FIELDS = {REQUEST: "affected_id", OFFER: "volunteer_id"}
 _LARGEST_COUNTER = 2**63 - 1
 
 
+@cache
 def is_request() -> Column:
     return F.col("type") == REQUEST
 
 
+@cache
 def is_offer() -> Column:
     return F.col("type") == OFFER
 
@@ -53,57 +56,71 @@ def _coordinate(sent: Column) -> Column:
     return F.when(is_number, sent.try_cast("double"))
 
 
-def _counter(sent: Column, text: Column) -> Column:
-    """The counter if it is written as an integer, else null. One beyond 64 bits saturates."""
-    size = sent.try_cast("double")
-    huge = (F.abs(size) >= _LARGEST_COUNTER) & F.get_json_object(text, "$.processed").rlike(r"\A-?[0-9]+\z")
-    saturated = F.when(size < 0, -_LARGEST_COUNTER).otherwise(_LARGEST_COUNTER)
-    return F.when(F.schema_of_variant(sent) == "BIGINT", sent.try_cast("long")).when(huge, saturated)
+def _is_integer(sent: Column, text: Column) -> Column:
+    """True if the counter is written as an integer. Beyond 64 bits only the message's text can tell."""
+    huge = F.abs(sent.try_cast("double")) >= _LARGEST_COUNTER
+    all_digits = F.get_json_object(text, "$.processed").rlike(r"\A-?[0-9]+\z")
+    kind = F.schema_of_variant(sent)
+    return F.coalesce((kind == "BIGINT") | ((kind != "STRING") & huge & all_digits), F.lit(False))
 
 
-def decode(deliveries: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
-    """Add the payload's fields to tagged deliveries, and a ``reason`` that is null for valid ones.
+def _counter(sent: Column) -> Column:
+    """An integer counter's value, 0 if there is none. One beyond 64 bits saturates."""
+    saturated = F.signum(sent.try_cast("double")).try_cast("long") * _LARGEST_COUNTER
+    return F.coalesce(sent.try_cast("long"), saturated, F.lit(0))
 
-    The key and the counter are always read. ``details`` names the other fields to read, since Catalyst
-    cannot prune them from a strict parse. An absent text field gives ``''``, an explicit null stays
-    null, and other values give their JSON text. A coordinate that is no JSON number is null.
-    """
+
+@cache
+def _parsing(details: frozenset[str]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The costly columns that parse ``_text``, and the record's fields in terms of those."""
     texts = [name for name in TEXTS if name in details]
     coordinates = [name for name in COORDINATES if name in details]
     ids = list(_ID_FIELDS.values()) if "person_id" in details else []
     types = dict.fromkeys([*MATCH_KEY, *texts, *ids], "STRING") | dict.fromkeys(["processed", *coordinates], "VARIANT")
-    defaults = dict.fromkeys([*texts, *ids], "")
 
     text, payload = F.col("_text"), F.col("_payload")
-    clean = strict_json.parsed_cleanly(payload)
-    no_counter = payload["processed"].isNull() & (clean | ~strict_json.has_fields(text, ["processed"]))
+    parsing = {
+        "_payload": strict_json.parse_object(text, types, defaults=dict.fromkeys([*texts, *ids], "")),
+        "_one_value": strict_json.is_one_value(text),
+    }
     fields = {name: payload[name] for name in [*MATCH_KEY, *texts]}
     fields |= {name: _coordinate(payload[name]) for name in coordinates}
-    fields["processed"] = F.when(no_counter, 0).otherwise(_counter(payload["processed"], text))
+    fields["processed"] = _counter(payload["processed"])
     if ids:
-        fields["person_id"] = F.when(is_request(), payload[ids[0]]).otherwise(payload[ids[1]])
+        fields["person_id"] = F.when(is_request(), payload[_ID_FIELDS[REQUEST]]).otherwise(payload[_ID_FIELDS[OFFER]])
+    return parsing, {name: fields[name] for name in FIELDS if name in fields}
+
 
-    null_in_key = any_of(F.isnull(name) for name in MATCH_KEY)
-    reason = (
+@cache
+def _reason() -> Column:
+    """The first fault of a parsed message. The text is only looked at again where the parse leaves doubt."""
+    text, payload = F.col("_text"), F.col("_payload")
+    clean = strict_json.parsed_cleanly(payload)
+    null_in_key = any_of(payload[name].isNull() for name in MATCH_KEY)
+    no_counter = payload["processed"].isNull() & (clean | ~strict_json.has_fields(text, ["processed"]))
+    return (
         F.when(~F.col("_filled"), "empty")
         .when(text.isNull(), "bad_utf8")
         .when(~F.coalesce("_one_value", clean), "bad_json")
         .when(~strict_json.opens_object(text), "not_object")
         .when(null_in_key & ~strict_json.has_fields(text, MATCH_KEY), "missing_key")
-        .when(F.isnull("processed"), "bad_counter")
-    )
-    parsed = with_costly_columns(
-        deliveries.withColumns({"_filled": is_filled("value"), "_text": strict_json.utf8_text(F.col("value"))}),
-        _payload=strict_json.parse_object(text, types, defaults),
-        _one_value=strict_json.is_one_value(text),
-    )
-    return (
-        parsed.withColumns({name: fields[name] for name in FIELDS if name in fields})
-        .withColumn("reason", reason)
-        .drop("_filled", "_text", "_payload", "_one_value")
+        .when(~no_counter & ~_is_integer(payload["processed"], text), "bad_counter")
     )
 
 
+def decode(deliveries: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+    """Add the payload's fields to tagged deliveries, and a ``reason`` that is null for valid ones.
+
+    The key and the counter are always read. ``details`` names the other fields to read, since Catalyst
+    cannot prune them from a strict parse. An absent text field gives ``''``, an explicit null stays
+    null, and other values give their JSON text. A coordinate that is no JSON number is null.
+    """
+    parsing, fields = _parsing(frozenset(details))
+    texts = deliveries.withColumns({"_filled": is_filled("value"), "_text": strict_json.utf8_text(F.col("value"))})
+    parsed = with_costly_columns(texts, **parsing)
+    return parsed.withColumns({**fields, "reason": _reason()}).drop("_filled", "_text", *parsing)
+
+
 def valid_records(decoded: DataFrame) -> DataFrame:
     """The usable rows of ``decode`` as records."""
     fields = [name for name in FIELDS if name in decoded.columns]

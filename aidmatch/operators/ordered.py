@@ -19,7 +19,8 @@ def totals_as_of(probes: DataFrame, events: DataFrame, key: Sequence[str], amoun
 
     Both inputs have the ``key`` columns and a timestamp ``at``.
     """
-    rows = stack(events.select(*key, "at", *amounts), probes.withColumn("_probe", F.lit(True))).fillna(0, list(amounts))
+    events = events.groupBy(*key, "at").agg(*(F.sum(name).alias(name) for name in amounts))
+    rows = stack(events, probes.withColumn("_probe", F.lit(True))).fillna(0, list(amounts))
     rows = materialize(rows.withColumn("_minute", period_of("at")), "timeline")
 
     earlier = Window.partitionBy(*key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)

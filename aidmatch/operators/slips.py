@@ -1,8 +1,9 @@
-"""Find texts that are one slip of the pen apart, without comparing all pairs.
+"""Find texts that are one slip of the pen apart, without comparing all pairs of a group.
 
-Two different texts that become equal when the same position is struck out differ in just that place, and
-a text with one position struck out is one deletion away from itself. Joining on these remainders
-therefore yields true pairs only: the work follows the size of the answer, not that of the group.
+Two different texts that become equal when the same position is struck out differ in just that place, and a
+text that equals another with one position struck out is one deletion away from it. A join on hashes of
+these remainders therefore finds every such pair and, but for a rare collision, nothing else. Its work
+follows the length of the texts and the size of the answer, not the square of the group.
 """
 
 from collections.abc import Sequence
@@ -13,39 +14,31 @@ from pyspark.sql import functions as F
 from aidmatch.operators.frames import join_on
 
 
-def _digest(text: Column | str) -> Column:
-    """Stands in for a text in the shuffle, so that long texts cost no more there than short ones."""
-    return F.unhex(F.sha2(text, 256))
+def one_edit_apart(rows: DataFrame, group: Sequence[str], text: str, equal_lengths: bool = False) -> DataFrame:
+    """``(first_id, second_id, *group)`` for rows of a group whose ``text`` differs by one code point.
 
-
-def _with_company(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    shared = rows.groupBy(*group).count().where("count > 1").select(*group)
-    return join_on(rows, shared, group, "left_semi")
-
-
-def _remainders(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame:
-    struck = rows.withColumn("_position", F.explode(F.sequence(F.lit(1), F.length(text))))
-    return struck.select("id", *group, "_position", _digest(F.overlay(text, F.lit(""), "_position", 1)).alias("_rest"))
-
-
-def _pairs(left: DataFrame, right: DataFrame, group: Sequence[str], on: Sequence[str]) -> DataFrame:
-    joined = join_on(left, right.withColumnRenamed("id", "_other"), [*on, *group]).where(F.col("id") != F.col("_other"))
-    return joined.select(F.least("id", "_other").alias("first_id"), F.greatest("id", "_other").alias("second_id"), *group)
-
-
-def one_replacement_apart(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame:
-    """``(first_id, second_id, *group)`` for rows of a group whose ``text`` differs in exactly one position.
-
-    ``rows`` has a unique ``id``; ``text`` is not empty and is unique within its group.
+    ``rows`` is a stored table with a unique ``id``, and ``text`` is not empty and unique within its group.
+    If all texts have ``equal_lengths``, insertions and deletions need not be looked for.
     """
-    remainders = _remainders(_with_company(rows, group), group, text)
-    return _pairs(remainders, remainders, group, ["_rest", "_position"]).distinct()
-
 
-def one_edit_apart(rows: DataFrame, group: Sequence[str], text: str) -> DataFrame:
-    """Like ``one_replacement_apart``, and also for one code point inserted or deleted."""
-    rows = _with_company(rows, group)
-    remainders = _remainders(rows, group, text)
-    whole = rows.select("id", *group, _digest(text).alias("_rest"))
-    replaced = _pairs(remainders, remainders, group, ["_rest", "_position"])
-    return replaced.unionByName(_pairs(remainders, whole, group, ["_rest"])).distinct()
+    def remainder(position: Column, rest: Column | str) -> Column:
+        return F.xxhash64(*group, position, rest).alias("remainder")
+
+    shared = rows.groupBy(*group).count().where(F.col("count") > 1)
+    in_company = join_on(rows, shared, group, "left_semi")
+    struck = in_company.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
+    rest, anywhere = F.overlay(text, F.lit(""), "position", 1), F.lit(0)
+
+    replaced = struck.select(remainder(F.col("position"), rest), "id")
+    candidates = replaced.join(replaced.withColumnRenamed("id", "other"), "remainder")
+    if not equal_lengths:
+        whole = in_company.select(remainder(anywhere, text), F.col("id").alias("other"))
+        candidates = candidates.unionByName(struck.select(remainder(anywhere, rest), "id").join(whole, "remainder"))
+
+    ordered = (F.least("id", "other").alias("first_id"), F.greatest("id", "other").alias("second_id"))
+    pairs = candidates.where(F.col("id") != F.col("other")).select(*ordered).distinct()
+    first, second = (
+        rows.select(F.col("id").alias(f"{role}_id"), *group, F.col(text).alias(role)) for role in ("first", "second")
+    )
+    checked = join_on(join_on(pairs, first, ["first_id"]), second, ["second_id", *group])
+    return checked.where(F.levenshtein("first", "second", 1) == 1).select("first_id", "second_id", *group)

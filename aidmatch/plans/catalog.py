@@ -5,7 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidmatch.plans import alerts, estimates, intake, live, matching, models, needs, people, searches, service, topics, upkeep
+from aidmatch.plans import (
+    alerts,
+    estimates,
+    intake,
+    live,
+    matching,
+    models,
+    needs,
+    people,
+    searches,
+    service,
+    topics,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from aidmatch.operators.messages import parse
 from aidmatch.sources.folder import DataFolder
 from aidmatch.sources.scratch import materialize
+from aidmatch.sources.tables import spread
+
+
+def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries of both topics, for a query that parses them."""
+    return spread(DataFolder(spark, data_dir).deliveries, "message_id")
 
 
 def records(spark: SparkSession, data_dir: str, details: Sequence[str] = ()) -> DataFrame:
     """The valid messages of both topics with their key, their counter and ``details``, to be read once."""
-    return parse(DataFolder(spark, data_dir).deliveries, details)
+    return parse(payloads(spark, data_dir), details)
 
 
 def stored_records(spark: SparkSession, data_dir: str, details: Sequence[str] = ()) -> DataFrame:

@@ -44,7 +44,9 @@ def _publish_calls(data: DataFolder) -> Topics:
 def _of_each_call(data: DataFolder, *columns: Column | str) -> DataFrame:
     logs = ((data["feed_requests"], REQUEST, "request_id"), (data["feed_offers"], OFFER, "offer_id"))
     tagged = (
-        log.withColumns({"type": F.lit(side), "entry_id": F.col(entry), "person_id": text.format_person_id(side, f"{side}_no")})
+        log.withColumns(
+            {"type": F.lit(side), "entry_id": F.col(entry), "person_id": text.format_person_id(side, f"{side}_no")}
+        )
         for log, side, entry in logs
     )
     return stack(*tagged).select("type", "entry_id", *columns)
@@ -52,14 +54,20 @@ def _of_each_call(data: DataFolder, *columns: Column | str) -> DataFrame:
 
 def validate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each form submission is accepted, and why not."""
-    return _validated(DataFolder(spark, data_dir)).select("registration_id", F.isnull("reject_reason").alias("accepted"), "reject_reason")
+    return _validated(DataFolder(spark, data_dir)).select(
+        "registration_id", F.isnull("reject_reason").alias("accepted"), "reject_reason"
+    )
 
 
 def publish_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the registrations through the form's job and return the content of both topics."""
     data, folder = DataFolder(spark, data_dir), scratch_path(spark, "form")
     topics, settings = Topics.under(folder), StreamSettings(f"{folder}/checkpoint")
-    wait_for(start_form_intake(data.stream("registrations"), data["cities"], data["need_labels"], topics, f"{folder}/rejected", settings))
+    wait_for(
+        start_form_intake(
+            data.stream("registrations"), data["cities"], data["need_labels"], topics, f"{folder}/rejected", settings
+        )
+    )
     leading = [F.col("message_id").alias("registration_id"), F.col("type").alias("topic")]
     return _as_published(topics.read(spark), leading, registrations.MESSAGE_FIELDS)
 
@@ -68,14 +76,18 @@ def publish_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the logged calls for help and return the content of the request topic."""
     data, topic = DataFolder(spark, data_dir), scratch_path(spark, "requests")
     publishing.publish_request_calls(data["feed_requests"], data["cities"], topic)
-    return _as_published(read_table(spark, topic, ENVELOPE), [F.col("message_id").alias("request_id")], calls.REQUEST_FIELDS)
+    return _as_published(
+        read_table(spark, topic, ENVELOPE), [F.col("message_id").alias("request_id")], calls.REQUEST_FIELDS
+    )
 
 
 def publish_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the logged offers of help and return the content of the offer topic."""
     topic = scratch_path(spark, "offers")
     publishing.publish_offer_calls(DataFolder(spark, data_dir)["feed_offers"], topic)
-    return _as_published(read_table(spark, topic, ENVELOPE), [F.col("message_id").alias("offer_id")], calls.OFFER_FIELDS)
+    return _as_published(
+        read_table(spark, topic, ENVELOPE), [F.col("message_id").alias("offer_id")], calls.OFFER_FIELDS
+    )
 
 
 def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +100,9 @@ def form_to_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, publish and match all registrations, store the results, and tell what became of each."""
     data, folder = DataFolder(spark, data_dir), scratch_path(spark, "form")
     topics = Topics.under(folder)
-    publishing.publish_registrations(data["registrations"], data["cities"], data["need_labels"], topics, f"{folder}/rejected")
+    publishing.publish_registrations(
+        data["registrations"], data["cities"], data["need_labels"], topics, f"{folder}/rejected"
+    )
     settled = spark.read.parquet(replay(spark, topics, f"{folder}/results").path("records")).select(
         F.col("message_id").alias("registration_id"),
         F.when(F.col("matched"), "matched").otherwise("expired").alias("status"),
@@ -96,7 +110,9 @@ def form_to_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
         partners().alias("partners"),
     )
     rejected = spark.read.parquet(f"{folder}/rejected")
-    return stack(settled, rejected.select("registration_id", F.lit("rejected").alias("status"), F.lit(0).alias("partners")))
+    return stack(
+        settled, rejected.select("registration_id", F.lit("rejected").alias("status"), F.lit(0).alias("partners"))
+    )
 
 
 def feed_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +123,9 @@ def feed_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven message fields of each accepted registration, without publishing."""
-    return registrations.encode(_validated(DataFolder(spark, data_dir))).select("registration_id", *registrations.MESSAGE_FIELDS)
+    return registrations.encode(_validated(DataFolder(spark, data_dir))).select(
+        "registration_id", *registrations.MESSAGE_FIELDS
+    )
 
 
 def route_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +141,9 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lowercase_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registration's city, which keeps its case, and its time slot, which does not."""
-    return DataFolder(spark, data_dir)["registrations"].select("registration_id", "city", registrations.published_slot().alias("disponibility"))
+    return DataFolder(spark, data_dir)["registrations"].select(
+        "registration_id", "city", registrations.published_slot().alias("disponibility")
+    )
 
 
 def map_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +174,13 @@ def fold_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's time as logged and in the messages' format."""
-    return _of_each_call(DataFolder(spark, data_dir), "created_ts", clock.format_timestamp("created_ts").alias("timestamp"))
+    return _of_each_call(
+        DataFolder(spark, data_dir), "created_ts", clock.format_timestamp("created_ts").alias("timestamp")
+    )
 
 
 def format_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every caller's id and phone as the messages spell them."""
-    return _of_each_call(DataFolder(spark, data_dir), "person_id", phones.format_phone(F.col("phone_number")).alias("phone"))
+    return _of_each_call(
+        DataFolder(spark, data_dir), "person_id", phones.format_phone(F.col("phone_number")).alias("phone")
+    )

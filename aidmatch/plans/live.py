@@ -40,7 +40,9 @@ def _run_matcher(spark: SparkSession, data_dir: str, with_retries: bool = False)
     return outputs
 
 
-def _run_monitor(spark: SparkSession, monitor: Callable[..., DataFrame], source: DataFrame | Mapping[str, DataFrame]) -> DataFrame:
+def _run_monitor(
+    spark: SparkSession, monitor: Callable[..., DataFrame], source: DataFrame | Mapping[str, DataFrame]
+) -> DataFrame:
     output, settings = _closing_run(spark)
     rows = monitor(source, settings)
     wait_for(append_to(rows, output, settings))
@@ -61,7 +63,12 @@ def retry_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match both topics as streams and return the retry topics: one message per attempt that is followed by another."""
     retries = _run_matcher(spark, data_dir, with_retries=True).retries.read(spark)
     return messages.decode(retries, ()).select(
-        "type", "message_id", F.col("publish_ts").alias("retry_ts"), *MATCH_KEY, "processed", F.col("value").cast("string")
+        "type",
+        "message_id",
+        F.col("publish_ts").alias("retry_ts"),
+        *MATCH_KEY,
+        "processed",
+        F.col("value").cast("string"),
     )
 
 
@@ -75,7 +82,9 @@ def match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def emit_on_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report once per topic and minute how many deliveries were usable, invalid or received too late."""
     output, settings = _closing_run(spark)
-    wait_for(monitors.start_minute_report(_topic_streams(spark, data_dir), f"{output}/report", f"{output}/late", settings))
+    wait_for(
+        monitors.start_minute_report(_topic_streams(spark, data_dir), f"{output}/report", f"{output}/late", settings)
+    )
     return spark.read.parquet(f"{output}/report")
 
 
@@ -113,14 +122,22 @@ def stream_alert_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_phone_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow both result tables and return the stored lookup table with one row per phone."""
     data, (output, settings) = DataFolder(spark, data_dir), _new_run(spark)
-    wait_for(boards.start_phone_board(data.stream("matched_history"), data.stream("unmatched_history"), output, settings))
+    wait_for(
+        boards.start_phone_board(data.stream("matched_history"), data.stream("unmatched_history"), output, settings)
+    )
     return boards.phone_board(spark, output).read()
 
 
 def message_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to both topics and land every delivery, with its bytes, in one raw table."""
     return _run_monitor(spark, lambda topics, _: stack(*topics.values()), _topic_streams(spark, data_dir)).select(
-        "type", "message_id", "routing_key", "publish_ts", "received_ts", messages.byte_count(), F.md5("value").alias("checksum")
+        "type",
+        "message_id",
+        "routing_key",
+        "publish_ts",
+        "received_ts",
+        messages.byte_count(),
+        F.md5("value").alias("checksum"),
     )
 
 

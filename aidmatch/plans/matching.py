@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aidmatch import schemas
 from aidmatch.jobs.replay import replay
 from aidmatch.operators import matching, messages, outcomes
-from aidmatch.plans.inputs import records, stored_records
+from aidmatch.plans.inputs import payloads, records, stored_records
 from aidmatch.reports import alternatives, attempts
 from aidmatch.schemas import MATCH_KEY
 from aidmatch.sources import tables
@@ -102,4 +102,4 @@ def match_across_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one offer per request and one request per offer, first come first served."""
-    return alternatives.one_to_one(DataFolder(spark, data_dir).deliveries)
+    return alternatives.one_to_one(payloads(spark, data_dir))

@@ -18,7 +18,10 @@ def predict_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = Holdout.last_days_of(data["feed_requests"])
     requests = materialize(expiry.describe_requests(as_records(data["feed_requests"], data["feed_offers"])), "requests")
     expiry.train(requests, holdout, model)
-    return expiry.score(requests.where(F.col("publish_ts") >= holdout.start), model).select("request_id", "expired", "risk")
+    return (
+        expiry.score(requests.where(F.col("publish_ts") >= holdout.start), model)
+        .select("request_id", "expired", "risk")
+    )
 
 
 def suggest_necessity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aidmatch.operators import messages
 from aidmatch.operators.matching import STANDARD
-from aidmatch.plans.inputs import records
+from aidmatch.plans.inputs import payloads, records
 from aidmatch.reports import topics
 from aidmatch.schemas import MATCH_KEY
 from aidmatch.sources.folder import DataFolder
@@ -19,13 +19,15 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the messages that the matcher cannot use to a quarantine table, and list them with the reason."""
-    invalid = messages.invalid_deliveries(messages.decode(DataFolder(spark, data_dir).deliveries, ()))
-    return materialize(invalid, "quarantine").select("type", "message_id", "publish_ts", "reason", messages.byte_count())
+    invalid = messages.invalid_deliveries(messages.decode(payloads(spark, data_dir), ()))
+    return materialize(invalid, "quarantine").select(
+        "type", "message_id", "publish_ts", "reason", messages.byte_count()
+    )
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that producers really send, with their JSON types and since when, to catch schema drift."""
-    return topics.field_profile(DataFolder(spark, data_dir).deliveries)
+    return topics.field_profile(payloads(spark, data_dir))
 
 
 def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,20 +42,30 @@ def tag_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's counter as sent, and as it stands during its first attempt here."""
-    return records(spark, data_dir).select("type", "message_id", F.col("processed").alias("sent"), messages.raised_counter().alias("processed"))
+    return records(spark, data_dir).select(
+        "type", "message_id", F.col("processed").alias("sent"), messages.raised_counter().alias("processed")
+    )
 
 
 def match_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact keys in use with their requests and offers, which shows hot keys and those that never match."""
     sides = {"requests": messages.is_request(), "offers": messages.is_offer()}
-    return records(spark, data_dir).groupBy(*MATCH_KEY).agg(*(F.count_if(side).alias(name) for name, side in sides.items()))
+    return (
+        records(spark, data_dir)
+        .groupBy(*MATCH_KEY)
+        .agg(*(F.count_if(side).alias(name) for name, side in sides.items()))
+    )
 
 
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window that each delivery is first tried in, by its publish time."""
     arrived = DataFolder(spark, data_dir).deliveries.withColumn("arrival", STANDARD.arrival())
     return arrived.select(
-        "type", "message_id", "publish_ts", STANDARD.start_of("arrival").alias("window_start"), STANDARD.end_of("arrival").alias("window_end")
+        "type",
+        "message_id",
+        "publish_ts",
+        STANDARD.start_of("arrival").alias("window_start"),
+        STANDARD.end_of("arrival").alias("window_end"),
     )
 
 
@@ -61,10 +73,14 @@ def default_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per side and optional text field, how many records read as empty (absent included) and how many as null."""
     fields = records(spark, data_dir, messages.TEXTS).unpivot("type", list(messages.TEXTS), "field", "text")
     return fields.groupBy("type", "field").agg(
-        F.count("*").alias("records"), F.count_if(F.col("text") == "").alias("empty"), F.count_if(F.isnull("text")).alias("nulls")
+        F.count("*").alias("records"),
+        F.count_if(F.col("text") == "").alias("empty"),
+        F.count_if(F.isnull("text")).alias("nulls"),
     )
 
 
 def encode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record written out again as a JSON message with all known fields, nulls included."""
-    return records(spark, data_dir, messages.DETAILS).select("type", "message_id", "publish_ts", messages.encode_record().alias("value"))
+    return records(spark, data_dir, messages.DETAILS).select(
+        "type", "message_id", "publish_ts", messages.encode_record().alias("value")
+    )

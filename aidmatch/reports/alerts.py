@@ -36,7 +36,9 @@ def centroid(unmatched: DataFrame) -> DataFrame:
     def mean(axis: str) -> Column:
         return F.avg(F.when(~F.isnan(axis), F.col(axis)))
 
-    totals = located_alerts(unmatched).agg(F.count("*").alias("alerts"), mean(LATITUDE).alias("latitude"), mean(LONGITUDE).alias("longitude"))
+    totals = located_alerts(unmatched).agg(
+        F.count("*").alias("alerts"), mean(LATITUDE).alias("latitude"), mean(LONGITUDE).alias("longitude")
+    )
     return totals.where(F.col("alerts") > 0)
 
 
@@ -46,7 +48,11 @@ def _sums() -> list[Column]:
 
 def _means_of_sums() -> list[Column]:
     alerts = F.sum("alerts")
-    return [alerts.alias("alerts"), (F.sum(LATITUDE) / alerts).alias("latitude"), (F.sum(LONGITUDE) / alerts).alias("longitude")]
+    return [
+        alerts.alias("alerts"),
+        (F.sum(LATITUDE) / alerts).alias("latitude"),
+        (F.sum(LONGITUDE) / alerts).alias("longitude"),
+    ]
 
 
 def map_tiles(unmatched: DataFrame, zooms: range = MAP_ZOOMS) -> DataFrame:
@@ -75,7 +81,9 @@ def clusters(unmatched: DataFrame, cells_per_degree: int = 500) -> DataFrame:
     row_length = 362 * cells_per_degree
     cells = (
         alerts_on_globe(unmatched)
-        .groupBy(*(F.floor(F.col(axis) * cells_per_degree).alias(name) for name, axis in (("y", LATITUDE), ("x", LONGITUDE))))
+        .groupBy(
+            *(F.floor(F.col(axis) * cells_per_degree).alias(name) for name, axis in (("y", LATITUDE), ("x", LONGITUDE)))
+        )
         .agg(*_sums())
         .withColumn("cell", y * row_length + x)
     )
@@ -86,12 +94,19 @@ def clusters(unmatched: DataFrame, cells_per_degree: int = 500) -> DataFrame:
     return (
         with_component(cells, "cell", links)
         .groupBy("component")
-        .agg(F.min_by(y, "cell").alias("cell_y"), F.min_by(x, "cell").alias("cell_x"), F.count("*").alias("cells"), *_means_of_sums())
+        .agg(
+            F.min_by(y, "cell").alias("cell_y"),
+            F.min_by(x, "cell").alias("cell_x"),
+            F.count("*").alias("cells"),
+            *_means_of_sums(),
+        )
         .drop("component")
     )
 
 
-def placed_by_city(unmatched: DataFrame, cities: DataFrame, unknown_centre: tuple[float, float] = UNKNOWN_CENTRE) -> DataFrame:
+def placed_by_city(
+    unmatched: DataFrame, cities: DataFrame, unknown_centre: tuple[float, float] = UNKNOWN_CENTRE
+) -> DataFrame:
     """Expired requests that lack a coordinate, at the centre of the city they name in either spelling."""
     centres = (
         cities.select(F.explode(F.array_compact(F.array("city", "form_label"))).alias("spelling"), "*")
@@ -100,9 +115,14 @@ def placed_by_city(unmatched: DataFrame, cities: DataFrame, unknown_centre: tupl
         .select(F.col("spelling").alias("city"), "centre.*")
     )
     found = F.isnotnull("latitude") & F.isnotnull("longitude")
-    place = (F.when(found, F.col(axis)).otherwise(fallback).alias(axis) for axis, fallback in zip(("latitude", "longitude"), unknown_centre, strict=True))
+    place = (
+        F.when(found, F.col(axis)).otherwise(fallback).alias(axis)
+        for axis, fallback in zip(("latitude", "longitude"), unknown_centre, strict=True)
+    )
     unplaced = unmatched.where(is_request() & ~is_alert())
-    return join_on(unplaced, centres, ["city"], "left").select("name", "phone", "necessity", "city", *place, found.alias("found"))
+    return join_on(unplaced, centres, ["city"], "left").select(
+        "name", "phone", "necessity", "city", *place, found.alias("found")
+    )
 
 
 def misplaced(unmatched: DataFrame, cities: DataFrame, tolerance_km: float = 5.0) -> DataFrame:
@@ -116,4 +136,6 @@ def misplaced(unmatched: DataFrame, cities: DataFrame, tolerance_km: float = 5.0
         .where(F.isnull("own_km") | (F.col("own_km") > tolerance_km))
         .drop("site_place")
     )
-    return with_nearest_site(astray, sites).select(*alerts.columns, "own_km", F.col("site").alias("nearest_city"), F.col("km").alias("nearest_km"))
+    return with_nearest_site(astray, sites).select(
+        *alerts.columns, "own_km", F.col("site").alias("nearest_city"), F.col("km").alias("nearest_km")
+    )

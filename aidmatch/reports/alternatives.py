@@ -11,11 +11,17 @@ from aidmatch.schemas import MATCH_KEY
 from aidmatch.sources.scratch import materialize
 
 
-def across_vocabularies(records: DataFrame, cities: DataFrame, need_labels: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
+def across_vocabularies(
+    records: DataFrame, cities: DataFrame, need_labels: DataFrame, policy: RetryPolicy = STANDARD
+) -> DataFrame:
     """The pairs once the form's keys are translated. ``bridged`` marks those whose keys differed as sent."""
-    translated = to_desk_spelling(records.where(messages.has_whole_key()).withColumn("sent_key", F.struct(*MATCH_KEY)), cities, need_labels)
+    translated = to_desk_spelling(
+        records.where(messages.has_whole_key()).withColumn("sent_key", F.struct(*MATCH_KEY)), cities, need_labels
+    )
     met = materialize(fates(materialize(translated, "translated"), policy).where("matched"), "met")
-    of_request, of_offer = ([F.col(name).alias(f"{role}_{name}") for name in ("message_id", "sent_key")] for role in ("request", "offer"))
+    of_request, of_offer = (
+        [F.col(name).alias(f"{role}_{name}") for name in ("message_id", "sent_key")] for role in ("request", "offer")
+    )
     return pair_up(met, of_request, of_offer).select(
         policy.start_of("settled").alias("window_start"),
         *MATCH_KEY,
@@ -25,7 +31,9 @@ def across_vocabularies(records: DataFrame, cities: DataFrame, need_labels: Data
     )
 
 
-def one_to_one(deliveries: DataFrame, policy: RetryPolicy = STANDARD, runs_per_stretch: int = assignment.RUNS_PER_STRETCH) -> DataFrame:
+def one_to_one(
+    deliveries: DataFrame, policy: RetryPolicy = STANDARD, runs_per_stretch: int = assignment.RUNS_PER_STRETCH
+) -> DataFrame:
     """First-come, first-served assignments. Of a message id only the first valid delivery takes part."""
     in_order_received = Window.partitionBy("message_id", "type").orderBy("received_ts")
     first_deliveries = (

@@ -25,7 +25,11 @@ def people_counts(records: DataFrame, precision: int = 13) -> DataFrame:
         .groupBy("type", "city", utc_day("publish_ts").alias("day"))
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("phone", precision).alias("phones"))
         .groupingSets([["type", "city", "day"], ["type", "city"], ["type", "day"], ["type"]], "type", "city", "day")
-        .agg(grain.alias("grain"), F.sum("records").alias("records"), F.hll_sketch_estimate(F.hll_union_agg("phones")).alias("people"))
+        .agg(
+            grain.alias("grain"),
+            F.sum("records").alias("records"),
+            F.hll_sketch_estimate(F.hll_union_agg("phones")).alias("people"),
+        )
         .select("type", "grain", "city", "day", "records", "people")
     )
 

@@ -39,7 +39,9 @@ def volunteer_workload(matched: DataFrame) -> DataFrame:
     """
     pairs = matched.where(is_filled("volunteer_phone"))
     links = matched.where(_both_phones()).select("volunteer_phone", "affected_phone").distinct()
-    only_helpers = links.groupBy("affected_phone").agg(F.count("*").alias("helpers"), F.min("volunteer_phone").alias("volunteer_phone"))
+    only_helpers = links.groupBy("affected_phone").agg(
+        F.count("*").alias("helpers"), F.min("volunteer_phone").alias("volunteer_phone")
+    )
     facts = stack(
         pairs.groupBy("volunteer_phone", "necessity").agg(F.count("*").alias("rows")),
         pairs.select("volunteer_phone", "city").distinct(),
@@ -83,9 +85,14 @@ def duplicate_registrants(registrations: DataFrame) -> DataFrame:
     identities = materialize(identities, "identities").where(is_filled("name") & F.isnotnull("number"))
     found = {
         "name": slips.one_edit_apart(identities, ["number", "city"], "name"),
-        "phone": slips.one_replacement_apart(identities, ["name", "city"], "number"),
+        "phone": slips.one_edit_apart(identities, ["name", "city"], "number", equal_lengths=True),
     }
-    return stack(*(pairs.select("first_id", "second_id", "city", F.lit(kind).alias("differs_in")) for kind, pairs in found.items()))
+    return stack(
+        *(
+            pairs.select("first_id", "second_id", "city", F.lit(kind).alias("differs_in"))
+            for kind, pairs in found.items()
+        )
+    )
 
 
 def follow_up_sample(matched: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
@@ -105,7 +112,9 @@ def aid_networks(matched: DataFrame) -> DataFrame:
     """Each person's network of people connected through matches, named by its smallest phone."""
     links = matched.select(usable_phone("affected_phone").alias("a"), usable_phone("volunteer_phone").alias("b"))
     people = links.select(F.explode(F.array("a", "b")).alias("phone")).dropna().distinct()
-    return graph.with_component_totals(people, "phone", links, [F.min("phone").alias("network"), F.count("*").alias("members")])
+    return graph.with_component_totals(
+        people, "phone", links, [F.min("phone").alias("network"), F.count("*").alias("members")]
+    )
 
 
 def households(request_calls: DataFrame, offer_calls: DataFrame, most_sharing: int = 10) -> DataFrame:
@@ -133,5 +142,7 @@ def households(request_calls: DataFrame, offer_calls: DataFrame, most_sharing: i
 def helper_rank(matched: DataFrame) -> DataFrame:
     """PageRank over the links from each affected person to their volunteers, and how many each ``helped``."""
     links = matched.where(_both_phones() & (F.col("affected_phone") != F.col("volunteer_phone")))
-    ranked = graph.page_rank(links.select(F.col("affected_phone").alias("source"), F.col("volunteer_phone").alias("target")))
+    ranked = graph.page_rank(
+        links.select(F.col("affected_phone").alias("source"), F.col("volunteer_phone").alias("target"))
+    )
     return ranked.withColumnsRenamed({"node": "phone", "incoming": "helped"})

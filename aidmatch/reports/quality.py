@@ -14,8 +14,12 @@ from aidmatch.schemas import MATCH_KEY, SIDES
 
 def rows_per_city(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     """Each city's number of rows in both tables, to reconcile a run with what it was expected to add."""
-    rows = stack(matched.select("city", F.lit(True).alias("paired")), unmatched.select("city", F.lit(False).alias("paired")))
-    return rows.groupBy("city").agg(F.count_if("paired").alias("matched_rows"), F.count_if(~F.col("paired")).alias("unmatched_rows"))
+    rows = stack(
+        matched.select("city", F.lit(True).alias("paired")), unmatched.select("city", F.lit(False).alias("paired"))
+    )
+    return rows.groupBy("city").agg(
+        F.count_if("paired").alias("matched_rows"), F.count_if(~F.col("paired")).alias("unmatched_rows")
+    )
 
 
 def _any_empty(*columns: str) -> Column:
@@ -30,7 +34,9 @@ def _count_failures(table_name: str, rows: DataFrame, own_rules: Mapping[str, Co
         "near_origin": all_of(F.col(axis).between(-0.1, 0.1) for axis in (LATITUDE, LONGITUDE)),
         **own_rules,
     }
-    failing = {rule: sum_if(fails, "count") for rule, fails in rules.items()} | {"repeated_row": F.sum(F.col("count") - 1)}
+    failing = (
+        {rule: sum_if(fails, "count") for rule, fails in rules.items()} | {"repeated_row": F.sum(F.col("count") - 1)}
+    )
     totals = {"total_rows": F.sum("count"), **failing}
     return (
         rows.groupBy(rows.columns)

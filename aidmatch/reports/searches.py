@@ -38,15 +38,18 @@ def _searched_phones(searches: DataFrame) -> DataFrame:
 
 
 def _phones_of_pair(identify: Callable[[str], Column]) -> Column:
-    """A row for each side of a pair, or a single one if both are the same."""
+    """A row for each side of a pair. The second is null if both are the same."""
     affected, volunteer = identify("affected_phone"), identify("volunteer_phone")
-    return F.explode(F.array_distinct(F.array(affected, volunteer)))
+    return F.explode(F.array(affected, F.nullif(volunteer, affected)))
 
 
 def pairs_of_searches(searches: DataFrame, matched: DataFrame) -> DataFrame:
     """Each distinct ``searched_phone`` with every stored pair in which it takes part."""
     by_phone = matched.select(_phones_of_pair(F.col).alias("phone"), "*").where(is_filled("phone"))
-    return join_on(by_phone, _searched_phones(searches), ["phone"], "left_semi").withColumnRenamed("phone", "searched_phone")
+    return (
+        join_on(by_phone, _searched_phones(searches), ["phone"], "left_semi")
+        .withColumnRenamed("phone", "searched_phone")
+    )
 
 
 def expired_of_searches(searches: DataFrame, unmatched: DataFrame) -> DataFrame:
@@ -54,7 +57,9 @@ def expired_of_searches(searches: DataFrame, unmatched: DataFrame) -> DataFrame:
     return join_on(unmatched.where(is_filled("phone")), _searched_phones(searches), ["phone"], "left_semi")
 
 
-def _with_stored_counts(asked: DataFrame, key: str, matched: DataFrame, unmatched: DataFrame, identify: Callable[[str], Column]) -> DataFrame:
+def _with_stored_counts(
+    asked: DataFrame, key: str, matched: DataFrame, unmatched: DataFrame, identify: Callable[[str], Column]
+) -> DataFrame:
     """Count per phone first, so that a much-searched help desk meets one row and not all its pairs."""
     mentions = stack(
         matched.select(_phones_of_pair(identify).alias(key), F.lit(True).alias("paired")),
@@ -62,20 +67,28 @@ def _with_stored_counts(asked: DataFrame, key: str, matched: DataFrame, unmatche
     )
     known = F.isnotnull(key)
     counts = mentions.groupBy(key).agg(
-        F.count_if(known & F.col("paired")).alias("matched_rows"), F.count_if(known & ~F.col("paired")).alias("unmatched_rows")
+        F.count_if(known & F.col("paired")).alias("matched_rows"),
+        F.count_if(known & ~F.col("paired")).alias("unmatched_rows"),
     )
     return join_on(asked, counts, [key], "left").fillna(0, list(_COUNTS))
 
 
 def status_of(pairs: Column, expired: Column) -> Column:
     """Which of the result tables a phone is in, from its number of rows in each."""
-    return F.when((pairs > 0) & (expired > 0), "both").when(pairs > 0, "matched").when(expired > 0, "unmatched").otherwise("neither")
+    return (
+        F.when((pairs > 0) & (expired > 0), "both")
+        .when(pairs > 0, "matched")
+        .when(expired > 0, "unmatched")
+        .otherwise("neither")
+    )
 
 
 def phone_status(searches: DataFrame, matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     """Each search with its phone's rows in both tables and a ``status``; an empty search is ``refused``."""
     counted = _with_stored_counts(searches.select("search_id", "phone"), "phone", matched, unmatched, usable_phone)
-    return counted.withColumn("status", F.when(is_filled("phone"), status_of(*map(F.col, _COUNTS))).otherwise("refused"))
+    return counted.withColumn(
+        "status", F.when(is_filled("phone"), status_of(*map(F.col, _COUNTS))).otherwise("refused")
+    )
 
 
 def status_by_number(searches: DataFrame, matched: DataFrame, unmatched: DataFrame) -> DataFrame:
@@ -93,10 +106,17 @@ def status_at_search_time(searches: DataFrame, settled: DataFrame, policy: Retry
     matched = F.col("matched").cast("int")
 
     def event(at: Column, *changes: Column | int) -> Column:
-        return F.struct(at.alias("at"), *(F.lit(change).alias(state) for state, change in zip(states, changes, strict=True)))
+        return F.struct(
+            at.alias("at"), *(F.lit(change).alias(state) for state, change in zip(states, changes, strict=True))
+        )
 
     states = ("waiting", "matched", "expired")
     looked_for = join_on(settled, _searched_phones(searches), ["phone"], "left_semi")
-    events = looked_for.select("phone", F.inline(F.array(event(F.col("publish_ts"), 1, 0, 0), event(policy.end_of("settled"), -1, matched, 1 - matched))))
+    events = looked_for.select(
+        "phone",
+        F.inline(
+            F.array(event(F.col("publish_ts"), 1, 0, 0), event(policy.end_of("settled"), -1, matched, 1 - matched))
+        ),
+    )
     probes = searches.select("search_id", "phone", F.col("searched_ts").alias("at"))
     return totals_as_of(probes, events, ["phone"], states).select("search_id", *states)

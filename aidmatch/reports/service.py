@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, period_of, period_start, utc_day
 from aidmatch.operators.frames import join_on, stack, sum_if
-from aidmatch.operators.matching import COHORT, STANDARD, RetryPolicy, cohorts, fates, partners, settle, with_wait
+from aidmatch.operators.matching import (
+    COHORT,
+    STANDARD,
+    RetryPolicy,
+    cohorts,
+    fates,
+    partners,
+    settle,
+    wait_columns,
+    with_wait,
+)
 from aidmatch.operators.messages import has_whole_key, is_offer, is_request
 from aidmatch.operators.ordered import exact_percentiles
 from aidmatch.schemas import MATCH_KEY
@@ -58,7 +68,10 @@ def wait_percentiles(records: DataFrame, percents: Sequence[int] = (50, 90, 99))
     wait = micros_between("publish_ts", STANDARD.end_of("settled"))
     named = {f"p{percent}_seconds": percent for percent in percents}
     return exact_percentiles(served, ["city", "necessity"], wait, named, MICROS_PER_SECOND).select(
-        "city", "necessity", F.col("total").alias("requests"), *((F.col(name) / MICROS_PER_SECOND).alias(name) for name in named)
+        "city",
+        "necessity",
+        F.col("total").alias("requests"),
+        *((F.col(name) / MICROS_PER_SECOND).alias(name) for name in named),
     )
 
 
@@ -70,11 +83,15 @@ def waiting_backlog(records: DataFrame) -> DataFrame:
     per_hour = HOUR // STANDARD.window_seconds
     hour, minute, change = F.col("hour"), F.col("minute"), F.col("change")
     enters = F.struct(F.greatest("arrival", hour * per_hour).alias("minute"), F.col("records").alias("change"))
-    leaves = F.struct(F.least(F.col("settled") + 1, (hour + 1) * per_hour).alias("minute"), (-F.col("records")).alias("change"))
+    leaves = F.struct(
+        F.least(F.col("settled") + 1, (hour + 1) * per_hour).alias("minute"), (-F.col("records")).alias("change")
+    )
     into_hour = minute - hour * per_hour
     return (
         settle(cohorts(records))
-        .withColumn("hour", F.explode(F.sequence(F.floor(F.col("arrival") / per_hour), F.floor(F.col("settled") / per_hour))))
+        .withColumn(
+            "hour", F.explode(F.sequence(F.floor(F.col("arrival") / per_hour), F.floor(F.col("settled") / per_hour)))
+        )
         .select("type", "city", "hour", F.inline(F.array(enters, leaves)))
         .withColumn("waiting", F.sum(change).over(Window.partitionBy("hour", "type", "city").orderBy(minute)))
         .groupBy("type", "city", "hour")
@@ -116,7 +133,10 @@ def expiry_reasons(records: DataFrame) -> DataFrame:
     return (
         settle(cohorts(records))
         .groupBy(*MATCH_KEY, _arrival_day())
-        .agg(sum_if(is_request() & ~F.col("matched"), "records").alias("unmet"), sum_if(is_offer(), "records").alias("offers"))
+        .agg(
+            sum_if(is_request() & ~F.col("matched"), "records").alias("unmet"),
+            sum_if(is_offer(), "records").alias("offers"),
+        )
         .withColumn("offers_of_day", F.sum("offers").over(Window.partitionBy("day", "city", "necessity")))
         .where(F.col("unmet") > 0)
         .groupBy("city", "necessity")
@@ -156,23 +176,26 @@ def policy_sweep(records: DataFrame, policies: Sequence[RetryPolicy] = SWEPT_POL
     """Pairs, matched and expired records under each policy.
 
     The records are read and counted once, in the longest windows that fit into those of all policies.
+    Only these counts are copied for each policy.
     """
     grain = gcd(*(policy.window_seconds for policy in policies))
     setting = ("window_seconds", "max_attempts")
-
-    def named(policy: RetryPolicy) -> list[Column]:
-        return [F.lit(getattr(policy, name)).alias(name) for name in setting]
-
-    waits = (F.struct(*named(policy), policy.arrival().alias("arrival"), policy.deadline().alias("deadline")) for policy in policies)
+    listed = ", ".join(f"({policy.window_seconds}, {policy.max_attempts})" for policy in dict.fromkeys(policies))
+    each_policy = F.expr(f"inline(array({listed}))").alias(*setting)
     counted = (
-        records.groupBy(*MATCH_KEY, "type", "processed", period_start(period_of("publish_ts", grain), grain).alias("publish_ts"))
-        .agg(F.count("*").alias("records"))
-        .select(*MATCH_KEY, "type", "records", F.inline(F.array(*waits)))
+        records.withColumn("publish_ts", period_start(period_of("publish_ts", grain), grain))
+        .groupBy(*MATCH_KEY, "type", "processed", "publish_ts")
+        .count()
+        .select("*", each_policy)
+        .withColumns(wait_columns(*map(F.col, setting)))
+        .repartition(*MATCH_KEY, *setting)
+        .groupBy(*setting, *COHORT)
+        .agg(F.sum("count").alias("records"))
     )
-    every_policy = records.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*(F.struct(*named(policy)) for policy in policies))))
+    even_without_records = records.sparkSession.range(1, numPartitions=1).select(each_policy)
     matched = F.col("matched")
     return (
-        stack(settle(counted, (*MATCH_KEY, *setting)), every_policy)
+        stack(settle(counted, (*MATCH_KEY, *setting)), even_without_records)
         .groupBy(*setting)
         .agg(
             sum_if(is_request(), F.col("records") * F.col("offers")).alias("pairs"),

@@ -19,7 +19,9 @@ def field_profile(deliveries: DataFrame) -> DataFrame:
         .where(F.coalesce("one_value", F.lit(True)))
         .select("type", "publish_ts", F.inline(strict_json.field_kinds(F.col("fields"))))
         .groupBy("type", "field", "kind")
-        .agg(F.count("*").alias("messages"), F.min("publish_ts").alias("first_ts"), F.max("publish_ts").alias("last_ts"))
+        .agg(
+            F.count("*").alias("messages"), F.min("publish_ts").alias("first_ts"), F.max("publish_ts").alias("last_ts")
+        )
     )
 
 

@@ -57,7 +57,9 @@ class KeyedTable:
     def lookup(self, *values: object) -> DataFrame:
         """The row with these key values, if any. Only its bucket is read."""
         layout = self._layout(self._versions.latest())
-        wanted = {name: F.lit(value).cast(self._schema[name].dataType) for name, value in zip(self._key, values, strict=True)}
+        wanted = {
+            name: F.lit(value).cast(self._schema[name].dataType) for name, value in zip(self._key, values, strict=True)
+        }
         bucket = self._spark.range(1).select(F.pmod(F.xxhash64(*wanted.values()), layout["buckets"])).first()[0]
         rows = self._read(layout["homes"], [str(bucket)])
         for name, value in wanted.items():

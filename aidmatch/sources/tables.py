@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from aidmatch import schemas
 from aidmatch.sources.files import Files
 
+PARALLEL_WRITES = 8
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """An input table, which must exist."""
@@ -26,6 +28,15 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Files(spark).is_file(path) else path)
 
 
+def spread(scan: DataFrame, column: str) -> DataFrame:
+    """Deal out a scan that has too few splits to keep the cluster busy, before costly work on its rows.
+
+    A large table has enough of them and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, column) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
@@ -58,7 +69,7 @@ def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
 
 def write_side_by_side(tables: Mapping[str, DataFrame]) -> None:
     """Append each frame to its path. The writes run at the same time, so that small ones share the cluster."""
-    with ThreadPoolExecutor(max(len(tables), 1)) as pool:
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
         writes = [
             pool.submit(inheritable_thread_target(rows.sparkSession)(rows.write.mode("append").parquet), path)
             for path, rows in tables.items()

@@ -12,7 +12,10 @@ from aidmatch.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from aidmatch.streaming.runtime import StreamSettings
 from aidmatch.streaming.sinks import merge_each_batch
 
-_CENTRES = "city STRING, alerts BIGINT, latitude DOUBLE, longitude DOUBLE, south DOUBLE, north DOUBLE, west DOUBLE, east DOUBLE"
+_CENTRES = (
+    "city STRING, alerts BIGINT, latitude DOUBLE, longitude DOUBLE, "
+    "south DOUBLE, north DOUBLE, west DOUBLE, east DOUBLE"
+)
 _PHONES = "phone STRING, pairs_as_affected BIGINT, pairs_as_volunteer BIGINT, expired BIGINT, status STRING"
 _PHONE_COUNTS = ("pairs_as_affected", "pairs_as_volunteer", "expired")
 
@@ -23,8 +26,14 @@ def alert_centres(spark: SparkSession, path: str) -> KeyedTable:
     def combine() -> list[Column]:
         return [
             F.sum("alerts").alias("alerts"),
-            *((F.sum(F.col(axis) * F.col("alerts")) / F.sum("alerts")).alias(axis) for axis in ("latitude", "longitude")),
-            *(edge(name).alias(name) for name, edge in {"south": F.min, "north": F.max, "west": F.min, "east": F.max}.items()),
+            *(
+                (F.sum(F.col(axis) * F.col("alerts")) / F.sum("alerts")).alias(axis)
+                for axis in ("latitude", "longitude")
+            ),
+            *(
+                edge(name).alias(name)
+                for name, edge in {"south": F.min, "north": F.max, "west": F.min, "east": F.max}.items()
+            ),
         ]
 
     return KeyedTable(spark, path, _CENTRES, ["city"], combine, buckets=1)
@@ -46,14 +55,19 @@ def phone_board(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS)
 
     def combine() -> list[Column]:
         pairs = F.sum("pairs_as_affected") + F.sum("pairs_as_volunteer")
-        return [*(F.sum(name).alias(name) for name in _PHONE_COUNTS), status_of(pairs, F.sum("expired")).alias("status")]
+        return [
+            *(F.sum(name).alias(name) for name in _PHONE_COUNTS),
+            status_of(pairs, F.sum("expired")).alias("status"),
+        ]
 
     return KeyedTable(spark, path, _PHONES, ["phone"], combine, buckets)
 
 
 def phone_changes(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     """What rows of the result tables add to the phone board."""
-    in_pairs = matched.select(F.posexplode(F.array("affected_phone", "volunteer_phone")).alias("pairs_as_volunteer", "phone"))
+    in_pairs = matched.select(
+        F.posexplode(F.array("affected_phone", "volunteer_phone")).alias("pairs_as_volunteer", "phone")
+    )
     in_pairs = in_pairs.withColumn("pairs_as_affected", 1 - F.col("pairs_as_volunteer"))
     expired = unmatched.select("phone", F.lit(1).alias("expired"))
     return stack(in_pairs, expired).where(is_filled("phone")).fillna(0, list(_PHONE_COUNTS))
@@ -63,4 +77,6 @@ def start_phone_board(
     matched: DataFrame, unmatched: DataFrame, path: str, settings: StreamSettings, buckets: int = DEFAULT_BUCKETS
 ) -> StreamingQuery:
     """Keep ``phone_board`` at ``path`` current from streams of both result tables."""
-    return merge_each_batch(phone_changes(matched, unmatched), phone_board(matched.sparkSession, path, buckets), settings)
+    return merge_each_batch(
+        phone_changes(matched, unmatched), phone_board(matched.sparkSession, path, buckets), settings
+    )

@@ -1,7 +1,9 @@
 """Streaming jobs in front of the matcher: the form's intake and the removal of repeated deliveries."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +33,23 @@ def start_form_intake(
     )
 
 
+def _thin_out(deliveries: DataFrame, identity: list[str]) -> DataFrame:
+    """Drop the copies that lie close together, where they are.
+
+    Deduplication on a stream has no partial step of its own, so a message that floods a topic would
+    otherwise send all its copies to one task.
+    """
+
+    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(identity)).append_column("row", [np.arange(len(batch))])
+            yield batch.take(
+                numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy()
+            )
+
+    return deliveries.mapInArrow(first_of_each, deliveries.schema)
+
+
 def without_redeliveries(deliveries: DataFrame, memory_seconds: int | None = None) -> DataFrame:
     """One topic's stream with each message once. Deliveries equal in id, publish time and bytes are one.
 
@@ -38,7 +57,7 @@ def without_redeliveries(deliveries: DataFrame, memory_seconds: int | None = Non
     is recognised however late it comes; ``memory_seconds`` limits it to that long after the delivery.
     """
     identity = ["message_id", "publish_ts", "_digest"]
-    marked = deliveries.withColumn("_digest", F.unhex(F.sha2("value", 256)))
+    marked = _thin_out(deliveries.withColumn("_digest", F.unhex(F.sha2("value", 256))), identity)
     if memory_seconds is None:
         return marked.dropDuplicates(identity).drop("_digest")
     recent = marked.withWatermark("received_ts", f"{memory_seconds} seconds")

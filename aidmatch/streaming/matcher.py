@@ -19,7 +19,7 @@ from aidmatch.operators.frames import stack
 from aidmatch.operators.matching import STANDARD, RetryPolicy
 from aidmatch.schemas import ENVELOPE, SIDES
 from aidmatch.sources.scratch import store
-from aidmatch.sources.tables import check_schema
+from aidmatch.sources.tables import check_schema, spread
 from aidmatch.sources.topics import Topics, require, to_envelopes
 from aidmatch.sources.versions import Version, Versions
 from aidmatch.streaming.runtime import HEARTBEAT, StreamSettings, heartbeats
@@ -99,9 +99,11 @@ def _start(
             .when(F.isnotnull("reason"), "quarantine")
             .when(policy.arrival() < since, "late")
         )
-        decoded = messages.decode(batch, details).withColumn("route", route)
+        decoded = messages.decode(spread(batch, "message_id"), details).withColumn("route", route)
         # Only what is set aside needs its original bytes.
-        decoded = store(decoded.withColumn("value", F.when(F.isnotnull("route"), F.col("value"))), version.path("decoded"))
+        decoded = store(
+            decoded.withColumn("value", F.when(F.isnotnull("route"), F.col("value"))), version.path("decoded")
+        )
         seen = decoded.groupBy("type", "route").agg(F.max(F.unix_seconds("publish_ts")).alias("second")).collect()
         for row in seen:
             clock[row.type] = max(row.second, clock.get(row.type, row.second))
@@ -148,7 +150,9 @@ def start_matcher(
         }
         if outputs.retries:
             retries = outcomes.retries(advance.settled, policy, advance.since, advance.until)
-            results |= {side: to_envelopes(retries.where(F.col("type") == side), "message_id", "retry_ts") for side in SIDES}
+            results |= {
+                side: to_envelopes(retries.where(F.col("type") == side), "message_id", "retry_ts") for side in SIDES
+            }
         return results
 
     spark = SparkSession.active()
@@ -167,7 +171,9 @@ def start_matcher_on(
 ) -> StreamingQuery:
     """``start_matcher`` on topic folders. No output may be one of them, or it would come back as arrivals."""
     require(topics=topics, outputs=outputs, settings=settings)
-    looped = {path.rstrip("/") for path in topics.by_side.values()} & {path.rstrip("/") for path in outputs.tables.values()}
+    looped = (
+        {path.rstrip("/") for path in topics.by_side.values()} & {path.rstrip("/") for path in outputs.tables.values()}
+    )
     if looped:
         raise ValueError(f"the matcher would read its own output: {sorted(looped)}")
     return start_matcher(topics.stream(spark, files_per_batch), outputs, settings, policy)

@@ -57,7 +57,9 @@ def minute_report(topics: Mapping[str, DataFrame], settings: StreamSettings) ->
     )
 
 
-def start_minute_report(topics: Mapping[str, DataFrame], report: str, late: str, settings: StreamSettings) -> list[StreamingQuery]:
+def start_minute_report(
+    topics: Mapping[str, DataFrame], report: str, late: str, settings: StreamSettings
+) -> list[StreamingQuery]:
     """Append ``minute_report`` to ``report`` and every late delivery, with its bytes, to ``late``."""
     return [
         append_to(minute_report(topics, settings), report, settings),
@@ -93,7 +95,9 @@ def surge_alerts(requests: DataFrame, settings: StreamSettings, at_least: int =
     )
 
 
-def caller_sessions(topics: Mapping[str, DataFrame], settings: StreamSettings, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def caller_sessions(
+    topics: Mapping[str, DataFrame], settings: StreamSettings, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
     """Each phone's bursts of messages per topic. A pause of more than ``gap_seconds`` starts a new one."""
     with_phone = (parse(deliveries, ["phone"]).where(is_filled("phone")) for deliveries in topics.values())
     return (

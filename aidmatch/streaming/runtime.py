@@ -25,7 +25,9 @@ END_OF_TIME = datetime(9999, 6, 1, tzinfo=UTC)
 
 # For sessions that have not chosen otherwise: state on disk, and sessions merged before the shuffle.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -65,7 +67,9 @@ class StreamSettings:
 
 def send_heartbeat(spark: SparkSession, settings: StreamSettings, instant: datetime) -> None:
     """Let a job close every window that ends at or before ``instant``. It need not be running."""
-    spark.range(1, numPartitions=1).select(F.lit(instant).alias("publish_ts")).write.mode("append").parquet(settings.heartbeats)
+    spark.range(1, numPartitions=1).select(
+        F.lit(instant).alias("publish_ts")
+    ).write.mode("append").parquet(settings.heartbeats)
 
 
 def heartbeats(spark: SparkSession, settings: StreamSettings) -> DataFrame:
@@ -93,7 +97,11 @@ def watermarked(topics: Iterable[DataFrame], settings: StreamSettings, behind_se
 
 def start(writer: DataStreamWriter, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
     """Start a query under ``settings``."""
-    when = {"availableNow": True} if settings.trigger_seconds is None else {"processingTime": f"{settings.trigger_seconds} seconds"}
+    when = (
+        {"availableNow": True}
+        if settings.trigger_seconds is None
+        else {"processingTime": f"{settings.trigger_seconds} seconds"}
+    )
     # A query copies the session's settings as it starts, so the caller's session is left as it was.
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:

@@ -37,7 +37,9 @@ def _move_rows(files: Files, source: str, table: str) -> None:
             files.move(f"{source}/{name}", f"{table}/{name}")
 
 
-def append_each_batch(rows: DataFrame, step: Step, tables: Mapping[str, str], settings: StreamSettings) -> StreamingQuery:
+def append_each_batch(
+    rows: DataFrame, step: Step, tables: Mapping[str, str], settings: StreamSettings
+) -> StreamingQuery:
     """Run ``step`` on every micro-batch and append its results exactly once to plain Parquet ``tables``.
 
     The results are first written to the batch's own folder. Once that is marked complete they are never

@@ -37,11 +37,32 @@ LABELS = [
 CITY_NAMES = ["ribera"] * 8 + ["Ribera", "Huerta", "perdida", "", None] + [city[0] for city in CITIES]
 NEEDS = ["palas"] * 5 + ["shovels", "botas", "botas", "PALAS", "", None]
 SLOTS = ["morning"] * 6 + ["manana", "afternoon", None]
-NAMES = ["Ana", "ana ", "Anna", "Ane", "A", "B", "Íñigo", "Iñigo", "I\u0301ñigo", "Łucja Nguyễn", "Зоя", "Ana🌊", "\u3000Ana\t"]
+NAMES = [
+    "Ana",
+    "ana ",
+    "Anna",
+    "Ane",
+    "A",
+    "B",
+    "Íñigo",
+    "Iñigo",
+    "I\u0301ñigo",
+    "Łucja Nguyễn",
+    "Зоя",
+    "Ana🌊",
+    "\u3000Ana\t",
+]
 BLANKS = ["", " ", "\x1c\xa0\n", None]
 PHONES = [f"+34-6000000{n:02}" for n in range(40)]
 ODD_PHONES = ["+34 600000001", "0034 600 000 002", "600000003 ", "+34 ", "+34", "٦٠٠٠٠٠٠٠١", "%", "' OR '1'='1"]
-MESSAGES = ["Hace falta una pala.", "HACE FALTA UNA PALA.", 'Botas "altas" 2\\B\ngracias 🙏', "\thola\n", "¡¿?!", "agua " * 3000]
+MESSAGES = [
+    "Hace falta una pala.",
+    "HACE FALTA UNA PALA.",
+    'Botas "altas" 2\\B\ngracias 🙏',
+    "\thola\n",
+    "¡¿?!",
+    "agua " * 3000,
+]
 TIMESTAMPS = ["2025-02-03T10:00:00Z"] * 8 + [
     "2025-02-04T23:59:59Z",
     "2024-02-29T00:00:00Z",
@@ -72,7 +93,18 @@ ODD_PLACES = [
     (-16.5, -179.999),
     (91.0, 0.0),
 ]
-BROKEN = [None, b"", b"\xff{}", b"{bad", b"{'city': 1}", b"[1]", b"null", b"{}", b'{"city": "x"} x', b'{"City": "ribera"}']
+BROKEN = [
+    None,
+    b"",
+    b"\xff{}",
+    b"{bad",
+    b"{'city': 1}",
+    b"[1]",
+    b"null",
+    b"{}",
+    b'{"city": "x"} x',
+    b'{"City": "ribera"}',
+]
 
 
 def tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -116,10 +148,14 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
                 "relay": {"city": "central", "processed": 42},
             }
             payload = key(CITY_NAMES[:13]) | {name: value for name, value in optional.items() if chance.random() < 0.8}
-            value = pick(BROKEN) if chance.random() < 0.06 else json.dumps(payload, indent=pick([None, None, 1])).encode()
+            value = (
+                pick(BROKEN) if chance.random() < 0.06 else json.dumps(payload, indent=pick([None, None, 1])).encode()
+            )
             published = instant()
             delay = timedelta(seconds=pick([0, 0, 1, 30, 60, 700, 90_000, -2]), microseconds=pick([0, number + 1]))
-            rows.append({"message_id": number, "publish_ts": published, "received_ts": published + delay, "value": value})
+            rows.append(
+                {"message_id": number, "publish_ts": published, "received_ts": published + delay, "value": value}
+            )
         for again in chance.sample(rows, count // 10):
             changed = pick([{}, {}, {"value": pick(rows)["value"]}, {"publish_ts": instant()}])
             rows.append(again | changed | {"received_ts": again["received_ts"] + timedelta(hours=pick([-1, 1]))})
@@ -155,12 +191,20 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         }
 
     def pair() -> dict:
-        people = {f"{side}_{field}": value for side in (REQUEST, OFFER) for field, value in (("name", pick(NAMES + BLANKS)), ("phone", phone()))}
+        people = {
+            f"{side}_{field}": value
+            for side in (REQUEST, OFFER)
+            for field, value in (("name", pick(NAMES + BLANKS)), ("phone", phone()))
+        }
         return {name: value or "" for name, value in key().items()} | people | place()
 
     def expired() -> dict:
         kind = pick([REQUEST] * 6 + [OFFER] * 5 + ["Affected", ""])
-        fields = {"type": kind, "timestamp": pick(TIMESTAMPS), "phone": pick([phone(), phone(), "+34-7" + str(chance.randrange(20))])}
+        fields = {
+            "type": kind,
+            "timestamp": pick(TIMESTAMPS),
+            "phone": pick([phone(), phone(), "+34-7" + str(chance.randrange(20))]),
+        }
         return person() | key() | place() | fields | {"processed": pick([7, 7, 7, 10, 3, None])}
 
     return {

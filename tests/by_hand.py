@@ -42,7 +42,11 @@ def judge(value: bytes | None) -> tuple[str | None, dict | None]:
 
 def records(deliveries: Iterable[dict]) -> list[dict]:
     def text(sent: object) -> str | None:
-        return sent if sent is None or isinstance(sent, str) else json.dumps(sent, separators=(",", ":"), ensure_ascii=False)
+        return (
+            sent
+            if sent is None or isinstance(sent, str)
+            else json.dumps(sent, separators=(",", ":"), ensure_ascii=False)
+        )
 
     found = []
     for row in deliveries:
@@ -90,7 +94,9 @@ def assignments(arrivals: Iterable[dict]) -> list[tuple]:
     first = {}
     for record in sorted(arrivals, key=lambda record: record["received_ts"]):
         first.setdefault((record["type"], record["message_id"]), dict(record))
-    queue = sorted((r for r in first.values() if None not in key_of(r)), key=lambda r: (r["publish_ts"], r["message_id"]))
+    queue = sorted(
+        (r for r in first.values() if None not in key_of(r)), key=lambda r: (r["publish_ts"], r["message_id"])
+    )
     made = []
     for minute, requests, offers in _minutes(queue, 7):
         for request, offer in zip(requests, offers, strict=False):
@@ -129,7 +135,11 @@ def page_rank(links: set[tuple], iterations: int = 20) -> dict:
 
 def km(a: tuple[float, float], b: tuple[float, float]) -> float:
     north, east = (math.sin(math.radians(q - p) / 2) ** 2 for p, q in zip(a, b, strict=True))
-    return 2 * 6371 * math.asin(math.sqrt(min(1, north + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east)))
+    return (
+        2
+        * 6371
+        * math.asin(math.sqrt(min(1, north + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east)))
+    )
 
 
 def on_globe(latitude: float | None, longitude: float | None) -> bool:

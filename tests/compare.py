@@ -39,7 +39,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def _coarse(value: object) -> str:
     if isinstance(value, tuple):
-        return repr([_coarse(part) for part in value if not isinstance(part, float)] + [_coarse(part) for part in value if isinstance(part, float)])
+        return repr(
+            [_coarse(part) for part in value if not isinstance(part, float)]
+            + [_coarse(part) for part in value if isinstance(part, float)]
+        )
     return f"{value + 0.0:.10g}" if isinstance(value, float) else repr(value)
 
 
@@ -56,7 +59,9 @@ def assert_rows(actual: DataFrame | Sequence[tuple], expected: Iterable[tuple])
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_coarse)
     expected = sorted(expected, key=_coarse)
     different = [(got, wanted) for got, wanted in zip(actual, expected, strict=False) if not _same(got, wanted)]
-    assert len(actual) == len(expected) and not different, f"{len(actual)} rows for {len(expected)}; got/wanted: {different[:2]}"
+    assert len(actual) == len(
+        expected
+    ) and not different, f"{len(actual)} rows for {len(expected)}; got/wanted: {different[:2]}"
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:

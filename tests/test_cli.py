@@ -20,7 +20,13 @@ def test_the_whole_service_from_the_command_line(spark, tmp_path, awkward_dir, c
     topics = {"requests": tmp_path / "requests", "offers": tmp_path / "offers"}
     form = {name: table(name) for name in ("registrations", "cities", "need_labels")}
     results = tmp_path / "results"
-    run("calls", request_calls=table("feed_requests"), offer_calls=table("feed_offers"), cities=table("cities"), **topics)
+    run(
+        "calls",
+        request_calls=table("feed_requests"),
+        offer_calls=table("feed_offers"),
+        cities=table("cities"),
+        **topics,
+    )
     run("form", "--once", rejected=tmp_path / "rejected", checkpoint=tmp_path / "form", **form, **topics)
     run("match", "--once", results=results, checkpoint=tmp_path / "matcher", **topics)
     run("heartbeat", checkpoint=tmp_path / "matcher", until="2025-06-01T00:00")

@@ -18,7 +18,13 @@ POINT = "STRUCT<latitude: DOUBLE, longitude: DOUBLE>"
 def scatter(count: int, seed: int) -> dict[str, tuple[float, float]]:
     """Places all over the globe, and crowds at a pole, on the date line and within one town."""
     chance = random.Random(seed)
-    regions = [((-90, 90), (-180, 180)), ((89, 90), (-180, 180)), ((0, 1), (179.5, 180)), ((0, 1), (-180, -179.5)), ((39, 39.03), (0, 0.03))]
+    regions = [
+        ((-90, 90), (-180, 180)),
+        ((89, 90), (-180, 180)),
+        ((0, 1), (179.5, 180)),
+        ((0, 1), (-180, -179.5)),
+        ((39, 39.03), (0, 0.03)),
+    ]
     return {f"{seed}-{n}": tuple(chance.uniform(*limits) for limits in chance.choice(regions)) for n in range(count)}
 
 
@@ -29,7 +35,9 @@ def test_nearest_site_of_any_point(spark, count):
         spark.createDataFrame(points.items(), f"id STRING, place {POINT}"),
         spark.createDataFrame(sites.items(), f"site STRING, site_place {POINT}"),
     )
-    expected = [(name, *min((by_hand.km(place, at), site) for site, at in sites.items())) for name, place in points.items()]
+    expected = [
+        (name, *min((by_hand.km(place, at), site) for site, at in sites.items())) for name, place in points.items()
+    ]
     assert_rows(found.select("id", "km", "site"), expected)
 
 
@@ -44,7 +52,10 @@ def test_nearest_other_site_of_the_same_group(spark):
     sites = spark.createDataFrame(rows, f"site STRING, site_place {POINT}, kind INT")
     found = nearest.nearest_other_site(sites.toDF("own", "place", "kind"), sites, "own", ["kind"])
     expected = [
-        (own, *min((by_hand.km(place, at), site) for site, at, other_kind in rows if other_kind == kind and site != own))
+        (
+            own,
+            *min((by_hand.km(place, at), site) for site, at, other_kind in rows if other_kind == kind and site != own),
+        )
         for own, place, kind in rows
         if kind > 0
     ]
@@ -65,7 +76,9 @@ def test_surplus_goes_the_shortest_way_first(spark, data_dir):
     roads = ((math.floor(by_hand.km(centres[a], centres[b]) * 1000 + 0.5), a, b) for a, b in product(centres, centres))
     necessities = {necessity for _, necessity, _ in left} - {None}
     expected = []
-    for (metres, source, target), necessity in product(sorted(road for road in roads if road[0] <= 25_000), necessities):
+    for (metres, source, target), necessity in product(
+        sorted(road for road in roads if road[0] <= 25_000), necessities
+    ):
         if units := min(left[OFFER, necessity, source], left[REQUEST, necessity, target]):
             left.subtract({(OFFER, necessity, source): units, (REQUEST, necessity, target): units})
             expected.append((necessity, source, target, metres, units))

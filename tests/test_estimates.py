@@ -67,11 +67,15 @@ def test_frequent_phones(spark, data_dir):
 def test_frequent_phones_among_far_more_than_the_sketch_can_hold(spark):
     phone = F.floor(F.pow(10, 8 * F.pmod(F.xxhash64("id"), 10**9) / 10**9)).cast("string")
     records = spark.range(400_000, numPartitions=8).select(F.lit("affected").alias("type"), phone.alias("phone"))
-    check_frequent(frequent_phones(records).collect(), Counter(("affected", p) for p in records.toArrow()["phone"].to_pylist()))
+    check_frequent(
+        frequent_phones(records).collect(), Counter(("affected", p) for p in records.toArrow()["phone"].to_pylist())
+    )
 
 
 def test_no_known_phone_is_screened_out(spark, data_dir):
-    known = {row[side] for row in read_rows(data_dir, "matched_history") for side in ("affected_phone", "volunteer_phone")}
+    known = {
+        row[side] for row in read_rows(data_dir, "matched_history") for side in ("affected_phone", "volunteer_phone")
+    }
     known |= {row["phone"] for row in read_rows(data_dir, "unmatched_history")}
     searched = Counter(row["phone"] for row in read_rows(data_dir, "phone_searches") if row["phone"])
     found = estimates.approx_known_phones(spark, data_dir).collect()
@@ -82,7 +86,9 @@ def test_no_known_phone_is_screened_out(spark, data_dir):
 
 
 def test_the_summary_is_small_and_admits_few_strangers(spark, tmp_path):
-    phones = spark.range(200_000).select("id", F.concat(F.lit("+34-"), F.pmod(F.xxhash64("id"), 10**9).cast("string")).alias("phone"))
+    phones = spark.range(200_000).select(
+        "id", F.concat(F.lit("+34-"), F.pmod(F.xxhash64("id"), 10**9).cast("string")).alias("phone")
+    )
     known = store(phones.where("id < 100000").select("phone"), f"{tmp_path}/phones")
     summary = store(membership.summarize(known, "phone"), f"{tmp_path}/summary")
     screened = membership.with_membership(phones, "phone", summary, "maybe")

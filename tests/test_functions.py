@@ -17,7 +17,10 @@ def check(spark, function, cases: dict, kind="string") -> None:
 
 
 def test_strip_removes_what_python_strips(spark):
-    padded = [f"{chr(code)}a{chr(code)}b{chr(code) * 2}" for code in range(0x3100)] + ["\ufeffa", " " * 200_000 + "a" + " " * 200_000 + "b"]
+    padded = [f"{chr(code)}a{chr(code)}b{chr(code) * 2}" for code in range(0x3100)] + [
+        "\ufeffa",
+        " " * 200_000 + "a" + " " * 200_000 + "b",
+    ]
     assert evaluate(spark, text.strip, padded) == [value.strip() for value in padded]
 
 
@@ -27,7 +30,11 @@ def test_an_empty_message_is_null_and_a_blank_one_is_empty(spark):
 
 def test_folding_touches_only_accented_ascii_letters(spark):
     unchanged = ["Łucja Øre Straße", "Зоя й", "e\u0301", "\N{KELVIN SIGN} ≠ 🌊", None]
-    check(spark, text.fold_accents, {"Íñigo Argüelles": "Inigo Arguelles", "Nguyễn Š": "Nguyen S"} | {name: name for name in unchanged})
+    check(
+        spark,
+        text.fold_accents,
+        {"Íñigo Argüelles": "Inigo Arguelles", "Nguyễn Š": "Nguyen S"} | {name: name for name in unchanged},
+    )
 
 
 def test_no_accented_letter_lies_beyond_the_basic_plane():
@@ -58,5 +65,12 @@ def test_timestamps_are_written_in_utc_without_fractions(spark):
 
 
 def test_only_real_times_in_the_wire_format_are_readable(spark):
-    unreadable = ["2025-02-29T10:00:00Z", "2025-02-03T24:00:00Z", "2025-02-03 10:00:00Z", "0000-01-01T00:00:00Z", "", None]
+    unreadable = [
+        "2025-02-29T10:00:00Z",
+        "2025-02-03T24:00:00Z",
+        "2025-02-03 10:00:00Z",
+        "0000-01-01T00:00:00Z",
+        "",
+        None,
+    ]
     check(spark, clock.readable_day, {"2024-02-29T23:59:59Z": date(2024, 2, 29)} | dict.fromkeys(unreadable))

@@ -27,7 +27,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, small_remai
 def test_aid_networks(spark, data_dir):
     pairs = [(row["affected_phone"], row["volunteer_phone"]) for row in read_rows(data_dir, "matched_history")]
     networks = by_hand.components({phone for pair in pairs for phone in pair if phone}, filter(all, pairs))
-    assert_rows(people.aid_networks(spark, data_dir), [(phone, min(net), len(net)) for net in networks for phone in net])
+    assert_rows(
+        people.aid_networks(spark, data_dir), [(phone, min(net), len(net)) for net in networks for phone in net]
+    )
 
 
 def test_households(spark, data_dir):
@@ -37,13 +39,17 @@ def test_households(spark, data_dir):
     links = [(a, b) for shared in uses.values() if len(shared) <= 10 for (a, _), (b, _) in product(shared, shared)]
     requests = Counter(caller for caller, _ in asked)
     homes = by_hand.components({caller for caller, _ in asked + offered} - {None}, links)
-    expected = [(caller, min(home), len(home), sum(requests[member] for member in home)) for home in homes for caller in home]
+    expected = [
+        (caller, min(home), len(home), sum(requests[member] for member in home)) for home in homes for caller in home
+    ]
     assert_rows(people.resolve_households(spark, data_dir), expected)
 
 
 def test_alert_clusters(spark, data_dir):
     places = [(row["affected_latitude"], row["affected_longitude"]) for row in read_rows(data_dir, "unmatched_history")]
-    cells = by_hand.grouped((p for p in places if by_hand.on_globe(*p)), lambda p: (math.floor(p[0] * 500), math.floor(p[1] * 500)))
+    cells = by_hand.grouped(
+        (p for p in places if by_hand.on_globe(*p)), lambda p: (math.floor(p[0] * 500), math.floor(p[1] * 500))
+    )
     around = [((y, x), (y + north, x + east)) for y, x in cells for north, east in product((-1, 0, 1), repeat=2)]
     expected = []
     for cluster in by_hand.components(cells, (link for link in around if link[1] in cells)):

@@ -74,7 +74,9 @@ def test_stops_and_batch_borders_change_no_output(spark, job, awkward_dir):
     written = {
         "live_matching": job.matched,
         "live_expiry": job.unmatched,
-        "retry_feed": retries.select("type", "message_id", "retry_ts", *MATCH_KEY, "processed", F.col("value").cast("string")),
+        "retry_feed": retries.select(
+            "type", "message_id", "retry_ts", *MATCH_KEY, "processed", F.col("value").cast("string")
+        ),
         "quarantine_messages": quarantine.select("type", "message_id", "publish_ts", "reason", messages.byte_count()),
     }
     for query, rows in written.items():

@@ -68,7 +68,9 @@ def stories(spark):
 @pytest.mark.parametrize("story", STORIES)
 def test_story(stories, story):
     pairs, expired = ([row for row in rows if row.city == story] for rows in stories)
-    assert (Counter(row.settled for row in pairs), sorted((row.name, row.processed) for row in expired)) == STORIES[story]
+    assert (
+        (Counter(row.settled for row in pairs), sorted((row.name, row.processed) for row in expired)) == STORIES[story]
+    )
 
 
 @pytest.mark.parametrize("max_attempts", [1, 2, 7, 15])

@@ -53,7 +53,18 @@ REASONS = {
     ],
     "bad_counter": [
         with_key(f'"processed": {counter}')
-        for counter in ("null", '"2"', "1.5", "1.0", "1e0", "1e30", "true", "[1]", '{"a": 1, "a": 2}', '1, "processed": "x"')
+        for counter in (
+            "null",
+            '"2"',
+            "1.5",
+            "1.0",
+            "1e0",
+            "1e30",
+            "true",
+            "[1]",
+            '{"a": 1, "a": 2}',
+            '1, "processed": "x"',
+        )
     ],
     None: [
         f"{{{KEY}}}",
@@ -74,7 +85,9 @@ REASONS = {
     ],
 }
 CASES = [
-    (reason, value.encode() if isinstance(value, str) else value) for reason, values in REASONS.items() for value in values
+    (reason, value.encode() if isinstance(value, str) else value)
+    for reason, values in REASONS.items()
+    for value in values
 ]
 
 
@@ -87,7 +100,9 @@ def mutations(count: int) -> list[bytes]:
         value = bytearray(chance.choice([whole, whole.replace(b'{"a": null}', b"2")]))
         for _ in range(chance.randint(1, 2)):
             position = chance.randrange(len(value) + 1)
-            value[position : position + chance.randint(0, 2)] = chance.choices(b'{}[]",:\\ 1.-\n', k=chance.randint(0, 2))
+            value[position : position + chance.randint(0, 2)] = chance.choices(
+                b'{}[]",:\\ 1.-\n', k=chance.randint(0, 2)
+            )
         damaged.append(bytes(value))
     return damaged
 
@@ -124,7 +139,9 @@ def test_an_encoded_record_reads_as_itself(spark, mixed):
 
 def test_a_counter_beyond_64_bits_saturates(spark):
     rows = [delivery(REQUEST, n, at(), processed=counter) for n, counter in enumerate((2**63 - 1, 10**25, -(10**50)))]
-    counters = messages.parse(deliveries_frame(spark, rows)).select("message_id", "processed", messages.raised_counter())
+    counters = messages.parse(deliveries_frame(spark, rows)).select(
+        "message_id", "processed", messages.raised_counter()
+    )
     assert_rows(counters, [(0, 2**63 - 1, 2**63 - 1), (1, 2**63 - 1, 2**63 - 1), (2, 1 - 2**63, 2 - 2**63)])
 
 

@@ -37,7 +37,9 @@ def test_risk_separates_expired_from_matched_requests(risks):
 def test_every_recent_request_has_its_true_fate_and_a_risk(spark, awkward_dir):
     requests, offers = read_rows(awkward_dir, "feed_requests"), read_rows(awkward_dir, "feed_offers")
     sides = ((REQUEST, requests), (OFFER, offers))
-    records = [call | {"type": side, "publish_ts": call["created_ts"], "processed": 0} for side, log in sides for call in log]
+    records = [
+        call | {"type": side, "publish_ts": call["created_ts"], "processed": 0} for side, log in sides for call in log
+    ]
     fates = recent([record for record in by_hand.fates(records) if record["type"] == REQUEST])
     found = models.predict_expiry(spark, awkward_dir).collect()
     assert sorted(row[:2] for row in found) == sorted((n, record["fate"] == "expired") for n, record in fates.items())
@@ -51,8 +53,13 @@ def test_risk_does_not_depend_on_later_rows(spark, sample_dir, tmp_path, risks):
     now = until[-1]["created_ts"]
     sudden = [call | {"offer_id": -n, "created_ts": now + timedelta(microseconds=1)} for n, call in enumerate(until)]
     other_future = [call for call in offers if call["created_ts"] <= now] + sudden
-    changed = models.predict_expiry(spark, write_tables(tmp_path, feed_requests=requests, feed_offers=other_future)).toPandas()
-    before, after = (table.set_index("request_id").risk[[call["request_id"] for call in until]] for table in (risks, changed))
+    changed = (
+        models.predict_expiry(spark, write_tables(tmp_path, feed_requests=requests, feed_offers=other_future))
+        .toPandas()
+    )
+    before, after = (
+        table.set_index("request_id").risk[[call["request_id"] for call in until]] for table in (risks, changed)
+    )
     assert np.allclose(before, after, atol=1e-9)
 
 
@@ -95,7 +102,10 @@ def test_forecast_covers_known_cities_and_ignores_the_test_days(spark, awkward_d
     assert all(0 <= row.forecast < np.inf for row in found)
 
     busier = write_tables(tmp_path, feed_requests=calls + list(recent(calls).values()) * 5)
-    assert [row.forecast for row in sorted(models.forecast_demand(spark, busier).collect())] == pytest.approx([row.forecast for row in found])
+    assert (
+        [row.forecast for row in sorted(models.forecast_demand(spark, busier).collect())]
+        == pytest.approx([row.forecast for row in found])
+    )
 
 
 def check_sites(found: list, points: np.ndarray) -> float:
@@ -112,7 +122,9 @@ def check_sites(found: list, points: np.ndarray) -> float:
 
 def test_depots_lie_close_to_the_unmet_requests(spark, data_dir):
     centres = by_hand.centres(read_rows(data_dir, "cities"))
-    rows = [row for row in read_rows(data_dir, "unmatched_history") if row["type"] == REQUEST and row["city"] in centres]
+    rows = [
+        row for row in read_rows(data_dir, "unmatched_history") if row["type"] == REQUEST and row["city"] in centres
+    ]
     places = np.array([(row["affected_latitude"], row["affected_longitude"]) for row in rows], dtype=float)
     points = places[(np.abs(places - [centres[row["city"]] for row in rows]) <= 0.05).all(axis=1)]
     assert check_sites(models.depot_sites(spark, data_dir).collect(), points) <= 0.03
@@ -128,7 +140,9 @@ def test_few_or_crowded_points_still_get_their_sites(spark, distinct, apart):
 def test_themes_are_the_planted_phrases(spark):
     # Made-up messages: any opening, then a thing that belongs to one necessity, then at times a remark.
     things = {"pan de molde": "comida", "leche sin lactosa": "comida", "botas altas": "botas", "insulina": "medicinas"}
-    openings, remarks = ("Pedimos", "URGENTE:", "Buscamos", "Falta"), ("", ". Silla de ruedas rota.", "!" + " ..." * 9000 + " Gracias")
+    openings, remarks = (
+        ("Pedimos", "URGENTE:", "Buscamos", "Falta"), ("", ". Silla de ruedas rota.", "!" + " ..." * 9000 + " Gracias")
+    )
     rows = [
         {"message": f"{opening} {thing}{remark}", "necessity": necessity}
         for opening in openings

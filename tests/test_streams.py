@@ -86,12 +86,17 @@ def test_a_pause_of_exactly_the_gap_continues_a_session_across_a_restart(watch):
 
     watch(monitors.caller_sessions, calls(0, 420), at(0, 840))
     sessions = watch(monitors.caller_sessions, calls(840, 1260.000001), END_OF_TIME)
-    assert_rows(sessions.select("first_ts", "messages", "necessities"), [(plain(at()), 3, 1), (plain(at(0, 1260.000001)), 1, 1)])
+    assert_rows(
+        sessions.select("first_ts", "messages", "necessities"), [(plain(at()), 3, 1), (plain(at(0, 1260.000001)), 1, 1)]
+    )
 
 
 def test_late_deliveries_are_counted_and_kept(spark, tmp_path, topics, settings):
     on_the_edge = delivery(REQUEST, 1, at(0, 30)) | {"received_ts": at(1)}
-    deliver(topics, [on_the_edge, delivery(REQUEST, 2, at()) | {"received_ts": at(0, 59.999999)}, delivery(REQUEST, 3, at(), b"")])
+    deliver(
+        topics,
+        [on_the_edge, delivery(REQUEST, 2, at()) | {"received_ts": at(0, 59.999999)}, delivery(REQUEST, 3, at(), b"")],
+    )
     send_heartbeat(spark, settings, END_OF_TIME)
     wait_for(monitors.start_minute_report(topics.stream(spark), f"{tmp_path}/report", f"{tmp_path}/late", settings))
     assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(REQUEST, plain(at()), 1, 1, 1)])
@@ -125,11 +130,14 @@ def test_form_intake_resumes_and_shares_its_topics(spark, tmp_path, topics, sett
         wait_for(intake.start_form_intake(arriving, data["cities"], data["need_labels"], topics, rejected, settings))
         forget_last_commit(settings)
 
-    published = topics.read(spark).select(F.col("message_id").alias("id"), F.col("type").alias("topic"), F.col("value").cast("string"))
+    published = topics.read(spark).select(
+        F.col("message_id").alias("id"), F.col("type").alias("topic"), F.col("value").cast("string")
+    )
     assert published.where("id = -1").count() == 1
     accepted = f"SELECT registration_id AS id, topic, value FROM ({sql.statement('publish_registrations')})"
     assert_matches_sql(published.where("id >= 0"), awkward_dir, accepted)
-    refused = f"SELECT registration_id, reject_reason FROM ({sql.statement('validate_registrations')}) WHERE NOT accepted"
+    verdicts = sql.statement("validate_registrations")
+    refused = f"SELECT registration_id, reject_reason FROM ({verdicts}) WHERE NOT accepted"
     assert_matches_sql(spark.read.parquet(rejected).select("registration_id", "reject_reason"), awkward_dir, refused)
 
 
