@@ -25,7 +25,7 @@ def strip(text: Column | str, space: str = FORM_SPACE) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True if the value is null, empty or only white space."""
-    return ~is_filled(F.ltrim(text, F.lit(FORM_SPACE)))
+    return ~is_filled(strip(text))
 
 
 def clean_message(text: Column | str) -> Column:
@@ -57,5 +57,6 @@ def format_person_id(side: str, number: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The words of a text, in order, in lower case and without accents."""
-    plain = F.regexp_replace(fold_accents(F.lower(text)), r"\p{Mn}", "")
+    # Going through upper case first makes letters like the sharp s equal to their capitals.
+    plain = F.regexp_replace(fold_accents(F.lower(F.upper(text))), r"\p{Mn}", "")
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from aidmatch.functions.clock import readable_day
 from aidmatch.schemas import UNMATCHED
-from aidmatch.sources.files import Files, OwnFolders
+from aidmatch.sources.files import Files, workspace
 
 ARCHIVE = StructType([*UNMATCHED, StructField("day", DateType())])
 
@@ -44,12 +44,10 @@ def reload_day(unmatched: DataFrame, path: str, day: date) -> None:
     The new folder is written in full before it takes the old one's place. The old one is kept under
     ``_replaced``, where no reader sees it, so that a bad reload can be undone.
     """
-    spark = unmatched.sparkSession
-    files, own = Files(spark), OwnFolders(spark)
-    incoming, current = f"{own.make(path, '_incoming')}/rows", f"{path}/day={day.isoformat()}"
-    _with_day(unmatched).where(F.col("day") == day).drop("day").hint("rebalance").write.parquet(incoming)
-    if files.exists(current):
-        files.make_folder(f"{path}/_replaced")
-        files.move(current, f"{path}/_replaced/{day.isoformat()}-{uuid4().hex}")
-    files.move(incoming, current)
-    own.remove_all()
+    files, current = Files(unmatched.sparkSession), f"{path}/day={day.isoformat()}"
+    with workspace(unmatched.sparkSession, path) as incoming:
+        _with_day(unmatched).where(F.col("day") == day).drop("day").hint("rebalance").write.parquet(f"{incoming}/rows")
+        if files.exists(current):
+            files.make_folder(f"{path}/_replaced")
+            files.move(current, f"{path}/_replaced/{day.isoformat()}-{uuid4().hex}")
+        files.move(f"{incoming}/rows", current)

@@ -3,12 +3,11 @@
 A person is a role and a national number, however the phone was spelt.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidmatch.functions.clock import utc_day
 from aidmatch.functions.phones import national_number
 from aidmatch.operators.registrations import ROLES
 from aidmatch.sources.keyed import DEFAULT_BUCKETS, KeyedTable
@@ -30,6 +29,10 @@ def _combine() -> list[Column]:
     ]
 
 
+def _midnight_after(day: date) -> datetime:
+    return datetime.combine(day + timedelta(days=1), time(), UTC)
+
+
 def contact_directory(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
     """The directory stored at ``path``."""
     return KeyedTable(spark, path, _SCHEMA, ["user_type", "number"], _combine, buckets)
@@ -41,13 +44,12 @@ def update_directory(directory: KeyedTable, registrations: DataFrame, through: d
     The directory remembers its last day. Running a day again changes nothing, and a day that was missed
     is caught up with the next, so pass a day only once it is complete.
     """
-    merged_through = directory.progress().get("through")
-    day = utc_day("submitted_ts")
-    due = day <= through
-    if merged_through:
-        if through <= date.fromisoformat(merged_through):
+    due = F.col("submitted_ts") < _midnight_after(through)
+    if progress := directory.progress():
+        merged_through = date.fromisoformat(progress["through"])
+        if through <= merged_through:
             return
-        due &= day > date.fromisoformat(merged_through)
+        due &= F.col("submitted_ts") >= _midnight_after(merged_through)
     entries = registrations.where(due & F.col("user_type").isin(*ROLES)).select(
         "user_type",
         national_number("phone").alias("number"),

@@ -1,5 +1,7 @@
 """Rebuild the result tables from stored messages in one batch."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,7 @@ def replay(spark: SparkSession, topics: Topics, output: str, policy: RetryPolicy
             "outcomes": outcomes.outcome_log(settled, policy),
         }
     )
-    run.notes.update(window_seconds=policy.window_seconds, max_attempts=policy.max_attempts)
-    runs.complete(run)
+    runs.complete(run, asdict(policy))
     return run
 
 

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidmatch.operators.frames import join_on, stack
+from aidmatch.operators.frames import join_large, join_on, stack
 from aidmatch.operators.matching import STANDARD, RetryPolicy, with_wait
 from aidmatch.schemas import MATCH_KEY, OFFER, REQUEST
 from aidmatch.sources.scratch import materialize
@@ -130,26 +130,26 @@ def _runs(placed: DataFrame, runs_per_stretch: int) -> DataFrame:
         .withColumn("stretch", F.dense_rank().over(timeline.orderBy("_cut")).cast("long"))
         .select(*MATCH_KEY, "arrival", "stretch")
     )
-    return join_on(runs, stretches, ["arrival", *MATCH_KEY])
+    return join_large(runs, stretches, ["arrival", *MATCH_KEY])
 
 
 def _spans(runs: DataFrame) -> DataFrame:
     """Serve all stretches until each has started from the queue that the one before leaves."""
+    later_stretches = runs.where(F.col("stretch") > 1).select(*_STRETCH).distinct()
+    if later_stretches.isEmpty():
+        return _served(runs).where(F.isnotnull("pairs"))
 
     def handed_over(served: DataFrame) -> DataFrame:
         waiting = served.where(F.isnull("pairs")).withColumn("stretch", F.col("stretch") + 1)
         return join_on(waiting, later_stretches, _STRETCH, "left_semi").select(*_STRETCH, *Run._fields)
 
-    later_stretches = runs.where(F.col("stretch") > 1).select(*_STRETCH).distinct()
-    if later_stretches.isEmpty():
-        return _served(runs).where(F.isnotnull("pairs"))
-
     served = materialize(_served(runs), "served")
     news = handed_over(served)
     while not (stale := materialize(news.select(*_STRETCH).distinct(), "stale")).isEmpty():
         assumed = handed_over(served)
         again = _served(join_on(stack(runs, assumed), stale, _STRETCH, "left_semi"))
         served = materialize(stack(join_on(served, stale, _STRETCH, "left_anti"), again), "served")
+        # A run that is in only one of the old and the new hand-over is news to the stretch that gets it.
         news = stack(assumed, handed_over(served)).groupBy(*assumed.columns).count().where("count = 1")
     return served.where(F.isnotnull("pairs"))
 
@@ -170,7 +170,7 @@ def assign(records: DataFrame, policy: RetryPolicy = STANDARD, runs_per_stretch:
         seated = pairs.withColumns(
             {"arrival": F.col(f"{role}_arrival"), "place": F.col(f"{role}_place") + F.col("_offset")}
         )
-        pairs = join_on(seated, seats, ["arrival", "place", *MATCH_KEY])
+        pairs = join_large(seated, seats, ["arrival", "place", *MATCH_KEY])
     return pairs.select(
         "request_message_id", "offer_message_id", policy.start_of("window").alias("window_start"), *MATCH_KEY
     )

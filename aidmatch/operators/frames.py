@@ -46,3 +46,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     theirs = {key: f"_right_{key}" for key in keys}
     same = " AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items())
     return left.join(right.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
+
+
+def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_on`` for two sides that both grow with the traffic: a sort-merge join, which can spill.
+
+    Spark judges a side by the size of its compressed files, and overlooks what ``explode`` makes of them.
+    """
+    return join_on(left, right.hint("merge"), keys, how)

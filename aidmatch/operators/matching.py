@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import MINUTE, period_end, period_of, period_start
-from aidmatch.operators.frames import join_on, sum_if
+from aidmatch.operators.frames import join_large, sum_if
 from aidmatch.operators.messages import is_offer, is_request
 from aidmatch.schemas import MATCH_KEY
 
@@ -159,7 +159,7 @@ def fates(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
     records is keyed by window as well, which spreads a hot key over the whole cluster.
     """
     decided = settle(cohorts(records, policy)).select(*COHORT, *FATE)
-    return join_on(with_wait(records, policy), decided, COHORT)
+    return join_large(with_wait(records, policy), decided, COHORT)
 
 
 def first_attempt(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
@@ -172,7 +172,7 @@ def first_attempt(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFra
         .where((F.col("requests") > 0) & (F.col("offers") > 0))
     )
     return (
-        join_on(arrived, meetings, group, "left")
+        join_large(arrived, meetings, group, "left")
         .withColumns({"matched": F.isnotnull("requests"), "settled": F.col("arrival")})
         .fillna(0, ["requests", "offers"])
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch import schemas
-from aidmatch.operators.frames import join_on, stack
+from aidmatch.operators.frames import join_large, stack
 from aidmatch.operators.matching import STANDARD, RetryPolicy
 from aidmatch.operators.messages import (
     COORDINATES,
@@ -50,8 +50,7 @@ def pair_up(
     tile = ("tile_of_requests", "tile_of_offers")
     requests = tiled(is_request(), of_request, "requests", "offers")
     offers = tiled(is_offer(), of_offer, "offers", "requests")
-    # A broadcast would leave all tiles of a group in the task that holds its records.
-    return join_on(requests, offers.hint("merge"), ("settled", *tile, *MATCH_KEY)).drop(*tile)
+    return join_large(requests, offers, ("settled", *tile, *MATCH_KEY)).drop(*tile)
 
 
 def people_pairs(settled: DataFrame) -> DataFrame:

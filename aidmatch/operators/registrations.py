@@ -36,6 +36,14 @@ def cleaned_texts() -> dict[str, Column]:
     return {"name": strip("name"), "phone": strip("phone"), "message": clean_message("message")}
 
 
+def with_category_code(registrations: DataFrame, need_labels: DataFrame) -> DataFrame:
+    """Add ``category_code`` by the category's label alone, whatever necessity was chosen with it."""
+    codes = need_labels.groupBy(F.col("category_label").alias("category")).agg(
+        F.min("category_code").alias("category_code")
+    )
+    return join_on(registrations, codes, ["category"], "left")
+
+
 def with_need_codes(registrations: DataFrame, need_labels: DataFrame) -> DataFrame:
     """Add ``category_code`` and ``necessity_code``; null unless the form offers the two labels together."""
     codes = need_labels.select(

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.operators.frames import join_on
+from aidmatch.operators.frames import join_large, join_on, stack
+from aidmatch.sources.scratch import materialize
 
 
 def one_edit_apart(rows: DataFrame, group: Sequence[str], text: str, equal_lengths: bool = False) -> DataFrame:
     """``(first_id, second_id, *group)`` for rows of a group whose ``text`` differs by one code point.
 
-    ``rows`` is a stored table with a unique ``id``, and ``text`` is not empty and unique within its group.
+    ``rows`` has a unique ``id``, and ``text`` is not empty and unique within its group.
     If all texts have ``equal_lengths``, insertions and deletions need not be looked for.
     """
 
@@ -25,20 +26,23 @@ def one_edit_apart(rows: DataFrame, group: Sequence[str], text: str, equal_lengt
         return F.xxhash64(*group, position, rest).alias("remainder")
 
     shared = rows.groupBy(*group).count().where(F.col("count") > 1)
-    in_company = join_on(rows, shared, group, "left_semi")
-    struck = in_company.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
+    rows = materialize(join_on(rows, shared, group, "left_semi").hint("rebalance", "id"), "in-company")
+    struck = rows.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
     rest, anywhere = F.overlay(text, F.lit(""), "position", 1), F.lit(0)
 
-    replaced = struck.select(remainder(F.col("position"), rest), "id")
-    candidates = replaced.join(replaced.withColumnRenamed("id", "other"), "remainder")
+    left = right = struck.select(remainder(F.col("position"), rest), "id")
     if not equal_lengths:
-        whole = in_company.select(remainder(anywhere, text), F.col("id").alias("other"))
-        candidates = candidates.unionByName(struck.select(remainder(anywhere, rest), "id").join(whole, "remainder"))
-
-    ordered = (F.least("id", "other").alias("first_id"), F.greatest("id", "other").alias("second_id"))
-    pairs = candidates.where(F.col("id") != F.col("other")).select(*ordered).distinct()
-    first, second = (
-        rows.select(F.col("id").alias(f"{role}_id"), *group, F.col(text).alias(role)) for role in ("first", "second")
+        left = stack(left, struck.select(remainder(anywhere, rest), "id"))
+        right = stack(right, rows.select(remainder(anywhere, text), "id"))
+    pairs = (
+        join_large(left, right.withColumnRenamed("id", "other"), ["remainder"])
+        .where(F.col("id") != F.col("other"))
+        .select(F.least("id", "other").alias("first_id"), F.greatest("id", "other").alias("second_id"))
+        .distinct()
     )
-    checked = join_on(join_on(pairs, first, ["first_id"]), second, ["second_id", *group])
-    return checked.where(F.levenshtein("first", "second", 1) == 1).select("first_id", "second_id", *group)
+
+    def texts_as(role: str) -> DataFrame:
+        return rows.select(F.col("id").alias(f"{role}_id"), *group, F.col(text).alias(role))
+
+    compared = join_large(join_large(pairs, texts_as("first"), ["first_id"]), texts_as("second"), ["second_id", *group])
+    return compared.where(F.levenshtein("first", "second", 1) == 1).select("first_id", "second_id", *group)

@@ -147,8 +147,10 @@ def lowercase_slot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registration's category label with its code; null unless the necessity belongs to it."""
-    return _validated(DataFolder(spark, data_dir)).select("registration_id", "category", "category_code")
+    """Every registration's category label with its code; null unless the form offers the label."""
+    data = DataFolder(spark, data_dir)
+    coded = registrations.with_category_code(data["registrations"], data["need_labels"])
+    return coded.select("registration_id", "category", "category_code")
 
 
 def map_necessity(spark: SparkSession, data_dir: str) -> DataFrame:

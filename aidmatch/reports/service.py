@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, period_of, period_start, utc_day
-from aidmatch.operators.frames import join_on, stack, sum_if
+from aidmatch.operators.frames import join_large, stack, sum_if
 from aidmatch.operators.matching import (
     COHORT,
     STANDARD,
@@ -113,7 +113,8 @@ def waiting_backlog(records: DataFrame) -> DataFrame:
 
 def largest_groups(records: DataFrame, places: int = 100) -> DataFrame:
     """The meetings that made the most pairs. Ties go to the earlier minute, then to the smaller key."""
-    order = [F.desc("pairs"), "settled", *MATCH_KEY]
+    order = [(-F.col("pairs")).alias("fewest_last"), "settled", *MATCH_KEY]
+    leaderboard = F.sort_array(F.collect_list(F.struct(*order, "requests", "offers", "pairs")))
     return (
         settle(cohorts(records.where(has_whole_key())))
         .where("matched")
@@ -122,7 +123,8 @@ def largest_groups(records: DataFrame, places: int = 100) -> DataFrame:
         .withColumn("pairs", F.col("requests") * F.col("offers"))
         .orderBy(*order)
         .limit(places)
-        .withColumn("place", F.row_number().over(Window.orderBy(*order)))
+        .select(F.posexplode(leaderboard).alias("before", "meeting"))
+        .select((F.col("before") + 1).alias("place"), "meeting.*")
         .select("place", STANDARD.start_of("settled").alias("window_start"), *MATCH_KEY, "requests", "offers", "pairs")
     )
 
@@ -163,7 +165,7 @@ def next_offer_after_expiry(records: DataFrame, policy: RetryPolicy = STANDARD)
         .where(is_request() & ~F.col("matched"))
         .select(*COHORT, "offer")
     )
-    return join_on(with_wait(records.where(is_request()), policy), unmet, COHORT).select(
+    return join_large(with_wait(records.where(is_request()), policy), unmet, COHORT).select(
         F.col("message_id").alias("request_message_id"),
         *MATCH_KEY,
         policy.end_of("deadline").alias("expired_ts"),

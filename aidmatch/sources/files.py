@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -79,3 +80,13 @@ class OwnFolders:
             system, path = self._files._open(folder)
             system.delete(path, True)
             self._made.remove(folder)
+
+
+@contextmanager
+def workspace(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent``, hidden from table readers, that lasts as long as the ``with`` block."""
+    own = OwnFolders(spark)
+    try:
+        yield own.make(parent, "_work")
+    finally:
+        own.remove_all()

@@ -1,11 +1,13 @@
 """A stored table with one row per key, kept current by merging changes into it."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aidmatch.sources.files import workspace
 from aidmatch.sources.scratch import store
 from aidmatch.sources.tables import empty_table
 from aidmatch.sources.versions import Version, Versions
@@ -13,10 +15,21 @@ from aidmatch.sources.versions import Version, Versions
 DEFAULT_BUCKETS = 8
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """A version's notes. ``homes`` names, per bucket, the version that last wrote it; null while it is empty."""
+
+    homes: list[str | None]
+    progress: dict = field(default_factory=dict)
+
+    def bucket_of(self, *key: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*key), len(self.homes))
+
+
 class KeyedTable:
     """Rows are hashed by ``key`` into buckets. A merge rewrites the buckets it touches, as a new version.
 
-    ``combine`` gives the aggregates that turn a key's stored row and its change into the new row. The
+    ``combine`` gives the aggregates that turn a key's stored row and its changes into the new row. The
     number of ``buckets`` is fixed by the first merge; choose it so that a bucket is quick to search.
     """
 
@@ -34,25 +47,28 @@ class KeyedTable:
         self._schema = StructType.fromDDL(schema)
         self._key = tuple(key)
         self._combine = combine
-        self._empty_layout = {"buckets": buckets, "homes": {}, "progress": {}}
+        self._buckets = buckets
 
-    def _layout(self, version: Version | None) -> dict:
-        return version.notes if version else self._empty_layout
+    def _layout(self, version: Version | None) -> _Layout:
+        return _Layout(**version.notes) if version else _Layout([None] * self._buckets)
 
-    def _read(self, homes: Mapping[str, str], buckets: Iterable[str]) -> DataFrame:
-        paths = [f"{self._versions.root}/{homes[bucket]}/rows/bucket={bucket}" for bucket in buckets if bucket in homes]
+    def _folders(self, names: Iterable[str | None]) -> set[str]:
+        return {f"{self._versions.root}/{name}" for name in names if name}
+
+    def _read(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
+        paths = [f"{self._versions.root}/{layout.homes[n]}/rows/bucket={n}" for n in buckets if layout.homes[n]]
         if not paths:
             return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def progress(self) -> dict:
         """What the last merge recorded about how far the table has come; empty before the first."""
-        return self._layout(self._versions.latest())["progress"]
+        return self._layout(self._versions.latest()).progress
 
     def read(self) -> DataFrame:
         """The current rows."""
-        homes = self._layout(self._versions.latest())["homes"]
-        return self._read(homes, homes)
+        layout = self._layout(self._versions.latest())
+        return self._read(layout, range(len(layout.homes)))
 
     def lookup(self, *values: object) -> DataFrame:
         """The row with these key values, if any. Only its bucket is read."""
@@ -60,8 +76,8 @@ class KeyedTable:
         wanted = {
             name: F.lit(value).cast(self._schema[name].dataType) for name, value in zip(self._key, values, strict=True)
         }
-        bucket = self._spark.range(1).select(F.pmod(F.xxhash64(*wanted.values()), layout["buckets"])).first()[0]
-        rows = self._read(layout["homes"], [str(bucket)])
+        bucket = self._spark.range(1, numPartitions=1).select(layout.bucket_of(*wanted.values())).first()[0]
+        rows = self._read(layout, [bucket])
         for name, value in wanted.items():
             rows = rows.where(F.col(name).eqNullSafe(value))
         return rows
@@ -70,23 +86,31 @@ class KeyedTable:
         """Update known keys and insert new ones. ``progress`` becomes visible together with the rows."""
         current = self._versions.latest()
         layout, draft = self._layout(current), self._versions.draft(current)
-        bucket = F.pmod(F.xxhash64(*self._key), layout["buckets"]).alias("bucket")
-
-        changes = store(changes.groupBy(*self._key).agg(*self._combine()), draft.path("changes"))
-        touched = [str(number) for number in changes.agg(F.collect_set(bucket)).first()[0]]
-        merged = (
-            self._read(layout["homes"], touched)
-            .unionByName(changes)
-            .select("*", bucket)
-            .repartitionByRange("bucket", *self._key)
-            .groupBy("bucket", *self._key)
-            .agg(*self._combine())
-        )
-        merged.sortWithinPartitions("bucket", *self._key).write.partitionBy("bucket").parquet(draft.path("rows"))
-
-        homes = layout["homes"] | dict.fromkeys(touched, draft.folder.rpartition("/")[2])
-        draft.notes.update(buckets=layout["buckets"], homes=homes, progress=progress)
-        self._versions.complete(draft)
+        bucket = layout.bucket_of(*self._key)
+
+        with workspace(self._spark, draft.folder) as folder:
+            changes = store(changes.groupBy(*self._key).agg(*self._combine()), f"{folder}/changes")
+            touched = set(changes.agg(F.collect_set(bucket)).first()[0])
+            merged = (
+                self._read(layout, touched)
+                .unionByName(changes)
+                .withColumn("bucket", bucket)
+                .repartitionByRange("bucket", *self._key)
+                .groupBy("bucket", *self._key)
+                .agg(*self._combine())
+                .sortWithinPartitions("bucket", *self._key)
+            )
+            merged.write.partitionBy("bucket").parquet(draft.path("rows"))
+
+        homes = [draft.name if n in touched else home for n, home in enumerate(layout.homes)]
+        self._versions.complete(draft, asdict(_Layout(homes, progress)))
         # The version just replaced stays whole for readers that are still at it.
-        in_use = {f"{self._versions.root}/{name}" for name in (*homes.values(), *layout["homes"].values())}
-        self._versions.prune(keep=in_use | {draft.folder})
+        self._versions.prune(keep=self._folders([draft.name, *homes, *layout.homes]))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of older versions that hold no current row. They can go once nobody is reading them."""
+        current = self._versions.latest()
+        if current is None:
+            return []
+        older = (version.name for version in self._versions.newest_first() if version.number < current.number)
+        return sorted(self._folders(older) - self._folders(self._layout(current).homes))

@@ -31,10 +31,10 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_b
 def spread(scan: DataFrame, column: str) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cluster busy, before costly work on its rows.
 
-    A large table has enough of them and is not shuffled.
+    A large table has enough of them and is not shuffled. A small one is not cut into crumbs either.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, column) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(min(cores, 4 * splits), column) if 0 < 2 * splits <= cores else scan
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -26,6 +26,10 @@ class Version:
     folder: str
     notes: dict = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
@@ -57,9 +61,9 @@ class Versions:
         number = after.number + 1 if after else 0
         return Version(number, self._own.make(self.root, f"{number:012d}"))
 
-    def complete(self, draft: Version) -> None:
-        """Make a draft visible, with its notes."""
-        self._files.write_text(draft.path(_NOTES), json.dumps(draft.notes))
+    def complete(self, draft: Version, notes: dict) -> None:
+        """Make a draft visible, together with ``notes``."""
+        self._files.write_text(draft.path(_NOTES), json.dumps(notes))
         self._files.write_text(draft.path(_COMPLETE), "")
 
     def prune(self, keep: Collection[str]) -> None:

@@ -27,7 +27,7 @@ def start_form_intake(
     require(topics=topics, rejected=rejected)
     return append_each_batch(
         registrations,
-        lambda batch, *_: route_registrations(batch, cities, need_labels),
+        lambda batch: route_registrations(batch.rows, cities, need_labels),
         {**topics.by_side, "rejected": rejected},
         settings,
     )

@@ -19,11 +19,11 @@ from aidmatch.operators.frames import stack
 from aidmatch.operators.matching import STANDARD, RetryPolicy
 from aidmatch.schemas import ENVELOPE, SIDES
 from aidmatch.sources.scratch import store
-from aidmatch.sources.tables import check_schema, spread
+from aidmatch.sources.tables import check_schema, read_table, spread
 from aidmatch.sources.topics import Topics, require, to_envelopes
-from aidmatch.sources.versions import Version, Versions
+from aidmatch.sources.versions import Versions
 from aidmatch.streaming.runtime import HEARTBEAT, StreamSettings, heartbeats
-from aidmatch.streaming.sinks import append_each_batch
+from aidmatch.streaming.sinks import MicroBatch, append_each_batch
 
 _NOTHING_CLOSED = -(2**62)
 
@@ -70,67 +70,80 @@ class _Advance:
 
     @property
     def final(self) -> DataFrame:
+        """The records whose fate no later arrival can change."""
         return self.settled.where(F.col("settled") < self.until)
 
+    @property
+    def waiting(self) -> DataFrame:
+        return self.settled.where(F.col("settled") >= self.until)
 
-def _first_open_window(clock: Mapping[str, int], settings: StreamSettings, policy: RetryPolicy) -> int:
-    """From the latest second seen per topic and heartbeat, the first window that may still get records."""
-    complete_until = [clock[HEARTBEAT]] if HEARTBEAT in clock else []
-    if all(side in clock for side in SIDES):
-        complete_until.append(min(clock[side] for side in SIDES) - settings.lateness_seconds)
-    return max((second // policy.window_seconds for second in complete_until), default=_NOTHING_CLOSED)
-
-
-def _start(
-    topics: Mapping[str, DataFrame],
-    details: tuple[str, ...],
-    decide: Callable[[DataFrame, RetryPolicy], DataFrame],
-    hand_out: Callable[[_Advance], dict[str, DataFrame]],
-    tables: Mapping[str, str],
-    settings: StreamSettings,
-    policy: RetryPolicy,
-) -> StreamingQuery:
-    def step(batch: DataFrame, version: Version, previous: Version | None) -> dict[str, DataFrame]:
-        since = previous.notes["first_open"] if previous else _NOTHING_CLOSED
-        clock = dict(previous.notes["clock"]) if previous else {}
 
-        route = (
+@dataclass(frozen=True)
+class _Matcher:
+    """Reads the ``details`` of each message, lets ``decide`` settle the records, and writes what ``hand_out`` gives."""
+
+    details: tuple[str, ...]
+    decide: Callable[[DataFrame, RetryPolicy], DataFrame]
+    hand_out: Callable[[_Advance], dict[str, DataFrame]]
+    settings: StreamSettings
+    policy: RetryPolicy
+
+    def start(self, topics: Mapping[str, DataFrame], tables: Mapping[str, str]) -> StreamingQuery:
+        spark = _session_of(topics)
+        resumed = Versions(spark, self.settings.batches).latest()
+        if resumed and resumed.notes["policy"] != asdict(self.policy):
+            raise ValueError(f"the checkpoint's windows were cut under another policy: {resumed.notes['policy']}")
+        rows = stack(*(topics[side] for side in SIDES), heartbeats(spark, self.settings))
+        return append_each_batch(rows, self._step, tables, self.settings)
+
+    def _sort_in(self, batch: MicroBatch, first_open: int) -> DataFrame:
+        """Decode a batch once. ``aside`` is null for a record to match, and says why for any other row."""
+        aside = (
             F.when(F.col("type") == HEARTBEAT, HEARTBEAT)
             .when(F.isnotnull("reason"), "quarantine")
-            .when(policy.arrival() < since, "late")
+            .when(self.policy.arrival() < first_open, "late")
         )
-        decoded = messages.decode(spread(batch, "message_id"), details).withColumn("route", route)
+        decoded = messages.decode(spread(batch.rows, "message_id"), self.details)
         # Only what is set aside needs its original bytes.
-        decoded = store(
-            decoded.withColumn("value", F.when(F.isnotnull("route"), F.col("value"))), version.path("decoded")
-        )
-        seen = decoded.groupBy("type", "route").agg(F.max(F.unix_seconds("publish_ts")).alias("second")).collect()
-        for row in seen:
-            clock[row.type] = max(row.second, clock.get(row.type, row.second))
-        until = max(since, _first_open_window(clock, settings, policy))
-        version.notes.update(clock=clock, first_open=until, policy=asdict(policy))
-
-        pool = messages.valid_records(decoded.where(F.isnull("route")))
-        if previous:
-            pool = pool.unionByName(batch.sparkSession.read.schema(pool.schema).parquet(previous.path("waiting")))
-        aside = {
-            "quarantine": messages.invalid_deliveries(decoded.where("route = 'quarantine'")),
-            "late": decoded.where("route = 'late'").select("type", *ENVELOPE.names),
+        marked = decoded.withColumn("aside", aside).withColumn("value", F.when(F.isnotnull("aside"), F.col("value")))
+        return store(marked, f"{batch.workspace}/decoded")
+
+    def _first_open_window(self, latest: Mapping[str, int]) -> int:
+        """From the latest second seen per topic and heartbeat, the first window that may still get records."""
+        complete_until = [latest[HEARTBEAT]] if HEARTBEAT in latest else []
+        if all(side in latest for side in SIDES):
+            complete_until.append(min(latest[side] for side in SIDES) - self.settings.lateness_seconds)
+        return max((second // self.policy.window_seconds for second in complete_until), default=_NOTHING_CLOSED)
+
+    def _step(self, batch: MicroBatch) -> dict[str, DataFrame]:
+        before = batch.previous.notes if batch.previous else {"first_open": _NOTHING_CLOSED, "latest": {}}
+        since, latest = before["first_open"], dict(before["latest"])
+        decoded = self._sort_in(batch, since)
+
+        kinds = decoded.groupBy("type", "aside").agg(F.max(F.unix_seconds("publish_ts")).alias("second")).collect()
+        for kind in kinds:
+            latest[kind.type] = max(kind.second, latest.get(kind.type, kind.second))
+        until = max(since, self._first_open_window(latest))
+        batch.notes.update(first_open=until, latest=latest, policy=asdict(self.policy))
+
+        set_aside = {
+            "quarantine": messages.invalid_deliveries(decoded.where(F.col("aside") == "quarantine")),
+            "late": decoded.where(F.col("aside") == "late").select("type", *ENVELOPE.names),
         }
-        results = {row.route: aside[row.route] for row in seen if row.route in aside}
+        results = {kind.aside: set_aside[kind.aside] for kind in kinds if kind.aside in set_aside}
+
+        records = messages.valid_records(decoded.where(F.isnull("aside")))
+        if batch.previous:
+            records = stack(records, read_table(records.sparkSession, batch.previous.path("waiting"), records.schema))
         if until == since:
-            return results | {"waiting": pool}
-        settled = store(decide(pool, policy), version.path("settled"))
-        waiting = settled.where(F.col("settled") >= until).select(pool.columns)
-        return results | {"waiting": waiting} | hand_out(_Advance(settled, since, until))
+            return results | {"waiting": records}
+        advance = _Advance(store(self.decide(records, self.policy), f"{batch.workspace}/settled"), since, until)
+        return results | {"waiting": advance.waiting.select(records.columns)} | self.hand_out(advance)
+
 
+def _session_of(topics: Mapping[str, DataFrame]) -> SparkSession:
     require(**{f"{side} topic": topics.get(side) for side in SIDES})
-    spark = topics[schemas.REQUEST].sparkSession
-    resumed = Versions(spark, settings.batches).latest()
-    if resumed and resumed.notes["policy"] != asdict(policy):
-        raise ValueError(f"the checkpoint's windows were cut under another policy: {resumed.notes['policy']}")
-    rows = stack(*(topics[side] for side in SIDES), heartbeats(spark, settings))
-    return append_each_batch(rows, step, tables, settings)
+    return topics[schemas.REQUEST].sparkSession
 
 
 def start_matcher(
@@ -155,10 +168,10 @@ def start_matcher(
             }
         return results
 
-    spark = SparkSession.active()
+    spark = _session_of(topics)
     check_schema(spark, outputs.matched, schemas.MATCHED)
     check_schema(spark, outputs.unmatched, schemas.UNMATCHED)
-    return _start(topics, messages.DETAILS, matching.fates, hand_out, outputs.tables, settings, policy)
+    return _Matcher(messages.DETAILS, matching.fates, hand_out, settings, policy).start(topics, outputs.tables)
 
 
 def start_matcher_on(
@@ -192,7 +205,7 @@ def start_single_attempt(
     def hand_out(advance: _Advance) -> dict[str, DataFrame]:
         return {"outcomes": outcomes.attempt_log(advance.final, policy)}
 
-    return _start(topics, (), matching.first_attempt, hand_out, tables, settings, policy)
+    return _Matcher((), matching.first_attempt, hand_out, settings, policy).start(topics, tables)
 
 
 def waiting_records(spark: SparkSession, settings: StreamSettings) -> DataFrame:

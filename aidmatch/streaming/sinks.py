@@ -5,17 +5,33 @@ with its results, and so recognise it.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aidmatch.sources.files import Files
+from aidmatch.sources.files import Files, workspace
 from aidmatch.sources.keyed import KeyedTable
 from aidmatch.sources.versions import Version, Versions
 from aidmatch.streaming.runtime import StreamSettings, start
 
-# Takes a micro-batch, its folder and the folder of the batch before; returns tables to write, by name.
-Step = Callable[[DataFrame, Version, Version | None], Mapping[str, DataFrame]]
+
+@dataclass(frozen=True)
+class MicroBatch:
+    """What a step works with.
+
+    ``previous`` holds the notes and the tables that the step left after the batch before. It leaves its
+    own in ``notes``. The folder ``workspace`` lasts until its results are written.
+    """
+
+    rows: DataFrame
+    previous: Version | None
+    workspace: str
+    notes: dict = field(default_factory=dict)
+
+
+# Turns a micro-batch into tables to write, by name.
+Step = Callable[[MicroBatch], Mapping[str, DataFrame]]
 
 
 def _progress(batch: DataFrame, number: int) -> dict:
@@ -58,9 +74,10 @@ def append_each_batch(
         progress = _progress(batch, number)
         if _is_new(progress, previous.notes if previous else {}):
             done = versions.draft(previous)
-            done.write(step(batch, done, previous))
-            done.notes.update(progress)
-            versions.complete(done)
+            with workspace(spark, done.folder) as folder:
+                current = MicroBatch(batch, previous, folder)
+                done.write(step(current))
+            versions.complete(done, current.notes | progress)
         for name, table in tables.items():
             _move_rows(files, done.path(name), table)
         versions.prune(keep=[version.folder for version in (done, previous) if version])

@@ -59,9 +59,7 @@ def assert_rows(actual: DataFrame | Sequence[tuple], expected: Iterable[tuple])
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_coarse)
     expected = sorted(expected, key=_coarse)
     different = [(got, wanted) for got, wanted in zip(actual, expected, strict=False) if not _same(got, wanted)]
-    assert len(actual) == len(
-        expected
-    ) and not different, f"{len(actual)} rows for {len(expected)}; got/wanted: {different[:2]}"
+    assert (len(actual), different[:2]) == (len(expected), [])
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:

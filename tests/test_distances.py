@@ -6,11 +6,12 @@ from itertools import product
 import pytest
 
 from aidmatch.operators import nearest
+from aidmatch.operators.transport import ship_shortest_first
 from aidmatch.plans.needs import reallocate_surplus
 from aidmatch.schemas import OFFER, REQUEST
 from tests import by_hand
 from tests.build import read_rows
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 POINT = "STRUCT<latitude: DOUBLE, longitude: DOUBLE>"
 
@@ -83,3 +84,16 @@ def test_surplus_goes_the_shortest_way_first(spark, data_dir):
             left.subtract({(OFFER, necessity, source): units, (REQUEST, necessity, target): units})
             expected.append((necessity, source, target, metres, units))
     assert_rows(reallocate_surplus(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("small_remainder", [0, 200])
+def test_parallel_passes_ship_the_same_as_the_walk(spark, small_remainder):
+    chance = random.Random(5)
+    stock = {key: chance.randint(1, 6) for key in product("ab", range(14), ("offers", "requests"))}
+    rows = [
+        (need, str(a), str(b), chance.randrange(20), stock[need, a, "offers"], stock[need, b, "requests"])
+        for need, a, b in product("ab", range(14), range(14))
+    ]
+    schema = "necessity STRING, from_city STRING, to_city STRING, metres BIGINT, offers BIGINT, requests BIGINT"
+    routes = spark.createDataFrame(rows, schema)
+    assert_rows(ship_shortest_first(routes, small_remainder), rows_of(ship_shortest_first(routes)))

@@ -82,7 +82,7 @@ def test_a_message_is_parsed_once_whatever_is_filtered(spark, sample_dir):
 def test_only_a_scan_with_few_splits_is_shuffled_for_parsing(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=cores), "id"))
-    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == min(cores, 4)
 
 
 def test_a_hot_key_has_a_short_timeline_and_its_records_stay_spread(spark, configure):
