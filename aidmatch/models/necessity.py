@@ -1,8 +1,8 @@
-"""Tell the necessity from a caller's own words, with naive Bayes on hashed words and word pairs."""
+"""Tell the necessity from a caller's own words, with a logistic regression on which words occur."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +10,12 @@ from pyspark.sql import functions as F
 from aidmatch.functions.text import is_filled, words
 from aidmatch.models.holdout import Holdout
 from aidmatch.operators.frames import with_costly_columns
+from aidmatch.sources.scratch import materialize
 
-# Hashing fixes the model's size without dropping any word.
-_HASHED_TERMS = 2**15
 
-
-def _with_terms(calls: DataFrame) -> DataFrame:
-    said = F.col("_words")
-    word_pairs = F.zip_with(said, F.slice(said, 2, F.size(said)), lambda first, second: F.concat_ws(" ", first, second))
-    worded = with_costly_columns(calls.where(is_filled("message")), _words=words("message"))
-    return worded.withColumn("terms", F.array_union(said, word_pairs))
+def _with_words(calls: DataFrame) -> DataFrame:
+    # The empty word is in every message, so that even a history of mere punctuation has a vocabulary.
+    return with_costly_columns(calls.where(is_filled("message")), words=F.array_append(words("message"), ""))
 
 
 def training_calls(calls: DataFrame, holdout: Holdout) -> DataFrame:
@@ -31,16 +27,17 @@ def train(examples: DataFrame, model_path: str) -> None:
     """Fit and store the model on rows with a ``message`` and its ``necessity``."""
     stages = [
         StringIndexer(inputCol="necessity", outputCol="label"),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
-        NaiveBayes(smoothing=0.05),
+        CountVectorizer(inputCol="words", outputCol="features", binary=True),
+        LogisticRegression(family="multinomial", regParam=0.03, maxIter=15, tol=1e-3),
     ]
-    Pipeline(stages=stages).fit(_with_terms(examples)).save(model_path)
+    worded = materialize(_with_words(examples).select("necessity", "words"), "words")
+    Pipeline(stages=stages).fit(worded).save(model_path)
 
 
 def suggest(calls: DataFrame, model_path: str) -> DataFrame:
     """The calls that have a message, with the stored model's ``suggested`` necessity and its ``confidence``."""
     indexer, *scorers = PipelineModel.load(model_path).stages
-    scored = PipelineModel(scorers).transform(_with_terms(calls))
+    scored = PipelineModel(scorers).transform(_with_words(calls))
     return scored.select(
         *calls.columns,
         F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("suggested"),

@@ -1,8 +1,8 @@
 """Recurring themes in free text, found as phrases whose words keep coming together.
 
 Every run of up to a few content words within a clause is counted, with the small words between them. A
-phrase is a theme if it is *cohesive* (one of its two parts mostly occurs inside it) and *complete* (it does
-not itself mostly occur inside a longer cohesive phrase).
+phrase is a theme if it is *cohesive* (wherever it is cut in two, one piece mostly occurs inside it) and
+*complete* (it does not itself mostly occur inside a longer cohesive phrase).
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,13 +47,26 @@ def _phrases(message: str, most_words: int) -> Column:
     return F.array_union(found, F.array(F.lit(_EVERY_MESSAGE)))
 
 
-def _parts(phrase: str) -> Column:
-    """A phrase without its first content word, and without its last."""
-    small = "|".join(SMALL_WORDS)
-    return F.array(
-        F.regexp_replace(phrase, rf"\A\S+ (?:(?:{small}) )*+", ""),
-        F.regexp_replace(phrase, rf"(?: (?:{small})(?= ))*+ \S+\z", ""),
+def _cuts(phrase: str, most_words: int) -> Column:
+    """Each way to cut a phrase in two between content words, as an array of the two pieces."""
+    gap = rf" (?:(?:{'|'.join(SMALL_WORDS)}) )*+"
+    patterns = (rf"\A(\S++(?:{gap}\S++){{{further}}}){gap}(.+)\z" for further in range(most_words))
+    cuts = F.array(*(F.array(*(F.regexp_extract(phrase, pattern, piece) for piece in (1, 2))) for pattern in patterns))
+    return F.filter(cuts, lambda cut: cut[0] != "")
+
+
+def _standing_alone(phrases: DataFrame, most_words: int, mostly: float) -> DataFrame:
+    """The cohesive and complete ones of the counted ``phrases``."""
+    counts = phrases.select(F.col("theme").alias("piece"), F.col("requests").alias("piece_requests"))
+    pieces = phrases.select("theme", "requests", F.posexplode(_cuts("theme", most_words)).alias("cut", "pieces"))
+    pieces = join_on(pieces.withColumn("piece", F.explode("pieces")), counts, ["piece"])
+    absorbed = F.when(F.col("requests") >= mostly * F.col("piece_requests"), F.col("piece"))
+    holding_cuts = F.collect_set(F.when(absorbed.isNotNull(), F.col("cut")))
+    judged = pieces.groupBy("theme").agg(
+        (F.size(holding_cuts) == F.max("cut") + 1).alias("cohesive"), F.collect_set(absorbed).alias("absorbs")
     )
+    ruled_out = F.when(F.col("cohesive"), F.col("absorbs")).otherwise(F.array("theme"))
+    return join_on(phrases, judged.select(F.explode(ruled_out).alias("theme")), ["theme"], "left_anti")
 
 
 def find_themes(requests: DataFrame, least_requests: int = 5, most_words: int = 4, mostly: float = 0.7) -> DataFrame:
@@ -82,25 +95,13 @@ def find_themes(requests: DataFrame, least_requests: int = 5, most_words: int =
     overall = counted.where(~is_phrase).select(
         "necessity", F.col("filed").alias("all_filed"), F.col("requests").alias("all_requests")
     )
-    phrases = counted.where(is_phrase & (F.col("rank") == 1))
+    themes = _standing_alone(counted.where(is_phrase & (F.col("rank") == 1)), most_words, mostly)
 
-    inside = (
-        phrases.where(F.col("theme").contains(" "))
-        .select("theme", "requests", F.explode(_parts("theme")).alias("part"))
-        .join(phrases.select(F.col("theme").alias("part"), F.col("requests").alias("part_requests")), "part")
-        .where(F.col("requests") >= mostly * F.col("part_requests"))
-    )
-    cohesive = inside.select("theme", F.lit(True).alias("cohesive")).distinct()
-    themes = (
-        phrases.join(cohesive, "theme", "left")
-        .where(F.col("cohesive") | ~F.col("theme").contains(" "))
-        .join(inside.select(F.col("part").alias("theme")), "theme", "left_anti")
-    )
     necessity_share = F.col("filed") / F.col("requests")
     lift = necessity_share * F.col("all_requests") / F.col("all_filed")
     return join_on(themes, overall, ["necessity"]).select(
         "theme",
-        F.when((necessity_share >= mostly) & (lift >= 1.5), "specific_need").otherwise("cross_cutting").alias("kind"),
+        F.when((necessity_share > 0.5) & (lift >= 1.5), "specific_need").otherwise("cross_cutting").alias("kind"),
         "requests",
         (F.col("requests") / F.col("all_requests")).alias("share"),
         "necessity",

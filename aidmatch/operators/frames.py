@@ -1,13 +1,23 @@
 """Small DataFrame idioms that the operators share."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, reduce, wraps
 from operator import and_, or_
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that a function builds, for as long as their Spark context is the active one.
+
+    A large expression takes hundreds of calls into the JVM, which every micro-batch would otherwise repeat.
+    """
+    remembered = cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 

@@ -18,13 +18,13 @@ Settled cohorts and records have these further columns:
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import MINUTE, period_end, period_of, period_start
-from aidmatch.operators.frames import join_large, sum_if
+from aidmatch.operators.frames import built_once, join_large, sum_if
 from aidmatch.operators.messages import is_offer, is_request
 from aidmatch.schemas import MATCH_KEY
 
@@ -82,7 +82,7 @@ def cohorts(records: DataFrame, policy: RetryPolicy = STANDARD, extra: Sequence[
     return with_wait(records, policy).groupBy(*COHORT).agg(F.count("*").alias("records"), *extra)
 
 
-@cache
+@built_once
 def _meeting_steps(key: tuple[str, ...]) -> list[dict[str, Column]]:
     """Columns that lead, one step after the other, to ``_meets``: do both sides wait as a cohort arrives?
 
@@ -122,7 +122,7 @@ def _meeting_steps(key: tuple[str, ...]) -> list[dict[str, Column]]:
     ]
 
 
-@cache
+@built_once
 def _fate_steps(key: tuple[str, ...]) -> list[dict[str, Column]]:
     """Columns that lead from ``_meets`` to the fate."""
     before = Window.partitionBy(*key).orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)

@@ -6,14 +6,13 @@ invalid one gets a reason instead.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.functions import strict_json
 from aidmatch.functions.text import is_filled
-from aidmatch.operators.frames import all_of, any_of, with_costly_columns
+from aidmatch.operators.frames import all_of, any_of, built_once, with_costly_columns
 from aidmatch.schemas import ENVELOPE, MATCH_KEY, OFFER, REQUEST
 
 # What a record holds besides its match key and its counter.
@@ -26,12 +25,12 @@ _ID_FIELDS = {REQUEST: "affected_id", OFFER: "volunteer_id"}
 _LARGEST_COUNTER = 2**63 - 1
 
 
-@cache
+@built_once
 def is_request() -> Column:
     return F.col("type") == REQUEST
 
 
-@cache
+@built_once
 def is_offer() -> Column:
     return F.col("type") == OFFER
 
@@ -70,7 +69,7 @@ def _counter(sent: Column) -> Column:
     return F.coalesce(sent.try_cast("long"), saturated, F.lit(0))
 
 
-@cache
+@built_once
 def _parsing(details: frozenset[str]) -> tuple[dict[str, Column], dict[str, Column]]:
     """The costly columns that parse ``_text``, and the record's fields in terms of those."""
     texts = [name for name in TEXTS if name in details]
@@ -91,7 +90,7 @@ def _parsing(details: frozenset[str]) -> tuple[dict[str, Column], dict[str, Colu
     return parsing, {name: fields[name] for name in FIELDS if name in fields}
 
 
-@cache
+@built_once
 def _reason() -> Column:
     """The first fault of a parsed message. The text is only looked at again where the parse leaves doubt."""
     text, payload = F.col("_text"), F.col("_payload")

@@ -19,6 +19,8 @@ from aidmatch.operators.messages import (
 from aidmatch.schemas import MATCH_KEY
 
 TILE_SIDE = 512
+# Beyond this many tiles along one side, more than any cluster has tasks for, the tiles grow instead.
+_MOST_TILES = 16_384
 _WINDOWS_PER_ARRAY = 1024
 
 
@@ -36,9 +38,12 @@ def pair_up(
     record's tile follows from its content, so a task that is run again sends it the same way.
     """
 
+    def tiles(size: str) -> Column:
+        return F.least(F.ceil(F.greatest(size, F.lit(1)) / tile_side), F.lit(_MOST_TILES))
+
     def tiled(side: Column, columns: Sequence[Column | str], own: str, other: str) -> DataFrame:
-        own_tile = F.pmod(F.xxhash64("message_id", "publish_ts"), F.ceil(F.greatest(own, F.lit(1)) / tile_side))
-        other_tiles = F.sequence(F.lit(0).cast("long"), F.ceil(F.col(other) / tile_side) - 1)
+        own_tile = F.pmod(F.xxhash64("message_id", "publish_ts"), tiles(own))
+        other_tiles = F.sequence(F.lit(0).cast("long"), tiles(other) - 1)
         return settled.where(F.col("matched") & side).select(
             "settled",
             *MATCH_KEY,

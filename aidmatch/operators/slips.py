@@ -1,9 +1,10 @@
 """Find texts that are one slip of the pen apart, without comparing all pairs of a group.
 
-Two different texts that become equal when the same position is struck out differ in just that place, and a
-text that equals another with one position struck out is one deletion away from it. A join on hashes of
-these remainders therefore finds every such pair and, but for a rare collision, nothing else. Its work
-follows the length of the texts and the size of the answer, not the square of the group.
+One edit leaves one half of a text as it was, so only texts that share a half can be such a pair. Where just
+two do, they are the candidates. Where more do, each position is struck out in turn: two texts that then
+become equal differ in that place alone, and one that becomes another is one deletion away from it. A join
+on these remainders finds the pairs of even a huge crowd, with work that follows the size of the answer.
+Halves and remainders travel as hashes, and every candidate is checked on its texts.
 """
 
 from collections.abc import Sequence
@@ -11,38 +12,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.operators.frames import join_large, join_on, stack
+from aidmatch.operators.frames import join_large, stack
 from aidmatch.sources.scratch import materialize
 
 
-def one_edit_apart(rows: DataFrame, group: Sequence[str], text: str, equal_lengths: bool = False) -> DataFrame:
-    """``(first_id, second_id, *group)`` for rows of a group whose ``text`` differs by one code point.
+def _halves(rows: DataFrame, group: Sequence[str], text: str, equal_lengths: bool) -> DataFrame:
+    """Each text's two ends, cut as the shorter text of a pair would be cut in half."""
+    ends = []
+    for shorter in [F.length(text)] if equal_lengths else [F.length(text), F.length(text) - 1]:
+        front = F.shiftright(shorter, 1)
+        ends.append(F.xxhash64(*group, shorter, F.left(text, front)))
+        ends.append(F.xxhash64(*group, -1 - shorter, F.right(text, shorter - front)))
+    return rows.select("id", F.explode(F.array(*ends)).alias("half"))
 
-    ``rows`` has a unique ``id``, and ``text`` is not empty and unique within its group.
-    If all texts have ``equal_lengths``, insertions and deletions need not be looked for.
-    """
 
+def _by_remainders(rows: DataFrame, group: Sequence[str], text: str, equal_lengths: bool) -> DataFrame:
     def remainder(position: Column, rest: Column | str) -> Column:
         return F.xxhash64(*group, position, rest).alias("remainder")
 
-    shared = rows.groupBy(*group).count().where(F.col("count") > 1)
-    rows = materialize(join_on(rows, shared, group, "left_semi").hint("rebalance", "id"), "in-company")
     struck = rows.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
     rest, anywhere = F.overlay(text, F.lit(""), "position", 1), F.lit(0)
-
     left = right = struck.select(remainder(F.col("position"), rest), "id")
     if not equal_lengths:
         left = stack(left, struck.select(remainder(anywhere, rest), "id"))
         right = stack(right, rows.select(remainder(anywhere, text), "id"))
-    pairs = (
+    return (
         join_large(left, right.withColumnRenamed("id", "other"), ["remainder"])
         .where(F.col("id") != F.col("other"))
         .select(F.least("id", "other").alias("first_id"), F.greatest("id", "other").alias("second_id"))
-        .distinct()
     )
 
+
+def one_edit_apart(rows: DataFrame, group: Sequence[str], text: str, equal_lengths: bool = False) -> DataFrame:
+    """``(first_id, second_id, *group)`` for rows of a group whose ``text`` differs by one code point.
+
+    ``rows`` is a stored table with a unique ``id``, and ``text`` is not empty and unique within its group.
+    If all texts have ``equal_lengths``, insertions and deletions need not be looked for.
+    """
+    halves = _halves(rows, group, text, equal_lengths)
+    sharing = halves.groupBy("half").agg(
+        F.count("*").alias("texts"), F.min("id").alias("first_id"), F.max("id").alias("second_id")
+    )
+    sharing = materialize(sharing.where(F.col("texts") > 1), "halves")
+    couples = sharing.where(F.col("texts") == 2).select("first_id", "second_id")
+    crowded = join_large(halves, sharing.where(F.col("texts") > 2), ["half"], "left_semi")
+    crowds = materialize(join_large(rows, crowded, ["id"], "left_semi"), "crowds")
+    candidates = stack(couples, _by_remainders(crowds, group, text, equal_lengths)).distinct()
+
     def texts_as(role: str) -> DataFrame:
         return rows.select(F.col("id").alias(f"{role}_id"), *group, F.col(text).alias(role))
 
-    compared = join_large(join_large(pairs, texts_as("first"), ["first_id"]), texts_as("second"), ["second_id", *group])
-    return compared.where(F.levenshtein("first", "second", 1) == 1).select("first_id", "second_id", *group)
+    with_first = join_large(candidates, texts_as("first"), ["first_id"])
+    with_both = join_large(with_first, texts_as("second"), ["second_id", *group])
+    return with_both.where(F.levenshtein("first", "second", 1) == 1).select("first_id", "second_id", *group)

@@ -2,8 +2,11 @@
 
 import json
 import math
+import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -37,12 +40,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(_plain(column, value) for column, value in row.items()) for row in table.to_pylist()]
 
 
-def _coarse(value: object) -> str:
+def _order(value: object) -> str:
+    """Sorts nearly equal rows alike: by their exact values first, and by rounded floats last."""
     if isinstance(value, tuple):
-        return repr(
-            [_coarse(part) for part in value if not isinstance(part, float)]
-            + [_coarse(part) for part in value if isinstance(part, float)]
-        )
+        return repr([_order(part) for part in sorted(value, key=lambda part: isinstance(part, float))])
     return f"{value + 0.0:.10g}" if isinstance(value, float) else repr(value)
 
 
@@ -56,13 +57,19 @@ def _same(a: object, b: object) -> bool:
 
 def assert_rows(actual: DataFrame | Sequence[tuple], expected: Iterable[tuple]) -> None:
     """The same rows as often each, in any order. Floats may differ by rounding."""
-    actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_coarse)
-    expected = sorted(expected, key=_coarse)
-    different = [(got, wanted) for got, wanted in zip(actual, expected, strict=False) if not _same(got, wanted)]
-    assert (len(actual), different[:2]) == (len(expected), [])
+    got, wanted = Counter(rows_of(actual) if isinstance(actual, DataFrame) else actual), Counter(expected)
+    surplus, missing = (sorted(rest.elements(), key=_order) for rest in (got - wanted, wanted - got))
+    different = [pair for pair in zip_longest(surplus, missing) if not _same(*pair)]
+    assert not different, f"{len(different)} of {got.total()} rows differ; (got, wanted): {different[:3]}"
+
+
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, re.match(r"\w+", str(field.type))[0]) for field in table.schema]
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+    """The same columns, types and rows as a DuckDB statement over the data folder."""
     expected = run_sql(data_dir, statement)
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+    actual = result.toArrow()
+    assert _columns(actual) == _columns(expected)
+    assert_rows(rows_of(actual), rows_of(expected))

@@ -85,6 +85,15 @@ def test_suggestions_come_from_the_past_and_from_the_words_alone(spark, awkward_
     assert all(len({row[2:] for row in rows}) == 1 for rows in alike.values())
 
 
+@pytest.mark.parametrize(("history", "answer"), [([], (None, 0.0)), (["palas"], ("palas", 1.0))])
+def test_suggestions_from_hardly_any_history(spark, tmp_path, history, answer):
+    calls = [{"request_id": 0, "created_ts": at(), "message": "una pala", "necessity": need} for need in history]
+    calls.append({"request_id": 1, "created_ts": at(20_000), "message": "¿?"})
+    assert (
+        models.suggest_necessity(spark, write_tables(tmp_path, feed_requests=calls)).collect() == [(1, None, *answer)]
+    )
+
+
 def test_forecast_beats_repeating_last_week(spark, sample_dir):
     counts = Counter((call["city"], call["created_ts"].date()) for call in read_rows(sample_dir, "feed_requests"))
     found = models.forecast_demand(spark, sample_dir).collect()
