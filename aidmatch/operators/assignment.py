@@ -56,6 +56,7 @@ class Span(NamedTuple):
     pairs: int
 
 
+# The columns of a served stretch's rows. Each row fills either the run's or the span's.
 _SERVED = {**dict.fromkeys(MATCH_KEY, str), "stretch": int, **Run.__annotations__, **Span.__annotations__}
 
 
@@ -63,15 +64,16 @@ def _serve(runs: Iterable[Run]) -> Iterator[Span | Run]:
     """Serve one stretch's runs, given in queue order. Yields its spans, then the runs still waiting."""
     queues = {REQUEST: deque(), OFFER: deque()}
 
-    def has_waiting(queue: deque, window: int) -> bool:
-        while queue and queue[0].deadline < window:
-            queue.popleft()
-        return bool(queue)
+    def both_wait(window: int) -> bool:
+        for queue in queues.values():
+            while queue and queue[0].deadline < window:
+                queue.popleft()
+        return all(queues.values())
 
     for window, arrivals in groupby(runs, lambda run: run.arrival):
         for run in arrivals:
             queues[run.type].append(run)
-        while all([has_waiting(queue, window) for queue in queues.values()]):
+        while both_wait(window):
             request, offer = queues[REQUEST].popleft(), queues[OFFER].popleft()
             pairs = min(request.size, offer.size, _LONGEST_SPAN)
             yield Span(window, request.arrival, request.place, offer.arrival, offer.place, pairs)

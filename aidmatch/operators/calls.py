@@ -1,6 +1,6 @@
 """The call desks' rules: the messages that logged calls become. Calls may be a table or a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import format_timestamp
@@ -36,11 +36,13 @@ def request_messages(
     calls: DataFrame, cities: DataFrame, unknown_centre: tuple[float, float] = UNKNOWN_CENTRE
 ) -> DataFrame:
     """Calls for help with their twelve fields and the JSON ``value``, placed by their city's centre."""
+
+    def from_centre(offset: str, centre: str, fallback: float) -> Column:
+        return finite(F.col(offset) + F.coalesce(finite(F.col(centre)), F.lit(fallback)))
+
     place = {
-        axis: finite(F.col(offset) + F.coalesce(finite(F.col(axis)), F.lit(fallback)))
-        for axis, offset, fallback in zip(
-            ("latitude", "longitude"), ("lat_offset", "lon_offset"), unknown_centre, strict=True
-        )
+        "latitude": from_centre("lat_offset", "latitude", unknown_centre[0]),
+        "longitude": from_centre("lon_offset", "longitude", unknown_centre[1]),
     }
     placed = _with_shared_fields(calls.join(cities, "city", "left"), REQUEST).withColumns(place)
     return placed.select("request_id", "created_ts", *REQUEST_FIELDS, to_object(*REQUEST_FIELDS).alias("value"))
@@ -52,18 +54,22 @@ def offer_messages(calls: DataFrame) -> DataFrame:
     return shaped.select("offer_id", "created_ts", *OFFER_FIELDS, to_object(*OFFER_FIELDS).alias("value"))
 
 
+def both_logs(request_calls: DataFrame, offer_calls: DataFrame) -> DataFrame:
+    """All calls in one table, with their side as ``type``, their ``entry_id`` and the caller's ``person_id``."""
+
+    def tagged(calls: DataFrame, side: str, entry_id: str) -> DataFrame:
+        person_id = format_person_id(side, f"{side}_no")
+        return calls.withColumns({"type": F.lit(side), "entry_id": F.col(entry_id), "person_id": person_id})
+
+    return stack(tagged(request_calls, REQUEST, "request_id"), tagged(offer_calls, OFFER, "offer_id"))
+
+
 def as_records(request_calls: DataFrame, offer_calls: DataFrame) -> DataFrame:
     """Both logs as the matcher would see their ids, times and keys, without the detour through JSON."""
-    sides = ((request_calls, REQUEST, "request_id"), (offer_calls, OFFER, "offer_id"))
-    return stack(
-        *(
-            calls.select(
-                F.lit(side).alias("type"),
-                F.col(entry).alias("message_id"),
-                F.col("created_ts").alias("publish_ts"),
-                *MATCH_KEY,
-                F.lit(0).cast("long").alias("processed"),
-            )
-            for calls, side, entry in sides
-        )
+    return both_logs(request_calls, offer_calls).select(
+        "type",
+        F.col("entry_id").alias("message_id"),
+        F.col("created_ts").alias("publish_ts"),
+        *MATCH_KEY,
+        F.lit(0).cast("long").alias("processed"),
     )

@@ -1,6 +1,6 @@
 """Small DataFrame idioms that the operators share."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache, reduce, wraps
 from operator import and_, or_
 
@@ -36,13 +36,19 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def as_rows(*rows: Mapping[str, Column | int]) -> Column:
+    """A generator that turns each input row into the given rows, which have the same columns."""
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
+    return F.inline(F.array(*structs))
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row.
 
     After a plain ``withColumn``, Catalyst copies the expression into every later filter that names the
     column. It cannot do so through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.select("*", as_rows(columns))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,7 +1,7 @@
 """A Bloom filter kept as a table, so that it is built and probed in parallel at any size.
 
 All bits of a value lie in one 64-bit word (a blocked filter). Building is then a ``bit_or`` per word and
-probing is one equi-join.
+probing is one equi-join. A row holds a ``word``'s number, its ``bits``, and the filter's number of ``words``.
 """
 
 import math
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from aidmatch.operators.frames import join_on
 
-SCHEMA = "word BIGINT, bits BIGINT, words BIGINT"
-
 # Four values per word and six bits per value wrongly admit about 0.4% of strangers.
 _VALUES_PER_WORD = 4
 _BITS_PER_VALUE = 6

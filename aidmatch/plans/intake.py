@@ -12,7 +12,7 @@ from aidmatch.operators import calls, messages, registrations
 from aidmatch.operators.frames import stack
 from aidmatch.operators.matching import STANDARD, partners
 from aidmatch.reports.alerts import located_alerts
-from aidmatch.schemas import ENVELOPE, OFFER, REQUEST
+from aidmatch.schemas import ENVELOPE
 from aidmatch.sources.folder import DataFolder
 from aidmatch.sources.scratch import scratch_path
 from aidmatch.sources.tables import read_table, read_unmatched
@@ -42,14 +42,7 @@ def _publish_calls(data: DataFolder) -> Topics:
 
 
 def _of_each_call(data: DataFolder, *columns: Column | str) -> DataFrame:
-    logs = ((data["feed_requests"], REQUEST, "request_id"), (data["feed_offers"], OFFER, "offer_id"))
-    tagged = (
-        log.withColumns(
-            {"type": F.lit(side), "entry_id": F.col(entry), "person_id": text.format_person_id(side, f"{side}_no")}
-        )
-        for log, side, entry in logs
-    )
-    return stack(*tagged).select("type", "entry_id", *columns)
+    return calls.both_logs(data["feed_requests"], data["feed_offers"]).select("type", "entry_id", *columns)
 
 
 def validate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

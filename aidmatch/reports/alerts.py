@@ -76,16 +76,14 @@ def clusters(unmatched: DataFrame, cells_per_degree: int = 500) -> DataFrame:
 
     A cluster is named by its cell with the smallest y, then x. Only cells enter the graph, not alerts.
     """
-    y, x = F.col("y"), F.col("x")
+    y, x = F.floor(F.col(LATITUDE) * cells_per_degree), F.floor(F.col(LONGITUDE) * cells_per_degree)
     # Wider than the globe, so that the cells beside one row's ends are not those of the next row.
     row_length = 362 * cells_per_degree
     cells = (
         alerts_on_globe(unmatched)
-        .groupBy(
-            *(F.floor(F.col(axis) * cells_per_degree).alias(name) for name, axis in (("y", LATITUDE), ("x", LONGITUDE)))
-        )
+        .groupBy(y.alias("y"), x.alias("x"))
         .agg(*_sums())
-        .withColumn("cell", y * row_length + x)
+        .withColumn("cell", F.col("y") * row_length + F.col("x"))
     )
     cells = materialize(cells, "cells")
     ahead = F.array(*(F.col("cell") + step for step in (1, row_length - 1, row_length, row_length + 1)))
@@ -95,8 +93,8 @@ def clusters(unmatched: DataFrame, cells_per_degree: int = 500) -> DataFrame:
         with_component(cells, "cell", links)
         .groupBy("component")
         .agg(
-            F.min_by(y, "cell").alias("cell_y"),
-            F.min_by(x, "cell").alias("cell_x"),
+            F.min_by("y", "cell").alias("cell_y"),
+            F.min_by("x", "cell").alias("cell_x"),
             F.count("*").alias("cells"),
             *_means_of_sums(),
         )
@@ -115,13 +113,15 @@ def placed_by_city(
         .select(F.col("spelling").alias("city"), "centre.*")
     )
     found = F.isnotnull("latitude") & F.isnotnull("longitude")
-    place = (
-        F.when(found, F.col(axis)).otherwise(fallback).alias(axis)
-        for axis, fallback in zip(("latitude", "longitude"), unknown_centre, strict=True)
-    )
     unplaced = unmatched.where(is_request() & ~is_alert())
     return join_on(unplaced, centres, ["city"], "left").select(
-        "name", "phone", "necessity", "city", *place, found.alias("found")
+        "name",
+        "phone",
+        "necessity",
+        "city",
+        F.when(found, F.col("latitude")).otherwise(unknown_centre[0]).alias("latitude"),
+        F.when(found, F.col("longitude")).otherwise(unknown_centre[1]).alias("longitude"),
+        found.alias("found"),
     )
 
 

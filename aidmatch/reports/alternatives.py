@@ -15,13 +15,11 @@ def across_vocabularies(
     records: DataFrame, cities: DataFrame, need_labels: DataFrame, policy: RetryPolicy = STANDARD
 ) -> DataFrame:
     """The pairs once the form's keys are translated. ``bridged`` marks those whose keys differed as sent."""
-    translated = to_desk_spelling(
-        records.where(messages.has_whole_key()).withColumn("sent_key", F.struct(*MATCH_KEY)), cities, need_labels
-    )
-    met = materialize(fates(materialize(translated, "translated"), policy).where("matched"), "met")
-    of_request, of_offer = (
-        [F.col(name).alias(f"{role}_{name}") for name in ("message_id", "sent_key")] for role in ("request", "offer")
-    )
+    as_sent = records.where(messages.has_whole_key()).withColumn("sent_key", F.struct(*MATCH_KEY))
+    translated = materialize(to_desk_spelling(as_sent, cities, need_labels), "translated")
+    met = materialize(fates(translated, policy).where("matched"), "met")
+    of_request = [F.col("message_id").alias("request_message_id"), F.col("sent_key").alias("request_sent_key")]
+    of_offer = [F.col("message_id").alias("offer_message_id"), F.col("sent_key").alias("offer_sent_key")]
     return pair_up(met, of_request, of_offer).select(
         policy.start_of("settled").alias("window_start"),
         *MATCH_KEY,

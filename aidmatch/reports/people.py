@@ -83,16 +83,10 @@ def duplicate_registrants(registrations: DataFrame) -> DataFrame:
         .agg(F.min("registration_id").alias("id"))
     )
     identities = materialize(identities, "identities").where(is_filled("name") & F.isnotnull("number"))
-    found = {
-        "name": slips.one_edit_apart(identities, ["number", "city"], "name"),
-        "phone": slips.one_edit_apart(identities, ["name", "city"], "number", equal_lengths=True),
-    }
-    return stack(
-        *(
-            pairs.select("first_id", "second_id", "city", F.lit(kind).alias("differs_in"))
-            for kind, pairs in found.items()
-        )
-    )
+    by_name = slips.one_edit_apart(identities, ["number", "city"], "name")
+    by_phone = slips.one_edit_apart(identities, ["name", "city"], "number", equal_lengths=True)
+    found = stack(by_name.withColumn("differs_in", F.lit("name")), by_phone.withColumn("differs_in", F.lit("phone")))
+    return found.select("first_id", "second_id", "city", "differs_in")
 
 
 def follow_up_sample(matched: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
@@ -112,9 +106,8 @@ def aid_networks(matched: DataFrame) -> DataFrame:
     """Each person's network of people connected through matches, named by its smallest phone."""
     links = matched.select(usable_phone("affected_phone").alias("a"), usable_phone("volunteer_phone").alias("b"))
     people = links.select(F.explode(F.array("a", "b")).alias("phone")).dropna().distinct()
-    return graph.with_component_totals(
-        people, "phone", links, [F.min("phone").alias("network"), F.count("*").alias("members")]
-    )
+    totals = [F.min("phone").alias("network"), F.count("*").alias("members")]
+    return graph.with_component_totals(people, "phone", links, totals)
 
 
 def households(request_calls: DataFrame, offer_calls: DataFrame, most_sharing: int = 10) -> DataFrame:
@@ -142,7 +135,5 @@ def households(request_calls: DataFrame, offer_calls: DataFrame, most_sharing: i
 def helper_rank(matched: DataFrame) -> DataFrame:
     """PageRank over the links from each affected person to their volunteers, and how many each ``helped``."""
     links = matched.where(_both_phones() & (F.col("affected_phone") != F.col("volunteer_phone")))
-    ranked = graph.page_rank(
-        links.select(F.col("affected_phone").alias("source"), F.col("volunteer_phone").alias("target"))
-    )
+    ranked = graph.page_rank(links.withColumnsRenamed({"affected_phone": "source", "volunteer_phone": "target"}))
     return ranked.withColumnsRenamed({"node": "phone", "incoming": "helped"})

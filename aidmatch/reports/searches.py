@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from aidmatch.functions.phones import national_number, usable_phone
 from aidmatch.functions.text import is_filled
-from aidmatch.operators.frames import join_on, stack
+from aidmatch.operators.frames import as_rows, join_on, stack
 from aidmatch.operators.matching import STANDARD, RetryPolicy
 from aidmatch.operators.ordered import totals_as_of
 
-_COUNTS = ("matched_rows", "unmatched_rows")
-
 
 def _search_text(phone: str) -> Column:
     if not phone:
@@ -25,7 +23,8 @@ def _search_text(phone: str) -> Column:
 
 def pairs_of_phone(matched: DataFrame, phone: str) -> DataFrame:
     """The pairs in which one phone takes part, on either side. The filter reaches the Parquet scan."""
-    return matched.where((F.col("affected_phone") == _search_text(phone)) | (F.col("volunteer_phone") == phone))
+    wanted = _search_text(phone)
+    return matched.where((F.col("affected_phone") == wanted) | (F.col("volunteer_phone") == wanted))
 
 
 def expired_of_phone(unmatched: DataFrame, phone: str) -> DataFrame:
@@ -46,10 +45,8 @@ def _phones_of_pair(identify: Callable[[str], Column]) -> Column:
 def pairs_of_searches(searches: DataFrame, matched: DataFrame) -> DataFrame:
     """Each distinct ``searched_phone`` with every stored pair in which it takes part."""
     by_phone = matched.select(_phones_of_pair(F.col).alias("phone"), "*").where(is_filled("phone"))
-    return (
-        join_on(by_phone, _searched_phones(searches), ["phone"], "left_semi")
-        .withColumnRenamed("phone", "searched_phone")
-    )
+    found = join_on(by_phone, _searched_phones(searches), ["phone"], "left_semi")
+    return found.withColumnRenamed("phone", "searched_phone")
 
 
 def expired_of_searches(searches: DataFrame, unmatched: DataFrame) -> DataFrame:
@@ -70,7 +67,7 @@ def _with_stored_counts(
         F.count_if(known & F.col("paired")).alias("matched_rows"),
         F.count_if(known & ~F.col("paired")).alias("unmatched_rows"),
     )
-    return join_on(asked, counts, [key], "left").fillna(0, list(_COUNTS))
+    return join_on(asked, counts, [key], "left").fillna(0, ["matched_rows", "unmatched_rows"])
 
 
 def status_of(pairs: Column, expired: Column) -> Column:
@@ -86,9 +83,8 @@ def status_of(pairs: Column, expired: Column) -> Column:
 def phone_status(searches: DataFrame, matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     """Each search with its phone's rows in both tables and a ``status``; an empty search is ``refused``."""
     counted = _with_stored_counts(searches.select("search_id", "phone"), "phone", matched, unmatched, usable_phone)
-    return counted.withColumn(
-        "status", F.when(is_filled("phone"), status_of(*map(F.col, _COUNTS))).otherwise("refused")
-    )
+    found_in = status_of(F.col("matched_rows"), F.col("unmatched_rows"))
+    return counted.withColumn("status", F.when(is_filled("phone"), found_in).otherwise("refused"))
 
 
 def status_by_number(searches: DataFrame, matched: DataFrame, unmatched: DataFrame) -> DataFrame:
@@ -104,19 +100,10 @@ def status_at_search_time(searches: DataFrame, settled: DataFrame, policy: Retry
     published, and changes over at the end of the window in which it settles.
     """
     matched = F.col("matched").cast("int")
-
-    def event(at: Column, *changes: Column | int) -> Column:
-        return F.struct(
-            at.alias("at"), *(F.lit(change).alias(state) for state, change in zip(states, changes, strict=True))
-        )
-
-    states = ("waiting", "matched", "expired")
+    starts = {"at": F.col("publish_ts"), "waiting": 1, "matched": 0, "expired": 0}
+    ends = {"at": policy.end_of("settled"), "waiting": -1, "matched": matched, "expired": 1 - matched}
     looked_for = join_on(settled, _searched_phones(searches), ["phone"], "left_semi")
-    events = looked_for.select(
-        "phone",
-        F.inline(
-            F.array(event(F.col("publish_ts"), 1, 0, 0), event(policy.end_of("settled"), -1, matched, 1 - matched))
-        ),
-    )
+    events = looked_for.select("phone", as_rows(starts, ends))
     probes = searches.select("search_id", "phone", F.col("searched_ts").alias("at"))
+    states = ("waiting", "matched", "expired")
     return totals_as_of(probes, events, ["phone"], states).select("search_id", *states)

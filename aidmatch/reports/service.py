@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, period_of, period_start, utc_day
-from aidmatch.operators.frames import join_large, stack, sum_if
+from aidmatch.operators.frames import as_rows, join_large, stack, sum_if
 from aidmatch.operators.matching import (
     COHORT,
     STANDARD,
@@ -82,22 +82,20 @@ def waiting_backlog(records: DataFrame) -> DataFrame:
     """
     per_hour = HOUR // STANDARD.window_seconds
     hour, minute, change = F.col("hour"), F.col("minute"), F.col("change")
-    enters = F.struct(F.greatest("arrival", hour * per_hour).alias("minute"), F.col("records").alias("change"))
-    leaves = F.struct(
-        F.least(F.col("settled") + 1, (hour + 1) * per_hour).alias("minute"), (-F.col("records")).alias("change")
-    )
+    hours_touched = F.sequence(F.floor(F.col("arrival") / per_hour), F.floor(F.col("settled") / per_hour))
+    enters = {"minute": F.greatest("arrival", hour * per_hour), "change": F.col("records")}
+    leaves = {"minute": F.least(F.col("settled") + 1, (hour + 1) * per_hour), "change": -F.col("records")}
     into_hour = minute - hour * per_hour
+    highest_then_earliest = F.col("waiting") * (per_hour + 1) - into_hour
     return (
         settle(cohorts(records))
-        .withColumn(
-            "hour", F.explode(F.sequence(F.floor(F.col("arrival") / per_hour), F.floor(F.col("settled") / per_hour)))
-        )
-        .select("type", "city", "hour", F.inline(F.array(enters, leaves)))
+        .withColumn("hour", F.explode(hours_touched))
+        .select("type", "city", "hour", as_rows(enters, leaves))
         .withColumn("waiting", F.sum(change).over(Window.partitionBy("hour", "type", "city").orderBy(minute)))
         .groupBy("type", "city", "hour")
         .agg(
             F.max("waiting").alias("peak_waiting"),
-            F.max_by(minute, F.col("waiting") * (per_hour + 1) - into_hour).alias("minute"),
+            F.max_by(minute, highest_then_earliest).alias("minute"),
             F.sum(-change * into_hour).alias("record_minutes"),
         )
         .select(
@@ -113,7 +111,7 @@ def waiting_backlog(records: DataFrame) -> DataFrame:
 
 def largest_groups(records: DataFrame, places: int = 100) -> DataFrame:
     """The meetings that made the most pairs. Ties go to the earlier minute, then to the smaller key."""
-    order = [(-F.col("pairs")).alias("fewest_last"), "settled", *MATCH_KEY]
+    order = [(-F.col("pairs")).alias("most_pairs_first"), "settled", *MATCH_KEY]
     leaderboard = F.sort_array(F.collect_list(F.struct(*order, "requests", "offers", "pairs")))
     return (
         settle(cohorts(records.where(has_whole_key())))

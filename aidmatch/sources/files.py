@@ -44,6 +44,12 @@ class Files:
         if self.exists(target) or not system.rename(path, self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def move_rows(self, source: str, table: str) -> None:
+        """Move data files into a table. Their names are unique, and a move that broke off can be repeated."""
+        for name in self.names(source):
+            if name.startswith("part-"):
+                self.move(f"{source}/{name}", f"{table}/{name}")
+
     def read_text(self, location: str) -> str:
         system, path = self._open(location)
         stream = system.open(path)

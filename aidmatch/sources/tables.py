@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aidmatch import schemas
-from aidmatch.sources.files import Files
+from aidmatch.sources.files import Files, workspace
 
 PARALLEL_WRITES = 8
 
@@ -78,13 +78,29 @@ def write_side_by_side(tables: Mapping[str, DataFrame]) -> None:
         write.result()
 
 
+def open_for_appends(spark: SparkSession, path: str) -> None:
+    """Create a table's folder if needed. One that Spark's file sink owns is refused."""
+    files = Files(spark)
+    if files.exists(f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} belongs to a file sink, whose log would hide appended rows")
+    files.make_folder(path)
+
+
 def append_result(rows: DataFrame, path: str, schema: StructType) -> None:
-    """Create a result table if needed and append to it. A null in a required column fails the write."""
-    check_schema(rows.sparkSession, path, schema)
+    """Create a result table if needed and append to it. A null in a required column fails the write.
+
+    The rows are written aside and then moved in, because Spark's own appends to one folder share a staging
+    folder and cannot run at the same time.
+    """
+    spark = rows.sparkSession
+    check_schema(spark, path, schema)
+    open_for_appends(spark, path)
     columns = [
         F.col(field.name)
         if field.nullable
         else F.coalesce(field.name, F.raise_error(f"{field.name} is required")).alias(field.name)
         for field in schema
     ]
-    rows.select(columns).write.mode("append").parquet(path)
+    with workspace(spark, path) as folder:
+        rows.select(columns).write.parquet(f"{folder}/rows")
+        Files(spark).move_rows(f"{folder}/rows", path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aidmatch.functions.text import is_filled
-from aidmatch.operators.frames import stack
+from aidmatch.operators.frames import as_rows, stack
 from aidmatch.reports.alerts import alerts_on_globe
 from aidmatch.reports.searches import status_of
 from aidmatch.sources.keyed import DEFAULT_BUCKETS, KeyedTable
@@ -24,16 +24,15 @@ def alert_centres(spark: SparkSession, path: str) -> KeyedTable:
     """The stored table with each city's number of alerts, their mean position and their bounding box."""
 
     def combine() -> list[Column]:
+        alerts = F.col("alerts")
         return [
-            F.sum("alerts").alias("alerts"),
-            *(
-                (F.sum(F.col(axis) * F.col("alerts")) / F.sum("alerts")).alias(axis)
-                for axis in ("latitude", "longitude")
-            ),
-            *(
-                edge(name).alias(name)
-                for name, edge in {"south": F.min, "north": F.max, "west": F.min, "east": F.max}.items()
-            ),
+            F.sum(alerts).alias("alerts"),
+            (F.sum(F.col("latitude") * alerts) / F.sum(alerts)).alias("latitude"),
+            (F.sum(F.col("longitude") * alerts) / F.sum(alerts)).alias("longitude"),
+            F.min("south").alias("south"),
+            F.max("north").alias("north"),
+            F.min("west").alias("west"),
+            F.max("east").alias("east"),
         ]
 
     return KeyedTable(spark, path, _CENTRES, ["city"], combine, buckets=1)
@@ -65,10 +64,9 @@ def phone_board(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS)
 
 def phone_changes(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     """What rows of the result tables add to the phone board."""
-    in_pairs = matched.select(
-        F.posexplode(F.array("affected_phone", "volunteer_phone")).alias("pairs_as_volunteer", "phone")
-    )
-    in_pairs = in_pairs.withColumn("pairs_as_affected", 1 - F.col("pairs_as_volunteer"))
+    affected = {"phone": F.col("affected_phone"), "pairs_as_affected": 1, "pairs_as_volunteer": 0}
+    volunteer = {"phone": F.col("volunteer_phone"), "pairs_as_affected": 0, "pairs_as_volunteer": 1}
+    in_pairs = matched.select(as_rows(affected, volunteer))
     expired = unmatched.select("phone", F.lit(1).alias("expired"))
     return stack(in_pairs, expired).where(is_filled("phone")).fillna(0, list(_PHONE_COUNTS))
 
@@ -77,6 +75,5 @@ def start_phone_board(
     matched: DataFrame, unmatched: DataFrame, path: str, settings: StreamSettings, buckets: int = DEFAULT_BUCKETS
 ) -> StreamingQuery:
     """Keep ``phone_board`` at ``path`` current from streams of both result tables."""
-    return merge_each_batch(
-        phone_changes(matched, unmatched), phone_board(matched.sparkSession, path, buckets), settings
-    )
+    board = phone_board(matched.sparkSession, path, buckets)
+    return merge_each_batch(phone_changes(matched, unmatched), board, settings)

@@ -43,9 +43,8 @@ def _thin_out(deliveries: DataFrame, identity: list[str]) -> DataFrame:
     def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(identity)).append_column("row", [np.arange(len(batch))])
-            yield batch.take(
-                numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy()
-            )
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
     return deliveries.mapInArrow(first_of_each, deliveries.schema)
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aidmatch.sources.files import Files, workspace
 from aidmatch.sources.keyed import KeyedTable
+from aidmatch.sources.tables import open_for_appends
 from aidmatch.sources.versions import Version, Versions
 from aidmatch.streaming.runtime import StreamSettings, start
 
@@ -46,13 +47,6 @@ def _is_new(progress: dict, stored: dict) -> bool:
     return progress["batch"] > stored["batch"]
 
 
-def _move_rows(files: Files, source: str, table: str) -> None:
-    """Move data files into a table. Their names are unique, and a move that broke off can be repeated."""
-    for name in files.names(source):
-        if name.startswith("part-"):
-            files.move(f"{source}/{name}", f"{table}/{name}")
-
-
 def append_each_batch(
     rows: DataFrame, step: Step, tables: Mapping[str, str], settings: StreamSettings
 ) -> StreamingQuery:
@@ -65,9 +59,7 @@ def append_each_batch(
     spark = rows.sparkSession
     files, versions = Files(spark), Versions(spark, settings.batches)
     for table in tables.values():
-        if files.exists(f"{table}/_spark_metadata"):
-            raise ValueError(f"{table} belongs to a file sink, whose log would hide appended rows")
-        files.make_folder(table)
+        open_for_appends(spark, table)
 
     def deliver(batch: DataFrame, number: int) -> None:
         done = previous = versions.latest()
@@ -79,7 +71,7 @@ def append_each_batch(
                 done.write(step(current))
             versions.complete(done, current.notes | progress)
         for name, table in tables.items():
-            _move_rows(files, done.path(name), table)
+            files.move_rows(done.path(name), table)
         versions.prune(keep=[version.folder for version in (done, previous) if version])
 
     return start(rows.writeStream.foreachBatch(deliver), spark, settings)
