@@ -16,7 +16,7 @@ from aidmatch.plans.catalog import QUERIES
 from aidmatch.reports import searches
 from aidmatch.session import get_session
 from aidmatch.sources.scratch import release_scratch
-from aidmatch.sources.tables import read_matched, read_table, read_unmatched, stream_table
+from aidmatch.sources.tables import read_matched, read_table, read_unmatched, stream_result, stream_table
 from aidmatch.sources.topics import Topics
 from aidmatch.streaming import boards
 from aidmatch.streaming.intake import start_form_intake
@@ -95,8 +95,8 @@ def _calls(spark: SparkSession, options: Options) -> None:
 def _boards(spark: SparkSession, options: Options) -> None:
     """Keep the phone board and the alert centres current from the result tables."""
     results, settings = MatcherOutputs.under(options.results), _stream_settings(options)
-    matched = stream_table(spark, results.matched, schemas.MATCHED, options.files_per_batch)
-    unmatched = stream_table(spark, results.unmatched, schemas.UNMATCHED, options.files_per_batch)
+    matched = stream_result(spark, results.matched, schemas.MATCHED, options.files_per_batch)
+    unmatched = stream_result(spark, results.unmatched, schemas.UNMATCHED, options.files_per_batch)
     phones = boards.start_phone_board(matched, unmatched, f"{options.output}/phones", settings.part("phones"))
     centres = boards.start_alert_centres(unmatched, f"{options.output}/centres", settings.part("centres"))
     wait_for([phones, centres])

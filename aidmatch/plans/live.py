@@ -1,6 +1,7 @@
 """The streaming jobs, each run over a data folder's tables until every window has closed."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from aidmatch.streaming.runtime import END_OF_TIME, StreamSettings, append_to, s
 
 
 def _new_run(spark: SparkSession) -> tuple[str, StreamSettings]:
-    """An output folder and settings for a job that works off the input and stops."""
+    """An output folder and settings for a job that works off the input, however old, and stops."""
     folder = scratch_path(spark, "stream")
-    return f"{folder}/output", StreamSettings(f"{folder}/checkpoint")
+    return f"{folder}/output", StreamSettings(f"{folder}/checkpoint", earliest_day=date.min)
 
 
 def _closing_run(spark: SparkSession) -> tuple[str, StreamSettings]:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from aidmatch import schemas
-from aidmatch.sources.tables import read_result, read_table, stream_table
+from aidmatch.sources.tables import read_result, read_table, stream_result, stream_table
 from aidmatch.sources.topics import Topics
 
 INPUT_TABLES = {
@@ -37,7 +37,8 @@ class DataFolder:
         return read(self.spark, self.path(table), TABLES[table])
 
     def stream(self, table: str) -> DataFrame:
-        return stream_table(self.spark, self.path(table), TABLES[table])
+        stream = stream_result if table in RESULT_TABLES else stream_table
+        return stream(self.spark, self.path(table), TABLES[table])
 
     @property
     def topics(self) -> Topics:

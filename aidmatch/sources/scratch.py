@@ -1,13 +1,16 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aidmatch.sources.files import OwnFolders
 
+# Each application's scratch folder, and the means to remove it.
 _by_application: dict[str, tuple[OwnFolders, str]] = {}
+_registering = Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -23,10 +26,12 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this application's scratch folder."""
     application = spark.sparkContext.applicationId
-    if application not in _by_application:
-        shared, own = _shared_folder(spark), OwnFolders(spark)
-        _by_application[application] = own, own.make(shared, "aidmatch")
-    return f"{_by_application[application][1]}/{label}-{uuid4().hex}"
+    with _registering:
+        if application not in _by_application:
+            shared, own = _shared_folder(spark), OwnFolders(spark)
+            _by_application[application] = own, own.make(shared, "aidmatch")
+        _, folder = _by_application[application]
+    return f"{folder}/{label}-{uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from aidmatch import schemas
 from aidmatch.sources.files import Files, workspace
 
-PARALLEL_WRITES = 8
+_PARALLEL_WRITES = 8
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -19,13 +19,23 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _as_pattern(path: str) -> str:
+    """A pattern that matches only ``path``. The file source takes either that or an existing folder."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of the files in it and those that join them. ``path`` may also be one file."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a folder or a pattern, so a lone file is named by a pattern for itself.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if Files(spark).is_file(path) else path)
+    return reader.parquet(_as_pattern(path) if Files(spark).is_file(path) else path)
+
+
+def stream_result(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Like ``stream_table``, for a table that its job may not have created yet."""
+    return stream_table(spark, path if Files(spark).exists(path) else _as_pattern(path), schema, files_per_batch)
 
 
 def spread(scan: DataFrame, column: str) -> DataFrame:
@@ -69,7 +79,7 @@ def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
 
 def write_side_by_side(tables: Mapping[str, DataFrame]) -> None:
     """Append each frame to its path. The writes run at the same time, so that small ones share the cluster."""
-    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+    with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
         writes = [
             pool.submit(inheritable_thread_target(rows.sparkSession)(rows.write.mode("append").parquet), path)
             for path, rows in tables.items()

@@ -15,7 +15,7 @@ from aidmatch.functions.text import is_filled
 from aidmatch.operators.frames import stack
 from aidmatch.operators.matching import STANDARD
 from aidmatch.operators.messages import byte_count, decode, is_offer, is_request, parse
-from aidmatch.streaming.runtime import StreamSettings, append_to, watermarked
+from aidmatch.streaming.runtime import StreamSettings, append_to, as_publish_time, watermarked
 
 SESSION_GAP_SECONDS = STANDARD.max_attempts * STANDARD.window_seconds
 
@@ -24,13 +24,17 @@ def _records(topics: Iterable[DataFrame], settings: StreamSettings, details: Seq
     return watermarked((parse(deliveries, details) for deliveries in topics), settings)
 
 
+def _window_start(settings: StreamSettings) -> Column:
+    return as_publish_time("window.start", settings).alias("window_start")
+
+
 def throughput(topics: Mapping[str, DataFrame], settings: StreamSettings) -> DataFrame:
     """Deliveries and their bytes per topic and minute. Payloads are not parsed, so this is cheap to keep on."""
     return (
         watermarked(topics.values(), settings)
-        .groupBy("type", F.window("publish_ts", "1 minute"))
+        .groupBy("type", F.window("event_ts", "1 minute"))
         .agg(F.count("*").alias("deliveries"), F.sum(byte_count()).alias("bytes"))
-        .select("type", F.col("window.start").alias("window_start"), "deliveries", "bytes")
+        .select("type", _window_start(settings), "deliveries", "bytes")
     )
 
 
@@ -47,13 +51,13 @@ def minute_report(topics: Mapping[str, DataFrame], settings: StreamSettings) ->
     late, valid = _received_late(), F.isnull("reason")
     return (
         watermarked((decode(deliveries, ()) for deliveries in topics.values()), settings)
-        .groupBy("type", F.window("publish_ts", "1 minute"))
+        .groupBy("type", F.window("event_ts", "1 minute"))
         .agg(
             F.count_if(~late & valid).alias("usable"),
             F.count_if(~late & ~valid).alias("invalid"),
             F.count_if(late).alias("late"),
         )
-        .select("type", F.col("window.start").alias("window_start"), "usable", "invalid", "late")
+        .select("type", _window_start(settings), "usable", "invalid", "late")
     )
 
 
@@ -71,9 +75,9 @@ def demand_gap(topics: Mapping[str, DataFrame], settings: StreamSettings) -> Dat
     """Requests against offers per city and necessity over an hour, every quarter of an hour."""
     return (
         _records(topics.values(), settings)
-        .groupBy(F.window("publish_ts", "60 minutes", "15 minutes"), "city", "necessity")
+        .groupBy(F.window("event_ts", "60 minutes", "15 minutes"), "city", "necessity")
         .agg(F.count_if(is_request()).alias("requests"), F.count_if(is_offer()).alias("offers"))
-        .select(F.col("window.start").alias("window_start"), "city", "necessity", "requests", "offers")
+        .select(_window_start(settings), "city", "necessity", "requests", "offers")
         .withColumn("gap", F.col("requests") - F.col("offers"))
     )
 
@@ -84,14 +88,14 @@ def surge_alerts(requests: DataFrame, settings: StreamSettings, at_least: int =
     One sliding window holds both figures: its last ten minutes are judged against its first sixty.
     """
     judged_from = F.col("window.start") + F.expr("INTERVAL 60 MINUTES")
-    judged = F.col("publish_ts") >= judged_from
+    judged = F.col("event_ts") >= judged_from
     return (
         _records([requests], settings)
-        .select(F.window("publish_ts", "70 minutes", "10 minutes"), "city", "publish_ts")
+        .select(F.window("event_ts", "70 minutes", "10 minutes"), "city", "event_ts")
         .groupBy("window", "city")
         .agg(F.count(F.when(judged, F.col("city"))).alias("requests"), F.count_if(~judged).alias("previous_hour"))
         .where((F.col("requests") >= max(at_least, 1)) & (6 * F.col("requests") > factor * F.col("previous_hour")))
-        .select("city", judged_from.alias("window_start"), "requests", "previous_hour")
+        .select("city", as_publish_time(judged_from, settings).alias("window_start"), "requests", "previous_hour")
     )
 
 
@@ -103,7 +107,7 @@ def caller_sessions(
     return (
         # A message at a session's very end still joins it, so the clock must be past that end.
         watermarked(with_phone, settings, behind_seconds=1)
-        .groupBy("type", "phone", F.session_window("publish_ts", f"{gap_seconds} seconds"))
+        .groupBy("type", "phone", F.session_window("event_ts", f"{gap_seconds} seconds"))
         .agg(
             F.min("publish_ts").alias("first_ts"),
             F.max("publish_ts").alias("last_ts"),

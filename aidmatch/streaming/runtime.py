@@ -5,15 +5,18 @@ A quiet topic would hold it still, so every job also listens for *heartbeats*: e
 messages published before its instant have been delivered.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from aidmatch.functions.clock import DAY, MICROS_PER_SECOND
 from aidmatch.operators.frames import stack
 from aidmatch.schemas import ENVELOPE
 from aidmatch.sources.files import Files
@@ -21,6 +24,7 @@ from aidmatch.sources.tables import stream_table
 from aidmatch.sources.topics import require
 
 HEARTBEAT = "heartbeat"
+_EPOCH = date(1970, 1, 1)
 END_OF_TIME = datetime(9999, 6, 1, tzinfo=UTC)
 
 # For sessions that have not chosen otherwise: state on disk, and sessions merged before the shuffle.
@@ -32,6 +36,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_one_start_at_a_time = Lock()
 
 
 @dataclass(frozen=True)
@@ -41,11 +46,13 @@ class StreamSettings:
     ``checkpoint`` is a shared folder of the job's own; started on it again, the job resumes.
     ``lateness_seconds`` is how long a window stays open after its end. With ``trigger_seconds`` the job
     runs until it is stopped; without, it works off what has arrived and then stops by itself.
+    ``earliest_day`` is where a watermark starts. Only a backfill of arbitrary dates needs an earlier one.
     """
 
     checkpoint: str
     lateness_seconds: int = 0
     trigger_seconds: int | None = None
+    earliest_day: date = _EPOCH
 
     def __post_init__(self):
         require(checkpoint=self.checkpoint)
@@ -79,38 +86,55 @@ def heartbeats(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     return beats.withColumn("type", F.lit(HEARTBEAT))
 
 
+def _micros_ahead(settings: StreamSettings) -> Column:
+    """Spark's watermarks start at the epoch, so ``event_ts`` is moved on by the whole days that lie before it."""
+    return F.lit(max((_EPOCH - settings.earliest_day).days, 0) * DAY * MICROS_PER_SECOND)
+
+
 def watermarked(topics: Iterable[DataFrame], settings: StreamSettings, behind_seconds: int = 0) -> DataFrame:
-    """Streams with ``type`` and ``publish_ts`` as one, under a watermark ``behind_seconds`` behind the clock.
+    """Streams with ``type`` and ``publish_ts`` as one, with an ``event_ts`` to form windows on.
 
-    Spark stores only the combined watermark. After a restart it moves again once every topic has had a
-    message, or with the next heartbeat.
+    Its watermark is ``behind_seconds`` behind the job's clock. Spark stores only the combined watermark, so
+    after a restart it moves again once every topic has had a message, or with the next heartbeat.
     """
     topics = list(topics)
-    lateness = F.make_dt_interval(secs=F.lit(settings.lateness_seconds))
-    beats = heartbeats(topics[0].sparkSession, settings).withColumn("publish_ts", F.col("publish_ts") + lateness)
-    delay = f"{settings.lateness_seconds + behind_seconds} seconds"
-    marked = (stack(rows, beats).withWatermark("publish_ts", delay) for rows in topics)
+    is_beat = F.col("type") == HEARTBEAT
+    lead = F.when(is_beat, settings.lateness_seconds * MICROS_PER_SECOND).otherwise(0)
+    event_time = F.timestamp_micros(F.unix_micros("publish_ts") + lead + _micros_ahead(settings))
+    beats, delay = heartbeats(topics[0].sparkSession, settings), f"{settings.lateness_seconds + behind_seconds} seconds"
+    marked = (stack(rows, beats).withColumn("event_ts", event_time).withWatermark("event_ts", delay) for rows in topics)
     # A filter that does not name the event time would be pushed below the watermark and hide the beats.
-    is_message = F.nullif(F.col("type"), F.when(F.isnotnull("publish_ts"), HEARTBEAT)).isNotNull()
+    is_message = F.nullif(F.col("type"), F.when(F.isnotnull("event_ts"), HEARTBEAT)).isNotNull()
     return stack(*marked).where(is_message)
 
 
+def as_publish_time(event_time: Column | str, settings: StreamSettings) -> Column:
+    """The publish time that an ``event_ts``, or the edge of a window on it, stands for."""
+    return F.timestamp_micros(F.unix_micros(event_time) - _micros_ahead(settings))
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need only be there for that moment."""
+    with _one_start_at_a_time:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def start(writer: DataStreamWriter, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
     """Start a query under ``settings``."""
-    when = (
-        {"availableNow": True}
-        if settings.trigger_seconds is None
-        else {"processingTime": f"{settings.trigger_seconds} seconds"}
-    )
-    # A query copies the session's settings as it starts, so the caller's session is left as it was.
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        return writer.option("checkpointLocation", f"{settings.checkpoint}/progress").trigger(**when).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    if settings.trigger_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds")
+    with _state_settings(spark):
+        return writer.option("checkpointLocation", f"{settings.checkpoint}/progress").start()
 
 
 def append_to(rows: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:

@@ -5,9 +5,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from datetime import datetime
 from itertools import zip_longest
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -20,24 +18,26 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement, in this process, over the tables of a data folder."""
     with duckdb.connect() as database:
         for table in TABLES:
-            if (path := Path(data_dir, f"{table}.parquet")).exists():
+            if table in statement:
                 # Copied and not viewed: Parquet's statistics leave out NaN, and DuckDB would filter by them.
-                database.read_parquet(str(path)).create(table)
+                database.read_parquet(f"{data_dir}/{table}.parquet").create(table)
         return pa.table(database.sql(statement))
 
 
-def _plain(column: str, value: object) -> object:
-    if isinstance(value, datetime):
-        return value.replace(tzinfo=None) - value.utcoffset() if value.tzinfo else value
-    if column == "value" and isinstance(value, str):
-        return tuple(sorted(json.loads(value).items()))
-    return tuple(value) if isinstance(value, list) else value
+def _values(name: str, column: pa.ChunkedArray) -> list:
+    if pa.types.is_timestamp(column.type):
+        return column.to_numpy().astype("datetime64[us]").tolist()
+    if pa.types.is_list(column.type):
+        return [tuple(items) for items in column.to_pylist()]
+    if name == "value" and pa.types.is_string(column.type):
+        return [tuple(sorted(json.loads(text).items())) for text in column.to_pylist()]
+    return column.to_pylist()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, with instants in plain UTC and JSON ``value`` columns by content."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [tuple(_plain(column, value) for column, value in row.items()) for row in table.to_pylist()]
+    return list(zip(*map(_values, table.column_names, table.columns), strict=True))
 
 
 def _order(value: object) -> str:

@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import defaultdict
 from contextlib import redirect_stdout
 
 import pytest
@@ -15,6 +16,7 @@ from aidmatch.schemas import MATCH_KEY, OFFER, REQUEST
 from aidmatch.sources.folder import DataFolder
 from aidmatch.sources.scratch import materialize
 from aidmatch.sources.tables import spread
+from tests.ahead import run_cases
 
 # The only queries with Python on the executors: a queue, a greedy walk and the thinning of copies.
 WITH_PYTHON = {"assign_one_to_one", "reallocate_surplus", "stream_drop_redeliveries"}
@@ -44,22 +46,34 @@ def one_key(spark, records: int, minutes: int) -> DataFrame:
     )
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_query_copes_with_empty_tables_and_plans_nothing_that_cannot_scale(spark, empty_dir, monkeypatch, query):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def runs_without_input(request, spark, empty_dir):
+    """Each query's number of rows on empty tables, and the plans of its result and of all that it writes."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def note(rows: DataFrame) -> None:
+        plans[rows.sparkSession.conf.get("tests.query")].append(rows._jdf.queryExecution().toString())
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        note(writer._df)
+        write(writer, path)
 
-    def write_and_note(writer, *arguments):
-        plans.append(plan_of(writer._df, "extended"))
-        write(writer, *arguments)
+    def run(query: str) -> tuple[int, str]:
+        session = spark.newSession()
+        session.conf.set("tests.query", query)
+        result = QUERIES[query](session, empty_dir)
+        note(result)
+        return len(result.collect()), "\n".join(plans[query])
 
-    # Tables are written from several threads, which cannot share one redirected output.
-    with monkeypatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", write_and_note)
-        patch.setattr("aidmatch.sources.tables.PARALLEL_WRITES", 1)
-        result = QUERIES[query](spark, empty_dir)
-    planned = "\n".join([*plans, plan_of(result, "extended")])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        return run_cases(request, run, "query")
 
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(query, 0)
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_copes_with_empty_tables_and_plans_nothing_that_cannot_scale(runs_without_input, query):
+    rows, planned = runs_without_input[(query,)].result()
+    assert rows == ROWS_WITHOUT_INPUT.get(query, 0)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|strategy=broadcast", planned)
     assert query in WITH_PYTHON or not re.search("InPandas|InArrow|EvalPython", planned)
 

@@ -1,5 +1,7 @@
 """The other streaming jobs, each stopped and started again between the parts of its input."""
 
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,13 +11,26 @@ from pyspark.sql import functions as F
 from aidmatch import schemas
 from aidmatch.operators.messages import byte_count
 from aidmatch.plans import sql
+from aidmatch.plans.catalog import QUERIES
 from aidmatch.schemas import OFFER, REQUEST
 from aidmatch.sources.folder import DataFolder
-from aidmatch.sources.tables import read_result, stream_table
+from aidmatch.sources.tables import append_result, read_result, stream_result, stream_table
 from aidmatch.sources.topics import Topics
 from aidmatch.streaming import boards, intake, monitors
 from aidmatch.streaming.runtime import END_OF_TIME, StreamSettings, append_to, send_heartbeat, wait_for
-from tests.build import append_file, at, deliver, delivery, in_parts, plain, read_deliveries, read_rows
+from aidmatch.streaming.sinks import append_each_batch
+from tests.build import (
+    append_file,
+    at,
+    deliver,
+    delivery,
+    frame,
+    in_parts,
+    plain,
+    read_deliveries,
+    read_rows,
+    write_tables,
+)
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 MONITORS = {
@@ -70,6 +85,14 @@ def test_monitor_resumes(watch, awkward_dir, query):
     assert_matches_sql(final, awkward_dir, sql.statement(query))
 
 
+@pytest.mark.parametrize("query", [*MONITORS, "live_expiry"])
+def test_a_backfill_loses_nothing_around_the_epoch(spark, tmp_path, query):
+    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    rows = [delivery(REQUEST, 1, epoch + timedelta(seconds=n), phone="p") for n in (-(10**9), -61, -0.5, 0, 30)] * 5
+    data_dir = write_tables(tmp_path, request_messages=rows, offer_messages=[])
+    assert_matches_sql(QUERIES[query](spark, data_dir), data_dir, sql.statement(query))
+
+
 def test_the_watermark_follows_the_slower_topic_and_heartbeats(watch):
     def closed(deliveries, complete_until=None):
         return sorted(rows_of(watch(monitors.throughput, deliveries, complete_until).select("window_start", "type")))
@@ -80,6 +103,18 @@ def test_the_watermark_follows_the_slower_topic_and_heartbeats(watch):
     assert closed([], at(9, 59))[2:] == [(plain(at(1)), OFFER)]
 
 
+def test_lateness_holds_a_window_open_but_a_heartbeat_closes_it(spark, tmp_path, topics, settings):
+    settings, closed = replace(settings, lateness_seconds=600), []
+    for minutes, complete_until in (((0, 10.9), None), ((0,), at(1))):
+        deliver(topics, [delivery(side, 1, at(minute)) for side in (REQUEST, OFFER) for minute in minutes])
+        if complete_until:
+            send_heartbeat(spark, settings, complete_until)
+        rows = monitors.throughput(topics.stream(spark), settings)
+        wait_for(append_to(rows, f"{tmp_path}/out", settings))
+        closed.append(rows_of(read_result(spark, f"{tmp_path}/out", rows.schema).select("window_start", "deliveries")))
+    assert closed == [[], [(plain(at()), 2)] * 2]
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_session_across_a_restart(watch):
     def calls(*seconds):
         return [delivery(REQUEST, 1, at(0, second), phone="p", necessity=str(second % 2)) for second in seconds]
@@ -159,6 +194,34 @@ def test_boards_resume_and_ignore_a_batch_delivered_again(spark, tmp_path, setti
         wait_for(boards.start_alert_centres(unmatched, centres, settings.part("fresh")))
 
 
+def test_a_board_can_start_before_its_table_exists(spark, tmp_path, settings):
+    table, centres = f"{tmp_path}/unmatched", f"{tmp_path}/centres"
+    alert = {"type": REQUEST, "city": "ribera", "affected_latitude": 1.0, "affected_longitude": 2.0}
+    rows = stream_result(spark, table, schemas.UNMATCHED)
+    query = boards.start_alert_centres(rows, centres, replace(settings, trigger_seconds=0))
+    try:
+        query.processAllAvailable()
+        append_result(frame(spark, [alert], schemas.UNMATCHED), table, schemas.UNMATCHED)
+        append_file(f"{table}/_work-of-another-writer", [alert], schemas.UNMATCHED)
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(boards.alert_centres(spark, centres).read().select("city", "alerts"), [("ribera", 1)])
+
+
+def test_a_step_runs_under_adaptive_execution_which_splits_hot_keys(spark, topics, settings):
+    adaptive = []
+
+    def step(batch):
+        adaptive.append(batch.rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return {}
+
+    deliver(topics, [delivery(REQUEST, 1, at())])
+    wait_for(append_each_batch(topics.stream(spark)[REQUEST], step, {}, settings))
+    assert adaptive == ["true"]
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, watch):
     before = spark.conf.getAll
     watch(monitors.throughput, [])
