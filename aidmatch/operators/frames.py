@@ -52,7 +52,7 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named ``keys``, where null equals null and a key of ``left`` may be very frequent.
+    """Join on equally named ``keys``, where null equals null.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle,
     which a side that was just grouped by the same keys does not. A null-safe comparison partitions on

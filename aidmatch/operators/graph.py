@@ -6,7 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.operators.frames import join_on, stack
+from aidmatch.operators.frames import stack
+from aidmatch.operators.skew import hot_keys, look_up
 from aidmatch.sources.scratch import materialize
 
 # A contracted graph of at most this many links is finished in one task instead of further passes.
@@ -25,10 +26,10 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("leader", lot("leader")).alias("leader"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
     """Replace the node in ``column`` by its leader, if it has one."""
     step = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    return join_on(rows, step, [column], "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+    return look_up(rows, step, column, "left", hot).withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -36,6 +37,12 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links that remain between different leaders."""
+    half_done = _follow(links, "a", leaders)
+    return _distinct_links(_follow(half_done, "b", leaders, hot_keys(links, "b")))
+
+
 def _finish(links: DataFrame) -> DataFrame:
     """One leader per component of a graph whose size has been checked, by union-find."""
 
@@ -62,13 +69,13 @@ def component_leaders(links: DataFrame, small_remainder: int = SMALL_REMAINDER)
 
     ``links`` has the undirected ends ``a`` and ``b``. Each pass merges every node into a randomly ranked
     neighbour (randomised contraction), so even a long chain shrinks by a constant factor per pass, and a
-    hub costs only a partial aggregate and a join that adaptive execution can split.
+    hub costs only a partial aggregate and a salted join.
     """
     passes = []
     links = materialize(_distinct_links(links), "links")
     while True:
         passes.append(materialize(_leaders(links, len(passes)), "leaders"))
-        links = materialize(_distinct_links(_follow(_follow(links, "a", passes[-1]), "b", passes[-1])), "links")
+        links = materialize(_contract(links, passes[-1]), "links")
         remaining = links.count()
         if remaining <= small_remainder:
             break
@@ -80,14 +87,14 @@ def component_leaders(links: DataFrame, small_remainder: int = SMALL_REMAINDER)
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``, equal for exactly the nodes that chains of ``links`` join."""
-    return _follow(nodes.withColumn("component", F.col(node)), "component", component_leaders(links))
+    return _follow(nodes.withColumn("component", F.col(node)), "component", component_leaders(links), hot=())
 
 
 def with_component_totals(nodes: DataFrame, node: str, links: DataFrame, totals: Sequence[Column]) -> DataFrame:
     """Every node with aggregates over all nodes of its component."""
     members = materialize(with_component(nodes, node, links), "members")
     summed = members.groupBy("component").agg(*totals)
-    return join_on(members.select(node, "component"), summed, ["component"]).drop("component")
+    return look_up(members.select(node, "component"), summed, "component").drop("component")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -100,17 +107,18 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     """
     links = materialize(links.select("source", "target").distinct(), "links")
     shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    links = materialize(join_on(links, shares, ["source"]), "shares")
+    hubs = hot_keys(links, "source")
+    links = materialize(look_up(links, shares, "source", hot=hubs), "shares")
 
     def pass_on(sent: DataFrame, amount: Column, step: int) -> DataFrame:
         received = sent.groupBy(F.col("target").alias("node")).agg(F.sum(amount).alias("amount"))
         return received.withColumn("step", F.lit(step))
 
     reached = materialize(pass_on(links, F.col("share"), 1), "flow")
-    onward = materialize(join_on(links, reached.select(F.col("node").alias("source")), ["source"]), "onward")
+    onward = materialize(look_up(links, reached.select(F.col("node").alias("source")), "source", hot=hubs), "onward")
     flows, unsaved = [reached], []
     for step in range(2, iterations + 1):
-        sent = join_on(onward, reached.select(F.col("node").alias("source"), "amount"), ["source"])
+        sent = look_up(onward, reached.select(F.col("node").alias("source"), "amount"), "source", hot=hubs)
         reached = pass_on(sent, F.col("share") * F.col("amount"), step)
         unsaved.append(reached)
         if len(unsaved) == _STEPS_PER_TABLE or step == iterations:

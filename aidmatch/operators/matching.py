@@ -125,18 +125,15 @@ def _meeting_steps(key: tuple[str, ...]) -> list[dict[str, Column]]:
 @built_once
 def _fate_steps(key: tuple[str, ...]) -> list[dict[str, Column]]:
     """Columns that lead from ``_meets`` to the fate."""
-    before = Window.partitionBy(*key).orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
-    # A meeting leaves nobody waiting, so those who came since the same meeting all face the same next one.
-    group = Window.partitionBy(*key, "_last_meeting")
-    meeting = F.max(F.when(F.col("_meets"), F.col("arrival")))
+    timeline, group = Window.partitionBy(*key).orderBy("arrival"), Window.partitionBy(*key, "_next_meeting")
+    later_meeting = F.expr("lead(CASE WHEN _meets THEN arrival END) IGNORE NULLS").over(timeline)
     matched = F.coalesce(F.col("_next_meeting") <= F.col("deadline"), F.lit(False))
 
     def group_size(side: Column) -> Column:
         return F.when(matched, sum_if(matched & side, "records").over(group)).otherwise(0)
 
     return [
-        {"_last_meeting": meeting.over(before)},
-        {"_next_meeting": meeting.over(group)},
+        {"_next_meeting": F.when(F.col("_meets"), F.col("arrival")).otherwise(later_meeting)},
         {
             "matched": matched,
             "settled": F.least("_next_meeting", "deadline"),
@@ -152,14 +149,14 @@ def settle(waiting: DataFrame, key: tuple[str, ...] = MATCH_KEY) -> DataFrame:
     return reduce(lambda rows, step: rows.withColumns(step), steps, waiting).select(*waiting.columns, *FATE)
 
 
-def fates(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
-    """Add the wait and the fate of every record.
+def fates(records: DataFrame, policy: RetryPolicy = STANDARD, of: DataFrame | None = None) -> DataFrame:
+    """Add the wait and the fate of every record, or only ``of`` some of them.
 
     ``records`` is read twice, so pass a stored table if it is costly to compute. The join back to the
     records is keyed by window as well, which spreads a hot key over the whole cluster.
     """
     decided = settle(cohorts(records, policy)).select(*COHORT, *FATE)
-    return join_large(with_wait(records, policy), decided, COHORT)
+    return join_large(with_wait(records if of is None else of, policy), decided, COHORT)
 
 
 def first_attempt(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:

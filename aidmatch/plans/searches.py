@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidmatch.operators.matching import fates
 from aidmatch.plans.inputs import stored_records
 from aidmatch.reports import searches
 from aidmatch.sources.folder import DataFolder
@@ -34,5 +33,5 @@ def phone_status_any_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_at_search_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each searcher's situation at the moment of the search, including records that were still waiting."""
-    settled = fates(stored_records(spark, data_dir, ["phone"]))
-    return searches.status_at_search_time(DataFolder(spark, data_dir)["phone_searches"], settled)
+    records = stored_records(spark, data_dir, ["phone"])
+    return searches.status_at_search_time(DataFolder(spark, data_dir)["phone_searches"], records)

@@ -12,6 +12,7 @@ from aidmatch.functions.text import UNICODE_SPACE, is_filled, strip
 from aidmatch.operators import graph, slips
 from aidmatch.operators.frames import join_on, stack
 from aidmatch.operators.messages import is_request
+from aidmatch.operators.skew import hot_keys, look_up
 from aidmatch.sources.scratch import materialize
 
 
@@ -126,7 +127,8 @@ def households(request_calls: DataFrame, offer_calls: DataFrame, most_sharing: i
         .agg(F.count("*").alias("callers"), F.min("person_no").alias("b"))
         .where(F.col("callers").between(2, most_sharing))
     )
-    links = join_on(uses, private_phones, ["phone_number"]).select(F.col("person_no").alias("a"), "b")
+    linked = look_up(uses, private_phones, "phone_number", hot=hot_keys(calls, "phone_number"))
+    links = linked.select(F.col("person_no").alias("a"), "b")
     callers = calls.groupBy("person_no").agg(F.sum("requests").alias("requests"))
     totals = [F.min("person_no").alias("household"), F.count("*").alias("members"), F.sum("requests").alias("requests")]
     return graph.with_component_totals(callers, "person_no", links, totals)

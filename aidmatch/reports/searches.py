@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from aidmatch.functions.phones import national_number, usable_phone
 from aidmatch.functions.text import is_filled
-from aidmatch.operators.frames import as_rows, join_on, stack
-from aidmatch.operators.matching import STANDARD, RetryPolicy
+from aidmatch.operators.frames import as_rows, stack
+from aidmatch.operators.matching import STANDARD, RetryPolicy, fates
 from aidmatch.operators.ordered import totals_as_of
+from aidmatch.operators.skew import look_up
 
 
 def _search_text(phone: str) -> Column:
@@ -45,13 +46,13 @@ def _phones_of_pair(identify: Callable[[str], Column]) -> Column:
 def pairs_of_searches(searches: DataFrame, matched: DataFrame) -> DataFrame:
     """Each distinct ``searched_phone`` with every stored pair in which it takes part."""
     by_phone = matched.select(_phones_of_pair(F.col).alias("phone"), "*").where(is_filled("phone"))
-    found = join_on(by_phone, _searched_phones(searches), ["phone"], "left_semi")
+    found = look_up(by_phone, _searched_phones(searches), "phone", "left_semi")
     return found.withColumnRenamed("phone", "searched_phone")
 
 
 def expired_of_searches(searches: DataFrame, unmatched: DataFrame) -> DataFrame:
     """The expired records of all searched phones."""
-    return join_on(unmatched.where(is_filled("phone")), _searched_phones(searches), ["phone"], "left_semi")
+    return look_up(unmatched.where(is_filled("phone")), _searched_phones(searches), "phone", "left_semi")
 
 
 def _with_stored_counts(
@@ -67,7 +68,7 @@ def _with_stored_counts(
         F.count_if(known & F.col("paired")).alias("matched_rows"),
         F.count_if(known & ~F.col("paired")).alias("unmatched_rows"),
     )
-    return join_on(asked, counts, [key], "left").fillna(0, ["matched_rows", "unmatched_rows"])
+    return look_up(asked, counts, key, "left").fillna(0, ["matched_rows", "unmatched_rows"])
 
 
 def status_of(pairs: Column, expired: Column) -> Column:
@@ -93,17 +94,17 @@ def status_by_number(searches: DataFrame, matched: DataFrame, unmatched: DataFra
     return _with_stored_counts(asked, "number", matched, unmatched, national_number)
 
 
-def status_at_search_time(searches: DataFrame, settled: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
+def status_at_search_time(searches: DataFrame, records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
     """How many of the phone's records were ``waiting``, ``matched`` and ``expired`` at each search.
 
-    ``settled`` are records with their phone and fate. Each is two events: it starts to wait when it is
+    ``records`` are all stored records, with their phone. Each is two events: it starts to wait when it is
     published, and changes over at the end of the window in which it settles.
     """
     matched = F.col("matched").cast("int")
     starts = {"at": F.col("publish_ts"), "waiting": 1, "matched": 0, "expired": 0}
     ends = {"at": policy.end_of("settled"), "waiting": -1, "matched": matched, "expired": 1 - matched}
-    looked_for = join_on(settled, _searched_phones(searches), ["phone"], "left_semi")
-    events = looked_for.select("phone", as_rows(starts, ends))
+    looked_for = look_up(records, _searched_phones(searches), "phone", "left_semi")
+    events = fates(records, policy, of=looked_for).select("phone", as_rows(starts, ends))
     probes = searches.select("search_id", "phone", F.col("searched_ts").alias("at"))
     states = ("waiting", "matched", "expired")
     return totals_as_of(probes, events, ["phone"], states).select("search_id", *states)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from aidmatch.operators import matching, outcomes
+from aidmatch.operators import matching, outcomes, skew
 from aidmatch.plans.catalog import QUERIES
 from aidmatch.reports import searches
 from aidmatch.schemas import MATCH_KEY, OFFER, REQUEST
@@ -17,9 +17,21 @@ from aidmatch.sources.folder import DataFolder
 from aidmatch.sources.scratch import materialize
 from aidmatch.sources.tables import spread
 from tests.ahead import run_cases
+from tests.compare import assert_rows, rows_of
 
 # The only queries with Python on the executors: a queue, a greedy walk and the thinning of copies.
 WITH_PYTHON = {"assign_one_to_one", "reallocate_surplus", "stream_drop_redeliveries"}
+WITH_SALTED_JOINS = (
+    "matched_by_phone",
+    "unmatched_by_phone",
+    "phone_status_any_spelling",
+    "status_at_search_time",
+    "duplicate_registrants",
+    "aid_networks",
+    "resolve_households",
+    "helper_rank",
+)
+SHUFFLES_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 ROWS_WITHOUT_INPUT = {"retry_policy_sweep": 9, "result_table_checks": 14}
 
 
@@ -113,7 +125,23 @@ def test_the_pairs_of_one_huge_meeting_are_made_by_all_tasks(spark, configure):
     assert pairs.count() == 4_000**2 and largest_share(pairs) < 0.25
 
 
-def test_a_phone_with_a_third_of_all_searches_is_split(spark, configure, sample_dir):
+def test_a_key_with_a_third_of_all_rows_is_salted_even_if_they_are_copies(spark, configure):
+    configure({**SHUFFLES_ONLY, "spark.sql.shuffle.partitions": "32"})
+    key = F.when(F.col("id") % 3 != 0, F.col("id") % 100_000).alias("key")
+    rows, table = spark.range(1_500_000, numPartitions=32).select(key), spark.range(100_000).select(key).distinct()
+    found = skew.look_up(rows, table.withColumn("known", F.lit(True)), "key", "left")
+    assert found.where("key IS NULL AND known").count() == 500_000
+    assert largest_share(found.where(F.col("known") | F.isnull("known"))) < 0.1
+
+
+@pytest.mark.parametrize("query", WITH_SALTED_JOINS)
+def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, query):
+    plain = rows_of(QUERIES[query](spark, awkward_dir))
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    assert_rows(QUERIES[query](spark, awkward_dir), plain)
+
+
+def test_adaptive_execution_can_split_a_key_that_was_not_salted(spark, configure, sample_dir):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
