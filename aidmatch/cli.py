@@ -19,9 +19,10 @@ from aidmatch.sources.scratch import release_scratch
 from aidmatch.sources.tables import read_matched, read_table, read_unmatched, stream_result, stream_table
 from aidmatch.sources.topics import Topics
 from aidmatch.streaming import boards
-from aidmatch.streaming.intake import start_form_intake
+from aidmatch.streaming.intake import start_form_intake, start_redelivery_filter
 from aidmatch.streaming.matcher import MatcherOutputs, start_matcher_on
-from aidmatch.streaming.runtime import StreamSettings, send_heartbeat, wait_for
+from aidmatch.streaming.monitors import MONITORS
+from aidmatch.streaming.runtime import StreamSettings, append_to, send_heartbeat, wait_for
 
 Options = argparse.Namespace
 
@@ -92,6 +93,19 @@ def _calls(spark: SparkSession, options: Options) -> None:
     publishing.publish_offer_calls(offers, options.offers)
 
 
+def _dedupe(spark: SparkSession, options: Options) -> None:
+    """Copy the topics without repeated deliveries to <output>/affected and <output>/volunteer."""
+    topics, clean = _topics(options).stream(spark, options.files_per_batch), Topics.under(options.output)
+    wait_for(start_redelivery_filter(topics, clean, _stream_settings(options), options.memory_seconds))
+
+
+def _monitor(spark: SparkSession, options: Options) -> None:
+    """Append a live view of the topics to a table, each window once it has closed."""
+    settings = _stream_settings(options, options.lateness_seconds)
+    view = MONITORS[options.name](_topics(options).stream(spark, options.files_per_batch), settings)
+    wait_for(append_to(view, options.output, settings))
+
+
 def _boards(spark: SparkSession, options: Options) -> None:
     """Keep the phone board and the alert centres current from the result tables."""
     results, settings = MatcherOutputs.under(options.results), _stream_settings(options)
@@ -134,10 +148,11 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    streaming, policy, showing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    streaming, lateness, policy, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     streaming.add_argument("--once", action="store_true", help="work off what has arrived, then stop")
     streaming.add_argument("--trigger-seconds", type=int, default=10, help="time between micro-batches")
     streaming.add_argument("--files-per-batch", type=int, help="most input files per source and micro-batch")
+    lateness.add_argument("--lateness-seconds", type=int, default=0, help="how long a window stays open after its end")
     policy.add_argument("--window-seconds", type=int, default=STANDARD.window_seconds)
     policy.add_argument("--max-attempts", type=int, default=STANDARD.max_attempts)
     showing.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -153,14 +168,17 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
         return added
 
-    match = command("match", _match, "requests offers results checkpoint", streaming, policy)
-    match.add_argument("--lateness-seconds", type=int, default=0, help="how long a window stays open after its end")
+    match = command("match", _match, "requests offers results checkpoint", streaming, lateness, policy)
     match.add_argument("--retries", action="store_true", help="also publish every retry")
     heartbeat = command("heartbeat", _heartbeat, "checkpoint")
     heartbeat.add_argument("--until", type=datetime.fromisoformat, help="UTC unless it has an offset; default now")
     command("replay", _replay, "requests offers output", policy)
     command("form", _form, "registrations cities need-labels requests offers rejected checkpoint", streaming)
     command("calls", _calls, "request-calls offer-calls cities requests offers")
+    dedupe = command("dedupe", _dedupe, "requests offers output checkpoint", streaming)
+    dedupe.add_argument("--memory-seconds", type=int, help="how long a message is remembered; default for good")
+    monitor = command("monitor", _monitor, "requests offers output checkpoint", streaming, lateness)
+    monitor.add_argument("name", choices=MONITORS)
     command("boards", _boards, "results output checkpoint", streaming)
     command("archive", _archive, "results output").add_argument("--day", type=date.fromisoformat)
     directory = command("directory", _directory, "registrations output")

@@ -74,7 +74,7 @@ def find_themes(requests: DataFrame, least_requests: int = 5, most_words: int =
 
     ``requests`` counts the messages that mention it and ``share`` is their part of all messages.
     ``necessity`` is the choice that most of them were filed under, ``necessity_share`` how many, and ``lift``
-    how many times more often than other messages. ``kind`` is ``specific_need`` for a theme that belongs
+    how many times more often than messages at large. ``kind`` is ``specific_need`` for a theme that belongs
     to one choice and says what exactly is lacking, and ``cross_cutting`` for one that no choice captures.
     """
     filed = (
@@ -84,13 +84,9 @@ def find_themes(requests: DataFrame, least_requests: int = 5, most_words: int =
         .agg(F.count("*").alias("filed"))
     )
     theme = Window.partitionBy("theme")
-    counted = filed.withColumns(
-        {
-            "requests": F.sum("filed").over(theme),
-            "rank": F.row_number().over(theme.orderBy(F.desc("filed"), F.asc_nulls_last("necessity"))),
-        }
-    )
-    counted = materialize(counted.where(F.col("requests") >= least_requests), "phrases")
+    most_filed_first = theme.orderBy(F.desc("filed"), F.asc_nulls_last("necessity"))
+    recurring = filed.withColumn("requests", F.sum("filed").over(theme)).where(F.col("requests") >= least_requests)
+    counted = materialize(recurring.withColumn("rank", F.row_number().over(most_filed_first)), "phrases")
     is_phrase = F.col("theme") != _EVERY_MESSAGE
     overall = counted.where(~is_phrase).select(
         "necessity", F.col("filed").alias("all_filed"), F.col("requests").alias("all_requests")

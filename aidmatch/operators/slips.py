@@ -16,6 +16,9 @@ from aidmatch.operators.frames import join_large, stack
 from aidmatch.operators.skew import look_up
 from aidmatch.sources.scratch import materialize
 
+# Positions are struck out within blocks of this length, so that a long text is not copied for each.
+_BLOCK = 256
+
 
 def _halves(rows: DataFrame, group: Sequence[str], text: str, equal_lengths: bool) -> DataFrame:
     """Each text's two ends, cut as the shorter text of a pair would be cut in half."""
@@ -27,16 +30,27 @@ def _halves(rows: DataFrame, group: Sequence[str], text: str, equal_lengths: boo
     return rows.select("id", F.explode(F.array(*ends)).alias("half"))
 
 
-def _by_remainders(rows: DataFrame, group: Sequence[str], text: str, equal_lengths: bool) -> DataFrame:
-    def remainder(position: Column, rest: Column | str) -> Column:
-        return F.xxhash64(*group, position, rest).alias("remainder")
+def _blocks(rows: DataFrame, group: Sequence[str], text: str, width: int) -> DataFrame:
+    """Each text's blocks of ``width``, one every ``_BLOCK`` code points, with a hash of all ``around`` them."""
+    start = F.col("start")
+    around = F.xxhash64(*group, start, F.left(text, start), F.substr(text, start + width + 1))
+    return rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - 1, F.lit(_BLOCK)))).select(
+        "id", around.alias("around"), F.substr(text, start + 1, F.lit(width)).alias("block")
+    )
+
 
-    struck = rows.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
-    rest, anywhere = F.overlay(text, F.lit(""), "position", 1), F.lit(0)
-    left = right = struck.select(remainder(F.col("position"), rest), "id")
+def _remainders(blocks: DataFrame, place: Column) -> DataFrame:
+    struck = blocks.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("block"))))
+    rest = F.overlay("block", F.lit(""), "position", 1)
+    return struck.select("id", F.xxhash64("around", place, rest).alias("remainder"))
+
+
+def _by_remainders(rows: DataFrame, group: Sequence[str], text: str, equal_lengths: bool) -> DataFrame:
+    blocks, anywhere = _blocks(rows, group, text, _BLOCK), F.lit(0)
+    left = right = _remainders(blocks, F.col("position"))
     if not equal_lengths:
-        left = stack(left, struck.select(remainder(anywhere, rest), "id"))
-        right = stack(right, rows.select(remainder(anywhere, text), "id"))
+        left = stack(left, _remainders(_blocks(rows, group, text, _BLOCK + 1), anywhere))
+        right = stack(right, blocks.select("id", F.xxhash64("around", anywhere, "block").alias("remainder")))
     return (
         join_large(left, right.withColumnRenamed("id", "other"), ["remainder"])
         .where(F.col("id") != F.col("other"))

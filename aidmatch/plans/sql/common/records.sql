@@ -1,4 +1,4 @@
--- with: judged
+-- with: classified
 SELECT type, message_id, publish_ts, received_ts,
        if(json_exists(payload, '$.' || type || '_id'), payload ->> ('$.' || type || '_id'), '') AS person_id,
        if(json_exists(payload, '$.timestamp'), payload ->> '$.timestamp', '') AS timestamp,
@@ -12,5 +12,5 @@ SELECT type, message_id, publish_ts, received_ts,
        if(json_type(payload, '$.latitude') <> 'VARCHAR', try_cast(payload ->> '$.latitude' AS DOUBLE), NULL) AS latitude,
        if(json_type(payload, '$.longitude') <> 'VARCHAR', try_cast(payload ->> '$.longitude' AS DOUBLE), NULL) AS longitude,
        coalesce(try_cast(payload ->> '$.processed' AS BIGINT), 0) AS processed
-FROM judged
+FROM classified
 WHERE reason IS NULL

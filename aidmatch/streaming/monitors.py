@@ -4,7 +4,7 @@ They are windowed aggregations, so a hot city or phone is summed up before the s
 a few numbers. Write one out with ``runtime.append_to`` under the same settings.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,14 @@ from aidmatch.functions.text import is_filled
 from aidmatch.operators.frames import stack
 from aidmatch.operators.matching import STANDARD
 from aidmatch.operators.messages import byte_count, decode, is_offer, is_request, parse
+from aidmatch.schemas import REQUEST
 from aidmatch.streaming.runtime import StreamSettings, append_to, as_publish_time, watermarked
 
 SESSION_GAP_SECONDS = STANDARD.max_attempts * STANDARD.window_seconds
 
 
-def _records(topics: Iterable[DataFrame], settings: StreamSettings, details: Sequence[str] = ()) -> DataFrame:
-    return watermarked((parse(deliveries, details) for deliveries in topics), settings)
+def _records(topics: Iterable[DataFrame], settings: StreamSettings) -> DataFrame:
+    return watermarked((parse(deliveries, details=()) for deliveries in topics), settings)
 
 
 def _window_start(settings: StreamSettings) -> Column:
@@ -86,6 +87,7 @@ def surge_alerts(requests: DataFrame, settings: StreamSettings, at_least: int =
     """The ten-minute windows in which a city's requests exceed ``factor`` times their mean of the hour before.
 
     One sliding window holds both figures: its last ten minutes are judged against its first sixty.
+    Requests without a city raise no alarm.
     """
     judged_from = F.col("window.start") + F.expr("INTERVAL 60 MINUTES")
     judged = F.col("event_ts") >= judged_from
@@ -116,3 +118,13 @@ def caller_sessions(
         )
         .drop("session_window")
     )
+
+
+# Every monitor by name, as a function of both topics' streams and the job's settings.
+MONITORS = {
+    "throughput": throughput,
+    "minute_report": minute_report,
+    "demand_gap": demand_gap,
+    "surge_alerts": lambda topics, settings: surge_alerts(topics[REQUEST], settings),
+    "caller_sessions": caller_sessions,
+}

@@ -23,7 +23,7 @@ def _refuse(constant: str):
     raise ValueError(constant)
 
 
-def judge(value: bytes | None) -> tuple[str | None, dict | None]:
+def classify(value: bytes | None) -> tuple[str | None, dict | None]:
     """The reason why a message is invalid, if any, and its object if it is one."""
     if not value:
         return "empty", None
@@ -50,7 +50,7 @@ def records(deliveries: Iterable[dict]) -> list[dict]:
 
     found = []
     for row in deliveries:
-        reason, payload = judge(row["value"])
+        reason, payload = classify(row["value"])
         if reason is None:
             record = {name: row[name] for name in ("type", "message_id", "publish_ts", "received_ts")}
             record["person_id"] = text(payload.get(f"{row['type']}_id", ""))

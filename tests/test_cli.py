@@ -6,7 +6,7 @@ from aidmatch.jobs.directory import contact_directory
 from aidmatch.plans import sql
 from aidmatch.plans.catalog import QUERIES
 from aidmatch.streaming.boards import phone_board
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
 def run(command: str, *arguments: str, **options: object) -> None:
@@ -50,6 +50,16 @@ def test_the_whole_service_from_the_command_line(spark, tmp_path, awkward_dir, c
     assert contact_directory(spark, f"{tmp_path}/directory").progress() == {"through": "2025-03-04"}
 
 
+def test_a_monitor_can_follow_the_cleaned_topics(spark, tmp_path, awkward_dir):
+    raw = {side: f"{awkward_dir}/{side.removesuffix('s')}_messages.parquet" for side in ("requests", "offers")}
+    clean = {"requests": tmp_path / "clean/affected", "offers": tmp_path / "clean/volunteer"}
+    run("dedupe", "--once", output=tmp_path / "clean", checkpoint=tmp_path / "dedupe", **raw)
+    run("heartbeat", checkpoint=tmp_path / "monitor")
+    run("monitor", "throughput", "--once", output=tmp_path / "minutes", checkpoint=tmp_path / "monitor", **clean)
+    counted = spark.read.parquet(f"{tmp_path}/minutes").groupBy().sum("deliveries").first()[0]
+    assert counted == run_sql(awkward_dir, sql.statement("stream_drop_redeliveries")).num_rows
+
+
 def test_a_query_can_be_stored(spark, tmp_path, awkward_dir):
     run("query", "record_fates", data=awkward_dir, output=tmp_path / "fates")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/fates"), awkward_dir, sql.statement("record_fates"))

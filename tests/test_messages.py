@@ -120,9 +120,9 @@ def test_each_fault_has_its_reason(spark, details):
     assert [(value, found[n]) for n, (reason, value) in enumerate(CASES) if found[n] != reason] == []
 
 
-def test_damaged_messages_are_judged_as_python_judges_them(spark, mixed):
+def test_damaged_messages_are_classified_as_python_classifies_them(spark, mixed):
     found = dict(messages.decode(deliveries_frame(spark, mixed)).select("message_id", "reason").collect())
-    assert [row["value"] for row in mixed if found[row["message_id"]] != by_hand.judge(row["value"])[0]] == []
+    assert [row["value"] for row in mixed if found[row["message_id"]] != by_hand.classify(row["value"])[0]] == []
 
 
 def test_fields_are_read_as_python_reads_them(spark, mixed):
@@ -150,7 +150,7 @@ def test_field_profile_sees_the_types_that_python_sees(spark, mixed):
     expected = Counter(
         (row["type"], field, kinds.get(type(value), "null"))
         for row in mixed
-        for field, value in (by_hand.judge(row["value"])[1] or {}).items()
+        for field, value in (by_hand.classify(row["value"])[1] or {}).items()
     )
     profile = field_profile(deliveries_frame(spark, mixed)).drop("first_ts", "last_ts")
     assert_rows(profile, [(*group, count) for group, count in expected.items()])

@@ -30,6 +30,16 @@ def test_every_pair_one_edit_apart_is_found(spark, lengths):
     assert_rows(slips.one_edit_apart(table, ["kind"], "text", equal_lengths=len(lengths) == 1), expected)
 
 
+def test_edits_are_found_anywhere_in_long_texts(spark):
+    whole = "".join(random.Random(3).choices("abcdefgh", k=1024))
+    edges = (0, 1, 255, 256, 257, 511, 512, 513, 1023, 1024)
+    edited = {whole[:n] + put + whole[n + cut :] for n in edges for put, cut in (("x", 0), ("x", 1), ("", 1))}
+    rows = [(n, 0, text) for n, text in enumerate(sorted(edited))]
+    table = spark.createDataFrame(rows, "id BIGINT, kind INT, text STRING")
+    expected = [(a[0], b[0], 0) for a, b in combinations(rows, 2) if one_edit(a[2], b[2])]
+    assert_rows(slips.one_edit_apart(table, ["kind"], "text"), expected)
+
+
 def test_totals_include_events_at_the_very_instant(spark):
     chance = random.Random(4)
 

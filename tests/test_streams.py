@@ -34,10 +34,10 @@ from tests.build import (
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 MONITORS = {
-    "stream_demand_gap": monitors.demand_gap,
-    "stream_surge_alerts": lambda topics, settings: monitors.surge_alerts(topics[REQUEST], settings),
-    "stream_caller_sessions": monitors.caller_sessions,
-    "emit_on_close": monitors.minute_report,
+    "stream_demand_gap": monitors.MONITORS["demand_gap"],
+    "stream_surge_alerts": monitors.MONITORS["surge_alerts"],
+    "stream_caller_sessions": monitors.MONITORS["caller_sessions"],
+    "emit_on_close": monitors.MONITORS["minute_report"],
 }
 
 
