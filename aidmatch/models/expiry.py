@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import DAY, HOUR
 from aidmatch.models.holdout import Holdout
-from aidmatch.operators.frames import join_large, stack, sum_if
-from aidmatch.operators.matching import COHORT, STANDARD, cohorts, settle, with_wait
+from aidmatch.operators.frames import stack, sum_if
+from aidmatch.operators.matching import STANDARD, cohorts, settle, with_cohort_columns
 from aidmatch.operators.messages import is_offer, is_request
 from aidmatch.schemas import MATCH_KEY
 
@@ -61,7 +61,7 @@ def describe_requests(records: DataFrame) -> DataFrame:
     )
     offer_waiting = (F.col("offer_held_until") >= arrival) | (F.col("first_offer_ts") <= F.col("publish_ts"))
     return (
-        join_large(with_wait(records.where(is_request())), described, COHORT)
+        with_cohort_columns(records.where(is_request()), described)
         .withColumn("offer_waiting", F.when(offer_waiting, 1.0).otherwise(0.0))
         .select(
             F.col("message_id").alias("request_id"),

@@ -64,9 +64,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
 
 
-def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``join_on`` for two sides that both grow with the traffic: a sort-merge join, which can spill.
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join whose sides both grow with the traffic as a sort-merge join, which can spill.
 
     Spark judges a side by the size of its compressed files, and overlooks what ``explode`` makes of them.
     """
-    return join_on(left, right.hint("merge"), keys, how)
+    return rows.hint("merge")
+
+
+def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_on`` for two large sides."""
+    return join_on(left, never_broadcast(right), keys, how)

@@ -29,7 +29,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
     """Replace the node in ``column`` by its leader, if it has one."""
     step = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    return look_up(rows, step, column, "left", hot).withColumn(column, F.coalesce("_next", column)).drop("_next")
+    return look_up(rows, step, [column], "left", hot).withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links that remain between different leaders."""
     half_done = _follow(links, "a", leaders)
-    return _distinct_links(_follow(half_done, "b", leaders, hot_keys(links, "b")))
+    return _distinct_links(_follow(half_done, "b", leaders, hot_keys(links, ["b"])))
 
 
 def _finish(links: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def with_component_totals(nodes: DataFrame, node: str, links: DataFrame, totals:
     """Every node with aggregates over all nodes of its component."""
     members = materialize(with_component(nodes, node, links), "members")
     summed = members.groupBy("component").agg(*totals)
-    return look_up(members.select(node, "component"), summed, "component").drop("component")
+    return look_up(members.select(node, "component"), summed, ["component"]).drop("component")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -107,18 +107,18 @@ def page_rank(links: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     """
     links = materialize(links.select("source", "target").distinct(), "links")
     shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    hubs = hot_keys(links, "source")
-    links = materialize(look_up(links, shares, "source", hot=hubs), "shares")
+    hubs = hot_keys(links, ["source"])
+    links = materialize(look_up(links, shares, ["source"], hot=hubs), "shares")
 
     def pass_on(sent: DataFrame, amount: Column, step: int) -> DataFrame:
         received = sent.groupBy(F.col("target").alias("node")).agg(F.sum(amount).alias("amount"))
         return received.withColumn("step", F.lit(step))
 
     reached = materialize(pass_on(links, F.col("share"), 1), "flow")
-    onward = materialize(look_up(links, reached.select(F.col("node").alias("source")), "source", hot=hubs), "onward")
+    onward = materialize(look_up(links, reached.select(F.col("node").alias("source")), ["source"], hot=hubs), "onward")
     flows, unsaved = [reached], []
     for step in range(2, iterations + 1):
-        sent = look_up(onward, reached.select(F.col("node").alias("source"), "amount"), "source", hot=hubs)
+        sent = look_up(onward, reached.select(F.col("node").alias("source"), "amount"), ["source"], hot=hubs)
         reached = pass_on(sent, F.col("share") * F.col("amount"), step)
         unsaved.append(reached)
         if len(unsaved) == _STEPS_PER_TABLE or step == iterations:

@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import MINUTE, period_end, period_of, period_start
-from aidmatch.operators.frames import built_once, join_large, sum_if
+from aidmatch.operators.frames import built_once, never_broadcast, sum_if
 from aidmatch.operators.messages import is_offer, is_request
+from aidmatch.operators.skew import look_up
 from aidmatch.schemas import MATCH_KEY
 
 COHORT = ("arrival", "deadline", "type", *MATCH_KEY)
@@ -149,14 +150,22 @@ def settle(waiting: DataFrame, key: tuple[str, ...] = MATCH_KEY) -> DataFrame:
     return reduce(lambda rows, step: rows.withColumns(step), steps, waiting).select(*waiting.columns, *FATE)
 
 
+def with_cohort_columns(records: DataFrame, of_cohorts: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
+    """The records that belong to one of the given cohorts, with its columns.
+
+    The join is keyed by window as well, which spreads a hot key over the whole cluster. A flood within
+    one window is salted.
+    """
+    return look_up(with_wait(records, policy), never_broadcast(of_cohorts), COHORT)
+
+
 def fates(records: DataFrame, policy: RetryPolicy = STANDARD, of: DataFrame | None = None) -> DataFrame:
     """Add the wait and the fate of every record, or only ``of`` some of them.
 
-    ``records`` is read twice, so pass a stored table if it is costly to compute. The join back to the
-    records is keyed by window as well, which spreads a hot key over the whole cluster.
+    ``records`` is read more than once, so pass a stored table if it is costly to compute.
     """
     decided = settle(cohorts(records, policy)).select(*COHORT, *FATE)
-    return join_large(with_wait(records if of is None else of, policy), decided, COHORT)
+    return with_cohort_columns(records if of is None else of, decided, policy)
 
 
 def first_attempt(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
@@ -169,7 +178,7 @@ def first_attempt(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFra
         .where((F.col("requests") > 0) & (F.col("offers") > 0))
     )
     return (
-        join_large(arrived, meetings, group, "left")
+        look_up(arrived, never_broadcast(meetings), group, "left")
         .withColumns({"matched": F.isnotnull("requests"), "settled": F.col("arrival")})
         .fillna(0, ["requests", "offers"])
     )

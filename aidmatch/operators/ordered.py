@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import period_of
-from aidmatch.operators.frames import any_of, join_on, stack
+from aidmatch.operators.frames import any_of, never_broadcast, stack
+from aidmatch.operators.skew import look_up
 from aidmatch.sources.scratch import materialize
 
 
@@ -19,26 +20,28 @@ def totals_as_of(probes: DataFrame, events: DataFrame, key: Sequence[str], amoun
 
     Both inputs have the ``key`` columns and a timestamp ``at``.
     """
-    events = events.groupBy(*key, "at").agg(*(F.sum(name).alias(name) for name in amounts))
-    rows = stack(events, probes.withColumn("_probe", F.lit(True))).fillna(0, list(amounts))
-    rows = materialize(rows.withColumn("_minute", period_of("at")), "timeline")
+    instant = [*key, "at"]
+    summed = [F.max("_asked").alias("_asked"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts)]
+    moments = stack(events.select(*instant, *amounts), probes.select(*instant, F.lit(True).alias("_asked")))
+    moments = materialize(moments.groupBy(*instant).agg(*summed).withColumn("_minute", period_of("at")), "moments")
 
     earlier = Window.partitionBy(*key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
-        rows.groupBy(*key, "_minute")
-        .agg(F.max("_probe").alias("_asked"), *(F.sum(name).alias(name) for name in amounts))
+        moments.groupBy(*key, "_minute")
+        .agg(*summed)
         .withColumns({name: F.sum(name).over(earlier) for name in amounts})
         .where("_asked")
         .drop("_asked")
     )
     # What is brought forward has no instant, so it sorts first in its minute.
     so_far = Window.partitionBy("_minute", *key).orderBy("at")
-    return (
-        stack(rows, brought_forward)
+    totals = (
+        stack(moments, brought_forward)
         .withColumns({name: F.sum(name).over(so_far) for name in amounts})
-        .where("_probe")
-        .select(*probes.columns, *amounts)
+        .where("_asked")
+        .select(*instant, *amounts)
     )
+    return look_up(probes, never_broadcast(totals), instant)
 
 
 def exact_percentiles(
@@ -65,7 +68,7 @@ def exact_percentiles(
     )
     reached = before + F.sum(count).over(Window.partitionBy(*bucket).orderBy("_value"))
     return (
-        join_on(values, wanted, bucket)
+        look_up(values, wanted, bucket)
         .groupBy(*bucket, "_before", "total", "_value")
         .count()
         .withColumn("_reached", reached)

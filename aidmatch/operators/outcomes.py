@@ -35,14 +35,15 @@ def pair_up(
     The service introduces every request of a group to every offer, so m requests and n offers are m * n
     rows of the result. Spark sizes tasks by their input and would leave such a group to one of them. It
     is therefore cut into tiles of about ``tile_side`` records of each side, which are joined apart. A
-    record's tile follows from its content, so a task that is run again sends it the same way.
+    record's tile follows from its id and its partition, which parts copies and is the same in a task that
+    is run again.
     """
 
     def tiles(size: str) -> Column:
         return F.least(F.ceil(F.greatest(size, F.lit(1)) / tile_side), F.lit(_MOST_TILES))
 
     def tiled(side: Column, columns: Sequence[Column | str], own: str, other: str) -> DataFrame:
-        own_tile = F.pmod(F.xxhash64("message_id", "publish_ts"), tiles(own))
+        own_tile = F.pmod(F.xxhash64("message_id", F.spark_partition_id()), tiles(own))
         other_tiles = F.sequence(F.lit(0).cast("long"), tiles(other) - 1)
         return settled.where(F.col("matched") & side).select(
             "settled",

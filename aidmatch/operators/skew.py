@@ -1,4 +1,4 @@
-"""Lookups for tables in which a few keys, such as help-desk phones, hold a large part of all rows.
+"""Lookups for tables in which a few keys, such as help desks or copies, hold a large part of all rows.
 
 Adaptive execution splits a hot key only if it is switched on and sees the key, which with thousands of
 shuffle partitions it may not. These joins find the hot keys themselves and salt just those.
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aidmatch.operators.frames import join_on
 
 # One task copes with a table below this size, however its keys fall.
-SMALL_TABLE_BYTES = 8 * 2**20
+SMALL_TABLE_BYTES = 16 * 2**20
 _MOST_HOT_KEYS = 200
 
 
@@ -20,27 +20,32 @@ def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the keys that would fill more than half a task, from a sketch of that one column."""
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that would fill more than half a task, from a sketch of those columns alone."""
     if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_TABLE_BYTES:
         return []
-    frequent, total = rows.agg(F.expr(f"approx_top_k(xxhash64(`{key}`), {_MOST_HOT_KEYS})"), F.count("*")).first()
-    return [hashed for hashed, count in frequent if 2 * count * _tasks(rows) > total]
+    frequent, total = rows.agg(F.expr(f"approx_top_k({_hash(keys)}, {_MOST_HOT_KEYS})"), F.count("*")).first()
+    tasks = _tasks(rows)
+    return [hashed for hashed, count in frequent if 2 * count * tasks > total]
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
 ) -> DataFrame:
-    """``join_on`` with a ``table`` that has one row per key, of the same type. A hot key's row is copied.
+    """``join_on`` with a ``table`` that has one row per key, of the same types. A hot key's row is copied.
 
     The ``hot`` keys are found in ``rows`` unless they are given, which is better if ``rows`` is costly. Their
     rows are salted by the partition they are in. That parts even exact copies, and unlike a random salt it
     is the same when a lost task is run again.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
+    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
-        return join_on(rows, table, [key], how)
-    copies = F.when(F.xxhash64(key).isin(*hot), _tasks(rows)).otherwise(1)
+        return join_on(rows, table, keys, how)
+    copies = F.when(F.expr(_hash(keys)).isin(*hot), _tasks(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return join_on(salted, copied, [key, "_salt"], how).drop("_salt")
+    return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")

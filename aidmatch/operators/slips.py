@@ -70,7 +70,7 @@ def one_edit_apart(rows: DataFrame, group: Sequence[str], text: str, equal_lengt
     )
     sharing = materialize(sharing.where(F.col("texts") > 1), "halves")
     couples = sharing.where(F.col("texts") == 2).select("first_id", "second_id")
-    crowded = look_up(halves, sharing.where(F.col("texts") > 2), "half", "left_semi")
+    crowded = look_up(halves, sharing.where(F.col("texts") > 2), ["half"], "left_semi")
     crowds = materialize(join_large(rows, crowded, ["id"], "left_semi"), "crowds")
     candidates = stack(couples, _by_remainders(crowds, group, text, equal_lengths)).distinct()
 

@@ -127,7 +127,7 @@ def households(request_calls: DataFrame, offer_calls: DataFrame, most_sharing: i
         .agg(F.count("*").alias("callers"), F.min("person_no").alias("b"))
         .where(F.col("callers").between(2, most_sharing))
     )
-    linked = look_up(uses, private_phones, "phone_number", hot=hot_keys(calls, "phone_number"))
+    linked = look_up(uses, private_phones, ["phone_number"], hot=hot_keys(calls, ["phone_number"]))
     links = linked.select(F.col("person_no").alias("a"), "b")
     callers = calls.groupBy("person_no").agg(F.sum("requests").alias("requests"))
     totals = [F.min("person_no").alias("household"), F.count("*").alias("members"), F.sum("requests").alias("requests")]

@@ -14,6 +14,7 @@ from aidmatch.operators.frames import as_rows, stack
 from aidmatch.operators.matching import STANDARD, RetryPolicy, fates
 from aidmatch.operators.ordered import totals_as_of
 from aidmatch.operators.skew import look_up
+from aidmatch.sources.scratch import materialize
 
 
 def _search_text(phone: str) -> Column:
@@ -46,13 +47,13 @@ def _phones_of_pair(identify: Callable[[str], Column]) -> Column:
 def pairs_of_searches(searches: DataFrame, matched: DataFrame) -> DataFrame:
     """Each distinct ``searched_phone`` with every stored pair in which it takes part."""
     by_phone = matched.select(_phones_of_pair(F.col).alias("phone"), "*").where(is_filled("phone"))
-    found = look_up(by_phone, _searched_phones(searches), "phone", "left_semi")
+    found = look_up(by_phone, _searched_phones(searches), ["phone"], "left_semi")
     return found.withColumnRenamed("phone", "searched_phone")
 
 
 def expired_of_searches(searches: DataFrame, unmatched: DataFrame) -> DataFrame:
     """The expired records of all searched phones."""
-    return look_up(unmatched.where(is_filled("phone")), _searched_phones(searches), "phone", "left_semi")
+    return look_up(unmatched.where(is_filled("phone")), _searched_phones(searches), ["phone"], "left_semi")
 
 
 def _with_stored_counts(
@@ -68,7 +69,7 @@ def _with_stored_counts(
         F.count_if(known & F.col("paired")).alias("matched_rows"),
         F.count_if(known & ~F.col("paired")).alias("unmatched_rows"),
     )
-    return look_up(asked, counts, key, "left").fillna(0, ["matched_rows", "unmatched_rows"])
+    return look_up(asked, counts, [key], "left").fillna(0, ["matched_rows", "unmatched_rows"])
 
 
 def status_of(pairs: Column, expired: Column) -> Column:
@@ -103,7 +104,7 @@ def status_at_search_time(searches: DataFrame, records: DataFrame, policy: Retry
     matched = F.col("matched").cast("int")
     starts = {"at": F.col("publish_ts"), "waiting": 1, "matched": 0, "expired": 0}
     ends = {"at": policy.end_of("settled"), "waiting": -1, "matched": matched, "expired": 1 - matched}
-    looked_for = look_up(records, _searched_phones(searches), "phone", "left_semi")
+    looked_for = materialize(look_up(records, _searched_phones(searches), ["phone"], "left_semi"), "looked-for")
     events = fates(records, policy, of=looked_for).select("phone", as_rows(starts, ends))
     probes = searches.select("search_id", "phone", F.col("searched_ts").alias("at"))
     states = ("waiting", "matched", "expired")

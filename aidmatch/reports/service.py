@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidmatch.functions.clock import HOUR, MICROS_PER_SECOND, micros_between, period_of, period_start, utc_day
-from aidmatch.operators.frames import as_rows, join_large, stack, sum_if
+from aidmatch.operators.frames import as_rows, stack, sum_if
 from aidmatch.operators.matching import (
     COHORT,
     STANDARD,
@@ -21,7 +21,7 @@ from aidmatch.operators.matching import (
     partners,
     settle,
     wait_columns,
-    with_wait,
+    with_cohort_columns,
 )
 from aidmatch.operators.messages import has_whole_key, is_offer, is_request
 from aidmatch.operators.ordered import exact_percentiles
@@ -163,7 +163,7 @@ def next_offer_after_expiry(records: DataFrame, policy: RetryPolicy = STANDARD)
         .where(is_request() & ~F.col("matched"))
         .select(*COHORT, "offer")
     )
-    return join_large(with_wait(records.where(is_request()), policy), unmet, COHORT).select(
+    return with_cohort_columns(records.where(is_request()), unmet, policy).select(
         F.col("message_id").alias("request_message_id"),
         *MATCH_KEY,
         policy.end_of("deadline").alias("expired_ts"),

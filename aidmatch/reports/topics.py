@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from aidmatch.functions import strict_json
 from aidmatch.functions.clock import MINUTE, period_of
-from aidmatch.operators.frames import join_on, with_costly_columns
+from aidmatch.operators.frames import with_costly_columns
+from aidmatch.operators.skew import look_up
 
 
 def field_profile(deliveries: DataFrame) -> DataFrame:
@@ -47,5 +48,5 @@ def watermark_losses(deliveries: DataFrame, delay_minutes: Sequence[int] = (0, 1
         )
         for delay in delay_minutes
     )
-    per_topic = join_on(rows, minutes, ["minute", "type"]).groupBy("type").agg(F.array(*losses).alias("losses"))
+    per_topic = look_up(rows, minutes, ["minute", "type"]).groupBy("type").agg(F.array(*losses).alias("losses"))
     return per_topic.select("type", F.inline("losses"))

@@ -16,12 +16,18 @@ from aidmatch.schemas import MATCH_KEY, OFFER, REQUEST
 from aidmatch.sources.folder import DataFolder
 from aidmatch.sources.scratch import materialize
 from aidmatch.sources.tables import spread
+from tests import awkward
 from tests.ahead import run_cases
+from tests.build import at, delivery, write_tables
 from tests.compare import assert_rows, rows_of
 
 # The only queries with Python on the executors: a queue, a greedy walk and the thinning of copies.
 WITH_PYTHON = {"assign_one_to_one", "reallocate_surplus", "stream_drop_redeliveries"}
 WITH_SALTED_JOINS = (
+    "match_with_retries",
+    "match_outcomes",
+    "wait_time_percentiles",
+    "watermark_losses",
     "matched_by_phone",
     "unmatched_by_phone",
     "phone_status_any_spelling",
@@ -128,17 +134,26 @@ def test_the_pairs_of_one_huge_meeting_are_made_by_all_tasks(spark, configure):
 def test_a_key_with_a_third_of_all_rows_is_salted_even_if_they_are_copies(spark, configure):
     configure({**SHUFFLES_ONLY, "spark.sql.shuffle.partitions": "32"})
     key = F.when(F.col("id") % 3 != 0, F.col("id") % 100_000).alias("key")
-    rows, table = spark.range(1_500_000, numPartitions=32).select(key), spark.range(100_000).select(key).distinct()
-    found = skew.look_up(rows, table.withColumn("known", F.lit(True)), "key", "left")
-    assert found.where("key IS NULL AND known").count() == 500_000
+    rows, table = spark.range(3_000_000, numPartitions=32).select(key), spark.range(100_000).select(key).distinct()
+    found = skew.look_up(rows, table.withColumn("known", F.lit(True)), ["key"], "left")
+    assert found.where("key IS NULL AND known").count() == 1_000_000
     assert largest_share(found.where(F.col("known") | F.isnull("known"))) < 0.1
 
 
+@pytest.fixture(scope="module")
+def flooded_dir(tmp_path_factory) -> str:
+    """The awkward tables, with copies of one request as a third of all messages."""
+    tables = awkward.tables()
+    tables["request_messages"] += [delivery(REQUEST, -1, at(), phone=awkward.PHONES[0])] * 600
+    tables["offer_messages"] += [delivery(OFFER, -1, at())] * 2
+    return write_tables(tmp_path_factory.mktemp("flooded"), **tables)
+
+
 @pytest.mark.parametrize("query", WITH_SALTED_JOINS)
-def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, query):
-    plain = rows_of(QUERIES[query](spark, awkward_dir))
+def test_salting_changes_no_result(spark, flooded_dir, monkeypatch, query):
+    plain = rows_of(QUERIES[query](spark, flooded_dir))
     monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
-    assert_rows(QUERIES[query](spark, awkward_dir), plain)
+    assert_rows(QUERIES[query](spark, flooded_dir), plain)
 
 
 def test_adaptive_execution_can_split_a_key_that_was_not_salted(spark, configure, sample_dir):
