@@ -1,5 +1,6 @@
 """Held-out accuracy, and proof that no model looks into the future."""
 
+import re
 from collections import Counter
 from datetime import date, timedelta
 
@@ -146,6 +147,17 @@ def test_few_or_crowded_points_still_get_their_sites(spark, distinct, apart):
     assert check_sites(found, np.array(points)) <= 0.03
 
 
+def test_themes_of_the_sample_are_counted_over_whole_messages(spark, sample_dir):
+    expired = read_rows(sample_dir, "unmatched_history")
+    texts = [row["message"].lower() for row in expired if row["type"] == REQUEST and row["message"]]
+    found = models.unmet_message_themes(spark, sample_dir).collect()
+    assert {row.kind for row in found} == {"specific_need", "cross_cutting"}
+    for row in found:
+        mention = re.compile(rf"\b{re.escape(row.theme)}\b")
+        assert row.requests == sum(bool(mention.search(text)) for text in texts if row.theme in text)
+        assert row.share == pytest.approx(row.requests / len(texts))
+
+
 def test_themes_are_the_planted_phrases(spark):
     # Made-up messages: any opening, then a thing that belongs to one necessity, then at times a remark.
     things = {"pan de molde": "comida", "leche sin lactosa": "comida", "botas altas": "botas", "insulina": "medicinas"}
