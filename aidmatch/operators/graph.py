@@ -2,16 +2,13 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.operators.frames import stack
-from aidmatch.operators.skew import hot_keys, look_up
+from aidmatch.operators.skew import HotKeys, hot_among, hot_keys, look_up
 from aidmatch.sources.scratch import materialize
 
-# A contracted graph of at most this many links is finished in one task instead of further passes.
-SMALL_REMAINDER = 100_000
 _STEPS_PER_TABLE = 4
 
 
@@ -23,10 +20,10 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
     winner = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("leader"))
-    return ends.groupBy("node").agg(F.min_by("leader", lot("leader")).alias("leader"))
+    return ends.groupBy("node").agg(F.min_by("leader", lot("leader")).alias("leader"), F.count("*").alias("links"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Replace the node in ``column`` by its leader, if it has one."""
     step = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
     return look_up(rows, step, [column], "left", hot).withColumn(column, F.coalesce("_next", column)).drop("_next")
@@ -39,55 +36,32 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links that remain between different leaders."""
-    half_done = _follow(links, "a", leaders)
-    return _distinct_links(_follow(half_done, "b", leaders, hot_keys(links, ["b"])))
+    hubs = hot_among(leaders, ["node"], "links")
+    return _distinct_links(_follow(_follow(links, "a", leaders, hubs), "b", leaders, hubs))
 
 
-def _finish(links: DataFrame) -> DataFrame:
-    """One leader per component of a graph whose size has been checked, by union-find."""
-
-    def unite(batches):
-        parent = {}
-
-        def root(node):
-            while (up := parent.setdefault(node, node)) != node:
-                parent[node] = parent[up]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
-                parent[root(a)] = root(b)
-        yield pd.DataFrame({"node": list(parent), "leader": [root(node) for node in parent]})
-
-    kind = links.schema["a"].dataType.simpleString()
-    return links.coalesce(1).mapInPandas(unite, f"node {kind}, leader {kind}")
-
-
-def component_leaders(links: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def component_leaders(links: DataFrame) -> DataFrame:
     """``(node, leader)`` for every linked node, where ``leader`` is one member of its component.
 
     ``links`` has the undirected ends ``a`` and ``b``. Each pass merges every node into a randomly ranked
-    neighbour (randomised contraction), so even a long chain shrinks by a constant factor per pass, and a
-    hub costs only a partial aggregate and a salted join.
+    neighbour (randomised contraction) until no link is left, so even a long chain shrinks by a constant
+    factor per draw, and a hub costs only a partial aggregate and a salted join. Each draw of lots serves
+    two passes, in the second of which all the spokes of a hub follow the same winner.
     """
     passes = []
     links = materialize(_distinct_links(links), "links")
-    while True:
-        passes.append(materialize(_leaders(links, len(passes)), "leaders"))
+    while not links.isEmpty():
+        passes.append(materialize(_leaders(links, len(passes) // 2), "leaders"))
         links = materialize(_contract(links, passes[-1]), "links")
-        remaining = links.count()
-        if remaining <= small_remainder:
-            break
-    leaders = _finish(links) if remaining else passes.pop()
+    leaders = passes.pop() if passes else links.toDF("node", "leader")
     for earlier in reversed(passes):
         leaders = _follow(earlier, "leader", leaders)
-    return leaders
+    return leaders.select("node", "leader")
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``, equal for exactly the nodes that chains of ``links`` join."""
-    return _follow(nodes.withColumn("component", F.col(node)), "component", component_leaders(links), hot=())
+    return _follow(nodes.withColumn("component", F.col(node)), "component", component_leaders(links), hot={})
 
 
 def with_component_totals(nodes: DataFrame, node: str, links: DataFrame, totals: Sequence[Column]) -> DataFrame:

@@ -2,21 +2,26 @@
 
 Adaptive execution splits a hot key only if it is switched on and sees the key, which with thousands of
 shuffle partitions it may not. These joins find the hot keys themselves and salt just those.
+
+A key is hot if it would fill more than half a task, so there are fewer of them than twice the partitions.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.operators.frames import join_on
 
-# One task copes with a table below this size, however its keys fall.
-SMALL_TABLE_BYTES = 16 * 2**20
-_MOST_HOT_KEYS = 200
+# For each number of salts, the hashes of the keys that are split into so many.
+HotKeys = Mapping[int, Sequence[int]]
+
+# The range that Spark's frequent-items sketch is sized in: from its default to the most it allows.
+_FEWEST_COUNTERS, _MOST_COUNTERS = 10_000, 1_000_000
 
 
-def _tasks(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -24,17 +29,34 @@ def _hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill more than half a task, from a sketch of those columns alone."""
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_TABLE_BYTES:
-        return []
-    frequent, total = rows.agg(F.expr(f"approx_top_k({_hash(keys)}, {_MOST_HOT_KEYS})"), F.count("*")).first()
-    tasks = _tasks(rows)
-    return [hashed for hashed, count in frequent if 2 * count * tasks > total]
+def _split(counts: Iterable[tuple[int, int]], total: int, tasks: int) -> HotKeys:
+    """Give each hot key a power of two of salts, enough to cut it into quarters of a task."""
+    hot = defaultdict(list)
+    for hashed, count in counts:
+        if count > 1 and 2 * count * tasks > total:
+            hot[min(tasks, 1 << (4 * count * tasks // total).bit_length())].append(hashed)
+    return hot
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of ``rows``, from a sketch of those columns alone."""
+    tasks = shuffle_partitions(rows)
+    counters = min(max(16 * tasks, _FEWEST_COUNTERS), _MOST_COUNTERS)
+    sketch = F.expr(f"approx_top_k({_hash(keys)}, {min(2 * tasks, counters)}, {counters})")
+    return _split(*rows.agg(sketch, F.count("*")).first(), tasks)
+
+
+def hot_among(counted: DataFrame, keys: Sequence[str], count: str) -> HotKeys:
+    """The hot keys of rows that are already ``counted``, one row per key, without reading the rows again."""
+    tasks, sizes = shuffle_partitions(counted), counted.select(F.expr(_hash(keys)).alias("hashed"), count)
+    overall = sizes.agg(F.lit(None).cast("long"), F.sum(count))
+    found = dict(sizes.orderBy(F.desc(count)).limit(2 * tasks).union(overall).collect())
+    total = found.pop(None)
+    return _split(found.items(), total, tasks)
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
     """``join_on`` with a ``table`` that has one row per key, of the same types. A hot key's row is copied.
 
@@ -45,7 +67,8 @@ def look_up(
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return join_on(rows, table, keys, how)
-    copies = F.when(F.expr(_hash(keys)).isin(*hot), _tasks(rows)).otherwise(1)
+    cases = (f"WHEN {_hash(keys)} IN ({', '.join(map(str, hashes))}) THEN {salts}" for salts, hashes in hot.items())
+    copies = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
     salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")

@@ -13,13 +13,12 @@ from tests.build import read_rows
 from tests.compare import assert_rows
 
 
-@pytest.mark.parametrize("small_remainder", [0, 50])
-def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, small_remainder):
+def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     chance = random.Random(3)
     links = [*pairwise(range(1500)), *((2000, spoke) for spoke in range(2001, 2500)), (7, 7)]
     links += [tuple(chance.sample(range(3000, 3600), 2)) for _ in range(300)] * 2
     rows = spark.createDataFrame([*links, (1, None), (None, 2000)], "a BIGINT, b BIGINT")
-    found = by_hand.grouped(graph.component_leaders(rows, small_remainder).collect(), lambda row: row.leader)
+    found = by_hand.grouped(graph.component_leaders(rows).collect(), lambda row: row.leader)
     expected = by_hand.components({node for link in links for node in link}, links)
     assert sorted(sorted(row.node for row in members) for members in found.values()) == sorted(map(sorted, expected))
 

@@ -151,12 +151,13 @@ def flooded_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("query", WITH_SALTED_JOINS)
 def test_salting_changes_no_result(spark, flooded_dir, monkeypatch, query):
-    plain = rows_of(QUERIES[query](spark, flooded_dir))
-    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
-    assert_rows(QUERIES[query](spark, flooded_dir), plain)
+    salted = rows_of(QUERIES[query](spark, flooded_dir))
+    monkeypatch.setattr(skew, "_split", lambda *_: {})
+    assert_rows(QUERIES[query](spark, flooded_dir), salted)
 
 
-def test_adaptive_execution_can_split_a_key_that_was_not_salted(spark, configure, sample_dir):
+def test_adaptive_execution_can_split_a_key_that_was_not_salted(spark, configure, sample_dir, monkeypatch):
+    monkeypatch.setattr(skew, "_split", lambda *_: {})
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
