@@ -121,3 +121,14 @@ class HashSet:
         places = np.searchsorted(self.hashes, hashes[likely]).clip(max=len(self.hashes) - 1)
         found = self.hashes[places] == hashes[likely]
         return likely[found], places[found]
+
+
+def find_repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the first occurrence of each well-mixed hash, and all occurrences of those that repeat."""
+    ordered = np.sort(hashes)
+    places, which = HashSet(ordered[~changes(ordered)]).find(hashes)
+    repeated = np.zeros(len(hashes), bool)
+    repeated[places] = True
+    first = ~repeated
+    first[places[np.unique(which, return_index=True)[1]]] = True
+    return first, repeated

@@ -1,6 +1,6 @@
 """Each operator applied to all documents of a data folder, with one compact row per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidmatch.llm import bpe
@@ -14,8 +14,15 @@ from aidmatch.llm.corpus import (
     tokenizer_file,
 )
 from aidmatch.llm.decontamination import find_overlaps
+from aidmatch.llm.expressions import split_words
+from aidmatch.llm.identifiers import KINDS
+from aidmatch.llm.jaccard_join import jaccard_groups
 from aidmatch.llm.licenses import scan_licenses, strictest_terms
 from aidmatch.llm.quality_classifier import fit_quality_model, score_quality
+from aidmatch.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_rules, order_rules
+from aidmatch.llm.sanitization import sanitize
+from aidmatch.llm.substring_dedup import remove_repeated_words
+from aidmatch.llm.suffix_dedup import remove_repeated_bytes
 from aidmatch.llm.token_counts import count_tokens
 
 
@@ -72,3 +79,52 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(items.cast("array<string>"), ",").alias("items"),
         F.coalesce(F.array_max(overlaps["n_words"]), F.lit(0)).alias("longest_overlap"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's identifiers by kind, and all spans that sanitising it replaces."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return sanitize(read_documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic measures, whether it is too short or repetitive, and whether all rules let it pass."""
+    docs, report = read_documents(spark, folder), ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = apply_rules(docs, order_rules(docs, report=report), report)
+    base_failed = TOO_SHORT.rejects(F.col) | REPETITIVE.rejects(F.col)
+    return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, and how many documents it links with directly."""
+    return jaccard_groups(read_documents(spark, folder))
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words that an earlier one has."""
+    kept = F.array_join(split_words(F.col("kept_text")), " ")
+    cleaned = remove_repeated_words(read_documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that an earlier one has."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeated_bytes(read_documents(spark, folder)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -49,6 +49,12 @@ class Texts(NamedTuple):
         bounds[:-1:2], bounds[1::2], bounds[-1] = starts, ends, len(self.data)
         return Texts(self.data, bounds).to_arrow().take(np.arange(0, 2 * len(starts), 2))
 
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> Self:
+        """The same strings less the given stretches of ``data``, which are in order and each within one string."""
+        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(self.data))
+        removed_before = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
+        return Texts(self.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)], self.offsets - removed_before)
+
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The string that each byte position lies in."""
         return np.searchsorted(self.offsets, positions, "right") - 1
@@ -84,7 +90,7 @@ class Words(NamedTuple):
     @classmethod
     def spaced(cls, texts: Texts) -> Self:
         """Whatever lies between ASCII white space."""
-        return cls.marked(texts, (texts.data != 0x20) & ~between(texts.data, "\t", "\r"))
+        return cls.marked(texts, ~is_space(texts.data))
 
     @classmethod
     def normalized(cls, strings: pa.Array) -> Self:
@@ -124,6 +130,10 @@ def between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | between(data, "\t", "\r")
+
+
 def gram_hashes(hashes: np.ndarray, places: Sequence[int]) -> np.ndarray:
     """For each start, a hash of the values that lie ``places`` further on, which must ascend from 0.
 

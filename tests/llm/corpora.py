@@ -3,10 +3,13 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.compare import assert_rows, rows_of
+
 Row = tuple[int | None, str | None]
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu ña pé ri so tu vö wa xe yi zo".split()
@@ -25,6 +28,12 @@ ODD_TEXTS = [
     "\n".join(["a line that comes back"] * 40),
 ]
 
+# Names of results and of working columns, and one that needs quoting.
+CLASHING_NAMES = (
+    "score predicted spans sanitized_text overlaps contaminated removed n_links component quality row row_key set_key "
+    "count term bucket start _result _row_key _text_key _treatments _found _salt a.b"
+).split()
+
 
 def words(generator: random.Random, count: int) -> list[str]:
     return [
@@ -64,3 +73,11 @@ def frame(spark: SparkSession, rows: Iterable[Row], partitions: int = 3) -> Data
 
 def stored_rows(folder: str) -> list[Row]:
     return [(row["doc_id"], row["text"]) for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()]
+
+
+def assert_matches_statement(result: DataFrame, folder: str, statement: str) -> None:
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet").create("documents")
+        expected = pa.table(database.sql(statement))
+    assert result.columns == expected.column_names
+    assert_rows(result, rows_of(expected))
