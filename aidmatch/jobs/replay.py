@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from aidmatch.operators import matching, messages, outcomes
 from aidmatch.operators.matching import STANDARD, RetryPolicy
-from aidmatch.sources.scratch import materialize, store
-from aidmatch.sources.tables import spread
+from aidmatch.schemas import MATCHED
+from aidmatch.sources.scratch import materialize, scratch_path, store
+from aidmatch.sources.tables import read_table, spread, write_side_by_side
 from aidmatch.sources.topics import Topics, require
 from aidmatch.sources.versions import Version, Versions
 
 
-def replay(spark: SparkSession, topics: Topics, output: str, policy: RetryPolicy = STANDARD) -> Version:
+def replay(
+    spark: SparkSession, topics: Topics, output: str, policy: RetryPolicy = STANDARD, with_log: bool = True
+) -> Version:
     """Match all messages of ``topics`` as the live matcher would have, and write the results.
 
     Every run writes a new numbered folder under ``output``, which counts only once it is complete. A rerun
@@ -22,7 +25,7 @@ def replay(spark: SparkSession, topics: Topics, output: str, policy: RetryPolicy
     - ``matched`` and ``unmatched``: the two result tables;
     - ``refused``: pairs with a null key field;
     - ``quarantine``: invalid messages with their bytes and the reason;
-    - ``outcomes``: every pair and expiry, traced to its message ids;
+    - ``outcomes``: every pair and expiry, traced to its message ids, unless ``with_log`` is false;
     - ``records``: every record with its fate.
     """
     require(topics=topics, output=output)
@@ -32,15 +35,18 @@ def replay(spark: SparkSession, topics: Topics, output: str, policy: RetryPolicy
     runs = Versions(spark, output)
     run = runs.draft(runs.latest())
     settled = store(matching.fates(messages.valid_records(decoded), policy), run.path("records"))
-    run.write(
+    tiles, tiles_path = outcomes.people_tiles(settled, with_log), scratch_path(spark, "tiles")
+    write_side_by_side(
         {
-            "matched": outcomes.matched_rows(settled),
-            "unmatched": outcomes.unmatched_rows(settled, policy),
-            "refused": outcomes.refused_rows(settled),
-            "quarantine": messages.invalid_deliveries(decoded),
-            "outcomes": outcomes.outcome_log(settled, policy),
+            tiles_path: tiles,
+            run.path("unmatched"): outcomes.unmatched_rows(settled, policy),
+            run.path("quarantine"): messages.invalid_deliveries(decoded),
         }
     )
+    pairs = outcomes.pairs_in(read_table(spark, tiles_path, tiles.schema))
+    people, whole_key = pairs.select(MATCHED.names), messages.has_whole_key()
+    log = {"outcomes": outcomes.outcome_log(settled, policy, pairs)} if with_log else {}
+    run.write({"matched": people.where(whole_key), "refused": people.where(~whole_key), **log})
     runs.complete(run, asdict(policy))
     return run
 

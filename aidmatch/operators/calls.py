@@ -1,5 +1,7 @@
 """The call desks' rules: the messages that logged calls become. Calls may be a table or a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from aidmatch.schemas import MATCH_KEY, OFFER, REQUEST
 _SHARED = ("timestamp", "name", "phone", "category", "message", "necessity", "city", "disponibility")
 REQUEST_FIELDS = ("affected_id", *_SHARED, "latitude", "longitude", "processed")
 OFFER_FIELDS = ("volunteer_id", *_SHARED, "processed")
+_NUMBER_FIELDS = {"latitude": "DOUBLE", "longitude": "DOUBLE", "processed": "BIGINT"}
 
 # Where a city without a known centre is taken to lie, as latitude and longitude.
 UNKNOWN_CENTRE = (0.0, 0.0)
@@ -54,6 +57,13 @@ def offer_messages(calls: DataFrame) -> DataFrame:
     return shaped.select("offer_id", "created_ts", *OFFER_FIELDS, to_object(*OFFER_FIELDS).alias("value"))
 
 
+def as_published(envelopes: DataFrame, leading: Sequence[Column], fields: Sequence[str]) -> DataFrame:
+    """Read a producer's own messages back: the ``leading`` columns, the ``fields`` and the JSON text."""
+    schema = ", ".join(f"`{name}` {_NUMBER_FIELDS.get(name, 'STRING')}" for name in fields)
+    value = F.col("value").cast("string")
+    return envelopes.withColumn("payload", F.from_json(value, schema)).select(*leading, "payload.*", value)
+
+
 def both_logs(request_calls: DataFrame, offer_calls: DataFrame) -> DataFrame:
     """All calls in one table, with their side as ``type``, their ``entry_id`` and the caller's ``person_id``."""
 

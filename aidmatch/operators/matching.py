@@ -15,7 +15,7 @@ Settled cohorts and records have these further columns:
 - ``requests`` and ``offers``: the two sides of the group they paired in, both 0 if they expired.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -26,12 +26,16 @@ from pyspark.sql import functions as F
 from aidmatch.functions.clock import MINUTE, period_end, period_of, period_start
 from aidmatch.operators.frames import built_once, never_broadcast, sum_if
 from aidmatch.operators.messages import is_offer, is_request
-from aidmatch.operators.skew import look_up
+from aidmatch.operators.skew import HotKeys, hot_among, look_up
 from aidmatch.schemas import MATCH_KEY
+from aidmatch.sources.scratch import materialize
 
 COHORT = ("arrival", "deadline", "type", *MATCH_KEY)
 FATE = ("matched", "settled", "requests", "offers")
 
+# Stores a working table under a label and returns it.
+Keep = Callable[[DataFrame, str], DataFrame]
+
 # A negative counter lengthens the wait. This is where even the longest one ends, with the calendar.
 _LAST_SECOND = int(datetime(9999, 1, 1, tzinfo=UTC).timestamp())
 
@@ -150,35 +154,38 @@ def settle(waiting: DataFrame, key: tuple[str, ...] = MATCH_KEY) -> DataFrame:
     return reduce(lambda rows, step: rows.withColumns(step), steps, waiting).select(*waiting.columns, *FATE)
 
 
-def with_cohort_columns(records: DataFrame, of_cohorts: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
+def with_cohort_columns(
+    records: DataFrame, of_cohorts: DataFrame, policy: RetryPolicy = STANDARD, floods: HotKeys | None = None
+) -> DataFrame:
     """The records that belong to one of the given cohorts, with its columns.
 
-    The join is keyed by window as well, which spreads a hot key over the whole cluster. A flood within
-    one window is salted.
+    The join is keyed by window as well, which spreads a hot key over the whole cluster. ``floods`` within
+    one window are salted.
     """
-    return look_up(with_wait(records, policy), never_broadcast(of_cohorts), COHORT)
+    return look_up(with_wait(records, policy), never_broadcast(of_cohorts), COHORT, hot=floods)
 
 
-def fates(records: DataFrame, policy: RetryPolicy = STANDARD, of: DataFrame | None = None) -> DataFrame:
+def fates(
+    records: DataFrame, policy: RetryPolicy = STANDARD, keep: Keep = materialize, of: DataFrame | None = None
+) -> DataFrame:
     """Add the wait and the fate of every record, or only ``of`` some of them.
 
-    ``records`` is read more than once, so pass a stored table if it is costly to compute.
+    ``records`` is read twice, so pass a stored table if it is costly to compute.
     """
-    decided = settle(cohorts(records, policy)).select(*COHORT, *FATE)
-    return with_cohort_columns(records if of is None else of, decided, policy)
+    decided = keep(settle(cohorts(records, policy)), "cohorts")
+    floods = hot_among(decided, COHORT, "records")
+    return with_cohort_columns(records if of is None else of, decided.drop("records"), policy, floods)
 
 
-def first_attempt(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
+def first_attempt(records: DataFrame, policy: RetryPolicy = STANDARD, keep: Keep = materialize) -> DataFrame:
     """Like ``fates``, but each record is tried in its own window only, whatever its counter."""
     arrived = records.withColumn("arrival", policy.arrival())
     group = ("arrival", *MATCH_KEY)
-    meetings = (
-        arrived.groupBy(*group)
-        .agg(F.count_if(is_request()).alias("requests"), F.count_if(is_offer()).alias("offers"))
-        .where((F.col("requests") > 0) & (F.col("offers") > 0))
-    )
+    sides = F.count_if(is_request()).alias("requests"), F.count_if(is_offer()).alias("offers")
+    groups = keep(arrived.groupBy(*group).agg(*sides, F.count("*").alias("records")), "groups")
+    meetings = groups.where((F.col("requests") > 0) & (F.col("offers") > 0)).drop("records")
     return (
-        look_up(arrived, never_broadcast(meetings), group, "left")
+        look_up(arrived, never_broadcast(meetings), group, "left", hot_among(groups, group, "records"))
         .withColumns({"matched": F.isnotnull("requests"), "settled": F.col("arrival")})
         .fillna(0, ["requests", "offers"])
     )

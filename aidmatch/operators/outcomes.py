@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch import schemas
-from aidmatch.operators.frames import join_large, stack
+from aidmatch.operators.frames import stack
 from aidmatch.operators.matching import STANDARD, RetryPolicy
 from aidmatch.operators.messages import (
     COORDINATES,
@@ -16,6 +16,7 @@ from aidmatch.operators.messages import (
     is_request,
     raised_counter,
 )
+from aidmatch.operators.skew import shuffle_partitions
 from aidmatch.schemas import MATCH_KEY
 
 TILE_SIDE = 512
@@ -24,48 +25,75 @@ _MOST_TILES = 16_384
 _WINDOWS_PER_ARRAY = 1024
 
 
-def pair_up(
+def tiles(
     settled: DataFrame,
     of_request: Sequence[Column | str],
     of_offer: Sequence[Column | str],
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """One row per request and offer that met: ``settled``, the key and the given columns of each side.
+    """The records that met, as rows of ``settled``, the key, and lists of ``requests`` and ``offers`` to be paired.
 
     The service introduces every request of a group to every offer, so m requests and n offers are m * n
-    rows of the result. Spark sizes tasks by their input and would leave such a group to one of them. It
-    is therefore cut into tiles of about ``tile_side`` records of each side, which are joined apart. A
-    record's tile follows from its id and its partition, which parts copies and is the same in a task that
-    is run again.
+    pairs. A group is cut into tiles of about ``tile_side`` records of each side. Their number of partitions is
+    stated, since adaptive execution sizes tasks by their input and would put the small tiles together again.
+
+    A record's tile follows from its place in ``settled``, which parts even exact copies. Pass a stored table,
+    in which a task that is run again finds the same places.
     """
 
-    def tiles(size: str) -> Column:
+    def count(size: str) -> Column:
         return F.least(F.ceil(F.greatest(size, F.lit(1)) / tile_side), F.lit(_MOST_TILES))
 
-    def tiled(side: Column, columns: Sequence[Column | str], own: str, other: str) -> DataFrame:
-        own_tile = F.pmod(F.xxhash64("message_id", F.spark_partition_id()), tiles(own))
-        other_tiles = F.sequence(F.lit(0).cast("long"), tiles(other) - 1)
-        return settled.where(F.col("matched") & side).select(
-            "settled",
-            *MATCH_KEY,
-            *columns,
-            own_tile.alias(f"tile_of_{own}"),
-            F.explode(other_tiles).alias(f"tile_of_{other}"),
-        )
+    def along(side: Column, size: str) -> Column:
+        own, every = F.array(F.pmod("_lot", count(size))), F.sequence(F.lit(0).cast("long"), count(size) - 1)
+        return F.explode(F.when(side, own).otherwise(every))
+
+    tile = ("settled", "_row", "_column", *MATCH_KEY)
+    request, offer = F.when(is_request(), F.struct(*of_request)), F.when(is_offer(), F.struct(*of_offer))
+    return (
+        settled.where("matched")
+        .withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))
+        .withColumn("_row", along(is_request(), "requests"))
+        .withColumn("_column", along(is_offer(), "offers"))
+        .select(*tile, request.alias("request"), offer.alias("offer"))
+        .repartition(shuffle_partitions(settled), *tile)
+        .groupBy(*tile)
+        .agg(F.collect_list("request").alias("requests"), F.collect_list("offer").alias("offers"))
+        .drop("_row", "_column")
+    )
+
+
+def pairs_in(tiled: DataFrame) -> DataFrame:
+    """One row per request and offer of each tile: ``settled``, the key and the columns of each side."""
+    by_request = tiled.select("settled", *MATCH_KEY, "offers", F.inline("requests"))
+    return by_request.select("*", F.inline("offers")).drop("offers")
+
+
+def pair_up(
+    settled: DataFrame,
+    of_request: Sequence[Column | str],
+    of_offer: Sequence[Column | str],
+    tile_side: int = TILE_SIDE,
+) -> DataFrame:
+    """One row per request and offer that met, with the given columns of each side."""
+    return pairs_in(tiles(settled, of_request, of_offer, tile_side))
+
 
-    tile = ("tile_of_requests", "tile_of_offers")
-    requests = tiled(is_request(), of_request, "requests", "offers")
-    offers = tiled(is_offer(), of_offer, "offers", "requests")
-    return join_large(requests, offers, ("settled", *tile, *MATCH_KEY)).drop(*tile)
+def _message_ids() -> tuple[list[Column], list[Column]]:
+    return [F.col("message_id").alias("request_message_id")], [F.col("message_id").alias("offer_message_id")]
+
+
+def people_tiles(settled: DataFrame, with_ids: bool = False) -> DataFrame:
+    """``tiles`` with what the matched table holds of each side, and if asked for what the log needs as well."""
+    of_request, of_offer = _message_ids() if with_ids else ([], [])
+    of_request += [F.col(name).alias(f"affected_{name}") for name in ("name", "phone", *COORDINATES)]
+    of_offer += [F.col(name).alias(f"volunteer_{name}") for name in ("name", "phone")]
+    return tiles(settled, of_request, of_offer)
 
 
 def people_pairs(settled: DataFrame) -> DataFrame:
     """The window (``settled``) and the nine columns of the matched table for every pair."""
-    return pair_up(
-        settled,
-        [F.col(name).alias(f"affected_{name}") for name in ("name", "phone", *COORDINATES)],
-        [F.col(name).alias(f"volunteer_{name}") for name in ("name", "phone")],
-    ).select("settled", *schemas.MATCHED.names)
+    return pairs_in(people_tiles(settled)).select("settled", *schemas.MATCHED.names)
 
 
 def matched_rows(settled: DataFrame) -> DataFrame:
@@ -117,18 +145,9 @@ def retries(
     )
 
 
-def _log(settled: DataFrame, policy: RetryPolicy, of_pair: Column, of_single: Column) -> DataFrame:
-    message_id = F.col("message_id")
-    pairs = pair_up(settled, [message_id.alias("request_message_id")], [message_id.alias("offer_message_id")])
-    singles = settled.where(~F.col("matched")).select(
-        "settled",
-        *MATCH_KEY,
-        F.when(is_request(), message_id).alias("request_message_id"),
-        F.when(is_offer(), message_id).alias("offer_message_id"),
-        of_single.alias("outcome"),
-    )
-    return stack(pairs.withColumn("outcome", of_pair), singles).select(
-        "outcome",
+def _logged(rows: DataFrame, policy: RetryPolicy, outcome: Column) -> DataFrame:
+    return rows.select(
+        outcome.alias("outcome"),
         policy.start_of("settled").alias("window_start"),
         *MATCH_KEY,
         "request_message_id",
@@ -136,11 +155,30 @@ def _log(settled: DataFrame, policy: RetryPolicy, of_pair: Column, of_single: Co
     )
 
 
-def outcome_log(settled: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
-    """Every final outcome (``matched``, ``refused`` or ``expired``), traced to its messages."""
-    return _log(settled, policy, F.when(has_whole_key(), "matched").otherwise("refused"), F.lit("expired"))
+def log_alone(records: DataFrame, policy: RetryPolicy, outcome: Column) -> DataFrame:
+    """A log row for each record without a partner, in its window ``settled``."""
+    ids = {
+        "request_message_id": F.when(is_request(), F.col("message_id")),
+        "offer_message_id": F.when(is_offer(), F.col("message_id")),
+    }
+    return _logged(records.withColumns(ids), policy, outcome)
+
+
+def outcome_log(settled: DataFrame, policy: RetryPolicy = STANDARD, pairs: DataFrame | None = None) -> DataFrame:
+    """Every final outcome (``matched``, ``refused`` or ``expired``), traced to its messages.
+
+    Pass the ``pairs``, with their message ids, if they have been made already.
+    """
+    pairs = pair_up(settled, *_message_ids()) if pairs is None else pairs
+    return stack(
+        _logged(pairs, policy, F.when(has_whole_key(), "matched").otherwise("refused")),
+        log_alone(settled.where(~F.col("matched")), policy, F.lit("expired")),
+    )
 
 
 def attempt_log(settled: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
     """The outcomes of one attempt: ``matched``, ``non_matched_affected`` or ``non_matched_volunteer``."""
-    return _log(settled, policy, F.lit("matched"), F.concat(F.lit("non_matched_"), "type"))
+    return stack(
+        _logged(pair_up(settled, *_message_ids()), policy, F.lit("matched")),
+        log_alone(settled.where(~F.col("matched")), policy, F.concat(F.lit("non_matched_"), "type")),
+    )

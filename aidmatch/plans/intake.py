@@ -1,7 +1,5 @@
 """The two producers, the web form and the call desks: their jobs end to end, and previews of each step."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +18,6 @@ from aidmatch.sources.topics import Topics
 from aidmatch.streaming.intake import start_form_intake
 from aidmatch.streaming.runtime import StreamSettings, wait_for
 
-_NUMBER_FIELDS = {"latitude": "DOUBLE", "longitude": "DOUBLE", "processed": "BIGINT"}
-
-
-def _as_published(envelopes: DataFrame, leading: Sequence[Column], fields: Sequence[str]) -> DataFrame:
-    """Read a topic's own messages back into their fields."""
-    schema = ", ".join(f"`{name}` {_NUMBER_FIELDS.get(name, 'STRING')}" for name in fields)
-    value = F.col("value").cast("string")
-    return envelopes.withColumn("payload", F.from_json(value, schema)).select(*leading, "payload.*", value)
-
 
 def _validated(data: DataFolder) -> DataFrame:
     return registrations.validate(data["registrations"], data["cities"], data["need_labels"])
@@ -62,14 +51,14 @@ def publish_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     leading = [F.col("message_id").alias("registration_id"), F.col("type").alias("topic")]
-    return _as_published(topics.read(spark), leading, registrations.MESSAGE_FIELDS)
+    return calls.as_published(topics.read(spark), leading, registrations.MESSAGE_FIELDS)
 
 
 def publish_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the logged calls for help and return the content of the request topic."""
     data, topic = DataFolder(spark, data_dir), scratch_path(spark, "requests")
     publishing.publish_request_calls(data["feed_requests"], data["cities"], topic)
-    return _as_published(
+    return calls.as_published(
         read_table(spark, topic, ENVELOPE), [F.col("message_id").alias("request_id")], calls.REQUEST_FIELDS
     )
 
@@ -78,7 +67,7 @@ def publish_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the logged offers of help and return the content of the offer topic."""
     topic = scratch_path(spark, "offers")
     publishing.publish_offer_calls(DataFolder(spark, data_dir)["feed_offers"], topic)
-    return _as_published(
+    return calls.as_published(
         read_table(spark, topic, ENVELOPE), [F.col("message_id").alias("offer_id")], calls.OFFER_FIELDS
     )
 
@@ -96,7 +85,7 @@ def form_to_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     publishing.publish_registrations(
         data["registrations"], data["cities"], data["need_labels"], topics, f"{folder}/rejected"
     )
-    settled = spark.read.parquet(replay(spark, topics, f"{folder}/results").path("records")).select(
+    settled = spark.read.parquet(replay(spark, topics, f"{folder}/results", with_log=False).path("records")).select(
         F.col("message_id").alias("registration_id"),
         F.when(F.col("matched"), "matched").otherwise("expired").alias("status"),
         STANDARD.start_of("settled").alias("window_start"),
@@ -110,7 +99,7 @@ def form_to_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and match both call logs, store the results, and list the alerts for the map."""
-    run = replay(spark, _publish_calls(DataFolder(spark, data_dir)), scratch_path(spark, "results"))
+    run = replay(spark, _publish_calls(DataFolder(spark, data_dir)), scratch_path(spark, "results"), with_log=False)
     return located_alerts(read_unmatched(spark, run.path("unmatched")))
 
 

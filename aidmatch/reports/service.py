@@ -64,7 +64,7 @@ def daily_match_rates(records: DataFrame) -> DataFrame:
 
 def wait_percentiles(records: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles, per city and necessity, of the time from a request to the end of its match's minute."""
-    served = fates(records).where(F.col("matched") & is_request())
+    served = fates(records, of=records.where(is_request())).where("matched")
     wait = micros_between("publish_ts", STANDARD.end_of("settled"))
     named = {f"p{percent}_seconds": percent for percent in percents}
     return exact_percentiles(served, ["city", "necessity"], wait, named, MICROS_PER_SECOND).select(

@@ -124,10 +124,11 @@ def test_a_hot_key_has_a_short_timeline_and_its_records_stay_spread(spark, confi
     assert largest_share(matching.fates(records)) < 0.25
 
 
-def test_the_pairs_of_one_huge_meeting_are_made_by_all_tasks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    settled = materialize(matching.fates(one_key(spark, records=8_000, minutes=1)), "hot")
-    pairs = outcomes.pair_up(settled, [], [])
+@pytest.mark.parametrize("changes", [{}, {"message_id": "1", "city": "string(NULL)"}], ids=["plain", "null key copies"])
+def test_the_pairs_of_one_huge_meeting_are_made_by_all_tasks(spark, changes):
+    records = one_key(spark, records=8_000, minutes=1).withColumns({name: F.expr(to) for name, to in changes.items()})
+    settled = materialize(matching.fates(records), "hot")
+    pairs = outcomes.pair_up(settled, ["message_id"], ["type"])
     assert pairs.count() == 4_000**2 and largest_share(pairs) < 0.25
 
 
