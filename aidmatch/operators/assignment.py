@@ -1,7 +1,9 @@
 """First come, first served: at most one offer per request and one request per offer.
 
-A queue is sequential by nature, so two things keep a hot key from becoming one long task:
+A queue is sequential by nature, so three things keep it from becoming one long task:
 
+- Records that never wait at the same time as the other side are dropped in the JVM. The others are put in
+  order second by second, and each second's places follow on from the counts of those before.
 - Neighbours in a queue with the same arrival and deadline form a *run*. The queue is served on runs, by
   counting, and only the resulting *spans* of places are joined back to the records.
 - A key with very many runs is cut into *stretches* of time, which are served side by side. A stretch is
@@ -18,11 +20,12 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidmatch.operators.frames import join_large, join_on, stack
 from aidmatch.operators.matching import STANDARD, RetryPolicy, with_wait
+from aidmatch.operators.messages import is_offer, is_request
 from aidmatch.schemas import MATCH_KEY, OFFER, REQUEST
 from aidmatch.sources.scratch import materialize
 
@@ -33,6 +36,7 @@ RUNS_PER_STRETCH = 1_000_000
 _LONGEST_SPAN = 10_000
 _ROWS_PER_BATCH = 10_000
 _STRETCH = (*MATCH_KEY, "stretch")
+_SECOND = ("_second", "arrival", "type", *MATCH_KEY)
 
 
 class Run(NamedTuple):
@@ -105,12 +109,33 @@ def _served(runs: DataFrame) -> DataFrame:
     return in_order.mapInArrow(_serve_partition, schema)
 
 
+def _contested_seconds(records: DataFrame) -> DataFrame:
+    """The seconds of a key and side whose records may meet the other side, with the records ``_ahead`` of them."""
+    timeline = Window.partitionBy(*MATCH_KEY)
+
+    def may_meet(other: Column) -> Column:
+        waits_until = F.max(F.when(other, F.col("deadline"))).over(timeline.orderBy("arrival"))
+        comes_next = F.min(F.when(other, F.col("arrival"))).over(timeline.orderBy(F.desc("arrival")))
+        return (waits_until >= F.col("arrival")) | (comes_next <= F.col("deadline"))
+
+    in_window = Window.partitionBy(*MATCH_KEY, "arrival", "type").orderBy("_second")
+    return (
+        records.groupBy(*_SECOND)
+        .agg(F.count("*").alias("records"), F.max("deadline").alias("deadline"))
+        .withColumn("contested", F.when(is_request(), may_meet(is_offer())).otherwise(may_meet(is_request())))
+        .where("contested")
+        .select(*_SECOND, (F.sum("records").over(in_window) - F.col("records")).alias("_ahead"))
+    )
+
+
 def _with_places(records: DataFrame) -> DataFrame:
-    """Add each record's ``place`` among its side's arrivals of the window, and its run's first place."""
-    queue = Window.partitionBy("arrival", "type", *MATCH_KEY).orderBy("publish_ts", "message_id")
+    """The contested records, each with its ``place`` among its side's arrivals of the window and its run's first."""
+    records = records.withColumn("_second", F.unix_seconds("publish_ts"))
+    queue = Window.partitionBy(*_SECOND).orderBy("publish_ts", "message_id")
     starts_run = ~F.col("deadline").eqNullSafe(F.lag("deadline").over(queue))
     return (
-        records.withColumns({"place": F.row_number().over(queue).cast("long"), "_starts": starts_run})
+        join_large(records, _contested_seconds(records), _SECOND)
+        .withColumns({"place": F.col("_ahead") + F.row_number().over(queue), "_starts": starts_run})
         .withColumn("run", F.max(F.when(F.col("_starts"), F.col("place"))).over(queue))
         .select("type", "message_id", *MATCH_KEY, "arrival", "deadline", "place", "run")
     )

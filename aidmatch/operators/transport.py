@@ -1,32 +1,20 @@
 """Greedy transport: take routes from the shortest on, and move over each as much as both ends have left."""
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from aidmatch.operators.frames import stack
-from aidmatch.sources.scratch import materialize
-
-# Once this few routes are open, each necessity's are simply walked in order by one task.
-SMALL_REMAINDER = 500_000
+from pyspark.sql import DataFrame
 
 _ORDER = ["metres", "from_city", "to_city"]
 _SHIPMENT = ["necessity", "from_city", "to_city", "metres", "units"]
 
 
-def _take_uncontested(routes: DataFrame) -> DataFrame:
-    """Ship ``units`` over every route that is the first at both its ends, since none can come before it."""
-    source, target = Window.partitionBy("necessity", "from_city"), Window.partitionBy("necessity", "to_city")
-    turn = F.struct(*_ORDER)
-    uncontested = (turn == F.min(turn).over(source)) & (turn == F.min(turn).over(target))
-    return (
-        routes.withColumn("units", F.when(uncontested, F.least("offers", "requests")).otherwise(0))
-        .withColumn("requests", F.col("requests") - F.sum("units").over(target))
-        .withColumn("offers", F.col("offers") - F.sum("units").over(source))
-    )
+def ship_shortest_first(routes: DataFrame) -> DataFrame:
+    """The routes that move anything, with their ``units``. Equally long ones are taken by their cities' names.
 
+    A route has a ``necessity``, its ``metres``, a ``from_city`` with its ``offers`` and a ``to_city`` with its
+    ``requests``. One task walks each necessity's routes. They are pairs of neighbouring cities, so their number
+    follows from the map and not from the traffic.
+    """
 
-def _walk(routes: DataFrame) -> DataFrame:
     def in_order(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(_ORDER)
         supply = dict(zip(group["from_city"], group["offers"], strict=True))
@@ -40,18 +28,3 @@ def _walk(routes: DataFrame) -> DataFrame:
 
     schema = "necessity STRING, from_city STRING, to_city STRING, metres BIGINT, units BIGINT"
     return routes.groupBy("necessity").applyInPandas(in_order, schema)
-
-
-def ship_shortest_first(routes: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
-    """The routes that move anything, with their ``units``. Equally long ones are taken by their cities' names.
-
-    A route has a ``necessity``, its ``metres``, a ``from_city`` with its ``offers`` and a ``to_city`` with its
-    ``requests``. While there are many, parallel passes take the uncontested ones and close those whose
-    ends are used up.
-    """
-    shipped, routes = [], materialize(routes, "routes")
-    while routes.count() > small_remainder:
-        after = materialize(_take_uncontested(routes), "routes")
-        shipped.append(after.where(F.col("units") > 0).select(_SHIPMENT))
-        routes = after.where((F.col("offers") > 0) & (F.col("requests") > 0))
-    return stack(*shipped, _walk(routes))

@@ -86,14 +86,8 @@ def test_surplus_goes_the_shortest_way_first(spark, data_dir):
     assert_rows(reallocate_surplus(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("small_remainder", [0, 200])
-def test_parallel_passes_ship_the_same_as_the_walk(spark, small_remainder):
-    chance = random.Random(5)
-    stock = {key: chance.randint(1, 6) for key in product("ab", range(14), ("offers", "requests"))}
-    rows = [
-        (need, str(a), str(b), chance.randrange(20), stock[need, a, "offers"], stock[need, b, "requests"])
-        for need, a, b in product("ab", range(14), range(14))
-    ]
+def test_equally_long_routes_are_taken_by_name_until_an_end_is_used_up(spark):
     schema = "necessity STRING, from_city STRING, to_city STRING, metres BIGINT, offers BIGINT, requests BIGINT"
-    routes = spark.createDataFrame(rows, schema)
-    assert_rows(ship_shortest_first(routes, small_remainder), rows_of(ship_shortest_first(routes)))
+    routes = [("n", "b", "x", 5, 4, 3), ("n", "a", "x", 5, 2, 3), ("n", "a", "y", 7, 2, 9), ("n", "b", "y", 9, 4, 9)]
+    shipped = ship_shortest_first(spark.createDataFrame(routes, schema))
+    assert_rows(shipped, [("n", "a", "x", 5, 2), ("n", "b", "x", 5, 1), ("n", "b", "y", 9, 3)])
