@@ -141,4 +141,6 @@ def encode_record() -> Column:
     request, offer = (
         strict_json.to_object(F.col("person_id").alias(field), *FIELDS[1:], "type") for field in _ID_FIELDS.values()
     )
-    return F.when(is_request(), request).otherwise(offer)
+    # A number beyond the range of a double is read as infinite, which Spark would write as a string.
+    infinite = f'"({"|".join(COORDINATES)})":"(-?)Infinity"'
+    return F.regexp_replace(F.when(is_request(), request).otherwise(offer), infinite, '"$1":$21e999')

@@ -160,3 +160,10 @@ def test_nulls_are_written_out(spark):
     record = messages.parse(deliveries_frame(spark, [delivery(OFFER, 1, at(), message=None)]))
     written = json.loads(record.select(messages.encode_record()).first()[0])
     assert written["message"] is None and written["volunteer_id"] == "" and "affected_id" not in written
+
+
+def test_a_coordinate_beyond_the_range_of_doubles_is_written_as_a_number_again(spark):
+    payload = with_key('"latitude": 1e400, "longitude": -1e400, "name": "\\"latitude\\":\\"Infinity\\""')
+    parsed = messages.parse(deliveries_frame(spark, [delivery(REQUEST, 1, at(), payload.encode())]))
+    written = json.loads(parsed.select(messages.encode_record()).first()[0], parse_constant=str)
+    assert json.loads(payload).items() <= written.items()
