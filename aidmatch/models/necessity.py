@@ -1,21 +1,29 @@
-"""Tell the necessity from a caller's own words, with a logistic regression on which words occur."""
+"""Tell the necessity from a caller's own words, with a naive Bayes model of counts that is kept as a table.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Each word speaks for the necessities that it makes likelier, by the logarithm of that lift. Every word of the
+history counts, and since training and scoring are joins, neither words nor necessities need to be few.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.functions.text import is_filled, words
 from aidmatch.models.holdout import Holdout
-from aidmatch.operators.frames import with_costly_columns
+from aidmatch.operators.frames import never_broadcast, stack, with_costly_columns
+from aidmatch.operators.skew import look_up
 from aidmatch.sources.scratch import materialize
 
+# The empty word is in every message. It counts them, and speaks for the commonest necessity.
+_ANY_WORD = ""
+# A word's counts are diluted with this many average messages, so that one seen once says little.
+_SMOOTHING = 2
+# A word speaks only for necessities with this share of its messages, so for twenty at most.
+_LEAST_SHARE = 0.05
+
 
 def _with_words(calls: DataFrame) -> DataFrame:
-    # The empty word is in every message, so that even a history of mere punctuation has a vocabulary.
-    return with_costly_columns(calls.where(is_filled("message")), words=F.array_append(words("message"), ""))
+    distinct = F.sort_array(F.array_union(words("message"), F.array(F.lit(_ANY_WORD))))
+    return with_costly_columns(calls.where(is_filled("message")), words=distinct)
 
 
 def training_calls(calls: DataFrame, holdout: Holdout) -> DataFrame:
@@ -24,22 +32,38 @@ def training_calls(calls: DataFrame, holdout: Holdout) -> DataFrame:
 
 
 def train(examples: DataFrame, model_path: str) -> None:
-    """Fit and store the model on rows with a ``message`` and its ``necessity``."""
-    stages = [
-        StringIndexer(inputCol="necessity", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        LogisticRegression(family="multinomial", regParam=0.03, maxIter=15, tol=1e-3),
-    ]
-    worded = materialize(_with_words(examples).select("necessity", "words"), "words")
-    Pipeline(stages=stages).fit(worded).save(model_path)
+    """Store ``(word, necessity, prior, lift)`` as learnt from rows with a ``message`` and its ``necessity``."""
+    said = _with_words(examples).select("necessity", F.explode("words").alias("word"))
+    counts = materialize(said.groupBy("word", "necessity").count(), "word-counts")
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    counts = materialize(look_up(counts, never_broadcast(totals), ["word"]), "word-shares")
+    share = F.col("count") / F.col("total")
+    priors = counts.where(F.col("word") == _ANY_WORD).select("necessity", share.alias("prior"))
+    lift = (F.col("count") / F.col("prior") + _SMOOTHING) / (F.col("total") + _SMOOTHING)
+    votes = look_up(counts.where(share >= _LEAST_SHARE), priors, ["necessity"]).withColumn("lift", lift)
+    commonest = priors.orderBy(F.desc("prior"), "necessity").limit(1)
+    model = stack(votes.where("lift > 1"), commonest.withColumns({"word": F.lit(_ANY_WORD), "lift": F.lit(1.0)}))
+    model.select("word", "necessity", "prior", "lift").write.parquet(model_path)
+
+
+def _best(ranked: Column) -> list[Column]:
+    odds = F.aggregate(ranked, F.lit(0.0), lambda total, other: total + F.exp(other["score"] - ranked[0]["score"]))
+    return [ranked[0]["necessity"].alias("suggested"), (1 / odds).alias("confidence")]
 
 
 def suggest(calls: DataFrame, model_path: str) -> DataFrame:
-    """The calls that have a message, with the stored model's ``suggested`` necessity and its ``confidence``."""
-    indexer, *scorers = PipelineModel.load(model_path).stages
-    scored = PipelineModel(scorers).transform(_with_words(calls))
-    return scored.select(
-        *calls.columns,
-        F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("suggested"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    """The calls that have a message, with the stored model's ``suggested`` necessity and its ``confidence``.
+
+    Each distinct set of words is scored once. A model that had no example suggests null, with confidence 0.
+    """
+    worded = materialize(_with_words(calls).withColumn("wording", F.xxhash64("words")), "worded")
+    said = worded.select("wording", F.explode("words").alias("word")).distinct()
+    scores = (
+        look_up(said, calls.sparkSession.read.parquet(model_path), ["word"])
+        .groupBy("wording", "necessity")
+        .agg((F.log(F.max("prior")) + F.sum(F.log("lift"))).alias("score"))
+        .groupBy("wording")
+        .agg(F.sort_array(F.collect_list(F.struct("score", "necessity")), asc=False).alias("ranked"))
     )
+    scored = look_up(worded, scores.select("wording", *_best(F.col("ranked"))), ["wording"], "left")
+    return scored.select(*calls.columns, "suggested", F.coalesce("confidence", F.lit(0.0)).alias("confidence"))

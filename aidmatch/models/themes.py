@@ -3,13 +3,18 @@
 Every run of up to a few content words within a clause is counted, with the small words between them. A
 phrase is a theme if it is *cohesive* (wherever it is cut in two, one piece mostly occurs inside it) and
 *complete* (it does not itself mostly occur inside a longer cohesive phrase).
+
+What a theme is about is learnt from the company it keeps, without any list of phrases. A listed need is filed
+under one of the form's choices. Greetings and addresses stand beside listed needs as often as anything does,
+whereas an unlisted need takes their place.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidmatch.functions.text import is_filled
-from aidmatch.operators.frames import join_on
+from aidmatch.operators.frames import join_on, sum_if
+from aidmatch.operators.skew import hot_among, look_up
 from aidmatch.sources.scratch import materialize
 
 # Spanish articles, prepositions, conjunctions, pronouns and the like, which neither start nor end a theme.
@@ -20,6 +25,7 @@ SMALL_WORDS = (
 
 _CLAUSE = r"[\p{L}\p{M}\p{N}]++(?:\h++[\p{L}\p{M}\p{N}]++)*+"
 _EVERY_MESSAGE = ""
+_STANDARD_ERRORS = 2.5
 
 
 def _phrases(message: str, most_words: int) -> Column:
@@ -69,38 +75,83 @@ def _standing_alone(phrases: DataFrame, most_words: int, mostly: float) -> DataF
     return join_on(phrases, judged.select(F.explode(ruled_out).alias("theme")), ["theme"], "left_anti")
 
 
-def find_themes(requests: DataFrame, least_requests: int = 5, most_words: int = 4, mostly: float = 0.7) -> DataFrame:
-    """One row per theme in the requests' whole messages.
-
-    ``requests`` counts the messages that mention it and ``share`` is their part of all messages.
-    ``necessity`` is the choice that most of them were filed under, ``necessity_share`` how many, and ``lift``
-    how many times more often than messages at large. ``kind`` is ``specific_need`` for a theme that belongs
-    to one choice and says what exactly is lacking, and ``cross_cutting`` for one that no choice captures.
-    """
+def _counted_themes(wordings: DataFrame, least_requests: int, most_words: int, mostly: float) -> DataFrame:
+    """The themes and the row for all messages, each with the choice that it is mostly filed under."""
     filed = (
-        requests.where(is_filled("message"))
-        .select("necessity", F.explode_outer(_phrases("message", most_words)).alias("theme"))
+        wordings.select("necessity", "count", F.explode("phrases").alias("theme"))
         .groupBy("theme", "necessity")
-        .agg(F.count("*").alias("filed"))
+        .agg(F.sum("count").alias("filed"))
     )
     theme = Window.partitionBy("theme")
     most_filed_first = theme.orderBy(F.desc("filed"), F.asc_nulls_last("necessity"))
     recurring = filed.withColumn("requests", F.sum("filed").over(theme)).where(F.col("requests") >= least_requests)
     counted = materialize(recurring.withColumn("rank", F.row_number().over(most_filed_first)), "phrases")
-    is_phrase = F.col("theme") != _EVERY_MESSAGE
-    overall = counted.where(~is_phrase).select(
+    overall = counted.where(F.col("theme") == _EVERY_MESSAGE).select(
         "necessity", F.col("filed").alias("all_filed"), F.col("requests").alias("all_requests")
     )
-    themes = _standing_alone(counted.where(is_phrase & (F.col("rank") == 1)), most_words, mostly)
-
     necessity_share = F.col("filed") / F.col("requests")
     lift = necessity_share * F.col("all_requests") / F.col("all_filed")
-    return join_on(themes, overall, ["necessity"]).select(
+    return join_on(_standing_alone(counted.where("rank = 1"), most_words, mostly), overall, ["necessity"]).select(
         "theme",
-        F.when((necessity_share > 0.5) & (lift >= 1.5), "specific_need").otherwise("cross_cutting").alias("kind"),
         "requests",
         (F.col("requests") / F.col("all_requests")).alias("share"),
         "necessity",
         necessity_share.alias("necessity_share"),
         lift.alias("lift"),
+        ((necessity_share > 0.5) & (lift >= 1.5)).alias("listed"),
+    )
+
+
+def _beside_listed(wordings: DataFrame, themes: DataFrame) -> DataFrame:
+    """``(theme, beside)``: in how many of its messages a listed need is named, be it the theme itself."""
+    said = wordings.select("wording", "count", F.explode("phrases").alias("theme"))
+    named = look_up(said, themes.select("theme", "listed"), ["theme"], hot=hot_among(themes, ["theme"], "requests"))
+    return (
+        named.groupBy("wording", "count")
+        .agg(F.bool_or("listed").alias("listed"), F.collect_list("theme").alias("themes"))
+        .select("count", "listed", F.explode("themes").alias("theme"))
+        .groupBy("theme")
+        .agg(sum_if(F.col("listed"), "count").alias("beside"))
     )
+
+
+def find_themes(requests: DataFrame, least_requests: int = 5, most_words: int = 4, mostly: float = 0.7) -> DataFrame:
+    """One row per theme in the requests' whole messages.
+
+    ``requests`` counts the messages that mention it and ``share`` is their part of all messages.
+    ``necessity`` is the choice that most of them were filed under, ``necessity_share`` how many, and ``lift``
+    how many times more often than messages at large. ``displacement`` is 1 if its messages never name a listed
+    need, and 0 if they do so as often as all messages. ``kind`` is ``listed_need``, ``unlisted_need`` or ``filler``.
+    A vague wish, such as for "anything at all", also takes the place of a listed need and counts as unlisted.
+    """
+    distinct = requests.where(is_filled("message")).groupBy("message", "necessity").count()
+    wording, phrases = F.xxhash64("message", "necessity").alias("wording"), _phrases("message", most_words)
+    wordings = materialize(distinct.select(wording, "necessity", "count", phrases.alias("phrases")), "wordings")
+    themes = materialize(_counted_themes(wordings, least_requests, most_words, mostly), "themes")
+    themes = materialize(themes.join(_beside_listed(wordings, themes), "theme"), "themes")
+
+    is_all, rate = F.col("theme") == _EVERY_MESSAGE, F.col("beside") / F.col("requests")
+    usual = themes.agg(F.max(F.when(is_all, rate))).first()[0] or 0.0
+    displacement = 1 - F.try_divide(rate, F.lit(usual))
+    beyond_chance = usual - rate > _STANDARD_ERRORS * F.sqrt(usual * (1 - usual) / F.col("requests"))
+    kind = F.when(F.col("listed"), "listed_need").when((displacement >= 0.4) & beyond_chance, "unlisted_need")
+    return themes.where(~is_all).select(
+        "theme",
+        kind.otherwise("filler").alias("kind"),
+        *("requests", "share", "necessity", "necessity_share", "lift"),
+        displacement.alias("displacement"),
+    )
+
+
+def emerging_themes(recent: DataFrame, earlier: DataFrame, least_growth: float = 2, most_words: int = 4) -> DataFrame:
+    """The themes of ``recent`` requests whose share is at least ``least_growth`` times that in ``earlier`` ones.
+
+    Filler and vague wishes are as common in any month, so what remains are the needs that are new or rising.
+    ``growth`` takes one more earlier mention for granted, so that a theme unheard of before has a finite figure.
+    """
+    before = earlier.where(is_filled("message"))
+    mentions = before.select(F.explode(_phrases("message", most_words)).alias("theme")).groupBy("theme").count()
+    compared = find_themes(recent, most_words=most_words).join(mentions, "theme", "left").fillna(0, "count")
+    growth = F.col("share") * (before.count() + 1) / (F.col("count") + 1)
+    columns = ("theme", "kind", "requests", F.col("count").alias("earlier_requests"), growth.alias("growth"))
+    return compared.select(*columns).where(F.col("growth") >= least_growth)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidmatch.functions.text import is_filled
 from aidmatch.models import demand, depots, expiry, necessity, themes
 from aidmatch.models.holdout import Holdout
 from aidmatch.operators.calls import as_records
@@ -28,13 +27,8 @@ def suggest_necessity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The necessity that each recent caller's words suggest, beside the one filed; none without history."""
     calls, model = DataFolder(spark, data_dir)["feed_requests"], scratch_path(spark, "necessity-model")
     holdout = Holdout.last_days_of(calls)
-    examples = necessity.training_calls(calls, holdout)
-    recent = calls.where((F.col("created_ts") >= holdout.start) & is_filled("message"))
-    if examples.isEmpty():
-        scored = recent.withColumns({"suggested": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
-    else:
-        necessity.train(examples, model)
-        scored = necessity.suggest(recent, model)
+    necessity.train(necessity.training_calls(calls, holdout), model)
+    scored = necessity.suggest(calls.where(F.col("created_ts") >= holdout.start), model)
     return scored.select("request_id", "necessity", "suggested", "confidence")
 
 
@@ -53,3 +47,9 @@ def depot_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmet_message_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring themes in the free text of expired requests, to see needs that the fixed choices miss."""
     return themes.find_themes(DataFolder(spark, data_dir)["unmatched_history"].where(is_request()))
+
+
+def emerging_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the expired requests of the later weeks ask for far more often than the earlier ones did."""
+    data = DataFolder(spark, data_dir)
+    return themes.emerging_themes(*(data[table].where(is_request()) for table in ("unmatched_later", "unmatched_history")))

@@ -18,7 +18,11 @@ INPUT_TABLES = {
     "cities": schemas.CITIES,
     "need_labels": schemas.NEED_LABELS,
 }
-RESULT_TABLES = {"matched_history": schemas.MATCHED, "unmatched_history": schemas.UNMATCHED}
+RESULT_TABLES = {
+    "matched_history": schemas.MATCHED,
+    "unmatched_history": schemas.UNMATCHED,
+    "unmatched_later": schemas.UNMATCHED,
+}
 TABLES = INPUT_TABLES | RESULT_TABLES
 
 
@@ -36,9 +40,9 @@ class DataFolder:
         read = read_result if table in RESULT_TABLES else read_table
         return read(self.spark, self.path(table), TABLES[table])
 
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         stream = stream_result if table in RESULT_TABLES else stream_table
-        return stream(self.spark, self.path(table), TABLES[table])
+        return stream(self.spark, self.path(table), TABLES[table], files_per_batch)
 
     @property
     def topics(self) -> Topics:

@@ -2,13 +2,16 @@
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import cycle, product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from aidmatch.models import depots, themes
+from aidmatch.models import depots, necessity, themes
 from aidmatch.plans import models
 from aidmatch.schemas import OFFER, REQUEST, UNMATCHED
 from tests import by_hand
@@ -95,6 +98,13 @@ def test_suggestions_from_hardly_any_history(spark, tmp_path, history, answer):
     )
 
 
+def test_every_word_counts_however_many_words_and_necessities_there_are(spark, tmp_path):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    calls = spark.range(300_000).select(word.alias("message"), (F.col("id") % 5_000).cast("string").alias("necessity"))
+    necessity.train(calls, f"{tmp_path}/model")
+    assert necessity.suggest(calls, f"{tmp_path}/model").where("suggested = necessity").count() == 300_000
+
+
 def test_forecast_beats_repeating_last_week(spark, sample_dir):
     counts = Counter((call["city"], call["created_ts"].date()) for call in read_rows(sample_dir, "feed_requests"))
     found = models.forecast_demand(spark, sample_dir).collect()
@@ -151,27 +161,45 @@ def test_themes_of_the_sample_are_counted_over_whole_messages(spark, sample_dir)
     expired = read_rows(sample_dir, "unmatched_history")
     texts = [row["message"].lower() for row in expired if row["type"] == REQUEST and row["message"]]
     found = models.unmet_message_themes(spark, sample_dir).collect()
-    assert {row.kind for row in found} == {"specific_need", "cross_cutting"}
+    assert {row.kind for row in found} == {"listed_need", "unlisted_need", "filler"}
     for row in found:
         mention = re.compile(rf"\b{re.escape(row.theme)}\b")
         assert row.requests == sum(bool(mention.search(text)) for text in texts if row.theme in text)
         assert row.share == pytest.approx(row.requests / len(texts))
 
 
-def test_themes_are_the_planted_phrases(spark):
-    # Made-up messages: any opening, then a thing that belongs to one necessity, then at times a remark.
-    things = {"pan de molde": "comida", "leche sin lactosa": "comida", "botas altas": "botas", "insulina": "medicinas"}
-    openings, remarks = (
-        ("Pedimos", "URGENTE:", "Buscamos", "Falta"), ("", ". Silla de ruedas rota.", "!" + " ..." * 9000 + " Gracias")
-    )
-    rows = [
-        {"message": f"{opening} {thing}{remark}", "necessity": necessity}
-        for opening in openings
-        for thing, necessity in things.items()
-        for remark in remarks
+# Made-up messages: any opening, then a thing, then an address and at times a greeting.
+THINGS = {"pan de molde": "comida", "leche sin lactosa": "comida", "botas altas": "botas", "insulina": "medicinas"}
+OPENINGS = ("Pedimos", "URGENTE:", "Buscamos", "Falta")
+ADDRESSES = ("en la plaza del pozo", "tras el molino viejo", "en la ronda baja")
+
+
+def asking_for(thing: str, necessities: Sequence[str]) -> list[dict]:
+    parts = product(OPENINGS, ADDRESSES, ("", ". Mil gracias.", "!" + " ..." * 9000 + " Ánimo"))
+    return [
+        {"message": f"{opening} {thing} {address}{greeting}", "necessity": filed}
+        for (opening, address, greeting), filed in zip(parts, cycle(necessities))
     ]
+
+
+def usual_requests() -> list[dict]:
+    listed = [row for thing, filed in THINGS.items() for row in asking_for(thing, [filed])]
+    return listed + asking_for("cualquier apoyo", list(THINGS.values()))
+
+
+def test_an_unlisted_need_is_reported_apart_from_greetings_and_addresses(spark):
+    rows = usual_requests() + asking_for("una silla de ruedas", list(THINGS.values()))
     rows += [{"message": text} for text in (None, "", "?", "de la", "una sola vez")]
     found = {row.theme: row for row in themes.find_themes(frame(spark, rows, UNMATCHED)).collect()}
-    assert found.keys() == {*things, "pedimos", "urgente", "buscamos", "falta", "silla de ruedas rota", "gracias"}
-    assert {theme: row.necessity for theme, row in found.items() if row.kind == "specific_need"} == things
-    assert (found["gracias"].requests, found["gracias"].share) == (16, pytest.approx(16 / 51))
+    kinds = by_hand.grouped(found, lambda theme: found[theme].kind)
+    assert {theme: found[theme].necessity for theme in kinds["listed_need"]} == THINGS
+    assert set(kinds["unlisted_need"]) == {"silla de ruedas", "cualquier apoyo"}
+    greetings = {"pedimos", "urgente", "buscamos", "falta", "mil gracias", "ánimo"}
+    assert set(kinds["filler"]) == greetings | {"plaza del pozo", "molino viejo", "ronda baja"}
+    assert (found["ánimo"].requests, found["ánimo"].share) == (72, pytest.approx(72 / 219))
+
+
+def test_only_the_new_need_is_emerging(spark):
+    recent = frame(spark, usual_requests() + asking_for("un generador", list(THINGS.values())), UNMATCHED)
+    found = themes.emerging_themes(recent, frame(spark, usual_requests(), UNMATCHED)).collect()
+    assert found == [("generador", "unlisted_need", 36, 0, pytest.approx(36 / 216 * 181))]
