@@ -3,12 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aidmatch import schemas
-from aidmatch.jobs import archive, publishing
+from aidmatch.functions.clock import MINUTE
+from aidmatch.jobs import archive
 from aidmatch.jobs.directory import contact_directory, update_directory
 from aidmatch.jobs.replay import replay
 from aidmatch.operators.matching import STANDARD, RetryPolicy
@@ -19,8 +22,10 @@ from aidmatch.sources.scratch import release_scratch
 from aidmatch.sources.tables import read_matched, read_table, read_unmatched, stream_result, stream_table
 from aidmatch.sources.topics import Topics
 from aidmatch.streaming import boards
-from aidmatch.streaming.intake import start_form_intake, start_redelivery_filter
+from aidmatch.streaming.clocks import keep_time
+from aidmatch.streaming.intake import start_call_intake, start_form_intake, start_recovery, start_redelivery_filter
 from aidmatch.streaming.matcher import MatcherOutputs, start_matcher_on
+from aidmatch.streaming.minutes import start_minute_report
 from aidmatch.streaming.monitors import MONITORS
 from aidmatch.streaming.runtime import StreamSettings, append_to, send_heartbeat, wait_for
 
@@ -39,7 +44,9 @@ _PATHS = {
     "request-calls": "the log of calls for help",
     "offer-calls": "the log of offers",
     "data": "a folder with one <name>.parquet per table",
+    "table": "the table's folder",
 }
+_KEYED_TABLES = {"phones": boards.phone_board, "centres": boards.alert_centres, "directory": contact_directory}
 
 
 def _topics(options: Options) -> Topics:
@@ -54,19 +61,24 @@ def _stream_settings(options: Options, lateness_seconds: int = 0) -> StreamSetti
     return StreamSettings(options.checkpoint, lateness_seconds, None if options.once else options.trigger_seconds)
 
 
+def _clock_settings(options: Options) -> StreamSettings:
+    return replace(_stream_settings(options, options.lateness_seconds), idle_seconds=options.idle_seconds)
+
+
 def _show(rows: DataFrame, options: Options) -> None:
     rows.show(options.rows, truncate=60)
 
 
 def _match(spark: SparkSession, options: Options) -> None:
     """Match the live topics and append to the result tables."""
-    outputs = MatcherOutputs.under(options.results, options.retries)
-    settings = _stream_settings(options, options.lateness_seconds)
-    wait_for(start_matcher_on(spark, _topics(options), outputs, settings, _policy(options), options.files_per_batch))
+    topics, outputs = _topics(options), MatcherOutputs.under(options.results, options.retries, options.logs)
+    settings, policy = _clock_settings(options), _policy(options)
+    query = start_matcher_on(spark, topics, outputs, settings, policy, options.files_per_batch, options.by_arrival)
+    keep_time(spark, query, settings, policy.window_seconds * policy.max_attempts)
 
 
 def _heartbeat(spark: SparkSession, options: Options) -> None:
-    """Tell a streaming job that its topics are complete up to an instant, so that quiet ones close."""
+    """Tell a streaming job that its topics are complete up to an instant, so that its windows close."""
     until = options.until or datetime.now(UTC)
     send_heartbeat(spark, StreamSettings(options.checkpoint), until if until.tzinfo else until.replace(tzinfo=UTC))
 
@@ -86,11 +98,27 @@ def _form(spark: SparkSession, options: Options) -> None:
 
 
 def _calls(spark: SparkSession, options: Options) -> None:
-    """Publish the call desks' logs to the topics."""
-    requests = read_table(spark, options.request_calls, schemas.REQUEST_CALLS)
-    offers = read_table(spark, options.offer_calls, schemas.OFFER_CALLS)
-    publishing.publish_request_calls(requests, read_table(spark, options.cities, schemas.CITIES), options.requests)
-    publishing.publish_offer_calls(offers, options.offers)
+    """Follow the call desks' logs and publish each call to the topics, once."""
+    requests = stream_table(spark, options.request_calls, schemas.REQUEST_CALLS, options.files_per_batch)
+    offers = stream_table(spark, options.offer_calls, schemas.OFFER_CALLS, options.files_per_batch)
+    cities = read_table(spark, options.cities, schemas.CITIES)
+    wait_for(start_call_intake(requests, offers, cities, _topics(options), _stream_settings(options)))
+
+
+def _recover(spark: SparkSession, options: Options) -> None:
+    """Repair the quarantined messages that were only badly packed, and publish them to the topics."""
+    table = MatcherOutputs.under(options.results).quarantine
+    quarantined = stream_result(spark, table, schemas.QUARANTINE, options.files_per_batch)
+    if options.output.rstrip("/") == options.results.rstrip("/"):
+        raise ValueError("the output must be another folder than the results, or the job would read its own rows")
+    wait_for(start_recovery(quarantined, _topics(options), options.output, _stream_settings(options)))
+
+
+def _minutes(spark: SparkSession, options: Options) -> None:
+    """Report each topic's usable, invalid and late deliveries per minute."""
+    topics, settings = _topics(options), _clock_settings(options)
+    streams, holds_later = topics.stream(spark, options.files_per_batch), partial(topics.holds_later, spark)
+    keep_time(spark, start_minute_report(streams, options.output, settings, holds_later), settings, MINUTE)
 
 
 def _dedupe(spark: SparkSession, options: Options) -> None:
@@ -116,6 +144,13 @@ def _boards(spark: SparkSession, options: Options) -> None:
     wait_for([phones, centres])
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Fold a board's or the directory's changes into a new base, and print the folders that this replaces."""
+    table = _KEYED_TABLES[options.kind](spark, options.table)
+    table.compact()
+    print(*table.obsolete_folders(), sep="\n")
+
+
 def _archive(spark: SparkSession, options: Options) -> None:
     """Store the unmatched table by day, or reload one day of it."""
     unmatched = read_table(spark, MatcherOutputs.under(options.results).unmatched, schemas.UNMATCHED)
@@ -148,11 +183,13 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    streaming, lateness, policy, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    streaming, lateness, idling, policy, showing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     streaming.add_argument("--once", action="store_true", help="work off what has arrived, then stop")
     streaming.add_argument("--trigger-seconds", type=int, default=10, help="time between micro-batches")
     streaming.add_argument("--files-per-batch", type=int, help="most input files per source and micro-batch")
     lateness.add_argument("--lateness-seconds", type=int, default=0, help="how long a window stays open after its end")
+    idle = StreamSettings.idle_seconds
+    idling.add_argument("--idle-seconds", type=int, default=idle, help="how long to wait for a quiet topic")
     policy.add_argument("--window-seconds", type=int, default=STANDARD.window_seconds)
     policy.add_argument("--max-attempts", type=int, default=STANDARD.max_attempts)
     showing.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -168,18 +205,23 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
         return added
 
-    match = command("match", _match, "requests offers results checkpoint", streaming, lateness, policy)
+    match = command("match", _match, "requests offers results checkpoint", streaming, lateness, idling, policy)
     match.add_argument("--retries", action="store_true", help="also publish every retry")
+    match.add_argument("--logs", action="store_true", help="also log every outcome by message id")
+    match.add_argument("--by-arrival", action="store_true", help="let the first delivery past a window close it")
     heartbeat = command("heartbeat", _heartbeat, "checkpoint")
     heartbeat.add_argument("--until", type=datetime.fromisoformat, help="UTC unless it has an offset; default now")
     command("replay", _replay, "requests offers output", policy)
     command("form", _form, "registrations cities need-labels requests offers rejected checkpoint", streaming)
-    command("calls", _calls, "request-calls offer-calls cities requests offers")
+    command("calls", _calls, "request-calls offer-calls cities requests offers checkpoint", streaming)
+    command("recover", _recover, "results requests offers output checkpoint", streaming)
+    command("minutes", _minutes, "requests offers output checkpoint", streaming, lateness, idling)
     dedupe = command("dedupe", _dedupe, "requests offers output checkpoint", streaming)
     dedupe.add_argument("--memory-seconds", type=int, help="how long a message is remembered; default for good")
     monitor = command("monitor", _monitor, "requests offers output checkpoint", streaming, lateness)
     monitor.add_argument("name", choices=MONITORS)
     command("boards", _boards, "results output checkpoint", streaming)
+    command("compact", _compact, "table").add_argument("kind", choices=_KEYED_TABLES)
     command("archive", _archive, "results output").add_argument("--day", type=date.fromisoformat)
     directory = command("directory", _directory, "registrations output")
     directory.add_argument("--through", type=date.fromisoformat, required=True, help="the last complete UTC day")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aidmatch.functions.phones import national_number
 from aidmatch.operators.registrations import ROLES
-from aidmatch.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from aidmatch.sources.keyed import KeyedTable
 
 _SCHEMA = (
     "user_type STRING, number STRING, registration_id BIGINT, name STRING, city STRING, disponibility STRING, "
@@ -33,9 +33,9 @@ def _midnight_after(day: date) -> datetime:
     return datetime.combine(day + timedelta(days=1), time(), UTC)
 
 
-def contact_directory(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def contact_directory(spark: SparkSession, path: str) -> KeyedTable:
     """The directory stored at ``path``."""
-    return KeyedTable(spark, path, _SCHEMA, ["user_type", "number"], _combine, buckets)
+    return KeyedTable(spark, path, _SCHEMA, ["user_type", "number"], _combine)
 
 
 def update_directory(directory: KeyedTable, registrations: DataFrame, through: date) -> None:

@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over a data folder's tables until every window has closed."""
+"""The streaming jobs, each run over a data folder's tables until every window has closed.
+
+The tables are read a bounded number of files at a time, which the session setting ``aidmatch.filesPerBatch``
+changes. Stored rows are in no order of time, so windows are held open until the input has ended.
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import date
@@ -8,45 +12,48 @@ from pyspark.sql import functions as F
 
 from aidmatch.operators import messages
 from aidmatch.operators.frames import stack
-from aidmatch.schemas import MATCH_KEY, REQUEST
+from aidmatch.plans.inputs import payloads
+from aidmatch.schemas import MATCH_KEY, QUARANTINE, REQUEST
 from aidmatch.sources.folder import DataFolder
 from aidmatch.sources.scratch import scratch_path
-from aidmatch.sources.tables import read_matched, read_table, read_unmatched
+from aidmatch.sources.tables import append_result, read_matched, read_table, read_unmatched, stream_table
 from aidmatch.sources.topics import Topics, tag_side
 from aidmatch.streaming import boards, intake, matcher, monitors
-from aidmatch.streaming.runtime import END_OF_TIME, StreamSettings, append_to, send_heartbeat, wait_for
+from aidmatch.streaming.minutes import start_minute_report
+from aidmatch.streaming.runtime import HOLD_OPEN, StreamSettings, append_to, run_to_end, wait_for
+
+
+def _files_per_batch(spark: SparkSession) -> int:
+    return int(spark.conf.get("aidmatch.filesPerBatch", "1000"))
 
 
 def _new_run(spark: SparkSession) -> tuple[str, StreamSettings]:
-    """An output folder and settings for a job that works off the input, however old, and stops."""
+    """An output folder and settings for a job that works off the input, however old and unordered, and stops."""
     folder = scratch_path(spark, "stream")
-    return f"{folder}/output", StreamSettings(f"{folder}/checkpoint", earliest_day=date.min)
+    return f"{folder}/output", StreamSettings(f"{folder}/checkpoint", HOLD_OPEN, None, date.min, idle_seconds=None)
 
 
-def _closing_run(spark: SparkSession) -> tuple[str, StreamSettings]:
-    """Like ``_new_run``, with the promise that no further input will come."""
-    output, settings = _new_run(spark)
-    send_heartbeat(spark, settings, END_OF_TIME)
-    return output, settings
+def _topic_streams(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return DataFolder(spark, data_dir).topics.stream(spark, _files_per_batch(spark))
 
 
-def _topic_streams(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return DataFolder(spark, data_dir).topics.stream(spark)
+def _table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return DataFolder(spark, data_dir).stream(table, _files_per_batch(spark))
 
 
 def _run_matcher(spark: SparkSession, data_dir: str, with_retries: bool = False) -> matcher.MatcherOutputs:
-    output, settings = _closing_run(spark)
+    topics, (output, settings) = _topic_streams(spark, data_dir), _new_run(spark)
     outputs = matcher.MatcherOutputs.under(output, with_retries)
-    wait_for(matcher.start_matcher_on(spark, DataFolder(spark, data_dir).topics, outputs, settings))
+    run_to_end(spark, lambda: matcher.start_matcher(topics, outputs, settings), settings)
     return outputs
 
 
 def _run_monitor(
     spark: SparkSession, monitor: Callable[..., DataFrame], source: DataFrame | Mapping[str, DataFrame]
 ) -> DataFrame:
-    output, settings = _closing_run(spark)
+    output, settings = _new_run(spark)
     rows = monitor(source, settings)
-    wait_for(append_to(rows, output, settings))
+    run_to_end(spark, lambda: append_to(rows, output, settings), settings)
     return read_table(spark, output, rows.schema)
 
 
@@ -75,20 +82,34 @@ def retry_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match both streams for one attempt, giving pairs and partnerless records as one tagged table."""
-    output, settings = _closing_run(spark)
-    wait_for(matcher.start_single_attempt(_topic_streams(spark, data_dir), output, settings))
+    topics, (output, settings) = _topic_streams(spark, data_dir), _new_run(spark)
+    run_to_end(spark, lambda: matcher.start_single_attempt(topics, output, settings), settings)
     return spark.read.parquet(f"{output}/outcomes")
 
 
 def emit_on_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report once per topic and minute how many deliveries were usable, invalid or received too late."""
-    output, settings = _closing_run(spark)
-    wait_for(
-        monitors.start_minute_report(_topic_streams(spark, data_dir), f"{output}/report", f"{output}/late", settings)
-    )
+    topics, (output, settings) = _topic_streams(spark, data_dir), _new_run(spark)
+    run_to_end(spark, lambda: start_minute_report(topics, output, settings), settings)
     return spark.read.parquet(f"{output}/report")
 
 
+def recover_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the invalid messages, publish again those that were only badly packed, and tell which."""
+    stored, (output, settings) = scratch_path(spark, "quarantine"), _new_run(spark)
+    append_result(messages.invalid_deliveries(messages.decode(payloads(spark, data_dir), ())), stored, QUARANTINE)
+    quarantined = stream_table(spark, stored, QUARANTINE, _files_per_batch(spark))
+    wait_for(intake.start_recovery(quarantined, Topics.under(f"{output}/topics"), output, settings))
+
+    details, as_sent = ("name", "phone", "message"), ("type", "message_id", "publish_ts")
+    repaired = spark.read.parquet(f"{output}/recovered").selectExpr(*as_sent, "reason AS fault", "repaired AS value")
+    recovered = messages.decode(repaired, details).withColumns({"reason": F.col("fault"), "recovered": F.lit(True)})
+    hopeless = read_table(spark, f"{output}/quarantine", QUARANTINE).withColumn("recovered", F.lit(False))
+    return stack(recovered, hopeless).select(
+        *as_sent, "reason", "recovered", *details, "necessity", "city", "disponibility", "processed"
+    )
+
+
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy both topics without the broker's repeated deliveries, and list the messages of the clean topics."""
     output, settings = _new_run(spark)
@@ -104,7 +125,7 @@ def stream_demand_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alarm for each ten minutes in which a city's requests jump above their level of the hour before."""
-    requests = tag_side(DataFolder(spark, data_dir).stream("request_messages"), REQUEST)
+    requests = tag_side(_table_stream(spark, data_dir, "request_messages"), REQUEST)
     return _run_monitor(spark, monitors.surge_alerts, requests)
 
 
@@ -116,16 +137,15 @@ def stream_caller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alert_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the unmatched table and return each city's stored alert count, map centre and bounding box."""
     output, settings = _new_run(spark)
-    wait_for(boards.start_alert_centres(DataFolder(spark, data_dir).stream("unmatched_history"), output, settings))
+    wait_for(boards.start_alert_centres(_table_stream(spark, data_dir, "unmatched_history"), output, settings))
     return boards.alert_centres(spark, output).read()
 
 
 def stream_phone_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow both result tables and return the stored lookup table with one row per phone."""
-    data, (output, settings) = DataFolder(spark, data_dir), _new_run(spark)
-    wait_for(
-        boards.start_phone_board(data.stream("matched_history"), data.stream("unmatched_history"), output, settings)
-    )
+    output, settings = _new_run(spark)
+    results = (_table_stream(spark, data_dir, table) for table in ("matched_history", "unmatched_history"))
+    wait_for(boards.start_phone_board(*results, output, settings))
     return boards.phone_board(spark, output).read()
 
 

@@ -36,6 +36,9 @@ ENVELOPE = _schema(
     value=BinaryType(),
 )
 
+# A delivery that the matcher cannot use, with its side and the reason.
+QUARANTINE = StructType([StructField("type", _TEXT), *ENVELOPE, StructField("reason", _TEXT)])
+
 MATCHED = _schema(
     MATCH_KEY,
     city=_TEXT,

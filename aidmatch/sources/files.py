@@ -1,11 +1,14 @@
 """Folder operations on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
 from collections.abc import Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 32
+
 
 class Files:
     """The few Hadoop file system calls that the DataFrame API lacks."""
@@ -45,10 +48,13 @@ class Files:
             raise OSError(f"cannot move {source} to {target}")
 
     def move_rows(self, source: str, table: str) -> None:
-        """Move data files into a table. Their names are unique, and a move that broke off can be repeated."""
-        for name in self.names(source):
-            if name.startswith("part-"):
-                self.move(f"{source}/{name}", f"{table}/{name}")
+        """Move data files into a table. Their names are unique, and a move that broke off can be repeated.
+
+        The files go side by side, since on an object store each move is a copy.
+        """
+        names = [name for name in self.names(source) if name.startswith("part-")]
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(lambda name: self.move(f"{source}/{name}", f"{table}/{name}"), names))
 
     def read_text(self, location: str) -> str:
         system, path = self._open(location)

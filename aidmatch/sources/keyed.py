@@ -1,116 +1,84 @@
 """A stored table with one row per key, kept current by merging changes into it."""
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aidmatch.sources.files import workspace
-from aidmatch.sources.scratch import store
 from aidmatch.sources.tables import empty_table
 from aidmatch.sources.versions import Version, Versions
 
-DEFAULT_BUCKETS = 8
-
-
-@dataclass(frozen=True)
-class _Layout:
-    """A version's notes. ``homes`` names, per bucket, the version that last wrote it; null while it is empty."""
-
-    homes: list[str | None]
-    progress: dict = field(default_factory=dict)
-
-    def bucket_of(self, *key: Column | str) -> Column:
-        return F.pmod(F.xxhash64(*key), len(self.homes))
-
 
 class KeyedTable:
-    """Rows are hashed by ``key`` into buckets. A merge rewrites the buckets it touches, as a new version.
+    """A merge appends one row per changed key, and a reader folds them into the last compacted base.
 
-    ``combine`` gives the aggregates that turn a key's stored row and its changes into the new row. The
-    number of ``buckets`` is fixed by the first merge; choose it so that a bucket is quick to search.
+    ``combine`` gives the aggregates that fold any of a key's rows into one; the order of folding must not matter.
+    ``compact`` writes a new base and may run beside the job that merges, since the two share no folder.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        combine: Callable[[], Sequence[Column]],
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: Callable[[], Sequence[Column]]
     ):
         self._spark = spark
-        self._versions = Versions(spark, path)
+        self._changes, self._bases = Versions(spark, f"{path}/changes"), Versions(spark, f"{path}/bases")
         self._schema = StructType.fromDDL(schema)
         self._key = tuple(key)
         self._combine = combine
-        self._buckets = buckets
 
-    def _layout(self, version: Version | None) -> _Layout:
-        return _Layout(**version.notes) if version else _Layout([None] * self._buckets)
+    def _parts(self) -> tuple[list[Version], list[Version]]:
+        """The current base, if there is one, and the merges since, newest first."""
+        base = self._bases.latest()
+        folded = base.notes["through"] if base else -1
+        since = takewhile(lambda merge: merge.number > folded, self._changes.newest_first())
+        return [base] if base else [], list(since)
 
-    def _folders(self, names: Iterable[str | None]) -> set[str]:
-        return {f"{self._versions.root}/{name}" for name in names if name}
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._key).agg(*self._combine())
 
-    def _read(self, layout: _Layout, buckets: Iterable[int]) -> DataFrame:
-        paths = [f"{self._versions.root}/{layout.homes[n]}/rows/bucket={n}" for n in buckets if layout.homes[n]]
+    def _read(self, base: list[Version], merges: list[Version]) -> DataFrame:
+        paths = [part.path("rows") for part in (*base, *merges)]
         if not paths:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return rows if len(paths) == 1 else self._fold(rows)
+
+    def _write(self, versions: Versions, rows: DataFrame, notes: dict) -> None:
+        draft = versions.draft(versions.latest())
+        rows.sortWithinPartitions(*self._key).write.parquet(draft.path("rows"))
+        versions.complete(draft, notes)
 
     def progress(self) -> dict:
         """What the last merge recorded about how far the table has come; empty before the first."""
-        return self._layout(self._versions.latest()).progress
+        latest = self._changes.latest()
+        return latest.notes if latest else {}
 
     def read(self) -> DataFrame:
         """The current rows."""
-        layout = self._layout(self._versions.latest())
-        return self._read(layout, range(len(layout.homes)))
+        return self._read(*self._parts())
 
     def lookup(self, *values: object) -> DataFrame:
-        """The row with these key values, if any. Only its bucket is read."""
-        layout = self._layout(self._versions.latest())
-        wanted = {
-            name: F.lit(value).cast(self._schema[name].dataType) for name, value in zip(self._key, values, strict=True)
-        }
-        bucket = self._spark.range(1, numPartitions=1).select(layout.bucket_of(*wanted.values())).first()[0]
-        rows = self._read(layout, [bucket])
-        for name, value in wanted.items():
-            rows = rows.where(F.col(name).eqNullSafe(value))
+        """The row with these key values, if any. Files are sorted by key, so the scan skips nearly all of them."""
+        rows = self.read()
+        for name, value in zip(self._key, values, strict=True):
+            rows = rows.where(F.col(name).eqNullSafe(F.lit(value).cast(self._schema[name].dataType)))
         return rows
 
     def merge(self, changes: DataFrame, progress: dict) -> None:
         """Update known keys and insert new ones. ``progress`` becomes visible together with the rows."""
-        current = self._versions.latest()
-        layout, draft = self._layout(current), self._versions.draft(current)
-        bucket = layout.bucket_of(*self._key)
-
-        with workspace(self._spark, draft.folder) as folder:
-            changes = store(changes.groupBy(*self._key).agg(*self._combine()), f"{folder}/changes")
-            touched = set(changes.agg(F.collect_set(bucket)).first()[0])
-            merged = (
-                self._read(layout, touched)
-                .unionByName(changes)
-                .withColumn("bucket", bucket)
-                .repartitionByRange("bucket", *self._key)
-                .groupBy("bucket", *self._key)
-                .agg(*self._combine())
-                .sortWithinPartitions("bucket", *self._key)
-            )
-            merged.write.partitionBy("bucket").parquet(draft.path("rows"))
-
-        homes = [draft.name if n in touched else home for n, home in enumerate(layout.homes)]
-        self._versions.complete(draft, asdict(_Layout(homes, progress)))
-        # The version just replaced stays whole for readers that are still at it.
-        self._versions.prune(keep=self._folders([draft.name, *homes, *layout.homes]))
+        self._write(self._changes, self._fold(changes), progress)
+
+    def compact(self) -> None:
+        """Fold all merges so far into a new base, so that readers have less to fold."""
+        base, merges = self._parts()
+        if merges:
+            rows = self._read(base, merges).repartitionByRange(*self._key)
+            self._write(self._bases, rows, {"through": merges[0].number})
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of older versions that hold no current row. They can go once nobody is reading them."""
-        current = self._versions.latest()
-        if current is None:
-            return []
-        older = (version.name for version in self._versions.newest_first() if version.number < current.number)
-        return sorted(self._folders(older) - self._folders(self._layout(current).homes))
+        """The folders that a compaction has replaced. They can go once nobody is reading them."""
+        base, *older_bases = list(self._bases.newest_first()) or [None]
+        # The last merge that was folded in stays, because it may hold the table's progress.
+        folded = [merge for merge in self._changes.newest_first() if base and merge.number < base.notes["through"]]
+        return sorted(version.folder for version in (*older_bases, *folded))

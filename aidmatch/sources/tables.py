@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aidmatch import schemas
-from aidmatch.sources.files import Files, workspace
+from aidmatch.sources.files import Files, OwnFolders
 
 _PARALLEL_WRITES = 8
+_STAGED = "_STAGED"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -96,11 +97,13 @@ def open_for_appends(spark: SparkSession, path: str) -> None:
     files.make_folder(path)
 
 
-def append_result(rows: DataFrame, path: str, schema: StructType) -> None:
+def append_result(rows: DataFrame, path: str, schema: StructType, once_as: str | None = None) -> None:
     """Create a result table if needed and append to it. A null in a required column fails the write.
 
-    The rows are written aside and then moved in, because Spark's own appends to one folder share a staging
-    folder and cannot run at the same time.
+    The rows are written aside, marked complete and then moved in, because Spark's own appends to one folder
+    share a staging folder and cannot run at the same time. An append that has a name, ``once_as``, keeps its
+    mark: repeating it only finishes a move that broke off. One without a name takes back the files it has
+    moved if it fails, so that it can be repeated whole.
     """
     spark = rows.sparkSession
     check_schema(spark, path, schema)
@@ -111,6 +114,30 @@ def append_result(rows: DataFrame, path: str, schema: StructType) -> None:
         else F.coalesce(field.name, F.raise_error(f"{field.name} is required")).alias(field.name)
         for field in schema
     ]
-    with workspace(spark, path) as folder:
+    files, own = Files(spark), OwnFolders(spark)
+
+    def stage(parent: str) -> str:
+        folder = own.make(parent, "_append")
         rows.select(columns).write.parquet(f"{folder}/rows")
-        Files(spark).move_rows(f"{folder}/rows", path)
+        files.write_text(f"{folder}/{_STAGED}", "")
+        return f"{folder}/rows"
+
+    if once_as:
+        attempts = f"{path}/_appends/{once_as}"
+        marked = [name for name in files.names(attempts) if files.exists(f"{attempts}/{name}/{_STAGED}")]
+        files.move_rows(f"{attempts}/{marked[0]}/rows" if marked else stage(attempts), path)
+    else:
+        try:
+            _move_all_or_none(files, stage(path), path)
+        finally:
+            own.remove_all()
+
+
+def _move_all_or_none(files: Files, source: str, table: str) -> None:
+    staged = set(files.names(source))
+    try:
+        files.move_rows(source, table)
+    except Exception:
+        for name in staged - set(files.names(source)):
+            files.move(f"{table}/{name}", f"{source}/{name}")
+        raise

@@ -1,6 +1,7 @@
 """The request and offer topics: folders of message envelopes that any number of producers append to."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from aidmatch.schemas import ENVELOPE, OFFER, REQUEST
 from aidmatch.sources.tables import append_result, read_table, stream_table
 
+_FIRST_SECOND = int(datetime.min.replace(tzinfo=UTC).timestamp())
+
 
 def require(**settings: object) -> None:
     """Raise ``ValueError`` naming every setting that is missing or blank."""
@@ -53,6 +56,11 @@ class Topics:
             for side, path in self.by_side.items()
         }
 
+    def holds_later(self, spark: SparkSession, side: str, second: int) -> bool:
+        """Whether a side's topic has a message published after that second. File statistics mostly tell."""
+        after = F.timestamp_seconds(F.lit(max(second + 1, _FIRST_SECOND)))
+        return not read_table(spark, self.by_side[side], ENVELOPE).where(F.col("publish_ts") >= after).isEmpty()
+
 
 def to_envelopes(messages: DataFrame, message_id: str, published: str) -> DataFrame:
     """Wrap rows that have a JSON ``value`` and a ``city`` for a topic, given their id and time columns."""
@@ -65,6 +73,6 @@ def to_envelopes(messages: DataFrame, message_id: str, published: str) -> DataFr
     )
 
 
-def publish(envelopes: DataFrame, topic: str) -> None:
-    """Append envelopes to a topic."""
-    append_result(envelopes, topic, ENVELOPE)
+def publish(envelopes: DataFrame, topic: str, once_as: str | None = None) -> None:
+    """Append envelopes to a topic. Under a name, ``once_as``, a repeat of the call adds nothing twice."""
+    append_result(envelopes, topic, ENVELOPE, once_as)

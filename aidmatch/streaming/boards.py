@@ -8,7 +8,7 @@ from aidmatch.functions.text import is_filled
 from aidmatch.operators.frames import as_rows, stack
 from aidmatch.reports.alerts import alerts_on_globe
 from aidmatch.reports.searches import status_of
-from aidmatch.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from aidmatch.sources.keyed import KeyedTable
 from aidmatch.streaming.runtime import StreamSettings
 from aidmatch.streaming.sinks import merge_each_batch
 
@@ -35,7 +35,7 @@ def alert_centres(spark: SparkSession, path: str) -> KeyedTable:
             F.max("east").alias("east"),
         ]
 
-    return KeyedTable(spark, path, _CENTRES, ["city"], combine, buckets=1)
+    return KeyedTable(spark, path, _CENTRES, ["city"], combine)
 
 
 def start_alert_centres(unmatched: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
@@ -49,7 +49,7 @@ def start_alert_centres(unmatched: DataFrame, path: str, settings: StreamSetting
     return merge_each_batch(each_alone, alert_centres(unmatched.sparkSession, path), settings)
 
 
-def phone_board(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def phone_board(spark: SparkSession, path: str) -> KeyedTable:
     """The stored table with each phone's pairs on either side, its expired records and its status."""
 
     def combine() -> list[Column]:
@@ -59,7 +59,7 @@ def phone_board(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS)
             status_of(pairs, F.sum("expired")).alias("status"),
         ]
 
-    return KeyedTable(spark, path, _PHONES, ["phone"], combine, buckets)
+    return KeyedTable(spark, path, _PHONES, ["phone"], combine)
 
 
 def phone_changes(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
@@ -71,9 +71,7 @@ def phone_changes(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     return stack(in_pairs, expired).where(is_filled("phone")).fillna(0, list(_PHONE_COUNTS))
 
 
-def start_phone_board(
-    matched: DataFrame, unmatched: DataFrame, path: str, settings: StreamSettings, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def start_phone_board(matched: DataFrame, unmatched: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
     """Keep ``phone_board`` at ``path`` current from streams of both result tables."""
-    board = phone_board(matched.sparkSession, path, buckets)
+    board = phone_board(matched.sparkSession, path)
     return merge_each_batch(phone_changes(matched, unmatched), board, settings)

@@ -1,4 +1,4 @@
-"""Streaming jobs in front of the matcher: the form's intake and the removal of repeated deliveries."""
+"""Streaming jobs in front of the matcher: the two producers, repairs, and the removal of repeated deliveries."""
 
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aidmatch.jobs.publishing import route_registrations
-from aidmatch.schemas import ENVELOPE
-from aidmatch.sources.topics import Topics, require
+from aidmatch.operators import calls
+from aidmatch.operators.frames import stack
+from aidmatch.operators.repair import repair
+from aidmatch.schemas import ENVELOPE, OFFER, REQUEST, SIDES
+from aidmatch.sources.topics import Topics, require, tag_side, to_envelopes
 from aidmatch.streaming.runtime import StreamSettings, append_to
-from aidmatch.streaming.sinks import append_each_batch
+from aidmatch.streaming.sinks import MicroBatch, append_each_batch
 
 
 def start_form_intake(
@@ -33,6 +36,40 @@ def start_form_intake(
     )
 
 
+def _by_side(envelopes: DataFrame) -> dict[str, DataFrame]:
+    return {side: envelopes.where(F.col("type") == side).select(ENVELOPE.names) for side in SIDES}
+
+
+def start_call_intake(
+    request_calls: DataFrame, offer_calls: DataFrame, cities: DataFrame, topics: Topics, settings: StreamSettings
+) -> StreamingQuery:
+    """Follow streams of both call logs and publish each entry exactly once, under its id and the time of the call."""
+    require(topics=topics)
+    requests = to_envelopes(calls.request_messages(request_calls, cities), "request_id", "created_ts")
+    offers = to_envelopes(calls.offer_messages(offer_calls), "offer_id", "created_ts")
+    envelopes = stack(tag_side(requests, REQUEST), tag_side(offers, OFFER))
+    return append_each_batch(envelopes, lambda batch: _by_side(batch.rows), topics.by_side, settings)
+
+
+def start_recovery(quarantined: DataFrame, topics: Topics, output: str, settings: StreamSettings) -> StreamingQuery:
+    """Follow a stream of the quarantine table and publish each message that ``repair`` mends, exactly once.
+
+    Messages keep their ids and times, so a replay puts them in their own minutes. The quarantine table is only
+    read. Each of its rows goes on to ``<output>/recovered``, with the ``repaired`` message beside the original,
+    or unchanged to ``<output>/quarantine``.
+    """
+    require(topics=topics, output=output)
+
+    def step(batch: MicroBatch) -> dict[str, DataFrame]:
+        tried = batch.keep(repair(batch.rows), "tried")
+        recovered, hopeless = tried.where(F.isnotnull("repaired")), tried.where(F.isnull("repaired")).drop("repaired")
+        published = _by_side(recovered.withColumn("value", F.col("repaired")))
+        return published | {"recovered": recovered, "quarantine": hopeless}
+
+    tables = topics.by_side | {name: f"{output}/{name}" for name in ("recovered", "quarantine")}
+    return append_each_batch(quarantined, step, tables, settings)
+
+
 def _thin_out(deliveries: DataFrame, identity: list[str]) -> DataFrame:
     """Drop the copies that lie close together, where they are.
 

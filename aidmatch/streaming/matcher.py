@@ -1,31 +1,36 @@
 """The live matcher: two topics in; pairs, expired records and retries out.
 
 Keyed stream state would put all waiting records of a hot key into one task and one state value. They are
-kept in a table instead. Each micro-batch adds its records to that table, settles them with the batch
-operators, hands out what happened in the windows that have closed, and leaves the rest for the next.
+kept in a table instead. Each micro-batch appends its records to that table. If it closes any window, it
+settles them with the batch operators, hands out what is final, and leaves the rest for the next.
 Live and replayed results therefore come from the same code, and neither depends on batch borders.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from aidmatch import schemas
+from aidmatch.functions.clock import period_of
 from aidmatch.operators import matching, messages, outcomes
 from aidmatch.operators.frames import stack
-from aidmatch.operators.matching import STANDARD, RetryPolicy
+from aidmatch.operators.matching import STANDARD, Keep, RetryPolicy
+from aidmatch.operators.skew import look_up
 from aidmatch.schemas import ENVELOPE, SIDES
 from aidmatch.sources.scratch import store
 from aidmatch.sources.tables import check_schema, read_table, spread
 from aidmatch.sources.topics import Topics, require, to_envelopes
 from aidmatch.sources.versions import Versions
+from aidmatch.streaming.clocks import ArrivalClock, Clock, HoldsLater, SlowerTopicClock, closing_times, first_open
 from aidmatch.streaming.runtime import HEARTBEAT, StreamSettings, heartbeats
 from aidmatch.streaming.sinks import MicroBatch, append_each_batch
 
-_NOTHING_CLOSED = -(2**62)
+_LOGS = ("outcomes", "closings")
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,8 @@ class MatcherOutputs:
 
     ``refused`` takes pairs with a null key field, ``quarantine`` invalid messages, and ``late`` messages
     whose window had closed. ``retries`` are optional topics for others to follow; the matcher retries by
-    itself and must not read them.
+    itself and must not read them. ``outcomes`` is an optional log of every pair and expiry by message id,
+    and ``closings`` one of the moments at which an ``ArrivalClock`` closed windows.
     """
 
     matched: str
@@ -43,20 +49,23 @@ class MatcherOutputs:
     quarantine: str
     late: str
     retries: Topics | None = None
+    outcomes: str | None = None
+    closings: str | None = None
 
     def __post_init__(self):
         require(**self.tables)
 
     @classmethod
-    def under(cls, folder: str, with_retries: bool = False) -> "MatcherOutputs":
+    def under(cls, folder: str, with_retries: bool = False, with_logs: bool = False) -> "MatcherOutputs":
         """All outputs in one folder, each under its own name."""
         require(folder=folder)
         paths = (f"{folder}/{name}" for name in ("matched", "unmatched", "refused", "quarantine", "late"))
-        return cls(*paths, Topics.under(f"{folder}/retries") if with_retries else None)
+        logs = (f"{folder}/{name}" for name in _LOGS if with_logs)
+        return cls(*paths, Topics.under(f"{folder}/retries") if with_retries else None, *logs)
 
     @property
     def tables(self) -> dict[str, str]:
-        named = {name: path for name, path in vars(self).items() if name != "retries"}
+        named = {name: path for name, path in vars(self).items() if name != "retries" and (path or name not in _LOGS)}
         return named | (self.retries.by_side if self.retries else {})
 
 
@@ -83,62 +92,55 @@ class _Matcher:
     """Reads the ``details`` of each message, lets ``decide`` settle the records, and writes what ``hand_out`` gives."""
 
     details: tuple[str, ...]
-    decide: Callable[[DataFrame, RetryPolicy], DataFrame]
+    decide: Callable[[DataFrame, RetryPolicy, Keep], DataFrame]
     hand_out: Callable[[_Advance], dict[str, DataFrame]]
-    settings: StreamSettings
+    clock: Clock
     policy: RetryPolicy
 
     def start(self, topics: Mapping[str, DataFrame], tables: Mapping[str, str]) -> StreamingQuery:
-        spark = _session_of(topics)
-        resumed = Versions(spark, self.settings.batches).latest()
+        spark, settings = _session_of(topics), self.clock.settings
+        resumed = Versions(spark, settings.batches).latest()
         if resumed and resumed.notes["policy"] != asdict(self.policy):
             raise ValueError(f"the checkpoint's windows were cut under another policy: {resumed.notes['policy']}")
-        rows = stack(*(topics[side] for side in SIDES), heartbeats(spark, self.settings))
-        return append_each_batch(rows, self._step, tables, self.settings)
+        rows = stack(*(topics[side] for side in SIDES), heartbeats(spark, settings))
+        return append_each_batch(rows, self._step, tables, settings)
 
-    def _sort_in(self, batch: MicroBatch, first_open: int) -> DataFrame:
-        """Decode a batch once. ``aside`` is null for a record to match, and says why for any other row."""
+    def _sort_in(self, rows: DataFrame) -> DataFrame:
+        """Decode a batch's rows. ``aside`` is null for a record to match, and says why for any other row."""
         aside = (
             F.when(F.col("type") == HEARTBEAT, HEARTBEAT)
             .when(F.isnotnull("reason"), "quarantine")
-            .when(self.policy.arrival() < first_open, "late")
+            .when(F.col("too_late"), "late")
         )
-        decoded = messages.decode(spread(batch.rows, "message_id"), self.details)
+        decoded = messages.decode(spread(rows, "message_id"), self.details)
         # Only what is set aside needs its original bytes.
-        marked = decoded.withColumn("aside", aside).withColumn("value", F.when(F.isnotnull("aside"), F.col("value")))
-        return store(marked, f"{batch.workspace}/decoded")
-
-    def _first_open_window(self, latest: Mapping[str, int]) -> int:
-        """From the latest second seen per topic and heartbeat, the first window that may still get records."""
-        complete_until = [latest[HEARTBEAT]] if HEARTBEAT in latest else []
-        if all(side in latest for side in SIDES):
-            complete_until.append(min(latest[side] for side in SIDES) - self.settings.lateness_seconds)
-        return max((second // self.policy.window_seconds for second in complete_until), default=_NOTHING_CLOSED)
+        return decoded.withColumn("aside", aside).withColumn("value", F.when(F.isnotnull("aside"), F.col("value")))
 
     def _step(self, batch: MicroBatch) -> dict[str, DataFrame]:
-        before = batch.previous.notes if batch.previous else {"first_open": _NOTHING_CLOSED, "latest": {}}
-        since, latest = before["first_open"], dict(before["latest"])
-        decoded = self._sort_in(batch, since)
-
-        kinds = decoded.groupBy("type", "aside").agg(F.max(F.unix_seconds("publish_ts")).alias("second")).collect()
-        for kind in kinds:
-            latest[kind.type] = max(kind.second, latest.get(kind.type, kind.second))
-        until = max(since, self._first_open_window(latest))
-        batch.notes.update(first_open=until, latest=latest, policy=asdict(self.policy))
-
+        rows, results = self.clock.mark_late(batch)
+        arrived = store(self._sort_in(rows), batch.own.path("arrived"))
+        since, until = first_open(batch), self.clock.advance(batch, arrived)
         set_aside = {
-            "quarantine": messages.invalid_deliveries(decoded.where(F.col("aside") == "quarantine")),
-            "late": decoded.where(F.col("aside") == "late").select("type", *ENVELOPE.names),
+            "quarantine": messages.invalid_deliveries(arrived.where(F.col("aside") == "quarantine")),
+            "late": arrived.where(F.col("aside") == "late").select("type", *ENVELOPE.names),
         }
-        results = {kind.aside: set_aside[kind.aside] for kind in kinds if kind.aside in set_aside}
+        results |= {name: set_aside[name] for name in set_aside.keys() & arrived.agg(F.collect_set("aside")).first()[0]}
 
-        records = messages.valid_records(decoded.where(F.isnull("aside")))
-        if batch.previous:
-            records = stack(records, read_table(records.sparkSession, batch.previous.path("waiting"), records.schema))
+        # The waiting records lie in one table of each retained batch.
+        parts = batch.before.get("retained", {}) | {batch.own.name: "arrived"}
+        batch.notes.update(policy=asdict(self.policy), retained=parts if until == since else {batch.own.name: "waiting"})
         if until == since:
-            return results | {"waiting": records}
-        advance = _Advance(store(self.decide(records, self.policy), f"{batch.workspace}/settled"), since, until)
-        return results | {"waiting": advance.waiting.select(records.columns)} | self.hand_out(advance)
+            return results
+        records = _records_in(arrived.sparkSession.read.schema(arrived.schema), self.clock.settings, parts)
+        advance = _Advance(batch.keep(self.decide(records, self.policy, batch.keep), "settled"), since, until)
+        unmarked = dict.fromkeys(("reason", "aside"), F.lit(None).cast("string"))
+        results["waiting"] = advance.waiting.select(records.columns).withColumns(unmarked)
+        return results | self.hand_out(advance)
+
+
+def _records_in(reader: DataFrameReader, settings: StreamSettings, parts: Mapping[str, str]) -> DataFrame:
+    rows = reader.parquet(*(f"{settings.batches}/{batch}/{table}" for batch, table in parts.items()))
+    return messages.valid_records(rows.where(F.isnull("aside")))
 
 
 def _session_of(topics: Mapping[str, DataFrame]) -> SparkSession:
@@ -147,12 +149,20 @@ def _session_of(topics: Mapping[str, DataFrame]) -> SparkSession:
 
 
 def start_matcher(
-    topics: Mapping[str, DataFrame], outputs: MatcherOutputs, settings: StreamSettings, policy: RetryPolicy = STANDARD
+    topics: Mapping[str, DataFrame],
+    outputs: MatcherOutputs,
+    settings: StreamSettings,
+    policy: RetryPolicy = STANDARD,
+    by_arrival: bool = False,
+    holds_later: HoldsLater | None = None,
 ) -> StreamingQuery:
     """Match one stream of tagged deliveries per side, with retries, and append the results to ``outputs``.
 
     Tables are created if absent and keep the rows they have. After a stop or a failure, the same call
     resumes with the waiting records and their attempts, and no row is lost or written twice.
+
+    Windows close by a ``SlowerTopicClock``, which waits for a topic with a backlog, or ``by_arrival`` as an
+    ``ArrivalClock`` has it. Neither is held up by a quiet topic.
     """
 
     def hand_out(advance: _Advance) -> dict[str, DataFrame]:
@@ -161,6 +171,8 @@ def start_matcher(
             "refused": outcomes.refused_rows(advance.final),
             "unmatched": outcomes.unmatched_rows(advance.final, policy),
         }
+        if outputs.outcomes:
+            results["outcomes"] = outcomes.outcome_log(advance.final, policy)
         if outputs.retries:
             retries = outcomes.retries(advance.settled, policy, advance.since, advance.until)
             results |= {
@@ -171,7 +183,9 @@ def start_matcher(
     spark = _session_of(topics)
     check_schema(spark, outputs.matched, schemas.MATCHED)
     check_schema(spark, outputs.unmatched, schemas.UNMATCHED)
-    return _Matcher(messages.DETAILS, matching.fates, hand_out, settings, policy).start(topics, outputs.tables)
+    seconds = policy.window_seconds
+    clock = ArrivalClock(settings, seconds) if by_arrival else SlowerTopicClock(settings, seconds, holds_later)
+    return _Matcher(messages.DETAILS, matching.fates, hand_out, clock, policy).start(topics, outputs.tables)
 
 
 def start_matcher_on(
@@ -181,6 +195,7 @@ def start_matcher_on(
     settings: StreamSettings,
     policy: RetryPolicy = STANDARD,
     files_per_batch: int | None = None,
+    by_arrival: bool = False,
 ) -> StreamingQuery:
     """``start_matcher`` on topic folders. No output may be one of them, or it would come back as arrivals."""
     require(topics=topics, outputs=outputs, settings=settings)
@@ -189,7 +204,10 @@ def start_matcher_on(
     )
     if looped:
         raise ValueError(f"the matcher would read its own output: {sorted(looped)}")
-    return start_matcher(topics.stream(spark, files_per_batch), outputs, settings, policy)
+    if by_arrival and files_per_batch:
+        raise ValueError("a limit on the files of each topic would take the two out of their order of arrival")
+    streams = topics.stream(spark, files_per_batch)
+    return start_matcher(streams, outputs, settings, policy, by_arrival, partial(topics.holds_later, spark))
 
 
 def start_single_attempt(
@@ -205,7 +223,8 @@ def start_single_attempt(
     def hand_out(advance: _Advance) -> dict[str, DataFrame]:
         return {"outcomes": outcomes.attempt_log(advance.final, policy)}
 
-    return _Matcher((), matching.first_attempt, hand_out, settings, policy).start(topics, tables)
+    clock = SlowerTopicClock(settings, policy.window_seconds)
+    return _Matcher((), matching.first_attempt, hand_out, clock, policy).start(topics, tables)
 
 
 def waiting_records(spark: SparkSession, settings: StreamSettings) -> DataFrame:
@@ -213,4 +232,18 @@ def waiting_records(spark: SparkSession, settings: StreamSettings) -> DataFrame:
     latest = Versions(spark, settings.batches).latest()
     if latest is None:
         raise ValueError(f"no matcher has completed a batch under {settings.checkpoint}")
-    return spark.read.parquet(latest.path("waiting"))
+    return _records_in(spark.read.option("mergeSchema", True), settings, latest.notes["retained"])
+
+
+def timed_outcomes(spark: SparkSession, outputs: MatcherOutputs, policy: RetryPolicy = STANDARD) -> DataFrame:
+    """The logs of a matcher that ran ``by_arrival``: each pair, expiry and late record, and when its window closed.
+
+    A late record stands in the window of its publish time. ``closed_ts`` is null where only a heartbeat closed it.
+    """
+    require(outcomes=outputs.outcomes, closings=outputs.closings)
+    deliveries = read_table(spark, outputs.late, StructType(list(ENVELOPE)).add("type", "string"))
+    late = messages.parse(deliveries, ()).withColumn("settled", policy.arrival())
+    logged = stack(spark.read.parquet(outputs.outcomes), outcomes.log_alone(late, policy, F.lit("late")))
+    logged = logged.withColumn("window", period_of("window_start", policy.window_seconds))
+    closed = closing_times(logged.select("window").distinct(), spark.read.parquet(outputs.closings))
+    return look_up(logged, closed, ["window"]).drop("window")

@@ -8,15 +8,12 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from aidmatch.functions.clock import period_end, period_of
 from aidmatch.functions.text import is_filled
-from aidmatch.operators.frames import stack
 from aidmatch.operators.matching import STANDARD
-from aidmatch.operators.messages import byte_count, decode, is_offer, is_request, parse
+from aidmatch.operators.messages import byte_count, is_offer, is_request, parse
 from aidmatch.schemas import REQUEST
-from aidmatch.streaming.runtime import StreamSettings, append_to, as_publish_time, watermarked
+from aidmatch.streaming.runtime import StreamSettings, as_publish_time, watermarked
 
 SESSION_GAP_SECONDS = STANDARD.max_attempts * STANDARD.window_seconds
 
@@ -39,39 +36,6 @@ def throughput(topics: Mapping[str, DataFrame], settings: StreamSettings) -> Dat
     )
 
 
-def _received_late() -> Column:
-    return F.col("received_ts") >= period_end(period_of("publish_ts"))
-
-
-def minute_report(topics: Mapping[str, DataFrame], settings: StreamSettings) -> DataFrame:
-    """Per topic and minute, how many deliveries were ``usable``, ``invalid`` or ``late``.
-
-    A delivery is late if it was received after its minute's end, whatever it holds. The row is held back
-    for ``settings.lateness_seconds`` so that late deliveries can still be counted in it.
-    """
-    late, valid = _received_late(), F.isnull("reason")
-    return (
-        watermarked((decode(deliveries, ()) for deliveries in topics.values()), settings)
-        .groupBy("type", F.window("event_ts", "1 minute"))
-        .agg(
-            F.count_if(~late & valid).alias("usable"),
-            F.count_if(~late & ~valid).alias("invalid"),
-            F.count_if(late).alias("late"),
-        )
-        .select("type", _window_start(settings), "usable", "invalid", "late")
-    )
-
-
-def start_minute_report(
-    topics: Mapping[str, DataFrame], report: str, late: str, settings: StreamSettings
-) -> list[StreamingQuery]:
-    """Append ``minute_report`` to ``report`` and every late delivery, with its bytes, to ``late``."""
-    return [
-        append_to(minute_report(topics, settings), report, settings),
-        append_to(stack(*topics.values()).where(_received_late()), late, settings.part("late")),
-    ]
-
-
 def demand_gap(topics: Mapping[str, DataFrame], settings: StreamSettings) -> DataFrame:
     """Requests against offers per city and necessity over an hour, every quarter of an hour."""
     return (
@@ -123,7 +87,6 @@ def caller_sessions(
 # Every monitor by name, as a function of both topics' streams and the job's settings.
 MONITORS = {
     "throughput": throughput,
-    "minute_report": minute_report,
     "demand_gap": demand_gap,
     "surge_alerts": lambda topics, settings: surge_alerts(topics[REQUEST], settings),
     "caller_sessions": caller_sessions,

@@ -1,11 +1,11 @@
 """What all streaming jobs share: their settings, their clock and how they are started.
 
 Event time is ``publish_ts``. A job's clock follows the slower of its topics, less the allowed lateness.
-A quiet topic would hold it still, so every job also listens for *heartbeats*: each promises that all
-messages published before its instant have been delivered.
+Every job also listens for *heartbeats*: each promises that all messages published before its instant have
+been delivered.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
@@ -26,6 +26,8 @@ from aidmatch.sources.topics import require
 HEARTBEAT = "heartbeat"
 _EPOCH = date(1970, 1, 1)
 END_OF_TIME = datetime(9999, 6, 1, tzinfo=UTC)
+# A lateness under which only a heartbeat closes a window, for input that comes in no order of time.
+HOLD_OPEN = (date.max - date.min).days * DAY + DAY
 
 # For sessions that have not chosen otherwise: state on disk, and sessions merged before the shuffle.
 _STATE_SETTINGS = {
@@ -47,17 +49,19 @@ class StreamSettings:
     ``lateness_seconds`` is how long a window stays open after its end. With ``trigger_seconds`` the job
     runs until it is stopped; without, it works off what has arrived and then stops by itself.
     ``earliest_day`` is where a watermark starts. Only a backfill of arbitrary dates needs an earlier one.
+    ``idle_seconds`` is how long a quiet topic may hold back the matcher or the minute report; None is for ever.
     """
 
     checkpoint: str
     lateness_seconds: int = 0
     trigger_seconds: int | None = None
     earliest_day: date = _EPOCH
+    idle_seconds: int | None = 60
 
     def __post_init__(self):
         require(checkpoint=self.checkpoint)
-        if self.lateness_seconds < 0:
-            raise ValueError("lateness_seconds must not be negative")
+        if min(self.lateness_seconds, self.idle_seconds or 0) < 0:
+            raise ValueError("lateness_seconds and idle_seconds must not be negative")
 
     @property
     def heartbeats(self) -> str:
@@ -152,3 +156,10 @@ def wait_for(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def run_to_end(spark: SparkSession, start_job: Callable[[], StreamingQuery], settings: StreamSettings) -> None:
+    """Let a job work off a finite input batch by batch, and only then close all its windows."""
+    wait_for(start_job())
+    send_heartbeat(spark, settings, END_OF_TIME)
+    wait_for(start_job())

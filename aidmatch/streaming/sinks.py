@@ -5,13 +5,14 @@ with its results, and so recognise it.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aidmatch.sources.files import Files, workspace
 from aidmatch.sources.keyed import KeyedTable
+from aidmatch.sources.scratch import store
 from aidmatch.sources.tables import open_for_appends
 from aidmatch.sources.versions import Version, Versions
 from aidmatch.streaming.runtime import StreamSettings, start
@@ -22,14 +23,24 @@ class MicroBatch:
     """What a step works with.
 
     ``previous`` holds the notes and the tables that the step left after the batch before. It leaves its
-    own in ``notes``. The folder ``workspace`` lasts until its results are written.
+    own in ``notes`` and ``own``. Older batches' folders last for as long as the note ``retained`` names them.
     """
 
     rows: DataFrame
     previous: Version | None
+    own: Version
     workspace: str
     notes: dict = field(default_factory=dict)
 
+    @property
+    def before(self) -> dict:
+        """The notes of the batch before, if any."""
+        return self.previous.notes if self.previous else {}
+
+    def keep(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store a working table, which lasts until the batch's results are written."""
+        return store(rows, f"{self.workspace}/{label}")
+
 
 # Turns a micro-batch into tables to write, by name.
 Step = Callable[[MicroBatch], Mapping[str, DataFrame]]
@@ -67,12 +78,14 @@ def append_each_batch(
         if _is_new(progress, previous.notes if previous else {}):
             done = versions.draft(previous)
             with workspace(spark, done.folder) as folder:
-                current = MicroBatch(batch, previous, folder)
+                current = MicroBatch(batch, previous, done, folder)
                 done.write(step(current))
-            versions.complete(done, current.notes | progress)
+            done = replace(done, notes=current.notes | progress)
+            versions.complete(done, done.notes)
         for name, table in tables.items():
             files.move_rows(done.path(name), table)
-        versions.prune(keep=[version.folder for version in (done, previous) if version])
+        needed = (name for last in (done, previous) if last for name in (last.name, *last.notes.get("retained", ())))
+        versions.prune(keep={f"{versions.root}/{name}" for name in needed})
 
     return start(rows.writeStream.foreachBatch(deliver), spark, settings)
 

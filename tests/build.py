@@ -1,9 +1,12 @@
 """Write and read small tables without Spark. All people, phones and messages in the tests are made up."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import pyarrow as pa
@@ -80,3 +83,17 @@ def in_parts(rows: list[dict], parts: int, order: str | None = None) -> list[lis
     """The rows cut into consecutive parts, after sorting them by the column ``order``."""
     rows = sorted(rows, key=lambda row: row[order]) if order else rows
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
+
+
+@contextmanager
+def failing_after(owner: type, method: str, calls: int) -> Iterator[None]:
+    """Let one call of a method raise an error, after so many that work."""
+    original, counter = getattr(owner, method), count()
+
+    def unreliable(*arguments, **options):
+        if next(counter) == calls:
+            raise OSError("simulated crash")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, unreliable):
+        yield

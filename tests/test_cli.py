@@ -20,13 +20,8 @@ def test_the_whole_service_from_the_command_line(spark, tmp_path, awkward_dir, c
     topics = {"requests": tmp_path / "requests", "offers": tmp_path / "offers"}
     form = {name: table(name) for name in ("registrations", "cities", "need_labels")}
     results = tmp_path / "results"
-    run(
-        "calls",
-        request_calls=table("feed_requests"),
-        offer_calls=table("feed_offers"),
-        cities=table("cities"),
-        **topics,
-    )
+    logs = {"request_calls": table("feed_requests"), "offer_calls": table("feed_offers"), "cities": table("cities")}
+    run("calls", "--once", checkpoint=tmp_path / "calls", **logs, **topics)
     run("form", "--once", rejected=tmp_path / "rejected", checkpoint=tmp_path / "form", **form, **topics)
     run("match", "--once", results=results, checkpoint=tmp_path / "matcher", **topics)
     run("heartbeat", checkpoint=tmp_path / "matcher", until="2025-06-01T00:00")
@@ -39,6 +34,7 @@ def test_the_whole_service_from_the_command_line(spark, tmp_path, awkward_dir, c
     assert_rows(spark.read.parquet(f"{replayed}/unmatched"), rows_of(unmatched))
 
     run("boards", "--once", results=results, output=tmp_path / "boards", checkpoint=tmp_path / "following")
+    run("compact", "phones", table=tmp_path / "boards/phones")
     assert phone_board(spark, f"{tmp_path}/boards/phones").lookup("+34-900900900").first().status == "both"
     run("search", "+34-900900900", results=results, rows=3)
     assert capsys.readouterr().out.count("+34-900900900") >= 4
@@ -60,6 +56,18 @@ def test_a_monitor_can_follow_the_cleaned_topics(spark, tmp_path, awkward_dir):
     assert counted == run_sql(awkward_dir, sql.statement("stream_drop_redeliveries")).num_rows
 
 
+def test_bad_deliveries_are_reported_and_recovered(spark, tmp_path, awkward_dir):
+    raw = {side: f"{awkward_dir}/{side.removesuffix('s')}_messages.parquet" for side in ("requests", "offers")}
+    run("minutes", "--once", output=tmp_path / "minutes", checkpoint=tmp_path / "report", **raw)
+    assert spark.read.parquet(f"{tmp_path}/minutes/report").where("invalid > 0").count() > 0
+
+    results, again = tmp_path / "results", {"requests": tmp_path / "requests", "offers": tmp_path / "offers"}
+    run("match", "--once", "--by-arrival", results=results, checkpoint=tmp_path / "matcher", **raw)
+    run("recover", "--once", results=results, output=tmp_path / "repairs", checkpoint=tmp_path / "recovery", **again)
+    handled = [spark.read.parquet(f"{tmp_path}/repairs/{table}").count() for table in ("recovered", "quarantine")]
+    assert all(handled) and sum(handled) == spark.read.parquet(f"{results}/quarantine").count()
+
+
 def test_a_query_can_be_stored(spark, tmp_path, awkward_dir):
     run("query", "record_fates", data=awkward_dir, output=tmp_path / "fates")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/fates"), awkward_dir, sql.statement("record_fates"))

@@ -1,4 +1,6 @@
 import time
+from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -14,9 +16,16 @@ from aidmatch.sources.files import Files
 from aidmatch.sources.tables import read_matched, read_unmatched
 from aidmatch.sources.topics import Topics
 from aidmatch.sources.versions import Versions
-from aidmatch.streaming.matcher import MatcherOutputs, start_matcher_on, start_single_attempt, waiting_records
+from aidmatch.streaming.clocks import keep_time
+from aidmatch.streaming.matcher import (
+    MatcherOutputs,
+    start_matcher_on,
+    start_single_attempt,
+    timed_outcomes,
+    waiting_records,
+)
 from aidmatch.streaming.runtime import END_OF_TIME, StreamSettings, send_heartbeat, wait_for
-from tests.build import append_file, at, deliver, delivery, in_parts, read_deliveries
+from tests.build import append_file, at, deliver, delivery, in_parts, plain, read_deliveries
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -91,12 +100,19 @@ def test_rows_in_any_order_within_the_lateness_lose_nothing(spark, tmp_path, awk
     for part in in_parts(read_deliveries(awkward_dir), 4):
         deliver(job.topics, part)
     job.run(files_per_batch=1)
-    assert len(list(Path(job.settings.batches).iterdir())) == 2
     job.run(complete_until=END_OF_TIME)
     assert_matches_sql(job.matched, awkward_dir, sql.statement("live_matching"))
 
 
-def test_a_window_waits_for_the_slower_topic_and_late_messages_are_set_aside(spark, job):
+def test_a_job_whose_windows_close_keeps_only_its_last_two_batches(job):
+    for minute in range(4):
+        deliver(job.topics, [named(side, "r", at(minute)) for side in SIDES])
+    job.run(files_per_batch=1)
+    assert len(list(Path(job.settings.batches).iterdir())) == 2
+
+
+def test_a_window_waits_for_the_slower_topic_and_late_messages_are_set_aside(spark, tmp_path):
+    job = Deployment(spark, tmp_path, idle_seconds=3600)
     job.run([named(REQUEST, "r", at()), named(OFFER, "o", at(0, 59.999999)), named(REQUEST, "ahead", at(30))])
     assert job.names() == ([], [])
 
@@ -110,6 +126,67 @@ def test_a_window_waits_for_the_slower_topic_and_late_messages_are_set_aside(spa
     assert_rows(spark.read.parquet(job.outputs.late).select("type", "value"), [(OFFER, too_late["value"])])
 
 
+def test_windows_close_while_one_topic_is_quiet(spark, job):
+    requests = [named(REQUEST, f"{minute:03}", at(minute)) for minute in range(120)]
+    for hour in ([named(OFFER, "o", at()), *requests[:60]], requests[60:]):
+        job.run(hour)
+        assert waiting_records(spark, job.settings).count() == 8
+    assert job.names() == ([("000", "o")], [f"{minute:03}" for minute in range(1, 112)])
+
+
+def test_a_topic_with_a_backlog_is_not_taken_for_quiet(job):
+    deliver(job.topics, [named(REQUEST, "r", at()), named(REQUEST, "ahead", at(120))])
+    deliver(job.topics, [named(OFFER, "o", at())])
+    job.run(files_per_batch=1)
+    assert job.names() == ([("r", "o")], [])
+
+
+def test_the_clock_runs_on_while_both_topics_are_quiet(spark, tmp_path):
+    job = Deployment(spark, tmp_path, trigger_seconds=1, idle_seconds=2)
+    deliver(job.topics, [named(REQUEST, "alone", at())])
+    query = job.start(policy=RetryPolicy(window_seconds=1, max_attempts=1))
+    with ThreadPoolExecutor() as pool:
+        keeping, give_up = pool.submit(keep_time, spark, query, job.settings, 1), time.monotonic() + 120
+        try:
+            while job.names() != ([], ["alone"]):
+                assert not keeping.done() and time.monotonic() < give_up
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def test_a_batch_that_closes_nothing_does_not_rewrite_the_waiting_records(spark, job):
+    job.run([named(REQUEST, "first", at())])
+    before = set(waiting_records(spark, job.settings).inputFiles())
+    job.run([named(REQUEST, "second", at())])
+    waiting = waiting_records(spark, job.settings)
+    assert waiting.count() == 2 and before < set(waiting.inputFiles())
+
+
+@pytest.mark.parametrize("cuts", [(), (2, 3, 4)], ids=["one batch", "cut between equal arrivals"])
+def test_the_first_delivery_past_a_minute_closes_it_for_both_topics(spark, tmp_path, cuts):
+    job = Deployment(spark, tmp_path, lateness_seconds=60)
+    job.outputs = MatcherOutputs.under(f"{tmp_path}/results", with_logs=True)
+    closed = at(2, 5)
+    arriving = [
+        delivery(REQUEST, 1, at()),
+        delivery(REQUEST, 2, at(2), b"invalid, but it closes the first minute") | {"received_ts": closed},
+        delivery(OFFER, 3, at(0, 10)) | {"received_ts": closed},
+        delivery(OFFER, 4, at(0, 20)) | {"received_ts": at(2, 6)},
+        delivery(OFFER, 5, at(0, 30)) | {"received_ts": at(2, 7)},
+        delivery(OFFER, 6, at(1, 30)) | {"received_ts": at(2, 8)},
+    ]
+    for start, end in pairwise((0, *cuts, len(arriving))):
+        job.run(arriving[start:end], END_OF_TIME if end == len(arriving) else None, by_arrival=True)
+    expected = [
+        ("matched", plain(at()), 1, 3, plain(closed)),
+        ("late", plain(at()), None, 4, plain(closed)),
+        ("late", plain(at()), None, 5, plain(closed)),
+        ("expired", plain(at(7)), None, 6, None),
+    ]
+    assert_rows(timed_outcomes(spark, job.outputs).drop(*MATCH_KEY), expected)
+
+
 def test_existing_rows_and_schemas_stay(spark, job):
     old_pair = dict.fromkeys([*MATCH_KEY, "affected_name", "volunteer_name"], "old")
     append_file(job.outputs.matched, [old_pair], schemas.MATCHED)

@@ -1,5 +1,7 @@
 """The other streaming jobs, each stopped and started again between the parts of its input."""
 
+import json
+import random
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -13,17 +15,21 @@ from aidmatch.operators.messages import byte_count
 from aidmatch.plans import sql
 from aidmatch.plans.catalog import QUERIES
 from aidmatch.schemas import OFFER, REQUEST
-from aidmatch.sources.folder import DataFolder
+from aidmatch.sources.files import Files
+from aidmatch.sources.folder import TABLES, DataFolder
 from aidmatch.sources.tables import append_result, read_result, stream_result, stream_table
 from aidmatch.sources.topics import Topics
 from aidmatch.streaming import boards, intake, monitors
-from aidmatch.streaming.runtime import END_OF_TIME, StreamSettings, append_to, send_heartbeat, wait_for
+from aidmatch.streaming.minutes import start_minute_report
+from aidmatch.streaming.runtime import END_OF_TIME, HOLD_OPEN, StreamSettings, append_to, send_heartbeat, wait_for
 from aidmatch.streaming.sinks import append_each_batch
+from tests.ahead import run_cases
 from tests.build import (
     append_file,
     at,
     deliver,
     delivery,
+    failing_after,
     frame,
     in_parts,
     plain,
@@ -37,7 +43,6 @@ MONITORS = {
     "stream_demand_gap": monitors.MONITORS["demand_gap"],
     "stream_surge_alerts": monitors.MONITORS["surge_alerts"],
     "stream_caller_sessions": monitors.MONITORS["caller_sessions"],
-    "emit_on_close": monitors.MONITORS["minute_report"],
 }
 
 
@@ -85,7 +90,7 @@ def test_monitor_resumes(watch, awkward_dir, query):
     assert_matches_sql(final, awkward_dir, sql.statement(query))
 
 
-@pytest.mark.parametrize("query", [*MONITORS, "live_expiry"])
+@pytest.mark.parametrize("query", [*MONITORS, "emit_on_close", "live_expiry"])
 def test_a_backfill_loses_nothing_around_the_epoch(spark, tmp_path, query):
     epoch = datetime(1970, 1, 1, tzinfo=UTC)
     rows = [delivery(REQUEST, 1, epoch + timedelta(seconds=n), phone="p") for n in (-(10**9), -61, -0.5, 0, 30)] * 5
@@ -133,11 +138,90 @@ def test_late_deliveries_are_counted_and_kept(spark, tmp_path, topics, settings)
         [on_the_edge, delivery(REQUEST, 2, at()) | {"received_ts": at(0, 59.999999)}, delivery(REQUEST, 3, at(), b"")],
     )
     send_heartbeat(spark, settings, END_OF_TIME)
-    wait_for(monitors.start_minute_report(topics.stream(spark), f"{tmp_path}/report", f"{tmp_path}/late", settings))
+    wait_for(start_minute_report(topics.stream(spark), str(tmp_path), settings))
     assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(REQUEST, plain(at()), 1, 1, 1)])
     assert_rows(spark.read.parquet(f"{tmp_path}/late").select("message_id", "value"), [(1, on_the_edge["value"])])
 
 
+def test_every_delivery_is_reported_in_order_of_arrival_over_many_batches(spark, tmp_path, topics, settings, sample_dir):
+    settings, deliveries = replace(settings, lateness_seconds=HOLD_OPEN), read_deliveries(sample_dir)
+    parts = in_parts(deliveries, 8, "received_ts")
+    for run in (parts[:5], parts[5:], []):
+        for part in run:
+            deliver(topics, part)
+        if not run:
+            send_heartbeat(spark, settings, END_OF_TIME)
+        wait_for(start_minute_report(topics.stream(spark, files_per_batch=1), str(tmp_path), settings))
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert_matches_sql(report, sample_dir, sql.statement("emit_on_close"))
+    assert report.selectExpr("sum(usable + invalid + late)").first()[0] == len(deliveries)
+
+
+def test_deliveries_that_miss_their_report_become_corrections(spark, tmp_path, topics, settings):
+    missed = [delivery(REQUEST, 3, at(0, 5)) | {"received_ts": at(9)}, delivery(OFFER, 2, at(0, 6), b"")]
+    for part in ([delivery(REQUEST, 1, at()), delivery(REQUEST, 2, at(5)), delivery(OFFER, 1, at(5))], missed):
+        deliver(topics, part)
+        wait_for(start_minute_report(topics.stream(spark), str(tmp_path), settings))
+    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(REQUEST, plain(at()), 1, 0, 0)])
+    corrections = [(REQUEST, plain(at()), 0, 0, 1), (OFFER, plain(at()), 0, 1, 0)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/corrections"), corrections)
+
+
+@pytest.fixture(scope="module")
+def runs_file_by_file(request, spark, awkward_dir, tmp_path_factory):
+    """Each query's comparison with its statement, on shuffled tables of three files that are read one per batch."""
+    folder = tmp_path_factory.mktemp("shuffled")
+    for table in ("request_messages", "offer_messages", "matched_history", "unmatched_history"):
+        rows = read_rows(awkward_dir, table)
+        for part in in_parts(random.Random(1).sample(rows, len(rows)), 3):
+            append_file(folder / f"{table}.parquet", part, TABLES[table])
+
+    def compare(query: str) -> None:
+        session = spark.newSession()
+        session.conf.set("aidmatch.filesPerBatch", "1")
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        assert_matches_sql(QUERIES[query](session, str(folder)), awkward_dir, sql.statement(query))
+
+    return run_cases(request, compare, "query")
+
+
+@pytest.mark.parametrize("query", [name for name in sql.stated_queries() if QUERIES[name].__module__.endswith("live")])
+def test_row_order_and_batch_borders_change_no_registered_stream(runs_file_by_file, query):
+    runs_file_by_file[(query,)].result()
+
+
+def test_each_call_is_published_once_despite_reruns_growth_and_a_crash(spark, tmp_path, topics, settings, awkward_dir):
+    logs, cities = DataFolder(spark, str(tmp_path)), DataFolder(spark, awkward_dir)["cities"]
+    logged = {table: read_rows(awkward_dir, table) for table in ("feed_requests", "feed_offers")}
+
+    def run(new_half: int | None = None) -> None:
+        for table, rows in logged.items() if new_half is not None else ():
+            append_file(logs.path(table), in_parts(rows, 2)[new_half], TABLES[table])
+        wait_for(intake.start_call_intake(*map(logs.stream, logged), cities, topics, settings))
+
+    run(0)
+    run()
+    with failing_after(Files, "move", 1), pytest.raises(StreamingQueryException, match="simulated crash"):
+        run(1)
+    run()
+    requests, offers = logged.values()
+    expected = [(REQUEST, call["request_id"]) for call in requests] + [(OFFER, call["offer_id"]) for call in offers]
+    assert_rows(topics.read(spark).select("type", "message_id"), expected)
+
+
+def test_a_recovery_publishes_what_it_mends_once_and_leaves_the_rest(spark, tmp_path, topics, settings):
+    good, cut_off = delivery(OFFER, 1, at(), name="Ana")["value"], b'{"city": "rib'
+    quarantined = [delivery(OFFER, 1, at(), b"[%s]" % good), delivery(REQUEST, 2, at(), cut_off)]
+    append_file(tmp_path / "in", [row | {"reason": "as found"} for row in quarantined], schemas.QUARANTINE)
+    for _ in range(2):
+        arriving = stream_table(spark, f"{tmp_path}/in", schemas.QUARANTINE)
+        wait_for(intake.start_recovery(arriving, topics, f"{tmp_path}/out", settings))
+        forget_last_commit(settings)
+    published = [(row.type, row.message_id, json.loads(row.value)) for row in topics.read(spark).collect()]
+    assert published == [(OFFER, 1, json.loads(good))]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("value", "reason"), [(cut_off, "as found")])
+
+
 def test_repeats_are_recognised_across_restarts(spark, tmp_path, topics, settings, awkward_dir):
     clean = Topics.under(f"{tmp_path}/clean")
     deliveries = read_deliveries(awkward_dir)
