@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from aidmatch.llm.arrays import HashSet, as_lists, as_structs, merge_spans, owners_of, portions, ranges, runs
 from aidmatch.llm.texts import Kernel, Words, annotate, gram_hashes, unused_name, valid_text
+from aidmatch.sources.scratch import materialize
 
 # The words that each seed looks at, counted from its first.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6))
@@ -87,8 +88,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 8 *
     Case and punctuation do not count. Items of under five words, null ones included, are no evidence and match
     nothing; items with the same text go by their smallest id.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, however large it is, and the documents pass
-    by each block in turn. They are never shuffled, so no frequent seed can crowd a task.
+    The benchmark is broadcast in blocks of about ``block_bytes``, however large it is. The documents pass by
+    one block at a time and are stored in between. They are never shuffled, so no frequent seed can crowd a task.
     """
     items = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
     blocks = max(1, ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
@@ -98,6 +99,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, block_bytes: int = 8 *
     def search(docs: DataFrame, block: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(chosen)
+        docs = materialize(docs, "searched") if block else docs
 
         def start() -> Kernel:
             index = SeedIndex(shared.value)

@@ -27,7 +27,10 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     """
 
     def scan(items: Column, start: Column) -> Column:
-        return F.aggregate(items, F.array(start), lambda done, n: F.array_append(done, combine(F.element_at(done, -1), n)))
+        def extend(done: Column, number: Column) -> Column:
+            return F.array_append(done, combine(F.element_at(done, -1), number))
+
+        return F.aggregate(items, F.array(start), extend)
 
     def cut(items: Column) -> Column:
         def block(first: Column) -> Column:

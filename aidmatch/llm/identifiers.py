@@ -46,7 +46,10 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
 
     def placed(values: Column, gaps: Column) -> Column:
         def spans(ends: Column) -> Column:
-            return F.transform(values, lambda found, n: F.struct(F.lit(kind), ends[n + 1] - F.length(found), ends[n + 1], found))
+            def span(found: Column, n: Column) -> Column:
+                return F.struct(F.lit(kind), ends[n + 1] - F.length(found), ends[n + 1], found)
+
+            return F.transform(values, span)
 
         return let(running(F.transform(values, lambda found, n: F.length(gaps[n]) + F.length(found)), add), spans)
 
@@ -92,7 +95,7 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
     """
 
     def cutter(wide: Column) -> Callable[[Column, Column], Column]:
-        mark = F.lit("﻿".encode("utf-32-be"))
+        mark = F.lit("\ufeff".encode("utf-32-be"))
         return lambda start, end: F.decode(F.concat(mark, F.substr(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
 
     return let(F.encode(text, "UTF-32"), lambda wide: body(cutter(wide)))

@@ -112,9 +112,9 @@ def _links_between(families: DataFrame, pairs: DataFrame, percent: int) -> DataF
                 found += compare(*({name: of.values.to_numpy() for name, of in side.items()} for side in sides))
             yield pa.record_batch(list(np.hstack(found)), ["set_key", "n_links", "a", "b"])
 
+    content = families.select("family", F.struct(*_MEMBERS, *Family._fields))
     for side in ("one", "other"):
-        content = families.select(F.col("family").alias(side), F.struct(*_MEMBERS, *Family._fields).alias(f"{side}_sets"))
-        pairs = pairs.join(never_broadcast(content), side)
+        pairs = pairs.join(never_broadcast(content.toDF(side, f"{side}_sets")), side)
     # A tile is much work for its bytes, so the number of tasks is fixed and not left to adaptive execution.
     tiles = pairs.repartition(shuffle_partitions(pairs), "one", "other").select("one_sets", "other_sets")
     return tiles.mapInArrow(compare_all, "set_key long, n_links long, a long, b long")
@@ -142,9 +142,10 @@ def _join(docs: DataFrame, percent: int, width: int, family_size: int) -> tuple[
     )
     screened = sets.join(count_private_shingles(texts, width, buckets), "set_key", "left").fillna(0, "n_private")
     open_sets = screened.where(F.col("n_shingles") - F.col("n_private") >= _least_overlap(percent)).drop("n_private")
-    fetched = texts.join(stored(open_sets, "candidates"), "row_key").drop("doc_id", "row_key").dropDuplicates(["set_key"])
-    candidates = annotate(fetched, lambda: spell_out, "shingles array<long>", F.col("text")).drop("text")
-    families = stored(_families(_shared_tokens(stored(candidates, "shingles"), percent), percent, family_size), "families")
+    fetched = texts.join(stored(open_sets, "candidates"), "row_key").dropDuplicates(["set_key"])
+    candidates = annotate(fetched, lambda: spell_out, "shingles array<long>", F.col("text"))
+    ordered = _shared_tokens(stored(candidates.drop(*texts.columns), "shingles"), percent)
+    families = stored(_families(ordered, percent, family_size), "families")
     across = stored(_links_between(families, _family_pairs(families, buckets), percent), "links")
 
     within = families.select(F.inline(F.arrays_zip("set_key", "root", "n_links")))

@@ -42,7 +42,7 @@ class SuperKmers(NamedTuple):
 
 
 def crowded_grams(rows: DataFrame, grams_of: Callable[[Texts], np.ndarray]) -> Broadcast:
-    """A ``HashSet`` of the grams with about a thousand occurrences or more, at most the 2^20 most frequent.
+    """The hashes of the grams with about a thousand occurrences or more, at most the 2^20 most frequent.
 
     They are estimated from probes spread over every text. This only balances the buckets: any set of grams
     gives the same results.
@@ -51,7 +51,8 @@ def crowded_grams(rows: DataFrame, grams_of: Callable[[Texts], np.ndarray]) -> B
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch):
-                grams, chance = grams_of(Texts.of(chunk["text"])), np.random.default_rng(abs(chunk["row_key"][0].as_py()))
+                grams = grams_of(Texts.of(chunk["text"]))
+                chance = np.random.default_rng(abs(chunk["row_key"][0].as_py()))
                 places = chance.integers(max(len(grams), 1), size=len(grams) // _PROBE_STRIDE)
                 yield pa.record_batch({"gram": grams[places].view(np.int64)})
 
@@ -110,16 +111,18 @@ def with_repeats(docs: DataFrame, parcels: DataFrame, search: Search) -> DataFra
         order = np.lexsort((pieces["doc_id"], pieces["group"]))
         chosen = _contested(pieces, order[pieces["size"][order] > 0])
         is_copy = _is_later_copy(pieces[chosen], strings.take(chosen))
-        copies, chosen = np.append(np.flatnonzero(pieces["size"] == 0), chosen[is_copy]), _contested(pieces, chosen[~is_copy])
+        copies = np.append(np.flatnonzero(pieces["size"] == 0), chosen[is_copy])
+        chosen = _contested(pieces, chosen[~is_copy])
         found = [(copies, np.zeros_like(copies), (pieces["end"] - pieces["start"])[copies])]
         found += [(chosen[piece], start, end) for piece, start, end in search(pieces[chosen], strings.take(chosen))]
         piece, starts, ends = map(np.concatenate, zip(*found, strict=True))
-        _, example, row = np.unique(pieces["row_key"][piece], return_index=True, return_inverse=True)
+        row_keys, row = np.unique(pieces["row_key"][piece], return_inverse=True)
         row, starts, ends = merge_spans(row, starts + pieces["start"][piece], ends + pieces["start"][piece])
-        return pa.table({"row_key": pieces["row_key"][piece[example[row]]], "start": starts, "end": ends})
+        return pa.table({"row_key": row_keys[row], "start": starts, "end": ends})
 
     spans = gather(parcels, search_bucket, "row_key long, start long, end long")
-    listed = spans.groupBy("row_key").agg(*(F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")))
+    edges = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
+    listed = spans.groupBy("row_key").agg(*edges)
     # With starts and ends sorted apart, a gap lies wherever a start comes after the end before it.
     opens = F.filter("start", lambda start, place: F.coalesce(start > F.get("end", place - 1), F.lit(True)))
     closes = F.filter("end", lambda end, place: F.coalesce(F.get("start", place + 1) > end, F.lit(True)))

@@ -125,9 +125,12 @@ def order_rules(
     A rule's cost is the time that it takes over the sample beyond a pass that only splits words. Measures in
     ``report`` will be there anyway, so they are stored with the sample and cost a rule nothing.
     """
+
+    def all_verdicts(of: Measures) -> list[Column]:
+        return [F.array(*(rule.rejects(of) for rule in rules)).cast("array<boolean>").alias("verdicts")]
+
     drawn = docs.select("text").sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0).limit(sample_size)
-    judged = _measured(report, lambda of: [F.array(*(rule.rejects(of) for rule in rules), F.lit(False)).alias("verdicts")])
-    sample = materialize(with_fields(drawn, judged), "sample")
+    sample = materialize(with_fields(drawn, _measured(report, all_verdicts)), "sample")
     verdicts = [row.verdicts for row in sample.select("verdicts").collect()]
 
     def seconds(rejects: Callable[[Measures], Column]) -> float:

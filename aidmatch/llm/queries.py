@@ -100,7 +100,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules let it pass."""
-    docs, report = read_documents(spark, folder), ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    docs = read_documents(spark, folder)
+    report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = apply_rules(docs, order_rules(docs, report=report), report)
     base_failed = TOO_SHORT.rejects(F.col) | REPETITIVE.rejects(F.col)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")

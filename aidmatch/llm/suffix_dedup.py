@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.llm.arrays import HashSet, as_lists, changes, mix, owners_of, portions, ranges, runs, sort_with_order
+from aidmatch.llm.arrays import HashSet, as_lists, mix, owners_of, portions, ranges, runs, sort_with_order
 from aidmatch.llm.buckets import PARCELS, as_records, bucket_count, chunks, gather, keyed, pack, scatter, stored, unpack
 from aidmatch.llm.passages import CROWDED, PIECE, crowded_grams, flat_spans, pack_pieces, super_kmers, with_repeats
 from aidmatch.llm.run_index import RunIndex
@@ -80,7 +80,8 @@ def _join_runs(bucket: pa.Table) -> pa.Table:
         "firsts": pieces["first"] + done,
         "counts": np.minimum(np.repeat(windows, cuts) - done, _MOST_WINDOWS_PER_PIECE),
     }
-    return pa.table({"row_key": pieces["row_key"][heads]} | {name: as_lists(counts, of) for name, of in columns.items()})
+    lists = {name: as_lists(counts, values) for name, values in columns.items()}
+    return pa.table({"row_key": pieces["row_key"][heads], **lists})
 
 
 def _cut_pieces(block: pa.RecordBatch, window: int) -> tuple[np.ndarray, pa.Array]:
@@ -115,8 +116,8 @@ def _long_matches(pieces: np.ndarray, strings: pa.Array, window: int) -> Iterato
         earlier, later = ranges(starts[part], n_earlier), ranges(middles[part], n_later)
         index, patterns = RunIndex(Texts.of(strings.take(earlier)), owners_of(n_earlier)), Texts.of(strings.take(later))
         long = Words.marked(patterns, index.matching_statistics(patterns, owners_of(n_later), window) == window)
-        pattern = owners_of(long.counts)
-        yield later[pattern], long.starts - patterns.offsets[pattern], long.ends - patterns.offsets[pattern] + window - 1
+        origins = np.repeat(patterns.offsets[:-1], long.counts)
+        yield np.repeat(later, long.counts), long.starts - origins, long.ends - origins + window - 1
 
 
 def _cut_bytes(strings: pa.Array, removed: pa.Array) -> list[pa.Array]:

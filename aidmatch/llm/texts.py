@@ -55,10 +55,6 @@ class Texts(NamedTuple):
         removed_before = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
         return Texts(self.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)], self.offsets - removed_before)
 
-    def owners(self, positions: np.ndarray) -> np.ndarray:
-        """The string that each byte position lies in."""
-        return np.searchsorted(self.offsets, positions, "right") - 1
-
     def code_points(self, owners: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Turn byte positions in ``data`` into code point offsets within their UTF-8 strings."""
         trailing, starts = np.flatnonzero(self.data & 0xC0 == 0x80), self.offsets[owners]

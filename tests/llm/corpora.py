@@ -21,8 +21,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "two  words\n",
-    "nul\x00byte and no break and \x1c separators \x85 too",
-    "﻿Émoji 🙂🙂 İstanbul ẞ 漢字かな é",
+    "nul\x00byte and no\u00a0break and \x1c separators \x85 too",
+    "\ufeffÉmoji 🙂🙂 İstanbul ẞ 漢字かな e\u0301",
     "x" * 5000,
     "again " * 400,
     "\n".join(["a line that comes back"] * 40),

@@ -18,7 +18,7 @@ from aidmatch.llm.texts import Texts
 from tests.llm.corpora import frame, prose, stored_rows, with_odd_rows
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = "''strevmld  \n\t \x1cA9½.!é漢🙂"
+TRICKY = "''strevmld  \n\t\u00a0\x1cA9½.!é漢🙂"
 PRETOKENIZER = Pretokenizer()
 
 

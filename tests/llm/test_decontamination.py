@@ -25,7 +25,8 @@ def overlap_by_hand(text: list[str], item: list[str]) -> bool:
 @pytest.mark.parametrize("size", range(5, WINDOW + 1))
 def test_a_seed_survives_any_allowed_substitutions(size):
     for replaced in combinations(range(size), size - int(words_required(np.array(size)))):
-        assert any({at + place for place in mask}.isdisjoint(replaced) for mask in MASKS for at in range(size - mask[-1]))
+        seeds = ({at + place for place in mask} for mask in MASKS for at in range(size - mask[-1]))
+        assert any(seed.isdisjoint(replaced) for seed in seeds)
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 500])

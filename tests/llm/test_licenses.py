@@ -23,7 +23,7 @@ def test_the_bands_are_just_enough(similarity):
 
 def test_every_template_is_found_as_itself_at_any_offset(spark):
     generator, templates = random.Random(7), common_templates()
-    texts = [" ".join([*words(generator, n % 37), template.text, prose(generator)]) for n, template in enumerate(templates)]
+    texts = [" ".join([*words(generator, n % 37), text, prose(generator)]) for n, (*_, text) in enumerate(templates)]
     for row in scan_licenses(frame(spark, enumerate(texts))).collect():
         assert [(notice.license, notice.containment) for notice in row.notices] == [(templates[row.doc_id].license, 1)]
 

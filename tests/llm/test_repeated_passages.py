@@ -50,7 +50,8 @@ def overlapping_texts() -> list[Row]:
         for at in [generator.randrange(300)]
     ]
     texts += [" ".join(words(generator, n % 4) + banner + words(generator, n % 3)) for n in range(2500)]
-    texts += [" ".join(long), edited(generator, long, 30), "again " * 49, "again " * 50, "ab " * 900, "x" * 49, "x" * 50]
+    texts += [" ".join(long), edited(generator, long, 30)]
+    texts += ["again " * 49, "again " * 50, "ab " * 900, "x" * 49, "x" * 50]
     generator.shuffle(texts)
     return with_odd_rows(texts)
 

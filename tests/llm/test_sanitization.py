@@ -50,10 +50,11 @@ def test_identifiers_are_those_of_the_plain_patterns(spark):
 
 
 def test_spans_are_replaced_also_where_they_overlap_and_in_very_long_texts(spark):
+    long_runs = "7" * 300_000 + " x " + "a" * 300_000
     expected = {
-        "﻿🙂 ana@mail.example,﻿ 10.0.0.1": "﻿🙂 [EMAIL],﻿ [IP]",
+        "\ufeff🙂 ana@mail.example,\ufeff 10.0.0.1": "\ufeff🙂 [EMAIL],\ufeff [IP]",
         "+4222222222222 and root@10.0.0.2!": "[PHONE] and [EMAIL]!",
-        "7" * 300_000 + " x " + "a" * 300_000 + " b@c" + ".d" * 50_000: "7" * 300_000 + " x " + "a" * 300_000 + " [EMAIL]",
+        f"{long_runs} b@c" + ".d" * 50_000: f"{long_runs} [EMAIL]",
         "".join(f"é u{number}@mail.example " for number in range(20_000)): "é [EMAIL] " * 20_000,
     }
     found = sanitize(frame(spark, enumerate(expected))).collect()
