@@ -52,4 +52,5 @@ def unmet_message_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 def emerging_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the expired requests of the later weeks ask for far more often than the earlier ones did."""
     data = DataFolder(spark, data_dir)
-    return themes.emerging_themes(*(data[table].where(is_request()) for table in ("unmatched_later", "unmatched_history")))
+    later, earlier = (data[table].where(is_request()) for table in ("unmatched_later", "unmatched_history"))
+    return themes.emerging_themes(later, earlier)

@@ -98,8 +98,8 @@ class ArrivalClock:
         still_open = F.isnotnull("closed_ts") & (F.col("closes") >= first_open(batch))
         known = closings = summed.where(still_open).select(F.col("closes").alias("window"), "closed_ts")
         if closing := batch.before.get("closing"):
-            carried = F.lit(closing["window"]).alias("window"), F.timestamp_micros(F.lit(closing["by"])).alias("closed_ts")
-            known = stack(closings, rows.sparkSession.range(1, numPartitions=1).select(*carried))
+            carried = F.lit(closing["window"]), F.timestamp_micros(F.lit(closing["by"]))
+            known = closings.union(rows.sparkSession.range(1, numPartitions=1).select(*carried))
         windows = summed.groupBy("window").agg(F.sum("rows").alias("rows"))
         timed = look_up(rows, closing_times(windows, known), ["window"], hot=hot_among(windows, ["window"], "rows"))
         too_late = (F.col("window") < first_open(batch)) | (F.col("received_ts") > F.col("closed_ts"))

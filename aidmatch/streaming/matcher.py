@@ -128,9 +128,10 @@ class _Matcher:
 
         # The waiting records lie in one table of each retained batch.
         parts = batch.before.get("retained", {}) | {batch.own.name: "arrived"}
-        batch.notes.update(policy=asdict(self.policy), retained=parts if until == since else {batch.own.name: "waiting"})
+        batch.notes.update(policy=asdict(self.policy), retained=parts)
         if until == since:
             return results
+        batch.notes["retained"] = {batch.own.name: "waiting"}
         records = _records_in(arrived.sparkSession.read.schema(arrived.schema), self.clock.settings, parts)
         advance = _Advance(batch.keep(self.decide(records, self.policy, batch.keep), "settled"), since, until)
         unmarked = dict.fromkeys(("reason", "aside"), F.lit(None).cast("string"))

@@ -143,7 +143,7 @@ def test_late_deliveries_are_counted_and_kept(spark, tmp_path, topics, settings)
     assert_rows(spark.read.parquet(f"{tmp_path}/late").select("message_id", "value"), [(1, on_the_edge["value"])])
 
 
-def test_every_delivery_is_reported_in_order_of_arrival_over_many_batches(spark, tmp_path, topics, settings, sample_dir):
+def test_many_batches_in_order_of_arrival_report_every_delivery(spark, tmp_path, topics, settings, sample_dir):
     settings, deliveries = replace(settings, lateness_seconds=HOLD_OPEN), read_deliveries(sample_dir)
     parts = in_parts(deliveries, 8, "received_ts")
     for run in (parts[:5], parts[5:], []):

@@ -60,8 +60,8 @@ TABLES = {
     "registrations": [GOOD_FORM | change | {"registration_id": n} for n, (change, _) in enumerate(FORM_CASES)],
     "cities": [{"city": "ribera", "form_label": "Ribera", "latitude": 39.5, "longitude": -0.4}],
     "need_labels": [
-        {"category_label": "Limpieza", "necessity_label": "Palas"} | {"necessity_code": "shovels", "feed_necessity": "palas"},
-        {"category_label": "Botas", "necessity_label": "Botas", "necessity_code": "boots", "feed_necessity": "botas"},
+        {"category_label": category, "necessity_label": label, "necessity_code": code, "feed_necessity": label.lower()}
+        for category, label, code in (("Limpieza", "Palas", "shovels"), ("Botas", "Botas", "boots"))
     ],
     "unmatched_history": [
         *[EXPIRED | {"phone": "1", "affected_latitude": 39.0, "affected_longitude": -0.5}] * 2,
@@ -87,7 +87,10 @@ EXPECTED = {
         (M2, *FORM, (5,), ()),
         (M3, *MORNING, (), (3,)),
     ],
-    "match_pairs": [(M0, *MORNING, "Ana", "1", "Oto", "9", 39.0, -0.5), (M0, *MORNING, "Bea", None, "Oto", "9", None, None)],
+    "match_pairs": [
+        (M0, *MORNING, "Ana", "1", "Oto", "9", 39.0, -0.5),
+        (M0, *MORNING, "Bea", None, "Oto", "9", None, None),
+    ],
     "partnerless_records": [
         (REQUEST, 3, M1, *MORNING, 6, "retry"),
         (REQUEST, 4, M1, *MORNING, 7, "expire"),
