@@ -192,4 +192,5 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, fam
     _, sets = _join(docs, percent, width, family_size)
     key = unused_name(docs, "row_key")
     firsts = stored(sets.groupBy("component").agg(F.min("first")["row_key"].alias(key)).select(key), "firsts")
-    return docs.withColumn(key, row_key()).join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
+    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
+    return distinct.join(never_broadcast(firsts), key, "left_semi").drop(key)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.llm.arrays import HashSet, as_lists, mix, owners_of, portions, ranges, runs, sort_with_order
+from aidmatch.llm.arrays import HashSet, as_lists, changes, mix, owners_of, portions, ranges, runs, sort_with_order
 from aidmatch.llm.buckets import PARCELS, as_records, bucket_count, chunks, gather, keyed, pack, scatter, stored, unpack
 from aidmatch.llm.passages import CROWDED, PIECE, crowded_grams, flat_spans, pack_pieces, super_kmers, with_repeats
 from aidmatch.llm.run_index import RunIndex
@@ -69,6 +69,8 @@ def _join_runs(bucket: pa.Table) -> pa.Table:
     """For each document, its consecutive windows with one anchor as pieces of bounded length."""
     anchored = unpack(bucket["records"], _ANCHORED)
     anchored = anchored.take(np.lexsort((anchored["first"], anchored["row_key"])))
+    # A row that is repeated in several blocks has posted its windows from each of them.
+    anchored = anchored.compress(changes(anchored["row_key"], anchored["first"], anchored["anchor"]))
     skipped = anchored["first"] - (np.cumsum(anchored["count"]) - anchored["count"])
     starts, _ = runs(anchored["row_key"], anchored["anchor"], skipped)
     windows = np.add.reduceat(anchored["count"], starts)
