@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept, and a data folder fo
 All but the last return the columns that they were given. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from aidmatch.llm.decontamination import find_overlaps
 from aidmatch.llm.jaccard_join import drop_near_duplicates
 from aidmatch.llm.quality_classifier import fit_quality_model, score_quality
 from aidmatch.llm.sanitization import sanitize
+from aidmatch.session import get_session
+from aidmatch.sources.scratch import release_scratch
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -74,3 +78,18 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to write the encoded documents; must not exist")
+    options, spark = parser.parse_args(), get_session()
+    try:
+        run(spark, options.folder).write.parquet(options.output)
+    finally:
+        release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
