@@ -23,31 +23,38 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
 
-def _words_in_repeats(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Hashes clear most texts; the others compare words."""
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another one. Sorting the entries must bring equal keys together."""
+
+    def keep_twins(ordered: Column) -> Column:
+        def beside_equal(keys: Column) -> Column:
+            return F.filter(ordered, lambda _, n: (keys[n] == F.get(keys, n - 1)) | (keys[n] == F.get(keys, n + 1)))
 
-    def window(first: Column) -> list[Column]:
-        return [words[first + place] for place in range(_WINDOW)]
+        return let(F.transform(ordered, key), beside_equal)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    return let(F.sort_array(entries), keep_twins)
 
-        return F.sort_array(F.filter(ordered, has_twin)["first"])
+
+def _words_in_repeats(words: Column) -> Column:
+    """How many words lie in a window that occurs twice. Hashes name the suspects, whose words are then compared.
+
+    A window's start is packed into the same number or string as the window, since structs are slow to sort.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + place] for place in range(_WINDOW)]
 
     def covered(starts: Column) -> Column:
         gained = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(_WINDOW)))
         return F.aggregate(gained, F.lit(0), lambda total, gain: total + gain)
 
-    def count(hashes: Column) -> Column:
-        def entry(hashed: Column, first: Column) -> Column:
-            return F.struct(F.struct(hashed, *window(first)).alias("window"), first.alias("first"))
-
-        starts = let(F.sort_array(F.transform(hashes, entry)), repeated_starts)
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(starts, covered))
-
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), lambda first: F.xxhash64(*window(first)))
-    return F.when(F.size(words) <= _WINDOW, 0).otherwise(let(hashes, count))
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    suspects = F.transform(_with_twins(hashed, lambda n: F.shiftright(n, 32)), lambda n: n.bitwiseAND(2**31 - 1))
+    spelt = F.transform(suspects, lambda start: F.concat_ws(" ", *window(start), start))
+    repeats = _with_twins(spelt, lambda entry: F.substring_index(entry, " ", _WINDOW))
+    repeated = F.sort_array(F.transform(repeats, lambda entry: F.substring_index(entry, " ", -1).cast("int")))
+    return F.when(F.size(words) <= _WINDOW, 0).otherwise(let(repeated, covered))
 
 
 # What rules may ask about, from a text and its words.
