@@ -74,7 +74,8 @@ def _families(sets: DataFrame, percent: int, family_size: int) -> DataFrame:
     sets = stored(sets, "tokens")
     shards = F.ceil(F.greatest(F.count("*") / family_size, F.sum("n_shingles") / _FAMILY_TOKENS))
     dealt = look_up(sets, never_broadcast(sets.groupBy("kin").agg(shards.alias("shards"))), ["kin"])
-    by_family = dealt.withColumn("family", F.xxhash64("kin", F.pmod("set_key", "shards"))).groupBy("family")
+    named = dealt.withColumn("family", F.xxhash64("kin", F.pmod("set_key", "shards")))
+    by_family = named.repartition(shuffle_partitions(sets), "family").groupBy("family")
     return by_family.applyInArrow(found_family, "family long, " + ", ".join(f"{name} array<long>" for name in _FAMILY))
 
 
@@ -142,7 +143,7 @@ def _join(docs: DataFrame, percent: int, width: int, family_size: int) -> tuple[
     )
     screened = sets.join(count_private_shingles(texts, width, buckets), "set_key", "left").fillna(0, "n_private")
     open_sets = screened.where(F.col("n_shingles") - F.col("n_private") >= _least_overlap(percent)).drop("n_private")
-    fetched = texts.join(stored(open_sets, "candidates"), "row_key").dropDuplicates(["set_key"])
+    fetched = texts.join(never_broadcast(stored(open_sets, "candidates")), "row_key").dropDuplicates(["set_key"])
     candidates = annotate(fetched, lambda: spell_out, "shingles array<long>", F.col("text"))
     ordered = _shared_tokens(stored(candidates.drop(*texts.columns), "shingles"), percent)
     families = stored(_families(ordered, percent, family_size), "families")
