@@ -1,12 +1,15 @@
 """Shuffles of many small records, which travel as one compressed parcel per block of texts and bucket.
 
 A Spark row for each shingle or window would cost several times the record itself. The number of buckets grows
-with the corpus, so a bucket keeps a size that a task can sort in memory.
+with the corpus, so a bucket keeps a size that a task can sort in memory. A block addresses only a few thousand
+destinations, or its parcels would shrink to single records; more buckets are reached in hops, as in a radix sort.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import pairwise
 from math import ceil
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +17,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.llm.arrays import changes, portions, runs, sort_with_order
+from aidmatch.llm.arrays import changes, mix, offsets_of, portions, runs, sort_with_order
 from aidmatch.llm.texts import CHUNK_BYTES, Texts, whole_text
 from aidmatch.operators.skew import shuffle_partitions
 from aidmatch.sources.scratch import materialize
 
-PARCELS = "bucket int, records binary, strings binary"
+PARCELS = "bucket int, records binary, strings binary, onward binary"
+# What a relay must know of each record to pass it on.
+_ONWARD = np.dtype([("bucket", "i4"), ("size", "i4")])
+_FAN_OUT = 4096
 _BLOCK_BYTES = 8 * 2**20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -44,12 +50,6 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_DROP_SHUFFLE_FILES, before)
 
 
-def bucket_count(rows: DataFrame, text_bytes_per_bucket: int) -> int:
-    """Enough buckets for all the text, and equally many for each shuffle partition."""
-    tasks, total = shuffle_partitions(rows), rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return tasks * max(1, ceil(total / text_bytes_per_bucket / tasks))
-
-
 def chunks(batch: pa.RecordBatch, text_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     return (batch[part] for part in portions(Texts.of(batch["text"]).lengths, text_bytes))
 
@@ -61,25 +61,38 @@ def as_records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def pack(records: np.ndarray, hashes: np.ndarray, buckets: int, strings: pa.Array | None = None) -> pa.Table:
-    """Parcels that send each record, and its string if there are any, to the bucket that its hash picks."""
-    bucket, order = sort_with_order(hashes.astype(np.uint64) % np.uint64(buckets))
-    starts, _ = runs(bucket)
+def _parcels(records: np.ndarray, buckets: np.ndarray, strings: pa.Array | None, span: int) -> pa.Table:
+    """One parcel for each range of ``span`` buckets, to a relay within the range that the contents pick."""
+    relay = int(mix(buckets.astype(np.uint64)).sum()) % span
+    stops, order = sort_with_order(buckets - buckets % span + relay)
+    starts, _ = runs(stops)
     bounds, compressor = np.append(starts, len(records)), zstandard.ZstdCompressor(level=1)
 
-    def compressed(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
-        return pa.array([compressor.compress(data[start:end]) for start, end in pairwise(cuts.tolist())], pa.binary())
+    def compressed(items: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        data, cuts = items.view(np.uint8), (cuts * items.itemsize).tolist()
+        return pa.array([compressor.compress(data[start:end]) for start, end in pairwise(cuts)], pa.binary())
 
+    nothing = pa.nulls(len(starts), pa.binary())
     texts = None if strings is None else Texts.of(strings.take(order))
+    onward = as_records(_ONWARD, bucket=buckets[order], size=texts.lengths if texts else 0) if span > 1 else None
     return pa.table(
         {
-            "bucket": bucket[starts].astype(np.int32),
-            "records": compressed(records.take(order).view(np.uint8), bounds * records.itemsize),
-            "strings": compressed(texts.data, texts.offsets[bounds]) if texts else pa.nulls(len(starts), pa.binary()),
+            "bucket": stops[starts].astype(np.int32),
+            "records": compressed(records.take(order), bounds),
+            "strings": compressed(texts.data, texts.offsets[bounds]) if texts else nothing,
+            "onward": compressed(onward, bounds) if span > 1 else nothing,
         }
     )
 
 
+def _pass_on(span: int, parcels: pa.Table) -> pa.Table:
+    onward, raw = unpack(parcels["onward"], _ONWARD), unpack(parcels["records"], np.uint8)
+    strings = None
+    if not parcels["strings"].null_count:
+        strings = Texts(unpack(parcels["strings"], np.uint8), offsets_of(onward["size"])).to_arrow()
+    return _parcels(raw.view(f"V{len(raw) // len(onward)}"), onward["bucket"], strings, span)
+
+
 def unpack(parcels: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     """The contents of one column of parcels, end to end."""
     decompressor = zstandard.ZstdDecompressor()
@@ -100,6 +113,39 @@ def scatter(rows: DataFrame, pack_block: Callable[[pa.RecordBatch], pa.Table]) -
     return rows.sortWithinPartitions("row_key").mapInArrow(pack_all, PARCELS)
 
 
-def gather(rows: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def by_bucket(rows: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``handle`` to the rows of each ``bucket``. Buckets are dealt out in turn, since hashing few is uneven."""
     return rows.repartitionById(shuffle_partitions(rows), "bucket").groupBy("bucket").applyInArrow(handle, schema)
+
+
+class Buckets(NamedTuple):
+    """The two ends of a shuffle into ``count`` buckets."""
+
+    count: int
+    fan_out: int
+
+    @classmethod
+    def for_texts(cls, rows: DataFrame, text_bytes_per_bucket: int) -> Self:
+        """Enough buckets for all the text, and equally many for each shuffle partition."""
+        tasks, total = shuffle_partitions(rows), rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        return cls(tasks * max(1, ceil(total / text_bytes_per_bucket / tasks)), _FAN_OUT)
+
+    def _spans(self) -> list[int]:
+        """How many buckets a parcel's records may be bound for in each hop."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.count:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def pack(self, records: np.ndarray, hashes: np.ndarray, strings: pa.Array | None = None) -> pa.Table:
+        """Parcels that send each record, and its string if there are any, to the bucket that its hash picks."""
+        buckets = (hashes.astype(np.uint64) % np.uint64(self.count)).astype(np.int32)
+        return _parcels(records, buckets, strings, self._spans()[0])
+
+    def gather(self, parcels: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Deliver the parcels, and apply ``handle`` to those of each bucket."""
+
+        def relayed(parcels: DataFrame, span: int) -> DataFrame:
+            return by_bucket(parcels, lambda arrived: _pass_on(span, arrived), PARCELS)
+
+        return by_bucket(reduce(relayed, self._spans()[1:], parcels), handle, schema)

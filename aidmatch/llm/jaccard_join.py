@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.llm.arrays import as_lists
-from aidmatch.llm.buckets import bucket_count, gather, keyed, row_key, stored
+from aidmatch.llm.buckets import Buckets, by_bucket, keyed, row_key, stored
 from aidmatch.llm.set_relations import Family, are_similar, first_reachable, index_entries, probe_lists
 from aidmatch.llm.shingles import count_private_shingles, shingle_sets
 from aidmatch.llm.texts import annotate, unused_name
@@ -92,7 +92,7 @@ def _family_pairs(families: DataFrame, buckets: int) -> DataFrame:
 
     entries = families.select("family", F.inline(F.arrays_zip("token", "size", "reach")))
     bucketed = entries.withColumn("bucket", F.pmod("token", F.lit(buckets)).cast("int"))
-    return gather(bucketed, probe, "one long, other long").distinct()
+    return by_bucket(bucketed, probe, "one long, other long").distinct()
 
 
 def _links_between(families: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -134,7 +134,7 @@ def _join(docs: DataFrame, percent: int, width: int, family_size: int) -> tuple[
         return [as_lists(sets.sizes, sets.shingles.view(np.int64))]
 
     texts = keyed(docs)
-    buckets = bucket_count(texts, _TEXT_BYTES_PER_BUCKET)
+    buckets = Buckets.for_texts(texts, _TEXT_BYTES_PER_BUCKET)
     rows = annotate(texts, lambda: summarize, "n_shingles long, set_key long", F.col("text")).drop("text")
     # An empty set equals no other, so it goes by its row.
     rows = stored(rows.withColumn("set_key", F.expr("if(n_shingles = 0, row_key, set_key)")), "sets")
@@ -147,7 +147,7 @@ def _join(docs: DataFrame, percent: int, width: int, family_size: int) -> tuple[
     candidates = annotate(fetched, lambda: spell_out, "shingles array<long>", F.col("text"))
     ordered = _shared_tokens(stored(candidates.drop(*texts.columns), "shingles"), percent)
     families = stored(_families(ordered, percent, family_size), "families")
-    across = stored(_links_between(families, _family_pairs(families, buckets), percent), "links")
+    across = stored(_links_between(families, _family_pairs(families, buckets.count), percent), "links")
 
     within = families.select(F.inline(F.arrays_zip("set_key", "root", "n_links")))
     own = rows.select(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.llm.arrays import HashSet, changes, merge_spans, mix, offsets_of, runs, sliding_min
-from aidmatch.llm.buckets import chunks, gather, pack, row_key, stored, unpack
+from aidmatch.llm.buckets import Buckets, chunks, row_key, stored, unpack
 from aidmatch.llm.texts import Texts, unused_name
 
 # A stretch [start, end) of a document, its size in bytes, and the group of pieces that it must be compared with.
@@ -83,7 +83,7 @@ def _is_later_copy(pieces: np.ndarray, strings: pa.Array) -> np.ndarray:
     return pieces["doc_id"] > earliest[codes]
 
 
-def pack_pieces(pieces: np.ndarray, strings: pa.Array, buckets: int) -> pa.Table:
+def pack_pieces(pieces: np.ndarray, strings: pa.Array, buckets: Buckets) -> pa.Table:
     """Send pieces to their group's bucket.
 
     A copy of an earlier document's piece is a repeat as a whole, and is not needed as evidence against others.
@@ -92,7 +92,7 @@ def pack_pieces(pieces: np.ndarray, strings: pa.Array, buckets: int) -> pa.Table
     settled = _is_later_copy(pieces, strings)
     pieces["size"][settled] = 0
     route = np.where(settled, (pieces["row_key"] + pieces["start"]).view(np.uint64), pieces["group"])
-    return pack(pieces, mix(route), buckets, strings.take(pa.array(np.arange(len(pieces)), mask=settled)))
+    return buckets.pack(pieces, mix(route), strings.take(pa.array(np.arange(len(pieces)), mask=settled)))
 
 
 def _contested(pieces: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -102,7 +102,7 @@ def _contested(pieces: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return chosen[np.repeat(doc_ids[starts] != doc_ids[starts + sizes - 1], sizes)]
 
 
-def with_repeats(docs: DataFrame, parcels: DataFrame, search: Search) -> DataFrame:
+def with_repeats(docs: DataFrame, parcels: DataFrame, buckets: Buckets, search: Search) -> DataFrame:
     """Add ``removed``: the maximal ``(start, end)`` spans that are settled copies or that ``search`` finds."""
 
     def search_bucket(bucket: pa.Table) -> pa.Table:
@@ -120,7 +120,7 @@ def with_repeats(docs: DataFrame, parcels: DataFrame, search: Search) -> DataFra
         row, starts, ends = merge_spans(row, starts + pieces["start"][piece], ends + pieces["start"][piece])
         return pa.table({"row_key": row_keys[row], "start": starts, "end": ends})
 
-    spans = gather(parcels, search_bucket, "row_key long, start long, end long")
+    spans = buckets.gather(parcels, search_bucket, "row_key long, start long, end long")
     edges = (F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end"))
     listed = spans.groupBy("row_key").agg(*edges)
     # With starts and ends sorted apart, a gap lies wherever a start comes after the end before it.

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aidmatch.llm.arrays import find_repeats, mix, owners_of, ranges, runs, sort_with_order
-from aidmatch.llm.buckets import PARCELS, as_records, chunks, gather, pack, scatter, unpack
+from aidmatch.llm.buckets import PARCELS, Buckets, as_records, chunks, scatter, unpack
 from aidmatch.llm.texts import Texts, Words, between, gram_hashes
 
 _POSTING = np.dtype([("key", "u4"), ("set_key", "i8")])
@@ -39,7 +39,7 @@ def shingle_sets(strings: pa.Array, width: int) -> ShingleSets:
     return ShingleSets(np.bincount(owners, minlength=len(strings)), keys.view(np.int64), shingles)
 
 
-def count_private_shingles(rows: DataFrame, width: int, buckets: int) -> DataFrame:
+def count_private_shingles(rows: DataFrame, width: int, buckets: Buckets) -> DataFrame:
     """``(set_key, n_private)``: a lower bound on how many of a set's shingles no other set has.
 
     The bound counts the shingles with even hashes, which is ample to clear an ordinary document and halves the
@@ -53,7 +53,7 @@ def count_private_shingles(rows: DataFrame, width: int, buckets: int) -> DataFra
         shingles, owners = shingles[posted], np.repeat(keys, sizes)[posted]
         first, repeated = find_repeats(shingles)
         postings = as_records(_POSTING, key=shingles >> np.uint64(32), set_key=np.where(repeated, _SEVERAL, owners))
-        return pack(postings.compress(first), shingles[first] >> np.uint64(1), buckets)
+        return buckets.pack(postings.compress(first), shingles[first] >> np.uint64(1))
 
     def tally(bucket: pa.Table) -> pa.Table:
         postings = unpack(bucket["records"], _POSTING)
@@ -61,7 +61,7 @@ def count_private_shingles(rows: DataFrame, width: int, buckets: int) -> DataFra
         owners, (starts, _) = postings["set_key"][order], runs(keys)
         least, greatest = np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
         owners, counts = np.unique(least[(least == greatest) & (least != _SEVERAL)], return_counts=True)
-        return pack(as_records(_TALLY, set_key=owners, count=counts), owners, buckets)
+        return buckets.pack(as_records(_TALLY, set_key=owners, count=counts), owners)
 
     def total(bucket: pa.Table) -> pa.Table:
         tallies = unpack(bucket["records"], _TALLY)
@@ -69,4 +69,4 @@ def count_private_shingles(rows: DataFrame, width: int, buckets: int) -> DataFra
         summed = table.group_by("set_key", use_threads=False).aggregate([("count", "sum")])
         return summed.rename_columns({"count_sum": "n_private"})
 
-    return gather(gather(scatter(rows, post), tally, PARCELS), total, "set_key long, n_private long")
+    return buckets.gather(buckets.gather(scatter(rows, post), tally, PARCELS), total, "set_key long, n_private long")

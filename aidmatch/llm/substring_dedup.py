@@ -6,6 +6,7 @@ windows are counted exactly: hashes decide only where a window goes.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.llm.arrays import HashSet, changes, merge_spans, owners_of, portions, ranges, runs, sort_with_order
-from aidmatch.llm.buckets import as_records, bucket_count, chunks, keyed, scatter
+from aidmatch.llm.buckets import Buckets, as_records, chunks, keyed, scatter
 from aidmatch.llm.passages import PIECE, crowded_grams, flat_spans, pack_pieces, super_kmers, with_repeats
 from aidmatch.llm.texts import Texts, Words, annotate, gram_hashes, is_space, whole_text
 
@@ -95,7 +96,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("window must be at least 1")
     rows, gram = keyed(docs).where(F.isnotnull("doc_id")), min(_MINIMISER_WORDS, window)
-    buckets = bucket_count(rows, _TEXT_BYTES_PER_BUCKET)
+    buckets = Buckets.for_texts(rows, _TEXT_BYTES_PER_BUCKET)
     crowded = crowded_grams(rows, lambda texts: gram_hashes(Words.spaced(texts).hashes(), range(gram)))
 
     def pack_block(block: pa.RecordBatch) -> pa.Table:
@@ -103,6 +104,6 @@ def remove_repeated_words(docs: DataFrame, window: int = 50) -> DataFrame:
         pieces, strings = zip(*(_pieces(chunk, window, gram, last_resort) for chunk in chunks(block)), strict=True)
         return pack_pieces(np.concatenate(pieces), pa.concat_arrays(strings), buckets)
 
-    marked = with_repeats(docs, scatter(rows, pack_block), lambda *contested: _repeated_windows(*contested, window))
+    marked = with_repeats(docs, scatter(rows, pack_block), buckets, partial(_repeated_windows, window=window))
     schema = "n_words long, n_removed long, kept_text string"
     return annotate(marked, lambda: _cut_words, schema, whole_text(), F.col("removed"))

@@ -11,6 +11,7 @@ No machine can index a whole corpus, so the text is dealt into small indexes in
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.llm.arrays import HashSet, as_lists, changes, mix, owners_of, portions, ranges, runs, sort_with_order
-from aidmatch.llm.buckets import PARCELS, as_records, bucket_count, chunks, gather, keyed, pack, scatter, stored, unpack
+from aidmatch.llm.buckets import PARCELS, Buckets, as_records, chunks, keyed, scatter, stored, unpack
 from aidmatch.llm.passages import CROWDED, PIECE, crowded_grams, flat_spans, pack_pieces, super_kmers, with_repeats
 from aidmatch.llm.run_index import RunIndex
 from aidmatch.llm.texts import Texts, Words, annotate, gram_hashes, whole_text
@@ -26,6 +27,7 @@ from aidmatch.llm.texts import Texts, Words, annotate, gram_hashes, whole_text
 # A run of a document's windows, with part of its minimiser and later with its anchor.
 _POSTING = np.dtype([("key", "u4"), ("row_key", "i8"), ("first", "i4"), ("count", "i4"), ("crowded", "?")])
 _ANCHORED = np.dtype([("anchor", "u8"), ("row_key", "i8"), ("first", "i4"), ("count", "i4")])
+_PLANS = "row_key long, anchors array<long>, firsts array<long>, counts array<long>"
 _TEXT_BYTES_PER_BUCKET = 16 * 2**20
 _ANCHOR_BYTES = 512
 _MOST_WINDOWS_PER_PIECE = 640
@@ -140,21 +142,20 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 16:
         raise ValueError("window must be at least 16 bytes")
     rows, gram = keyed(docs).where(F.isnotnull("doc_id")), 8 * min(window // 16, 4)
-    buckets = bucket_count(rows, _TEXT_BYTES_PER_BUCKET)
+    buckets = Buckets.for_texts(rows, _TEXT_BYTES_PER_BUCKET)
     crowded = crowded_grams(rows, lambda texts: _grams(texts, gram))
 
     def post(block: pa.RecordBatch) -> pa.Table:
         last_resort = HashSet(crowded.value)
         postings, routes = zip(*(_postings(chunk, window, gram, last_resort) for chunk in chunks(block)), strict=True)
-        return pack(np.concatenate(postings), np.concatenate(routes), buckets)
+        return buckets.pack(np.concatenate(postings), np.concatenate(routes))
 
     def anchor(bucket: pa.Table) -> pa.Table:
         anchored = _anchor_shared(unpack(bucket["records"], _POSTING))
-        return pack(anchored, anchored["row_key"], buckets)
+        return buckets.pack(anchored, anchored["row_key"])
 
-    anchored = gather(scatter(rows, post), anchor, PARCELS)
-    plans = gather(anchored, _join_runs, "row_key long, anchors array<long>, firsts array<long>, counts array<long>")
+    plans = buckets.gather(buckets.gather(scatter(rows, post), anchor, PARCELS), _join_runs, _PLANS)
     suspects = rows.join(stored(plans, "pieces").hint("merge"), "row_key")
     parcels = scatter(suspects, lambda block: pack_pieces(*_cut_pieces(block, window), buckets))
-    marked = with_repeats(docs, parcels, lambda *contested: _long_matches(*contested, window))
+    marked = with_repeats(docs, parcels, buckets, partial(_long_matches, window=window))
     return annotate(marked, lambda: _cut_bytes, "kept_bytes binary", whole_text(), F.col("removed"))

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from aidmatch.llm import queries, statements, substring_dedup, suffix_dedup
+from aidmatch.llm import buckets, queries, statements, substring_dedup, suffix_dedup
 from aidmatch.llm.run_index import RunIndex
 from aidmatch.llm.substring_dedup import remove_repeated_words
 from aidmatch.llm.suffix_dedup import remove_repeated_bytes
@@ -101,6 +101,14 @@ def test_removed_bytes_equal_a_table_of_all_windows(spark, window):
     assert_rows([(row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept_bytes)) for row in found], expected)
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
+def test_relaying_parcels_in_several_hops_changes_no_result(spark, monkeypatch, remove):
+    docs = frame(spark, overlapping_texts())
+    direct = remove(docs).selectExpr("doc_id", "string(removed)").collect()
+    monkeypatch.setattr(buckets, "_FAN_OUT", 2)
+    assert_rows(remove(docs).selectExpr("doc_id", "string(removed)"), map(tuple, direct))
+
+
 def test_kept_words_keep_their_layout(spark):
     docs = frame(spark, [(1, "a b c"), (2, " Title\n\na  b\tc rest\nend a b c\n")])
     assert remove_repeated_words(docs, 3).where("doc_id = 2").first().kept_text == " Title\n\nrest\nend "
@@ -114,7 +122,7 @@ def test_a_passage_in_every_document_fills_no_single_bucket(spark, monkeypatch,
     banner = words(generator, 12)
     texts = [" ".join(words(generator, 30) + banner + words(generator, 30)) for _ in range(4000)]
 
-    def weigh(docs, parcels, search):
+    def weigh(docs, parcels, *_):
         size = F.octet_length("records") + F.coalesce(F.octet_length("strings"), F.lit(0))
         loads.extend(load for _, load in parcels.groupBy("bucket").agg(F.sum(size)).collect())
         return docs.withColumn("removed", F.array())
