@@ -1,6 +1,6 @@
 """Streaming jobs in front of the matcher: the two producers, repairs, and the removal of repeated deliveries."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -74,16 +74,17 @@ def _thin_out(deliveries: DataFrame, identity: list[str]) -> DataFrame:
     """Drop the copies that lie close together, where they are.
 
     Deduplication on a stream has no partial step of its own, so a message that floods a topic would
-    otherwise send all its copies to one task.
+    otherwise send all its copies to one task. Only the ``identity`` columns go through Python.
     """
 
-    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(identity)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first(rows: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(rows).append_column("row", [np.arange(len(rows))])
+        first = np.zeros(len(rows), bool)
+        first[numbered.group_by(identity, use_threads=False).aggregate([("row", "min")])["row_min"]] = True
+        return pa.array(first)
 
-    return deliveries.mapInArrow(first_of_each, deliveries.schema)
+    return deliveries.where(is_first.asNondeterministic()(F.struct(*identity)))
 
 
 def without_redeliveries(deliveries: DataFrame, memory_seconds: int | None = None) -> DataFrame:
