@@ -5,9 +5,9 @@ columns added. Unless an operator says otherwise: every row comes back once, rep
 text counts as empty; other columns pass through; and a column named like a result is replaced by it.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the few functions they need, so that this package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import aidmatch
+
+# Tasks carry the few functions they need, so that the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(aidmatch)

@@ -1,8 +1,12 @@
 """What holds for every operator: empty tables, clashing column names, and the shape of the plans."""
 
+import pickle
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +86,23 @@ def test_these_operators_pass_over_the_documents_once_and_shuffle_nothing(spark,
     assert "Exchange" not in plan and plan.count("EvalPython") == (name != "rules")
 
 
+def test_tasks_need_no_installed_copy_of_the_library(spark, rows, monkeypatch, tmp_path):
+    shipped, dumps = [], CloudPickleSerializer.dumps
+
+    def dump_and_note(serializer, task):
+        shipped.append(dumps(serializer, task))
+        return shipped[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_note)
+    for operator in (jaccard_groups, *(operator for operator, _ in OPERATORS.values())):
+        operator(frame(spark, rows))
+    load_all = (
+        "import pickle, sys, pyspark.core.broadcast as broadcast; broadcast._from_id = int; "
+        "sys.modules['aidmatch'] = None; [pickle.loads(task) for task in pickle.load(sys.stdin.buffer)]"
+    )
+    subprocess.run([sys.executable, "-c", load_all], input=pickle.dumps(shipped), cwd=tmp_path, check=True)
+
+
 def test_sanitising_runs_no_python(spark):
     plan = plan_of(sanitize(spark.range(5).selectExpr("string(id) AS text")))
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
