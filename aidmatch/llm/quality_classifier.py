@@ -17,6 +17,8 @@ from aidmatch.llm.crf import ChainModel
 from aidmatch.llm.texts import Texts, Words, annotate, between, whole_text
 
 _FEATURES = 14
+# Smaller features need larger weights, so the penalty makes a line count for more than its neighbours.
+_NEIGHBOUR_SCALE = 0.1
 _EXCERPT_LINES = 4
 _EXCERPTS_PER_CHAIN = 4
 
@@ -72,10 +74,13 @@ def describe_lines(strings: pa.Array) -> Lines:
 
 
 def _in_context(features: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Each line's features, a constant, and the features of its two neighbours; at an end, its own again."""
-    place = np.arange(len(features))
-    before, after = place - ~first, place + ~np.roll(first, -1)
-    return np.column_stack([features, np.ones(len(features)), features[before], features[after]])
+    """Each line's features, a constant, whether it is first or last, and the features of its two neighbours.
+
+    At either end, a line stands in for the neighbour that it lacks.
+    """
+    place, last = np.arange(len(first)), np.roll(first, -1)
+    neighbours = np.hstack([features[place - ~first], features[place + ~last]])
+    return np.column_stack([features, np.ones(len(first)), first, last, _NEIGHBOUR_SCALE * neighbours])
 
 
 def _labelled_excerpts(docs: DataFrame, labels: DataFrame, sample_size: int) -> pa.Table:
@@ -96,7 +101,7 @@ def _labelled_excerpts(docs: DataFrame, labels: DataFrame, sample_size: int) ->
     return excerpts.withColumn("lot", lot).orderBy("lot").limit(sample_size).toArrow()
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 6000, penalty: float = 0.1) -> ChainModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 6000, penalty: float = 0.01) -> ChainModel:
     """Learn from ``labels``, which gives a ``quality`` of 0 or 1 by ``doc_id``.
 
     The fit is bounded by ``sample_size``: that many labelled ids are drawn by hash, their texts are cut into

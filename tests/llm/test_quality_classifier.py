@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aidmatch.llm import queries
-from aidmatch.llm.corpus import read_training_labels
+from aidmatch.llm.corpus import read_documents, read_training_labels
 from aidmatch.llm.crf import ChainModel
 from aidmatch.llm.quality_classifier import fit_quality_model, score_quality
 from tests.llm.corpora import frame, prose, with_odd_rows, words
@@ -57,6 +57,12 @@ def test_the_score_is_the_share_of_good_text(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored.values())
 
 
+def test_a_line_without_neighbours_is_judged_on_its_own(spark, sample_dir):
+    model = fit_quality_model(read_documents(spark, sample_dir), read_training_labels(spark, sample_dir))
+    docs = frame(spark, [(0, "Again, " * 200), (1, prose(random.Random(21), 1))])
+    assert dict(score_quality(docs, model).select("doc_id", "predicted").collect()) == {0: 0, 1: 1}
+
+
 def test_without_labels_nothing_is_known(spark):
     docs = frame(spark, [(1, "Some words.")])
     model = fit_quality_model(docs, spark.createDataFrame([], "doc_id long, quality int"))
