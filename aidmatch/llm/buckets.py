@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.llm.arrays import changes, mix, offsets_of, portions, runs, sort_with_order
-from aidmatch.llm.texts import CHUNK_BYTES, Texts, whole_text
+from aidmatch.llm.texts import CHUNK_BYTES, Texts, limit_batches, whole_text
 from aidmatch.operators.skew import shuffle_partitions
 from aidmatch.sources.scratch import materialize
 
@@ -36,6 +36,8 @@ def row_key() -> Column:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
+    """``(doc_id, row_key, text)``, as the steps in Python take documents."""
+    limit_batches(docs)
     return docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), whole_text().alias("text"))
 
 

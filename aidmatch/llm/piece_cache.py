@@ -8,8 +8,8 @@ import pyarrow as pa
 from aidmatch.llm.texts import Texts
 
 # Batches are large enough to repay hashing the cached pieces again for each.
-BATCH_BYTES = 4 * 2**20
-_CAPACITY_BYTES = 4 * 2**20
+BATCH_BYTES = 2_500_000
+_CAPACITY_BYTES = 2_500_000
 
 
 class PieceCache:

@@ -15,6 +15,7 @@ from aidmatch.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges
 
 # Texts are worked on in chunks of this size, whose arrays stay in the processor's cache.
 CHUNK_BYTES = 256 * 2**10
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 Kernel = Callable[..., Sequence[pa.Array | np.ndarray]]
@@ -171,6 +172,16 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.drop(*rows.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
 
 
+def limit_batches(rows: DataFrame) -> None:
+    """Let texts reach Python 4 MB at a time, unless the session has a limit of its own.
+
+    Spark's default suits short rows. With documents, the JVM and each worker would hold several times 64 MB.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, "4m")
+
+
 def annotate(
     docs: DataFrame, start: Callable[[], Kernel], schema: str, *inputs: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -179,6 +190,7 @@ def annotate(
     Each task calls ``start`` once. The kernel that it returns gets one Arrow array per input, holding whole
     texts of about ``chunk_bytes`` in all, and gives one array per column.
     """
+    limit_batches(docs)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
