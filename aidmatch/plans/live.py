@@ -30,7 +30,8 @@ def _files_per_batch(spark: SparkSession) -> int:
 def _new_run(spark: SparkSession) -> tuple[str, StreamSettings]:
     """An output folder and settings for a job that works off the input, however old and unordered, and stops."""
     folder = scratch_path(spark, "stream")
-    return f"{folder}/output", StreamSettings(f"{folder}/checkpoint", HOLD_OPEN, None, date.min, idle_seconds=None)
+    patient = {"lateness_seconds": HOLD_OPEN, "idle_seconds": None, "earliest_day": date.min}
+    return f"{folder}/output", StreamSettings(f"{folder}/checkpoint", **patient)
 
 
 def _topic_streams(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
