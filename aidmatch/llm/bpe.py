@@ -130,11 +130,9 @@ def encode(docs: DataFrame, ranks_path: str, offsets: bool = True, round_trip: b
     ids can be traced to its source. With ``round_trip``, ``decoded`` has the bytes that the ids decode to.
     A null or empty text has no ids. Bytes that are not UTF-8 are read as U+FFFD.
     """
-    tables = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    pretokenizer = Pretokenizer()
+    vocabulary, pretokenizer = Vocabulary(read_ranks(ranks_path)), Pretokenizer()
 
     def start() -> Kernel:
-        vocabulary = Vocabulary(tables.value)
         cache = vocabulary.new_cache()
 
         def encode_batch(strings: pa.Array) -> list[pa.Array]:
