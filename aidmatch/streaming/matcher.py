@@ -124,12 +124,14 @@ class _Matcher:
             "quarantine": messages.invalid_deliveries(arrived.where(F.col("aside") == "quarantine")),
             "late": arrived.where(F.col("aside") == "late").select("type", *ENVELOPE.names),
         }
-        results |= {name: set_aside[name] for name in set_aside.keys() & arrived.agg(F.collect_set("aside")).first()[0]}
+        arrival, known = F.when(F.isnull("aside"), self.policy.arrival()), F.lit(batch.before.get("earliest"))
+        kinds, earliest = arrived.agg(F.collect_set("aside"), F.least(F.min(arrival), known)).first()
+        results |= {name: set_aside[name] for name in set_aside.keys() & kinds}
 
         # The waiting records lie in one table of each retained batch.
         parts = batch.before.get("retained", {}) | {batch.own.name: "arrived"}
-        batch.notes.update(policy=asdict(self.policy), retained=parts)
-        if until == since:
+        batch.notes.update(policy=asdict(self.policy), retained=parts, earliest=earliest)
+        if until == since or (earliest is not None and until <= earliest):
             return results
         batch.notes["retained"] = {batch.own.name: "waiting"}
         records = _records_in(arrived.sparkSession.read.schema(arrived.schema), self.clock.settings, parts)

@@ -155,10 +155,12 @@ def test_the_clock_runs_on_while_both_topics_are_quiet(spark, tmp_path):
             query.stop()
 
 
-def test_a_batch_that_closes_nothing_does_not_rewrite_the_waiting_records(spark, job):
+@pytest.mark.parametrize(("lateness_seconds", "minute"), [(0, 0), (3600, 30)])
+def test_a_batch_that_closes_nothing_does_not_rewrite_the_waiting_records(spark, tmp_path, lateness_seconds, minute):
+    job = Deployment(spark, tmp_path, lateness_seconds=lateness_seconds)
     job.run([named(REQUEST, "first", at())])
     before = set(waiting_records(spark, job.settings).inputFiles())
-    job.run([named(REQUEST, "second", at())])
+    job.run([named(REQUEST, "second", at(minute))])
     waiting = waiting_records(spark, job.settings)
     assert waiting.count() == 2 and before < set(waiting.inputFiles())
 
