@@ -6,8 +6,8 @@ shares of all documents. A term and an entity occur together where the term stan
 the pairs in proportion to the mentions even in a directory.
 
 The share PMI / IC is 1 for a term that occurs nowhere else. In the documents that mention the entity, a term above
-the upper threshold is removed, and one above the lower is generalised to its class. Other documents stay as they
-are and are never shuffled.
+the upper threshold is removed, and one above the lower is generalised to its class, however far from the mention
+it stands. Other documents stay as they are and are never shuffled.
 """
 
 import re
@@ -61,16 +61,20 @@ def _with_mentions(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 
 def _contexts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """``(text_key, copies, entity, terms)``: for each distinct text and entity in it, the terms near its mentions."""
+    """``(text_key, copies, entity, terms)``: for each distinct text and entity in it, the terms near its mentions.
+
+    One row of each text also has ``term_keys``, the hashes of all terms in the whole text.
+    """
 
     def near_mentions(excerpt: Callable[[Column, Column], Column]) -> Column:
-        def near(span: Column) -> Column:
+        def near(span: Column, mention: Column) -> Column:
             # The text is padded, and a term that touches the outermost code point may be cut and is left out.
             before = excerpt(span["start"], span["start"] + margin)
             after = F.reverse(excerpt(span["end"] + margin, span["end"] + 2 * margin))
             before, after = (F.regexp_replace(side, f"^{_TERM}", "") for side in (before, after))
             terms = _terms(F.concat_ws(" ", before, F.reverse(after)))
-            return F.struct(entity_of(span).alias("entity"), terms.alias("terms"))
+            term_keys = F.when(mention == 0, F.transform(_terms(valid_text()), lambda term: F.xxhash64(term)))
+            return F.struct(entity_of(span).alias("entity"), terms.alias("terms"), term_keys.alias("term_keys"))
 
         return F.transform("spans", near)
 
@@ -81,14 +85,17 @@ def _contexts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         "text_key", F.posexplode(with_excerpts(padded, near_mentions)).alias("mention", "near")
     )
     # Entities go by a hash from here on, so that no list of them is written to the scratch folder.
-    mentions = found.groupBy("text_key", "mention", F.xxhash64("near.entity").alias("entity"), "near.terms").count()
+    entity = F.xxhash64("near.entity").alias("entity")
+    mentions = found.groupBy("text_key", "mention", entity, "near.terms", "near.term_keys").count()
     return mentions.groupBy("text_key", "entity").agg(
-        F.max("count").alias("copies"), F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms")
+        F.max("count").alias("copies"),
+        F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"),
+        F.flatten(F.collect_list("term_keys")).alias("term_keys"),
     )
 
 
 def _disclosures(docs: DataFrame, contexts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """``(entity, term, texts, disclosure)`` for the terms that reveal too much of an entity."""
+    """``(entity, term, disclosure)`` for the terms that reveal too much of an entity."""
     with_term = docs.select(F.explode(_terms(valid_text())).alias("term")).groupBy("term").count()
     with_entity = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     together = (
@@ -102,15 +109,20 @@ def _disclosures(docs: DataFrame, contexts: DataFrame, policy: DisclosurePolicy)
     mutual_information = F.log(F.col("with_both") / F.col("count")) + information
     return (
         look_up(counted, with_entity, ["entity"])
-        .select("entity", "term", "texts", F.try_divide(mutual_information, information).alias("disclosure"))
+        .select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalize_from)
     )
 
 
 def _telling_terms(contexts: DataFrame, disclosures: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """``(text_key, treatments)``: for each text that has such terms, a map from term to its kind of span."""
-    pairs = contexts.select("text_key", "entity", F.explode("terms").alias("term"))
-    telling = look_up(pairs, disclosures, ["entity", "term"], hot=hot_among(disclosures, ["entity", "term"], "texts"))
+    """``(text_key, treatments)``: for each text that has such terms, a map from term to its kind of span.
+
+    Texts meet disclosures by term and only then by entity. A common entity may have any number of telling terms,
+    whereas a term tells only of entities that stand in a good share of its texts.
+    """
+    held = contexts.select("text_key", F.explode("term_keys").alias("term_key"))
+    suspect = look_up(held, disclosures.withColumn("term_key", F.xxhash64("term")), ["term_key"])
+    telling = suspect.join(contexts, ["text_key", "entity"], "left_semi")
     kind = F.when(F.max("disclosure") >= policy.remove_from, "removed").otherwise("generalized")
     treated = telling.groupBy("text_key", "term").agg(kind.alias("kind"))
     return treated.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))))

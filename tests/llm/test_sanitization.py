@@ -76,6 +76,15 @@ def test_terms_are_treated_by_how_much_they_disclose(spark):
     assert all(found[text].sanitized_text == text for text in texts[8:])
 
 
+def test_a_telling_term_is_treated_even_where_it_stands_only_far_from_the_mention(spark):
+    letters = [f"x {number} Zubiaurre, z@mail.example" for number in range(9)]
+    far, stranger = (f"Zubiaurre wrote. {'x ' * 80}{address}" for address in ("z@mail.example", "other@mail.example"))
+    texts = [*letters, far, stranger, *["x"] * 300]
+    found = dict(sanitize(frame(spark, enumerate(texts))).select("text", "sanitized_text").collect())
+    assert found[far] == f"[NAME] wrote. {'x ' * 80}[EMAIL]"
+    assert found[stranger] == f"Zubiaurre wrote. {'x ' * 80}[EMAIL]"
+
+
 def test_protected_terms_are_entities_too(spark):
     texts = [f"{who} has Lyme disease after a tick" for who in ("he", "she", "it")]
     texts += ["he, she or it has a cold after all, and no lyme diseases"] * 40
