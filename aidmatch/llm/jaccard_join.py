@@ -6,32 +6,29 @@
 4. Index lists over the families' prefixes name the pairs of families that may link, skipping by position.
 5. Within a family and for each such pair, all answers are derived from those of a pivot set.
 
-A large group of near copies is many families, compared tile by tile. A tile returns a count and one connecting
-link for each of its sets, so the pairs themselves never leave a task. Shingles and sets go by 64-bit hashes.
+A large group of near copies is many families. Those of its core need not be compared with each other (see
+``circles``), and the others are compared tile by tile. A tile returns a count and one connecting link for each
+of its sets, so the pairs themselves never leave a task. Shingles and sets go by 64-bit hashes.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch.llm.arrays import as_lists
-from aidmatch.llm.buckets import Buckets, by_bucket, keyed, row_key, stored
-from aidmatch.llm.set_relations import Family, are_similar, first_reachable, index_entries, probe_lists
+from aidmatch.llm.buckets import Buckets, keyed, row_key, stored
+from aidmatch.llm.circles import with_circles
+from aidmatch.llm.families import deal, family_pairs, found_families, links_between
 from aidmatch.llm.shingles import count_private_shingles, shingle_sets
 from aidmatch.llm.texts import annotate, unused_name
 from aidmatch.operators.frames import never_broadcast, stack
 from aidmatch.operators.graph import with_component
-from aidmatch.operators.skew import hot_among, look_up, shuffle_partitions
+from aidmatch.operators.skew import hot_among, look_up
 
 _TEXT_BYTES_PER_BUCKET = 24 * 2**20
-_FAMILY_TOKENS = 2**20
 # A token is a shingle's hash with the level of its frequency in the top byte, so rare tokens sort first.
 _HASH_BITS = 56
-_MEMBERS = ("set_key", "n_shingles", "copies", "root")
-_FAMILY = (*_MEMBERS, "n_links", *Family._fields, "token", "size", "reach")
 
 
 def _least_overlap(percent: int) -> Column:
@@ -51,78 +48,20 @@ def _shared_tokens(candidates: DataFrame, percent: int) -> DataFrame:
     return listed.join(candidates.drop("shingles"), "set_key").where(F.size("tokens") >= _least_overlap(percent))
 
 
-def _families(sets: DataFrame, percent: int, family_size: int) -> DataFrame:
-    """One row per family, with the links among its sets and its entries for the index.
+def _with_kin(sets: DataFrame, percent: int) -> DataFrame:
+    """Add ``kin``, which similar sets tend to agree on. It decides only how much work is shared.
 
-    Sets are kin if they agree on the least hash among their middle tokens, which are neither their own edits nor
-    boilerplate. This decides only how much work is shared. Too many kin are dealt into several families.
+    It is the least hash among a set's middle tokens, which are neither its own edits nor boilerplate.
     """
-
-    def found_family(members: pa.Table) -> pa.Table:
-        lists = members["tokens"].combine_chunks()
-        tokens, counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-        keys, sizes, copies = (members[name].to_numpy() for name in _MEMBERS[:-1])
-        family = Family.of(tokens, counts)
-        linked = are_similar(family.overlaps(family), sizes, sizes, percent) | np.eye(len(keys), dtype=bool)
-        roots, entries = keys[first_reachable(linked)[0]], index_entries(tokens, counts, sizes, percent)
-        columns = (keys, sizes, copies, roots, linked @ copies - copies, *family, *entries)
-        return pa.table([members["family"][:1], *(as_lists([len(of)], of) for of in columns)], ["family", *_FAMILY])
-
     needed = _least_overlap(percent).cast("int")
     middle = F.slice("tokens", F.size("tokens") - needed + 1, F.shiftright(needed, 1) + 1)
-    sets = sets.withColumn("kin", F.array_min(F.transform(middle, lambda token: token % 2**_HASH_BITS)))
-    sets = stored(sets, "tokens")
-    shards = F.ceil(F.greatest(F.count("*") / family_size, F.sum("n_shingles") / _FAMILY_TOKENS))
-    dealt = look_up(sets, never_broadcast(sets.groupBy("kin").agg(shards.alias("shards"))), ["kin"])
-    named = dealt.withColumn("family", F.xxhash64("kin", F.pmod("set_key", "shards")))
-    by_family = named.repartition(shuffle_partitions(sets), "family").groupBy("family")
-    return by_family.applyInArrow(found_family, "family long, " + ", ".join(f"{name} array<long>" for name in _FAMILY))
-
-
-def _family_pairs(families: DataFrame, buckets: int) -> DataFrame:
-    """``(one, other)``: the pairs of different families between which a link is possible."""
-
-    def probe(entries: pa.Table) -> pa.Table:
-        names, family = np.unique(entries["family"].to_numpy(), return_inverse=True)
-        pairs = np.zeros(0, np.int64)
-        for one, other in probe_lists(*(entries[name].to_numpy() for name in ("token", "size", "reach"))):
-            one, other = family[one], family[other]
-            pairs = np.union1d(pairs, np.minimum(one, other) * len(names) + np.maximum(one, other))
-        return pa.table({"one": names[pairs // len(names)], "other": names[pairs % len(names)]})
-
-    entries = families.select("family", F.inline(F.arrays_zip("token", "size", "reach")))
-    bucketed = entries.withColumn("bucket", F.pmod("token", F.lit(buckets)).cast("int"))
-    return by_bucket(bucketed, probe, "one long, other long").distinct()
-
-
-def _links_between(families: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """For each pair of families and each set that links across: its ``n_links``, and a link ``(a, b)`` of roots."""
-
-    def compare(one: dict[str, np.ndarray], other: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
-        ours, theirs = (Family(*(side[name] for name in Family._fields)) for side in (one, other))
-        linked = are_similar(ours.overlaps(theirs), one["n_shingles"], other["n_shingles"], percent)
-        counts = linked @ other["copies"], one["copies"] @ linked
-        for side, n_links, leaders in zip((one, other), counts, first_reachable(linked), strict=True):
-            rows = np.array([side["set_key"], n_links, side["root"], one["root"].take(leaders, mode="clip")])
-            yield rows[:, n_links > 0]
-
-    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros((4, 0), np.int64)]
-            for sides in zip(*batch.columns, strict=True):
-                found += compare(*({name: of.values.to_numpy() for name, of in side.items()} for side in sides))
-            yield pa.record_batch(list(np.hstack(found)), ["set_key", "n_links", "a", "b"])
-
-    content = families.select("family", F.struct(*_MEMBERS, *Family._fields))
-    for side in ("one", "other"):
-        pairs = pairs.join(never_broadcast(content.toDF(side, f"{side}_sets")), side)
-    # A tile is much work for its bytes, so the number of tasks is fixed and not left to adaptive execution.
-    tiles = pairs.repartition(shuffle_partitions(pairs), "one", "other").select("one_sets", "other_sets")
-    return tiles.mapInArrow(compare_all, "set_key long, n_links long, a long, b long")
-
-
-def _join(docs: DataFrame, percent: int, width: int, family_size: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``set_key``; and each set's ``component``, ``n_links`` per document and ``first`` row."""
+    return sets.withColumn("kin", F.array_min(F.transform(middle, lambda token: token % 2**_HASH_BITS)))
+
+
+def _join(
+    docs: DataFrame, percent: int, width: int, family_size: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``set_key``; and each set's ``component``, ``first`` row and, if counted, ``n_links`` per document."""
     if not (0 < percent <= 100 and width >= 1 and family_size >= 1):
         raise ValueError("percent must be from 1 to 100, and width and family_size at least 1")
 
@@ -146,8 +85,10 @@ def _join(docs: DataFrame, percent: int, width: int, family_size: int) -> tuple[
     fetched = texts.join(never_broadcast(stored(open_sets, "candidates")), "row_key").dropDuplicates(["set_key"])
     candidates = annotate(fetched, lambda: spell_out, "shingles array<long>", F.col("text"))
     ordered = _shared_tokens(stored(candidates.drop(*texts.columns), "shingles"), percent)
-    families = stored(_families(ordered, percent, family_size), "families")
-    across = stored(_links_between(families, _family_pairs(families, buckets.count), percent), "links")
+    related = stored(_with_kin(ordered, percent), "tokens")
+    circled = stored(with_circles(related, percent, family_size, buckets.count, all_linked=count_links), "circled")
+    families = stored(found_families(deal(circled, family_size), percent), "families")
+    across = stored(links_between(families, family_pairs(families, buckets.count), percent), "links")
 
     within = families.select(F.inline(F.arrays_zip("set_key", "root", "n_links")))
     own = rows.select(
@@ -164,7 +105,7 @@ def _join(docs: DataFrame, percent: int, width: int, family_size: int) -> tuple[
             F.coalesce(F.max("root"), "set_key").alias("root"),
         )
     )
-    return rows, with_component(totals, "root", across)
+    return rows, with_component(totals if count_links else totals.drop("n_links"), "root", across)
 
 
 def jaccard_groups(docs: DataFrame, percent: int = 80, width: int = 5, family_size: int = 512) -> DataFrame:
@@ -178,7 +119,7 @@ def jaccard_groups(docs: DataFrame, percent: int = 80, width: int = 5, family_si
     other, a shared id alone links nothing, and ``component_id`` is null only if all ids of a component are.
     ``family_size`` sets the side of the tiles and has no effect on the result.
     """
-    rows, sets = _join(docs, percent, width, family_size)
+    rows, sets = _join(docs, percent, width, family_size, count_links=True)
     sets = stored(sets, "components")
     names = sets.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     named = look_up(sets.select("set_key", "component", "n_links"), names, ["component"])
@@ -190,7 +131,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, fam
 
     Every document without words stays, and a row that is repeated stays once.
     """
-    _, sets = _join(docs, percent, width, family_size)
+    _, sets = _join(docs, percent, width, family_size, count_links=False)
     key = unused_name(docs, "row_key")
     firsts = stored(sets.groupBy("component").agg(F.min("first")["row_key"].alias(key)).select(key), "firsts")
     distinct = docs.withColumn(key, row_key()).dropDuplicates([key])

@@ -11,6 +11,8 @@ import numpy as np
 
 from aidmatch.llm.arrays import offsets_of, owners_of, portions, ranges, runs
 
+# A circle is named after one of its sets. This is the key of the empty set, which is in none.
+NO_CIRCLE = 0
 _PAIRS_AT_ONCE = 2**20
 _TOKENS_AT_ONCE = 2048
 
@@ -95,22 +97,26 @@ def index_entries(tokens: np.ndarray, counts: np.ndarray, sizes: np.ndarray, per
     return tokens[prefix[starts]], np.minimum.reduceat(size[prefix], starts), np.maximum.reduceat(reach[prefix], starts)
 
 
-def probe_lists(tokens: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of entries with one token in which each reaches the other's size.
+def probe_lists(
+    tokens: np.ndarray, sizes: np.ndarray, reaches: np.ndarray, circles: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of entries with one token in which each reaches the other's size, except those within a circle.
 
-    A token's list is laid out in blocks of equal size, each in order of position. An entry probes the blocks
-    up to its own. It skips those beyond its reach, and in the others all that follows the first entry whose
-    position is too late.
+    A token's list is laid out in blocks of equal circle and size, each in order of position. An entry probes
+    the blocks before it, or before its circle if it has one. It skips those beyond its reach, and in the others
+    all that follows the first entry whose position is too late.
     """
-    order = np.lexsort((-reaches, sizes, tokens))
-    tokens, sizes, reaches, entries = tokens[order], sizes[order], reaches[order], np.arange(len(order))
-    list_start, (block_starts, block_sizes) = np.repeat(*runs(tokens)), runs(tokens, sizes)
-    block_of = owners_of(block_sizes)
+    order = np.lexsort((-reaches, sizes, circles, tokens))
+    tokens, sizes, reaches, circles = (column[order] for column in (tokens, sizes, reaches, circles))
+    list_start, (block_starts, block_sizes) = np.repeat(*runs(tokens)), runs(tokens, circles, sizes)
+    limit = np.where(circles == NO_CIRCLE, np.arange(len(order)), np.repeat(*runs(tokens, circles)))
+    block_of, probing = owners_of(block_sizes), np.flatnonzero(limit > list_start)
     by_position = (block_of << 32) - reaches
-    for part in portions(entries - list_start + 1, _PAIRS_AT_ONCE):
-        first_block = block_of[list_start[part]]
-        visits = block_of[part] - first_block + 1
-        probe, block = np.repeat(entries[part], visits), ranges(first_block, visits)
+    for part in portions((limit - list_start)[probing], _PAIRS_AT_ONCE):
+        entries = probing[part]
+        first_block = block_of[list_start[entries]]
+        visits = block_of[limit[entries] - 1] - first_block + 1
+        probe, block = np.repeat(entries, visits), ranges(first_block, visits)
         in_reach = sizes[block_starts[block]] <= reaches[probe]
         probe, block = probe[in_reach], block[in_reach]
         stop = np.minimum(np.searchsorted(by_position, (block << 32) - sizes[probe], "right"), probe)

@@ -7,14 +7,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aidmatch.llm import queries, statements
+from aidmatch.llm import circles, jaccard_join, queries, statements
+from aidmatch.llm.families import links_between
 from aidmatch.llm.jaccard_join import drop_near_duplicates, jaccard_groups
-from aidmatch.llm.set_relations import Family, probe_lists
+from aidmatch.llm.set_relations import NO_CIRCLE, Family, probe_lists
 from tests import by_hand
 from tests.compare import assert_rows
 from tests.llm.corpora import Row, assert_matches_statement, edited, frame, with_odd_rows, words
 
 FAMILIES = st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=5)
+# (token, size, reach, circle)
+ENTRIES = st.tuples(st.integers(0, 2), st.integers(1, 6), st.integers(1, 8), st.sampled_from([NO_CIRCLE, -1, 1]))
 
 
 def groups_by_hand(rows: list[Row], percent: int, width: int) -> list[tuple]:
@@ -62,13 +65,13 @@ def test_answers_derived_from_pivots_are_the_intersections(ours, theirs):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 2), st.integers(1, 6), st.integers(1, 8)), min_size=1, max_size=25))
+@given(st.lists(ENTRIES, min_size=1, max_size=25))
 def test_skipping_leaves_exactly_the_pairs_that_pass_the_position_filter(entries):
     found = [sorted(pair) for part in probe_lists(*np.array(entries).T) for pair in np.column_stack(part).tolist()]
     assert sorted(found) == [
         [one, other]
         for (one, a), (other, b) in combinations(enumerate(entries), 2)
-        if a[0] == b[0] and a[1] <= b[2] and b[1] <= a[2]
+        if a[0] == b[0] and a[1] <= b[2] and b[1] <= a[2] and (a[3] == NO_CIRCLE or a[3] != b[3])
     ]
 
 
@@ -78,6 +81,42 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, percent, width, family_si
     assert_rows(jaccard_groups(frame(spark, rows), percent, width, family_size), groups_by_hand(rows, percent, width))
 
 
+def two_crowds() -> list[Row]:
+    """Two tight crowds that just fail to link with each other, and texts from their cores to far outside."""
+    generator = random.Random(12)
+    shared = words(generator, 240)
+    centres = [shared + words(generator, 45) for _ in range(2)]
+    changes = [1] * 150 + [*range(2, 14)] * 3
+    return list(enumerate(edited(generator, centre, count) for centre in centres for count in changes))
+
+
+def test_circles_change_neither_the_links_nor_the_groups(spark):
+    rows = two_crowds()
+    expected = groups_by_hand(rows, 80, 5)
+    assert_rows(jaccard_groups(frame(spark, rows), family_size=8), expected)
+    firsts = {(component,) for _, _, component, _ in expected}
+    assert_rows(drop_near_duplicates(frame(spark, rows), family_size=8).select("doc_id"), list(firsts))
+
+
+@pytest.mark.parametrize("operator", [jaccard_groups, drop_near_duplicates])
+def test_a_tight_crowd_costs_few_tiles_per_family(spark, monkeypatch, operator):
+    tiles = []
+
+    def count_and_compare(families, pairs, percent):
+        tiles.append(pairs.count())
+        return links_between(families, pairs, percent)
+
+    for module in (circles, jaccard_join):
+        monkeypatch.setattr(module, "links_between", count_and_compare)
+    page, copies, family_size = " ".join(words(random.Random(13), 100)), 4000, 16
+    found = operator(frame(spark, [(n, f"{page} visitor {n}") for n in range(copies)]), family_size=family_size)
+    if operator is jaccard_groups:
+        assert_rows(found.groupBy("component_id", "n_links").count(), [(0, copies - 1, copies)])
+    else:
+        assert_rows(found.select("doc_id"), [(0,)])
+    assert sum(tiles) <= copies // family_size
+
+
 def test_one_document_of_each_group_stays(spark):
     long = words(random.Random(11), 30_000)
     text, near = " ".join(long), " ".join(long[5:])
