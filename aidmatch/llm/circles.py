@@ -27,7 +27,7 @@ def _connected(sets: DataFrame, percent: int, family_size: int, buckets: int) ->
     """
     outside = {name: F.lit(value).cast("long") for name, value in _OUTSIDE.items()}
     crowded = deal(sets, family_size).where(F.col("shards") > 1).withColumns(outside)
-    families = stored(found_families(crowded, percent), "crowded")
+    families = stored(found_families(crowded, percent, buckets), "crowded")
     parent = family_name(F.shiftright("shard", 1))
     tree = stored(crowded.select(F.col("family").alias("one"), parent.alias("other")).distinct(), "tree")
     is_root = F.col("one") == F.col("other")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.llm.arrays import as_lists
+from aidmatch.llm.arrays import as_lists, offsets_of, runs
 from aidmatch.llm.buckets import by_bucket
 from aidmatch.llm.set_relations import NO_CIRCLE, Family, are_similar, first_reachable, index_entries, probe_lists
 from aidmatch.operators.frames import never_broadcast
@@ -40,24 +40,36 @@ def deal(sets: DataFrame, family_size: int) -> DataFrame:
     return dealt.withColumn("family", family_name(F.col("shard")))
 
 
-def found_families(dealt: DataFrame, percent: int) -> DataFrame:
-    """One row per family, with the links among its sets, or within its circle, and its entries for the index."""
-
-    def found_family(members: pa.Table) -> pa.Table:
-        lists = members["tokens"].combine_chunks()
-        tokens, counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-        keys, sizes, copies = (members[name].to_numpy() for name in _MEMBERS[:-1])
-        family = Family.of(tokens, counts)
-        if members["circle"][0].as_py() == NO_CIRCLE:
-            linked = are_similar(family.overlaps(family), sizes, sizes, percent) | np.eye(len(keys), dtype=bool)
-            roots, reached = keys[first_reachable(linked)[0]], linked @ copies
-        else:
-            roots, reached = members["circle"].to_numpy(), members["circle_copies"].to_numpy()
-        entries = index_entries(tokens, counts, sizes, percent)
-        columns = (as_lists([len(of)], of) for of in (keys, sizes, copies, roots, reached - copies, *family, *entries))
-        return pa.table([*(members[name][:1] for name in _NAMES), *columns], [*_NAMES, *_LISTS])
-
-    return dealt.repartition(shuffle_partitions(dealt), "family").groupBy("family").applyInArrow(found_family, _SCHEMA)
+def found_families(dealt: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """One row per family, with the links among its sets, or within its circle, and its entries for the index.
+
+    Most families have two or three sets, so they reach Python a bucket at a time.
+    """
+
+    def found_all(sets: pa.Table) -> pa.Table:
+        sets = sets.sort_by("family")
+        lists = sets["tokens"].combine_chunks()
+        all_tokens, counts = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        of = {name: sets[name].to_numpy() for name in (*_NAMES, *_MEMBERS[:-1], "circle_copies")}
+        offsets, (starts, n_members) = offsets_of(counts), runs(of["family"])
+
+        def found(start: int, end: int) -> tuple[np.ndarray, ...]:
+            keys, sizes, copies = (of[name][start:end] for name in _MEMBERS[:-1])
+            tokens = all_tokens[offsets[start] : offsets[end]]
+            family = Family.of(tokens, counts[start:end])
+            if of["circle"][start] == NO_CIRCLE:
+                linked = are_similar(family.overlaps(family), sizes, sizes, percent) | np.eye(len(keys), dtype=bool)
+                roots, reached = keys[first_reachable(linked)[0]], linked @ copies
+            else:
+                roots, reached = of["circle"][start:end], of["circle_copies"][start:end]
+            entries = index_entries(tokens, counts[start:end], sizes, percent)
+            return keys, sizes, copies, roots, reached - copies, *family, *entries
+
+        columns = zip(*map(found, starts, starts + n_members), strict=True)
+        listed = (as_lists([*map(len, column)], np.concatenate(column)) for column in columns)
+        return pa.table([*(of[name][starts] for name in _NAMES), *listed], [*_NAMES, *_LISTS])
+
+    return by_bucket(dealt.withColumn("bucket", F.pmod("family", F.lit(buckets)).cast("int")), found_all, _SCHEMA)
 
 
 def family_pairs(families: DataFrame, buckets: int) -> DataFrame:

@@ -87,7 +87,7 @@ def _join(
     ordered = _shared_tokens(stored(candidates.drop(*texts.columns), "shingles"), percent)
     related = stored(_with_kin(ordered, percent), "tokens")
     circled = stored(with_circles(related, percent, family_size, buckets.count, all_linked=count_links), "circled")
-    families = stored(found_families(deal(circled, family_size), percent), "families")
+    families = stored(found_families(deal(circled, family_size), percent, buckets.count), "families")
     across = stored(links_between(families, family_pairs(families, buckets.count), percent), "links")
 
     within = families.select(F.inline(F.arrays_zip("set_key", "root", "n_links")))
