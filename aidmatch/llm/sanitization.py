@@ -2,8 +2,8 @@
 
 Every identifier found is a protected entity c, whose information content is IC(c) = -log p(c). A term t discloses
 PMI(c; t) = log p(c, t) / (p(c) p(t)) of it, as in "C-sanitized" (Sánchez and Batet, 2016). The probabilities are
-shares of all documents. A term and an entity occur together where the term stands near a mention, which keeps
-the pairs in proportion to the mentions even in a directory.
+shares of all documents. A term and an entity occur together in every document that holds both, at any distance.
+Pairs are formed only of those that recur, and only where the term is rare enough to reach the lower threshold.
 
 The share PMI / IC is 1 for a term that occurs nowhere else. In the documents that mention the entity, a term above
 the upper threshold is removed, and one above the lower is generalised to its class, however far from the mention
@@ -17,10 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidmatch.llm.expressions import let
-from aidmatch.llm.identifiers import entity_of, find_identifiers, matches, no_spans, rewrite, with_excerpts
+from aidmatch.llm.expressions import let, running
+from aidmatch.llm.identifiers import entity_of, find_identifiers, matches, no_spans, rewrite
 from aidmatch.llm.texts import unused_name, valid_text, with_fields
-from aidmatch.operators.frames import never_broadcast
+from aidmatch.operators.frames import join_large, never_broadcast
 from aidmatch.operators.skew import hot_among, look_up
 from aidmatch.sources.scratch import materialize
 
@@ -33,14 +33,13 @@ class DisclosurePolicy:
     """What is protected, and how much of it a term may reveal.
 
     ``protected_terms`` are entities besides the identifiers, such as names or diagnoses, found in any case.
-    ``context`` is how many code points before and after a mention count as near. A term must stand near an entity
-    in ``min_texts`` different texts, since one chance meeting, however often it is copied, shows nothing.
+    A term must occur with an entity in ``min_texts`` different texts, since one chance meeting, however often it
+    is copied, shows nothing.
     """
 
     generalize_from: float = 0.8
     remove_from: float = 0.95
     min_texts: int = 3
-    context: int = 100
     protected_terms: tuple[str, ...] = ()
 
     def mentions(self, text: Column) -> Column:
@@ -60,80 +59,110 @@ def _with_mentions(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return with_fields(docs, F.struct(let(valid_text(), policy.mentions).alias("spans")))
 
 
-def _contexts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """``(text_key, copies, entity, terms)``: for each distinct text and entity in it, the terms near its mentions.
+def _exposed_texts(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``(text_key, entities, terms, copies)`` for each distinct text with a mention.
 
-    One row of each text also has ``term_keys``, the hashes of all terms in the whole text.
+    Entities and terms go by a hash from here on, so that no list of them is written to the scratch folder.
     """
+    exposed = _with_mentions(docs.select("text"), policy).where(F.size("spans") > 0)
+    return exposed.groupBy(
+        F.xxhash64("text").alias("text_key"),
+        F.array_distinct(F.transform("spans", lambda span: F.xxhash64(entity_of(span)))).alias("entities"),
+        F.transform(_terms(valid_text()), lambda term: F.xxhash64(term)).alias("terms"),
+    ).agg(F.count("*").alias("copies"))
 
-    def near_mentions(excerpt: Callable[[Column, Column], Column]) -> Column:
-        def near(span: Column, mention: Column) -> Column:
-            # The text is padded, and a term that touches the outermost code point may be cut and is left out.
-            before = excerpt(span["start"], span["start"] + margin)
-            after = F.reverse(excerpt(span["end"] + margin, span["end"] + 2 * margin))
-            before, after = (F.regexp_replace(side, f"^{_TERM}", "") for side in (before, after))
-            terms = _terms(F.concat_ws(" ", before, F.reverse(after)))
-            term_keys = F.when(mention == 0, F.transform(_terms(valid_text()), lambda term: F.xxhash64(term)))
-            return F.struct(entity_of(span).alias("entity"), terms.alias("terms"), term_keys.alias("term_keys"))
 
-        return F.transform("spans", near)
+def _recurring_entities(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``(text_key, copies, entity, with_entity)`` for each text's entities that are in enough texts.
 
-    margin = policy.context + 1
-    padded = F.concat(F.lit(" " * margin), valid_text(), F.lit(" " * margin))
-    exposed = _with_mentions(docs.select("text"), policy).where(F.size("spans") > 0)
-    found = with_fields(exposed, F.struct(F.xxhash64("text").alias("text_key"))).select(
-        "text_key", F.posexplode(with_excerpts(padded, near_mentions)).alias("mention", "near")
+    Entities with the very same texts, as in editions of a directory, have the same telling terms: one stands for all.
+    """
+    mentioned = texts.select("text_key", "copies", F.explode("entities").alias("entity"))
+    recurring = (
+        mentioned.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), F.bit_xor("text_key").alias("set_key"))
+        .where(F.col("texts") >= policy.min_texts)
+        .groupBy("set_key", "with_entity")
+        .agg(F.min("entity").alias("entity"))
     )
-    # Entities go by a hash from here on, so that no list of them is written to the scratch folder.
-    entity = F.xxhash64("near.entity").alias("entity")
-    mentions = found.groupBy("text_key", "mention", entity, "near.terms", "near.term_keys").count()
-    return mentions.groupBy("text_key", "entity").agg(
-        F.max("count").alias("copies"),
-        F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"),
-        F.flatten(F.collect_list("term_keys")).alias("term_keys"),
+    return look_up(mentioned, never_broadcast(recurring.drop("set_key")), ["entity"])
+
+
+def _most_with_term(total: int, policy: DisclosurePolicy) -> Column:
+    """A term in more documents than this stays below the lower threshold even if it is in all of the entity's."""
+    return F.ceil(F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - policy.generalize_from))
+
+
+def _suspect_terms(
+    docs: DataFrame, texts: DataFrame, entities: DataFrame, total: int, policy: DisclosurePolicy
+) -> DataFrame:
+    """``(text_key, term, with_term)`` for each text's terms that recur and are rare enough to tell of its entities."""
+    limits = entities.groupBy("text_key").agg(F.max(_most_with_term(total, policy)).alias("most"))
+    limited = materialize(join_large(texts.select("text_key", "terms"), limits, ["text_key"]), "limited")
+    held = limited.select("text_key", "most", F.explode("terms").alias("term"))
+    recurring = held.groupBy("term").agg(F.count("*").alias("texts"), F.max("most").alias("most"))
+    with_term = (
+        docs.select(F.explode(_terms(valid_text())).alias("spelling"))
+        .groupBy(F.xxhash64("spelling").alias("term"))
+        .agg(F.count("*").alias("with_term"))
     )
+    is_rare = F.col("with_term") <= F.col("most")
+    rare = join_large(recurring.where(F.col("texts") >= policy.min_texts), with_term, ["term"]).where(is_rare)
+    return look_up(held, never_broadcast(rare.select("term", "with_term")), ["term"]).where(is_rare).drop("most")
 
 
-def _disclosures(docs: DataFrame, contexts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _disclosures(entities: DataFrame, suspects: DataFrame, total: int, policy: DisclosurePolicy) -> DataFrame:
     """``(entity, term, disclosure)`` for the terms that reveal too much of an entity."""
-    with_term = docs.select(F.explode(_terms(valid_text())).alias("term")).groupBy("term").count()
-    with_entity = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    together = (
-        contexts.select("entity", "copies", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
+    information = F.log(total / F.col("with_entity"))
+    mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
+    return (
+        join_large(suspects, entities, ["text_key"])
+        .where(F.col("with_term") <= _most_with_term(total, policy))
+        .groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= policy.min_texts)
-    )
-    counted = materialize(look_up(materialize(together, "together"), never_broadcast(with_term), ["term"]), "counted")
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual_information = F.log(F.col("with_both") / F.col("count")) + information
-    return (
-        look_up(counted, with_entity, ["entity"])
         .select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalize_from)
     )
 
 
-def _telling_terms(contexts: DataFrame, disclosures: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _telling_terms(
+    entities: DataFrame, suspects: DataFrame, disclosures: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
     """``(text_key, treatments)``: for each text that has such terms, a map from term to its kind of span.
 
     Texts meet disclosures by term and only then by entity. A common entity may have any number of telling terms,
     whereas a term tells only of entities that stand in a good share of its texts.
     """
-    held = contexts.select("text_key", F.explode("term_keys").alias("term_key"))
-    suspect = look_up(held, disclosures.withColumn("term_key", F.xxhash64("term")), ["term_key"])
-    telling = suspect.join(contexts, ["text_key", "entity"], "left_semi")
+    disclosing = look_up(suspects.select("text_key", "term"), never_broadcast(disclosures), ["term"])
+    telling = disclosing.join(never_broadcast(entities), ["text_key", "entity"], "left_semi")
     kind = F.when(F.max("disclosure") >= policy.remove_from, "removed").otherwise("generalized")
     treated = telling.groupBy("text_key", "term").agg(kind.alias("kind"))
     return treated.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))))
 
 
-def _term_spans(text: Column, treatments: Column) -> Column:
+def _outside(terms: Column, mentions: Column) -> Column:
+    """The spans of ``terms`` less those within a mention, which its own mask already hides."""
+
+    def ranked(spans: Column, is_term: bool) -> Column:
+        flag = F.lit(is_term).alias("is_term")
+        return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), flag, span.alias("span")))
+
+    def uncovered(ordered: Column) -> Column:
+        def beyond(reached: Column) -> Column:
+            return F.filter(ordered, lambda item, n: item["is_term"] & (item["span"]["end"] > reached[n]))["span"]
+
+        return let(running(ordered["span"]["end"], F.greatest), beyond)
+
+    return let(F.sort_array(F.concat(ranked(mentions, False), ranked(terms, True))), uncovered)
+
+
+def _term_spans(text: Column, mentions: Column, treatments: Column) -> Column:
     def treat(span: Column) -> Column:
-        return span.withField("kind", F.try_element_at(treatments, F.lower(span["value"])))
+        return span.withField("kind", F.try_element_at(treatments, F.xxhash64(F.lower(span["value"]))))
 
     treated = F.filter(F.transform(matches(text, _TERM, "term"), treat), lambda span: span["kind"].isNotNull())
-    return F.when(treatments.isNotNull(), F.sort_array(treated)).otherwise(no_spans())
+    return F.when(treatments.isNotNull(), F.sort_array(_outside(treated, mentions))).otherwise(no_spans())
 
 
 def _replacement(span: Column) -> Column:
@@ -151,18 +180,20 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = STANDARD_POLICY) -> Dat
     ``[NUMBER]`` or ``[TERM]``. A text without a mention, null and empty ones included, has no spans and stays as
     it is. Every row counts as a document, and equal texts get equal results.
     """
-    contexts = materialize(_contexts(docs, policy), "contexts")
-    disclosures = materialize(_disclosures(docs, contexts, policy), "disclosures")
+    texts, total = materialize(_exposed_texts(docs, policy), "exposed"), docs.count()
+    entities = materialize(_recurring_entities(texts, policy), "entities")
+    suspects = materialize(_suspect_terms(docs, texts, entities, total, policy), "suspects")
+    disclosures = materialize(_disclosures(entities, suspects, total, policy), "disclosures")
     key, treatments = unused_name(docs, "text_key"), unused_name(docs, "treatments")
-    telling = _telling_terms(contexts, disclosures, policy).toDF(key, treatments)
-    hot = hot_among(contexts.groupBy("text_key").agg(F.max("copies").alias("copies")), ["text_key"], "copies")
+    telling = _telling_terms(entities, suspects, disclosures, policy).toDF(key, treatments)
+    hot = hot_among(texts, ["text_key"], "copies")
 
     def result(text: Column) -> Column:
         def from_spans(spans: Column) -> Column:
             places = F.transform(spans, lambda span: span.dropFields("value"))
             return F.struct(places.alias("spans"), rewrite(text, spans, _replacement).alias("sanitized_text"))
 
-        return let(F.concat("spans", _term_spans(text, F.col(treatments))), from_spans)
+        return let(F.concat("spans", _term_spans(text, F.col("spans"), F.col(treatments))), from_spans)
 
     marked = _with_mentions(docs.drop("sanitized_text"), policy)
     exposed = marked.where(F.size("spans") > 0).select(F.struct("*").alias("row"), F.xxhash64("text").alias(key))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
 from math import log
 
 from aidmatch.llm import queries
@@ -67,11 +68,11 @@ def test_terms_are_treated_by_how_much_they_disclose(spark):
     once = "the falconer Etxeberria, e@mail.example"
     others = ["Oñati is a town."] + [f"A note on the luthier {number}." for number in range(60)] + ["x b c"] * 60
     texts = [*letters, *[once] * 5, *others, *(prose(generator, 1) for _ in range(300))]
-    # Oñati stands near the address in three of its four documents.
+    # Oñati occurs with the address in three of its four documents, Zubiaurre and "Ask" in all of theirs.
     assert 0.8 < 1 + log(3 / 4) / log(len(texts) / 3) < 0.95
     found = {row.text: row for row in sanitize(frame(spark, enumerate(texts))).collect()}
-    assert found[letters[0]].sanitized_text == f"Note a: the luthier  of [NAME], [EMAIL]. {'x ' * 80}Ask ."
-    assert [span.kind for span in found[letters[0]].spans] == ["email", "generalized", "removed", "removed"]
+    assert found[letters[0]].sanitized_text == f"Note a: the luthier  of [NAME], [EMAIL]. {'x ' * 80} ."
+    assert [span.kind for span in found[letters[0]].spans] == ["email", "generalized", "removed", "removed", "removed"]
     assert found[once].sanitized_text == "the falconer Etxeberria, [EMAIL]"
     assert all(found[text].sanitized_text == text for text in texts[8:])
 
@@ -81,10 +82,60 @@ def test_a_telling_term_is_treated_even_where_it_stands_only_far_from_the_mentio
     far, stranger = (f"Zubiaurre wrote. {'x ' * 80}{address}" for address in ("z@mail.example", "other@mail.example"))
     texts = [*letters, far, stranger, *["x"] * 300]
     found = dict(sanitize(frame(spark, enumerate(texts))).select("text", "sanitized_text").collect())
-    assert found[far] == f"[NAME] wrote. {'x ' * 80}[EMAIL]"
+    # Zubiaurre occurs with the address in ten of its eleven documents.
+    assert 1 + log(10 / 11) / log(len(texts) / 10) > 0.95
+    assert found[far] == f" wrote. {'x ' * 80}[EMAIL]"
     assert found[stranger] == f"Zubiaurre wrote. {'x ' * 80}[EMAIL]"
 
 
+def test_a_term_that_never_stands_near_the_mention_discloses_it_all_the_same(spark):
+    letters = [f"Zubiaurre {number}: {'x ' * 80}z@mail.example" for number in range(30)]
+    found = dict(sanitize(frame(spark, enumerate([*letters, *["x"] * 970]))).select("text", "sanitized_text").collect())
+    assert [found[letter] for letter in letters] == [f" {number}: {'x ' * 80}[EMAIL]" for number in range(30)]
+
+
+def term_spans_by_hand(texts: list[str]) -> list[list[tuple[str, int, int]]]:
+    """Weigh every term of a text against every entity in it."""
+    mentions, holders = [identifiers_by_hand(text) for text in texts], defaultdict(set)
+    for number, text in enumerate(texts):
+        for held in [*re.findall(r"\w+", text), *(text[start:end] for _, start, end in mentions[number])]:
+            holders[held].add(number)
+
+    def disclosure(entity: str, term: str) -> float:
+        both = holders[entity] & holders[term]
+        share = 1 + log(len(both) / len(holders[term])) / log(len(texts) / len(holders[entity]))
+        return share if len({texts[number] for number in both}) >= 3 else 0
+
+    def spans(text: str, places: list[tuple[str, int, int]]):
+        for term in re.finditer(r"\w+", text):
+            most = max((disclosure(text[start:end], term[0]) for _, start, end in places), default=0)
+            if most >= 0.8 and not any(start <= term.start() and term.end() <= end for _, start, end in places):
+                yield "removed" if most >= 0.95 else "generalized", *term.span()
+
+    return [sorted(spans(*pair)) for pair in zip(texts, mentions, strict=True)]
+
+
+def test_term_spans_equal_a_count_of_all_pairs(spark):
+    generator, texts = random.Random(20), ["x"] * 200
+    for _ in range(150):
+        people = generator.choices(range(40), [1 / (rank + 1) for rank in range(40)], k=generator.randrange(3))
+        terms = [f"{stem}{who}" for who in people for stem in "tuv" if generator.random() < 0.8]
+        addresses = [f"{stem}{who}@mail.example" for who in people for stem in "uw"[: 1 + who % 2]]
+        text = " ".join([*terms, f"t{generator.randrange(40)}", *"x" * generator.choice([0, 80]), *addresses])
+        texts += [text] * generator.choice([1, 1, 3])
+    rows = sorted(sanitize(frame(spark, enumerate(texts))).collect())
+    found = [[tuple(span) for span in row.spans if span.kind not in FINDERS] for row in rows]
+    assert found == term_spans_by_hand(texts)
+    assert {span[0] for spans in found for span in spans} == {"generalized", "removed"}
+
+
+def test_editions_of_a_directory_lose_every_name_and_keep_every_mask(spark):
+    entries = "".join(f"Name{number} u{number}@mail.example, " for number in range(3000))
+    texts = [f"x{edition} {entries}4111111111111111" for edition in range(3)] + ["x"] * 20
+    found = dict(sanitize(frame(spark, enumerate(texts))).select("doc_id", "sanitized_text").collect())
+    assert [found[edition] == f"x{edition} {' [EMAIL], ' * 3000}[CARD]" for edition in range(3)] == [True] * 3
+
+
 def test_protected_terms_are_entities_too(spark):
     texts = [f"{who} has Lyme disease after a tick" for who in ("he", "she", "it")]
     texts += ["he, she or it has a cold after all, and no lyme diseases"] * 40
