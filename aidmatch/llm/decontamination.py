@@ -6,6 +6,8 @@ benchmark on equal seeds, and each hit is verified by comparing the words around
 A document overlaps an item if, laid side by side without gaps, they agree in at least 13 of 16 consecutive
 words. An item of fewer than 16 words is compared whole: two words may differ from 12 words on, one from 8 on.
 The masks lose nothing: however the differences fall, a seed fits between them.
+
+In scripts that are written without spaces, such as Chinese, Japanese and Thai, each character counts as a word.
 """
 
 from functools import reduce
@@ -37,7 +39,7 @@ class SeedIndex:
 
     def __init__(self, items: pa.Table):
         self._ids = items["item_id"].combine_chunks()
-        words = Words.normalized(items["text"].combine_chunks())
+        words = Words.normalized(items["text"].combine_chunks(), split_unspaced=True)
         self._hashes, self._offsets, self._item = words.hashes(), words.offsets, owners_of(words.counts)
         self._required = words_required(words.counts)
         self._tables = []
@@ -62,7 +64,7 @@ class SeedIndex:
         return np.array(merge_spans((text * len(self._ids) + item)[found], starts[found], ends[found]))
 
     def overlaps(self, strings: pa.Array) -> pa.ListArray:
-        words = Words.normalized(strings)
+        words = Words.normalized(strings, split_unspaced=True)
         hashes, found = words.hashes(), [np.zeros((3, 0), np.int64)]
         for mask, seeds, places, firsts, counts in self._tables:
             hits, seed = seeds.find(gram_hashes(hashes, mask))

@@ -1,5 +1,6 @@
 """Batches of texts as flat byte arrays, their words and hashes, and the bridge from a DataFrame to them."""
 
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple, Self
 
@@ -17,6 +18,22 @@ from aidmatch.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges
 CHUNK_BYTES = 256 * 2**10
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The blocks of the scripts that are written without spaces, each from its first code point to the one after its last.
+_UNSPACED = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x1950, 0x1AB0),  # Tai scripts, Buginese
+    (0x1B00, 0x1B80),  # Balinese
+    (0x2E80, 0x3130),  # radicals, ideographic punctuation, kana, Bopomofo
+    (0x3190, 0xA4D0),  # Han, Yi
+    (0xA980, 0xAA00),  # Javanese, more Myanmar
+    (0xAA60, 0xAAE0),  # more Myanmar, Tai Viet
+    (0xF900, 0xFB00),  # compatibility Han
+    (0xFE10, 0xFE70),  # vertical and small punctuation
+    (0xFF00, 0xFFA0),  # full-width forms, half-width kana
+    (0x1AFF0, 0x1B170),  # rare kana
+    (0x20000, 0x40000),  # rare Han
+)
 
 Kernel = Callable[..., Sequence[pa.Array | np.ndarray]]
 
@@ -76,11 +93,13 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def marked(cls, texts: Texts, inside: np.ndarray) -> Self:
-        """The maximal runs of marked bytes within each text."""
+    def marked(cls, texts: Texts, inside: np.ndarray, cuts: np.ndarray | None = None) -> Self:
+        """The maximal runs of marked bytes within each text, parted before each byte that ``cuts`` marks."""
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[texts.offsets] = False
+        if cuts is not None:
+            joined[cuts] = False
         starts, ends = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
         return cls(texts, starts, ends, np.searchsorted(starts, texts.offsets))
 
@@ -90,17 +109,27 @@ class Words(NamedTuple):
         return cls.marked(texts, ~is_space(texts.data))
 
     @classmethod
-    def normalized(cls, strings: pa.Array) -> Self:
+    def normalized(cls, strings: pa.Array, split_unspaced: bool = False) -> Self:
         """Lower-cased words without punctuation, for matching passages across differences in formatting.
 
-        ASCII characters other than letters and digits part words, as do U+0080-00BF and U+2000-203F.
+        ASCII characters other than letters and digits part words, as do U+0080-00BF and U+2000-203F. With
+        ``split_unspaced``, so does the punctuation of scripts without spaces, such as Chinese, Japanese and Thai,
+        and each of their letters is a word, together with its combining marks.
         """
         texts = Texts.of(pc.utf8_lower(strings))
         data = texts.data
         inside = between(data, "a", "z") | between(data, "0", "9") | (data >= 0x80)
         latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
         inside[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = False
-        return cls.marked(texts, inside)
+        if not split_unspaced:
+            return cls.marked(texts, inside)
+        starts, sizes, classes = _unspaced_characters(data)
+        parting = np.isin(classes, ["P", "S", "Z"])
+        inside[ranges(starts[parting], sizes[parting])] = False
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[starts + sizes] = True
+        cuts[starts] = classes != "M"
+        return cls.marked(texts, inside, cuts)
 
     @property
     def counts(self) -> np.ndarray:
@@ -122,6 +151,18 @@ class Words(NamedTuple):
         return mix(hashes)
 
 
+def _unspaced_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first byte, size and major Unicode class of each character of a script without spaces, in valid UTF-8."""
+    starts = np.flatnonzero(data >= 0xE0)
+    first, second, third, fourth = (data.take(starts + place, mode="clip").astype(np.int64) for place in range(4))
+    sizes, points = 3 + (first >= 0xF0), (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    points = np.where(sizes == 4, points << 6 | fourth & 0x3F, points)
+    unspaced = np.searchsorted(np.ravel(_UNSPACED), points, "right") % 2 == 1
+    distinct, which = np.unique(points[unspaced], return_inverse=True)
+    classes = np.array([unicodedata.category(chr(point))[0] for point in distinct.tolist()], "U1")
+    return starts[unspaced], sizes[unspaced], classes[which]
+
+
 def between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     """Marks the bytes from one ASCII character to another."""
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)

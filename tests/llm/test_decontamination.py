@@ -57,6 +57,26 @@ def test_spans_point_into_the_text_whatever_its_case_and_punctuation(spark):
     assert text[overlap.start : overlap.end] == "QUÉ RÍO cruza la villa de Sevilla — y dónde nace"
 
 
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # The questions and the texts around them are made up for the test.
+    chinese, japanese = "哪条河流经塞维利亚市，它的源头在哪里", "𠮷田さんはどのコンピューターでPythonを学びましたか"
+    thai = "แม่น้ำสายใดไหลผ่านเมืองนี้"
+    items = list(enumerate([f"{chinese}？", f"{japanese}。", thai, "塞维利亚", "ที่นี่มี"]))
+    edited = "哪条江流经塞维利亚城 它的源头在哪里"
+    expected = {
+        f"{chinese}？": [(0, chinese, 17)],
+        f"🙂他问{chinese}呢。": [(0, chinese, 17)],
+        f"「{edited}」": [(0, edited, 17)],
+        f"では{japanese}と聞いた": [(1, japanese, 23)],
+        f"ถามว่า{thai}ครับ": [(2, thai, 20)],
+        "塞维利亚的夏天很热，河边的人不多。ที่นี่มีน้ำ": [],
+    }
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = find_overlaps(frame(spark, enumerate(expected), 1), benchmark).collect()
+    found = {row.text: [(item, row.text[start:end], size) for item, start, end, size in row.overlaps] for row in rows}
+    assert found == expected
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     def plain(text: str) -> str:
         return " ".join(re.findall(r"[^\W_]+", text.lower()))
