@@ -30,7 +30,8 @@ from aidmatch.operators.skew import HotKeys, hot_among, look_up
 from aidmatch.schemas import MATCH_KEY
 from aidmatch.sources.scratch import materialize
 
-COHORT = ("arrival", "deadline", "type", *MATCH_KEY)
+_WAIT = ("arrival", "deadline", "type")
+COHORT = (*_WAIT, *MATCH_KEY)
 FATE = ("matched", "settled", "requests", "offers")
 
 # Stores a working table under a label and returns it.
@@ -82,9 +83,11 @@ def with_wait(records: DataFrame, policy: RetryPolicy = STANDARD) -> DataFrame:
     return records.withColumns(wait_columns(F.lit(policy.window_seconds), F.lit(policy.max_attempts)))
 
 
-def cohorts(records: DataFrame, policy: RetryPolicy = STANDARD, extra: Sequence[Column] = ()) -> DataFrame:
+def cohorts(
+    records: DataFrame, policy: RetryPolicy = STANDARD, extra: Sequence[Column] = (), key: tuple[str, ...] = MATCH_KEY
+) -> DataFrame:
     """One row per cohort, with its number of ``records`` and any ``extra`` aggregates."""
-    return with_wait(records, policy).groupBy(*COHORT).agg(F.count("*").alias("records"), *extra)
+    return with_wait(records, policy).groupBy(*_WAIT, *key).agg(F.count("*").alias("records"), *extra)
 
 
 @built_once
@@ -132,7 +135,7 @@ def _fate_steps(key: tuple[str, ...]) -> list[dict[str, Column]]:
     """Columns that lead from ``_meets`` to the fate."""
     timeline, group = Window.partitionBy(*key).orderBy("arrival"), Window.partitionBy(*key, "_next_meeting")
     later_meeting = F.expr("lead(CASE WHEN _meets THEN arrival END) IGNORE NULLS").over(timeline)
-    matched = F.coalesce(F.col("_next_meeting") <= F.col("deadline"), F.lit(False))
+    matched = F.col("matched")
 
     def group_size(side: Column) -> Column:
         return F.when(matched, sum_if(matched & side, "records").over(group)).otherwise(0)
@@ -140,29 +143,45 @@ def _fate_steps(key: tuple[str, ...]) -> list[dict[str, Column]]:
     return [
         {"_next_meeting": F.when(F.col("_meets"), F.col("arrival")).otherwise(later_meeting)},
         {
-            "matched": matched,
+            "matched": F.coalesce(F.col("_next_meeting") <= F.col("deadline"), F.lit(False)),
             "settled": F.least("_next_meeting", "deadline"),
-            "requests": group_size(is_request()),
-            "offers": group_size(is_offer()),
         },
+        {"requests": group_size(is_request()), "offers": group_size(is_offer())},
     ]
 
 
-def settle(waiting: DataFrame, key: tuple[str, ...] = MATCH_KEY) -> DataFrame:
-    """Add the fate of each cohort: it pairs at its key's next meeting, unless its deadline comes first."""
-    steps = _meeting_steps(key) + _fate_steps(key)
-    return reduce(lambda rows, step: rows.withColumns(step), steps, waiting).select(*waiting.columns, *FATE)
+def settle(waiting: DataFrame, key: tuple[str, ...] = MATCH_KEY, expired_if: Column | None = None) -> DataFrame:
+    """Add the fate of each cohort: it pairs at its key's next meeting, unless its deadline comes first.
+
+    With ``expired_if``, a cohort that expires is returned only if it meets that condition.
+    """
+    *steps, group_sizes = _meeting_steps(key) + _fate_steps(key)
+    decided = reduce(lambda rows, step: rows.withColumns(step), steps, waiting)
+    wanted = decided if expired_if is None else decided.where(F.col("matched") | expired_if)
+    return wanted.withColumns(group_sizes).select(*waiting.columns, *FATE)
 
 
 def with_cohort_columns(
-    records: DataFrame, of_cohorts: DataFrame, policy: RetryPolicy = STANDARD, floods: HotKeys | None = None
+    records: DataFrame,
+    of_cohorts: DataFrame,
+    policy: RetryPolicy = STANDARD,
+    floods: HotKeys | None = None,
+    how: str = "inner",
+    key: tuple[str, ...] = MATCH_KEY,
 ) -> DataFrame:
-    """The records that belong to one of the given cohorts, with its columns.
+    """The records that belong to one of the given cohorts, with its columns. A ``left`` join keeps the others too.
 
     The join is keyed by window as well, which spreads a hot key over the whole cluster. ``floods`` within
     one window are salted.
     """
-    return look_up(with_wait(records, policy), never_broadcast(of_cohorts), COHORT, hot=floods)
+    return look_up(with_wait(records, policy), never_broadcast(of_cohorts), (*_WAIT, *key), how, floods)
+
+
+@built_once
+def _packed_key() -> Column:
+    """The match key as one text, which is cheaper to sort and compare. The lengths keep all keys apart."""
+    lengths = (F.coalesce(F.octet_length(field), F.lit(-1)).cast("string") for field in MATCH_KEY)
+    return F.concat_ws(",", *MATCH_KEY, *lengths)
 
 
 def fates(
@@ -172,9 +191,14 @@ def fates(
 
     ``records`` is read twice, so pass a stored table if it is costly to compute.
     """
-    decided = keep(settle(cohorts(records, policy)), "cohorts")
-    floods = hot_among(decided, COHORT, "records")
-    return with_cohort_columns(records if of is None else of, decided.drop("records"), policy, floods)
+    key = ("_key",)
+    everyone, asked = (rows.withColumn("_key", _packed_key()) for rows in (records, records if of is None else of))
+    # A record that meets nobody expires at its own deadline, so its cohort only matters if it may be a flood.
+    decided = keep(settle(cohorts(everyone, policy, key=key), key, expired_if=F.col("records") > 1), "cohorts")
+    floods = hot_among(decided, (*_WAIT, *key), "records")
+    joined = with_cohort_columns(asked, decided.where("matched").drop("records"), policy, floods, "left", key)
+    expired = {"matched": F.lit(False), "settled": F.col("deadline"), "requests": F.lit(0), "offers": F.lit(0)}
+    return joined.withColumns({name: F.coalesce(name, otherwise) for name, otherwise in expired.items()}).drop(*key)
 
 
 def first_attempt(records: DataFrame, policy: RetryPolicy = STANDARD, keep: Keep = materialize) -> DataFrame:

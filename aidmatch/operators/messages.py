@@ -70,40 +70,50 @@ def _counter(sent: Column) -> Column:
 
 
 @built_once
-def _parsing(details: frozenset[str]) -> tuple[dict[str, Column], dict[str, Column]]:
-    """The costly columns that parse ``_text``, and the record's fields in terms of those."""
+def _parsing(details: frozenset[str]) -> tuple[Column, dict[str, Column]]:
+    """The costly column ``_parsed`` in terms of ``value`` as text, and the record's fields in terms of that.
+
+    Its ``payload`` has the numbers in their usual types. Where that may hide what was sent, they are read again
+    as variants, which cost much more, into ``sent``. Otherwise that is null.
+    """
     texts = [name for name in TEXTS if name in details]
     coordinates = [name for name in COORDINATES if name in details]
     ids = list(_ID_FIELDS.values()) if "person_id" in details else []
-    types = dict.fromkeys([*MATCH_KEY, *texts, *ids], "STRING") | dict.fromkeys(["processed", *coordinates], "VARIANT")
-
-    text, payload = F.col("_text"), F.col("_payload")
-    parsing = {
-        "_payload": strict_json.parse_object(text, types, defaults=dict.fromkeys([*texts, *ids], "")),
-        "_one_value": strict_json.is_one_value(text),
-    }
+    numbers = {"processed": "BIGINT"} | dict.fromkeys(coordinates, "DOUBLE")
+    types = dict.fromkeys([*MATCH_KEY, *texts, *ids], "STRING") | numbers
+    text, payload, sent = F.col("value"), F.col("_parsed.payload"), F.col("_parsed.sent")
+
+    def with_sent(typed: Column) -> Column:
+        maybe_null = typed["processed"].isNull() & text.contains("null")
+        maybe_signed_zero = (typed[name] == 0 for name in coordinates)
+        doubt = any_of([~strict_json.parsed_cleanly(typed), maybe_null, *maybe_signed_zero])
+        variants = strict_json.parse_object(text, dict.fromkeys(numbers, "VARIANT"), defaults={})
+        return F.struct(typed.alias("payload"), F.when(doubt, variants).alias("sent"))
+
+    typed = strict_json.parse_object(text, types, defaults=dict.fromkeys([*texts, *ids], ""))
     fields = {name: payload[name] for name in [*MATCH_KEY, *texts]}
-    fields |= {name: _coordinate(payload[name]) for name in coordinates}
-    fields["processed"] = _counter(payload["processed"])
+    fields |= {name: F.when(sent.isNull(), payload[name]).otherwise(_coordinate(sent[name])) for name in coordinates}
+    counter = F.coalesce(payload["processed"], F.lit(0))
+    fields["processed"] = F.when(sent.isNull(), counter).otherwise(_counter(sent["processed"]))
     if ids:
         fields["person_id"] = F.when(is_request(), payload[_ID_FIELDS[REQUEST]]).otherwise(payload[_ID_FIELDS[OFFER]])
-    return parsing, {name: fields[name] for name in FIELDS if name in fields}
+    return F.transform(F.array(typed), with_sent)[0], {name: fields[name] for name in FIELDS if name in fields}
 
 
 @built_once
 def _reason() -> Column:
     """The first fault of a parsed message. The text is only looked at again where the parse leaves doubt."""
-    text, payload = F.col("_text"), F.col("_payload")
-    clean = strict_json.parsed_cleanly(payload)
+    text, payload, sent = F.col("value"), F.col("_parsed.payload"), F.col("_parsed.sent")
+    clean = strict_json.parsed_cleanly(payload) | strict_json.parsed_cleanly(sent)
     null_in_key = any_of(payload[name].isNull() for name in MATCH_KEY)
-    no_counter = payload["processed"].isNull() & (clean | ~strict_json.has_fields(text, ["processed"]))
+    no_odd_counter = sent["processed"].isNull() & (clean | ~strict_json.has_fields(text, ["processed"]))
     return (
-        F.when(~F.col("_filled"), "empty")
-        .when(text.isNull(), "bad_utf8")
-        .when(~F.coalesce("_one_value", clean), "bad_json")
+        F.when(~is_filled(text), "empty")
+        .when(strict_json.utf8_text(text).isNull(), "bad_utf8")
+        .when(~F.coalesce(strict_json.is_one_value(text), clean), "bad_json")
         .when(~strict_json.opens_object(text), "not_object")
         .when(null_in_key & ~strict_json.has_fields(text, MATCH_KEY), "missing_key")
-        .when(~no_counter & ~_is_integer(payload["processed"], text), "bad_counter")
+        .when(~no_odd_counter & ~_is_integer(sent["processed"], text), "bad_counter")
     )
 
 
@@ -115,9 +125,10 @@ def decode(deliveries: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame
     null, and other values give their JSON text. A coordinate that is no JSON number is null.
     """
     parsing, fields = _parsing(frozenset(details))
-    texts = deliveries.withColumns({"_filled": is_filled("value"), "_text": strict_json.utf8_text(F.col("value"))})
-    parsed = with_costly_columns(texts, **parsing)
-    return parsed.withColumns({**fields, "reason": _reason()}).drop("_filled", "_text", *parsing)
+    # The cast changes no byte, so the payload need not be carried along twice.
+    parsed = with_costly_columns(deliveries.withColumn("value", F.col("value").cast("string")), _parsed=parsing)
+    as_delivered = F.col("value").cast(deliveries.schema["value"].dataType)
+    return parsed.withColumns({**fields, "reason": _reason(), "value": as_delivered}).drop("_parsed")
 
 
 def valid_records(decoded: DataFrame) -> DataFrame:
@@ -136,11 +147,28 @@ def parse(deliveries: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
     return valid_records(decode(deliveries, details))
 
 
+def _encode(*fields: str) -> Column:
+    """A JSON object of the person's id, under its side's name, and ``fields``."""
+    request, offer = (strict_json.to_object(F.col("person_id").alias(name), *fields) for name in _ID_FIELDS.values())
+    written = F.when(is_request(), request).otherwise(offer)
+    # A number beyond the range of a double is read as infinite, which Spark would write as a string.
+    infinite = any_of(F.abs(name) == float("inf") for name in COORDINATES)
+    as_number = F.regexp_replace(written, f'"({"|".join(COORDINATES)})":"(-?)Infinity"', '"$1":$21e999')
+    return F.when(infinite, as_number).otherwise(written)
+
+
 def encode_record() -> Column:
     """A whole record as a JSON message that ``parse`` reads as the same record."""
-    request, offer = (
-        strict_json.to_object(F.col("person_id").alias(field), *FIELDS[1:], "type") for field in _ID_FIELDS.values()
-    )
-    # A number beyond the range of a double is read as infinite, which Spark would write as a string.
-    infinite = f'"({"|".join(COORDINATES)})":"(-?)Infinity"'
-    return F.regexp_replace(F.when(is_request(), request).otherwise(offer), infinite, '"$1":$21e999')
+    return _encode(*FIELDS[1:], "type")
+
+
+def encode_uncounted() -> Column:
+    """``encode_record`` without the counter and the side: the costly part, which all retries of a record share."""
+    return _encode(*FIELDS[1:-1])
+
+
+def with_counter(uncounted: Column) -> Column:
+    """The whole message: the text of ``encode_uncounted`` with the row's ``processed`` and ``type``."""
+    fields = F.substring(uncounted.cast("binary"), 1, F.octet_length(uncounted) - 1).cast("string")
+    counter = F.col("processed").cast("string")
+    return F.concat(fields, F.lit(',"processed":'), counter, F.lit(',"type":"'), "type", F.lit('"}'))

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidmatch import schemas
-from aidmatch.operators.frames import stack
+from aidmatch.operators.frames import stack, with_costly_columns
 from aidmatch.operators.matching import STANDARD, RetryPolicy
 from aidmatch.operators.messages import (
     COORDINATES,
-    encode_record,
+    encode_uncounted,
     has_whole_key,
     is_offer,
     is_request,
     raised_counter,
+    with_counter,
 )
 from aidmatch.operators.skew import shuffle_partitions
 from aidmatch.schemas import MATCH_KEY
@@ -129,7 +130,7 @@ def retries(
     last = F.least("settled", F.lit(until).cast("long")) - 1
     piece = F.col("_piece")
     return (
-        settled.where(first <= last)
+        with_costly_columns(settled.where(first <= last), _uncounted=encode_uncounted())
         # A long wait is unrolled in pieces, so that no single array holds all of it.
         .withColumn("_piece", F.explode(F.sequence(first, last, F.lit(_WINDOWS_PER_ARRAY))))
         .withColumn("_failed", F.explode(F.sequence(piece, F.least(piece + _WINDOWS_PER_ARRAY - 1, last))))
@@ -140,7 +141,7 @@ def retries(
             policy.end_of("_failed").alias("retry_ts"),
             *MATCH_KEY,
             "processed",
-            encode_record().alias("value"),
+            with_counter(F.col("_uncounted")).alias("value"),
         )
     )
 

@@ -41,9 +41,9 @@ def release_scratch(spark: SparkSession) -> None:
         own.remove_all()
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new table and return that table."""
-    rows.write.parquet(path)
+def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write ``rows`` as a new table, with any Parquet ``options``, and return that table."""
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

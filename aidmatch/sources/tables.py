@@ -14,6 +14,16 @@ from aidmatch.sources.files import Files, OwnFolders
 _PARALLEL_WRITES = 8
 _STAGED = "_STAGED"
 
+_SELDOM_REPEATED = (
+    *("message_id", "publish_ts", "received_ts", "value"),
+    *("person_id", "timestamp", "name", "phone", "message", "latitude", "longitude"),
+)
+# Parquet options for tables that grow with the traffic. A row group is read by one task, so small ones let a whole
+# cluster share the parsing of a few large files. No dictionary is tried for columns that would outgrow it.
+BULK_LAYOUT = {"parquet.block.size": str(8 << 20)} | {
+    f"parquet.enable.dictionary#{name}": "false" for name in _SELDOM_REPEATED
+}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """An input table, which must exist."""
@@ -80,9 +90,13 @@ def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
 
 def write_side_by_side(tables: Mapping[str, DataFrame]) -> None:
     """Append each frame to its path. The writes run at the same time, so that small ones share the cluster."""
+
+    def append(rows: DataFrame, path: str) -> None:
+        rows.write.options(**BULK_LAYOUT).mode("append").parquet(path)
+
     with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
         writes = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(rows.write.mode("append").parquet), path)
+            pool.submit(inheritable_thread_target(rows.sparkSession)(append), rows, path)
             for path, rows in tables.items()
         ]
     for write in writes:

@@ -23,7 +23,7 @@ from aidmatch.operators.matching import STANDARD, Keep, RetryPolicy
 from aidmatch.operators.skew import look_up
 from aidmatch.schemas import ENVELOPE, SIDES
 from aidmatch.sources.scratch import store
-from aidmatch.sources.tables import check_schema, read_table, spread
+from aidmatch.sources.tables import BULK_LAYOUT, check_schema, read_table, spread
 from aidmatch.sources.topics import Topics, require, to_envelopes
 from aidmatch.sources.versions import Versions
 from aidmatch.streaming.clocks import ArrivalClock, Clock, HoldsLater, SlowerTopicClock, closing_times, first_open
@@ -118,7 +118,7 @@ class _Matcher:
 
     def _step(self, batch: MicroBatch) -> dict[str, DataFrame]:
         rows, results = self.clock.mark_late(batch)
-        arrived = store(self._sort_in(rows), batch.own.path("arrived"))
+        arrived = store(self._sort_in(rows), batch.own.path("arrived"), **BULK_LAYOUT)
         since, until = first_open(batch), self.clock.advance(batch, arrived)
         set_aside = {
             "quarantine": messages.invalid_deliveries(arrived.where(F.col("aside") == "quarantine")),

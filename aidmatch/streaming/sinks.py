@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aidmatch.sources.files import Files, workspace
 from aidmatch.sources.keyed import KeyedTable
 from aidmatch.sources.scratch import store
-from aidmatch.sources.tables import open_for_appends
+from aidmatch.sources.tables import BULK_LAYOUT, open_for_appends
 from aidmatch.sources.versions import Version, Versions
 from aidmatch.streaming.runtime import StreamSettings, start
 
@@ -39,7 +39,7 @@ class MicroBatch:
 
     def keep(self, rows: DataFrame, label: str) -> DataFrame:
         """Store a working table, which lasts until the batch's results are written."""
-        return store(rows, f"{self.workspace}/{label}")
+        return store(rows, f"{self.workspace}/{label}", **BULK_LAYOUT)
 
 
 # Turns a micro-batch into tables to write, by name.

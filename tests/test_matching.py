@@ -121,6 +121,29 @@ def test_a_long_wait_has_a_retry_for_every_minute(spark):
     assert_rows(retries.select("retry_ts", "processed"), [(plain(at(n)), n - 2500) for n in range(1, 2507)])
 
 
+def test_a_record_is_encoded_once_for_all_its_retries(spark):
+    odd = delivery(OFFER, 2, at(), name='}"processed":0}', city=None, processed=4)
+    fates = settled(spark, [delivery(REQUEST, 1, at(), latitude=39.5, longitude=10**400, processed=4), odd])
+    fates = materialize(fates, "fates")
+    retries = outcomes.retries(fates)
+    counted = fates.withColumn("processed", F.explode(F.lit([5, 6])))
+    assert sorted(retries.select("value").collect()) == sorted(counted.select(messages.encode_record()).collect())
+    plan = retries._jdf.queryExecution().optimizedPlan().toString().lower()
+    per_retry, _, per_record = plan.rpartition("explode(")
+    assert "json" in per_record and "json" not in per_retry
+
+
+def test_keys_that_only_read_alike_in_a_row_do_not_meet(spark):
+    keys = [("a,b", "c"), ("a", "b,c"), ("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("", "")]
+    rows = [
+        delivery(side, number, at(10 * number), city=city, necessity=necessity)
+        for number, two in enumerate((one, other) for one in keys for other in keys)
+        for side, (city, necessity) in zip(SIDES, two, strict=True)
+    ]
+    met = settled(spark, rows).where("matched").select("message_id")
+    assert_rows(met, [(n * (len(keys) + 1),) for n in range(len(keys))] * 2)
+
+
 def test_extreme_counters_do_not_overflow(spark):
     rows = [
         delivery(REQUEST, 1, at(), processed=-(2**63)),

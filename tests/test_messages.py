@@ -131,6 +131,21 @@ def test_fields_are_read_as_python_reads_them(spark, mixed):
     assert_rows(messages.parse(deliveries_frame(spark, mixed)).select(columns), expected)
 
 
+def test_only_json_numbers_are_coordinates_and_zero_keeps_its_reading(spark):
+    read = {'"NaN"': "None", '"Infinity"': "None", '""': "None", "null": "None", "-0.0": "0.0", "-0e0": "-0.0"}
+    rows = [delivery(REQUEST, n, at(), with_key(f'"latitude": {sent}').encode()) for n, sent in enumerate(read)]
+    found = messages.parse(deliveries_frame(spark, rows)).orderBy("message_id").collect()
+    assert [str(row.latitude) for row in found] == list(read.values())
+
+
+def test_faults_are_not_looked_for_unless_the_reason_is_read(spark, tmp_path):
+    deliveries_frame(spark, [delivery(REQUEST, 1, at())]).write.parquet(f"{tmp_path}/deliveries")
+    decoded = messages.decode(spark.read.parquet(f"{tmp_path}/deliveries"), ())
+    for column, looked_for in (("reason", True), ("city", False)):
+        plan = decoded.select(column)._jdf.queryExecution().optimizedPlan().toString()
+        assert ("ValidateUTF8" in plan) == looked_for
+
+
 def test_an_encoded_record_reads_as_itself(spark, mixed):
     records = messages.parse(deliveries_frame(spark, mixed))
     encoded = records.select("type", "message_id", "publish_ts", messages.encode_record().cast("binary").alias("value"))
