@@ -18,6 +18,8 @@ from aidmatch.streaming.runtime import HEARTBEAT, StreamSettings, send_heartbeat
 from aidmatch.streaming.sinks import MicroBatch
 
 _NEVER = -(2**62)
+# About half a year of minutes, or a few tens of megabytes on each executor.
+_MOST_BROADCAST_WINDOWS = 250_000
 
 # Whether a side's topic holds a message that was published after the given second.
 HoldsLater = Callable[[str, int], bool]
@@ -75,6 +77,17 @@ def closing_times(windows: DataFrame, closings: DataFrame) -> DataFrame:
     return timeline.withColumn("closed_ts", F.min("closed_ts").over(from_here_on)).where("_asked").drop("_asked")
 
 
+def with_closing_time(rows: DataFrame, windows: DataFrame, closings: DataFrame) -> DataFrame:
+    """Add ``closed_ts`` to rows with a ``window``. ``windows`` lists those once each, with their number of ``rows``.
+
+    The windows are counted, since Spark would guess their size from the traffic and shuffle every row to meet them.
+    """
+    closed = closing_times(windows.select("window"), closings)
+    if windows.count() <= _MOST_BROADCAST_WINDOWS:
+        return look_up(rows, F.broadcast(closed), ["window"], hot={})
+    return look_up(rows, closed, ["window"], hot=hot_among(windows, ["window"], "rows"))
+
+
 @dataclass(frozen=True)
 class ArrivalClock:
     """A window closes as the first delivery of either topic is received that is past it by the allowed lateness.
@@ -101,7 +114,7 @@ class ArrivalClock:
             carried = F.lit(closing["window"]), F.timestamp_micros(F.lit(closing["by"]))
             known = closings.union(rows.sparkSession.range(1, numPartitions=1).select(*carried))
         windows = summed.groupBy("window").agg(F.sum("rows").alias("rows"))
-        timed = look_up(rows, closing_times(windows, known), ["window"], hot=hot_among(windows, ["window"], "rows"))
+        timed = with_closing_time(rows, windows, known)
         too_late = (F.col("window") < first_open(batch)) | (F.col("received_ts") > F.col("closed_ts"))
         return timed.select(*batch.rows.columns, too_late.alias("too_late")), {"closings": closings}
 

@@ -20,13 +20,12 @@ from aidmatch.functions.clock import period_of
 from aidmatch.operators import matching, messages, outcomes
 from aidmatch.operators.frames import stack
 from aidmatch.operators.matching import STANDARD, Keep, RetryPolicy
-from aidmatch.operators.skew import look_up
 from aidmatch.schemas import ENVELOPE, SIDES
-from aidmatch.sources.scratch import store
+from aidmatch.sources.scratch import materialize, store
 from aidmatch.sources.tables import BULK_LAYOUT, check_schema, read_table, spread
 from aidmatch.sources.topics import Topics, require, to_envelopes
 from aidmatch.sources.versions import Versions
-from aidmatch.streaming.clocks import ArrivalClock, Clock, HoldsLater, SlowerTopicClock, closing_times, first_open
+from aidmatch.streaming.clocks import ArrivalClock, Clock, HoldsLater, SlowerTopicClock, first_open, with_closing_time
 from aidmatch.streaming.runtime import HEARTBEAT, StreamSettings, heartbeats
 from aidmatch.streaming.sinks import MicroBatch, append_each_batch
 
@@ -76,6 +75,7 @@ class _Advance:
     settled: DataFrame
     since: int
     until: int
+    keep: Keep
 
     @property
     def final(self) -> DataFrame:
@@ -135,7 +135,8 @@ class _Matcher:
             return results
         batch.notes["retained"] = {batch.own.name: "waiting"}
         records = _records_in(arrived.sparkSession.read.schema(arrived.schema), self.clock.settings, parts)
-        advance = _Advance(batch.keep(self.decide(records, self.policy, batch.keep), "settled"), since, until)
+        settled = batch.keep(self.decide(records, self.policy, batch.keep), "settled")
+        advance = _Advance(settled, since, until, batch.keep)
         unmarked = dict.fromkeys(("reason", "aside"), F.lit(None).cast("string"))
         results["waiting"] = advance.waiting.select(records.columns).withColumns(unmarked)
         return results | self.hand_out(advance)
@@ -151,6 +152,17 @@ def _session_of(topics: Mapping[str, DataFrame]) -> SparkSession:
     return topics[schemas.REQUEST].sparkSession
 
 
+def _pairs_with_log(advance: _Advance, policy: RetryPolicy) -> dict[str, DataFrame]:
+    """The matched and refused pairs and the outcome log, for which the records that met are grouped only once."""
+    pairs = outcomes.pairs_in(advance.keep(outcomes.people_tiles(advance.final, with_ids=True), "tiles"))
+    people, whole_key = pairs.select(schemas.MATCHED.names), messages.has_whole_key()
+    return {
+        "matched": people.where(whole_key),
+        "refused": people.where(~whole_key),
+        "outcomes": outcomes.outcome_log(advance.final, policy, pairs),
+    }
+
+
 def start_matcher(
     topics: Mapping[str, DataFrame],
     outputs: MatcherOutputs,
@@ -169,13 +181,11 @@ def start_matcher(
     """
 
     def hand_out(advance: _Advance) -> dict[str, DataFrame]:
-        results = {
-            "matched": outcomes.matched_rows(advance.final),
-            "refused": outcomes.refused_rows(advance.final),
-            "unmatched": outcomes.unmatched_rows(advance.final, policy),
-        }
         if outputs.outcomes:
-            results["outcomes"] = outcomes.outcome_log(advance.final, policy)
+            results = _pairs_with_log(advance, policy)
+        else:
+            results = {"matched": outcomes.matched_rows(advance.final), "refused": outcomes.refused_rows(advance.final)}
+        results["unmatched"] = outcomes.unmatched_rows(advance.final, policy)
         if outputs.retries:
             retries = outcomes.retries(advance.settled, policy, advance.since, advance.until)
             results |= {
@@ -246,7 +256,8 @@ def timed_outcomes(spark: SparkSession, outputs: MatcherOutputs, policy: RetryPo
     require(outcomes=outputs.outcomes, closings=outputs.closings)
     deliveries = read_table(spark, outputs.late, StructType(list(ENVELOPE)).add("type", "string"))
     late = messages.parse(deliveries, ()).withColumn("settled", policy.arrival())
-    logged = stack(spark.read.parquet(outputs.outcomes), outcomes.log_alone(late, policy, F.lit("late")))
+    late = materialize(outcomes.log_alone(late, policy, F.lit("late")), "late")
+    logged = stack(spark.read.parquet(outputs.outcomes), late)
     logged = logged.withColumn("window", period_of("window_start", policy.window_seconds))
-    closed = closing_times(logged.select("window").distinct(), spark.read.parquet(outputs.closings))
-    return look_up(logged, closed, ["window"]).drop("window")
+    windows = materialize(logged.groupBy("window").agg(F.count("*").alias("rows")), "windows")
+    return with_closing_time(logged, windows, spark.read.parquet(outputs.closings)).drop("window")

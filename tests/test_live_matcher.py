@@ -2,13 +2,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from aidmatch import schemas
-from aidmatch.operators import messages
+from aidmatch.operators import messages, outcomes
 from aidmatch.operators.matching import RetryPolicy
 from aidmatch.plans import sql
 from aidmatch.schemas import MATCH_KEY, OFFER, REQUEST, SIDES
@@ -16,6 +17,7 @@ from aidmatch.sources.files import Files
 from aidmatch.sources.tables import read_matched, read_unmatched
 from aidmatch.sources.topics import Topics
 from aidmatch.sources.versions import Versions
+from aidmatch.streaming import clocks
 from aidmatch.streaming.clocks import keep_time
 from aidmatch.streaming.matcher import (
     MatcherOutputs,
@@ -189,6 +191,24 @@ def test_the_first_delivery_past_a_minute_closes_it_for_both_topics(spark, tmp_p
     assert_rows(timed_outcomes(spark, job.outputs).drop(*MATCH_KEY), expected)
 
 
+def test_a_logged_run_groups_its_pairs_once_and_times_them_without_a_shuffle(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job = Deployment(spark, tmp_path, lateness_seconds=60)
+    job.outputs = MatcherOutputs.under(f"{tmp_path}/results", with_logs=True)
+    without_city = [named(side, "refused", at(5), city=None) for side in SIDES]
+    with patch.object(outcomes, "tiles", wraps=outcomes.tiles) as grouping:
+        job.run(COUPLE_AND_LONER + without_city, END_OF_TIME, by_arrival=True)
+    assert grouping.call_count == 1
+    assert job.names() == ([("r", "o")], ["alone"])
+    assert_rows(read_matched(spark, job.outputs.refused).select("city", "affected_name"), [(None, "refused")])
+
+    for most_windows, shuffled in ((3, False), (2, True)):
+        monkeypatch.setattr(clocks, "_MOST_BROADCAST_WINDOWS", most_windows)
+        timed = timed_outcomes(spark, job.outputs).select("outcome", "closed_ts")
+        assert ("SortMergeJoin" in timed._jdf.queryExecution().executedPlan().toString()) == shuffled
+        assert_rows(timed, [("matched", plain(at(5))), ("expired", None), ("refused", None)])
+
+
 def test_existing_rows_and_schemas_stay(spark, job):
     old_pair = dict.fromkeys([*MATCH_KEY, "affected_name", "volunteer_name"], "old")
     append_file(job.outputs.matched, [old_pair], schemas.MATCHED)
