@@ -1,6 +1,6 @@
 """When windows close, for the jobs that keep their state in tables. A clock keeps its own in the batch's notes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from time import monotonic
@@ -23,6 +23,8 @@ _MOST_BROADCAST_WINDOWS = 250_000
 
 # Whether a side's topic holds a message that was published after the given second.
 HoldsLater = Callable[[str, int], bool]
+# The values of a clock's ``readings`` over one batch, by name.
+Seen = Mapping[str, int | None]
 
 
 def first_open(batch: MicroBatch) -> int:
@@ -51,9 +53,12 @@ class SlowerTopicClock:
         """The batch's rows with ``too_late``, and any tables that the clock writes."""
         return batch.rows.withColumn("too_late", period_of("publish_ts", self.window_seconds) < first_open(batch)), {}
 
-    def advance(self, batch: MicroBatch, rows: DataFrame) -> int:
-        """Move on by the ``type`` and ``publish_ts`` of the batch's rows. Returns the first window still open."""
-        seen = rows.agg(*map(_latest_second, (*SIDES, HEARTBEAT))).first().asDict()
+    def readings(self) -> list[Column]:
+        """The aggregates of a batch's ``type`` and ``publish_ts`` that the clock goes by."""
+        return [_latest_second(kind) for kind in (*SIDES, HEARTBEAT)]
+
+    def advance(self, batch: MicroBatch, seen: Seen) -> int:
+        """Move on by the batch's ``readings``. Returns the first window still open."""
         latest = dict.fromkeys(seen, _NEVER) | batch.before.get("latest", {})
         latest |= {kind: max(second, latest[kind]) for kind, second in seen.items() if second is not None}
         slower, faster = sorted(SIDES, key=latest.get)
@@ -118,14 +123,21 @@ class ArrivalClock:
         too_late = (F.col("window") < first_open(batch)) | (F.col("received_ts") > F.col("closed_ts"))
         return timed.select(*batch.rows.columns, too_late.alias("too_late")), {"closings": closings}
 
-    def advance(self, batch: MicroBatch, rows: DataFrame) -> int:
-        """Move on by the times of the batch's rows. Returns the first window that may still get a record."""
-        closing, received = batch.before.get("closing"), F.unix_micros("received_ts")
-        deliveries, until = rows.where(F.col("type") != HEARTBEAT), first_open(batch)
-        beat, newest = rows.agg(_latest_second(HEARTBEAT), F.max(received)).first()
+    def readings(self) -> list[Column]:
+        """The aggregates of a batch's ``type`` and times that the clock goes by."""
+        return [
+            _latest_second(HEARTBEAT),
+            F.max(F.unix_micros("received_ts")).alias("newest"),
+            F.max(F.when(F.col("type") != HEARTBEAT, self._last_closed())).alias("furthest"),
+        ]
+
+    def advance(self, batch: MicroBatch, seen: Seen, closings: DataFrame) -> int:
+        """Move on by the batch's ``readings`` and ``closings``. Returns the first window that can still grow."""
+        closing, until = batch.before.get("closing"), first_open(batch)
+        beat, newest, furthest = seen[HEARTBEAT], seen["newest"], seen["furthest"]
         if newest is not None:
-            surely = F.max(F.when(received < newest, self._last_closed()).otherwise(_NEVER - 1))
-            certain, furthest = deliveries.agg(surely, F.max(self._last_closed())).first()
+            followed = closings.where(F.unix_micros("closed_ts") < newest)
+            certain = followed.agg(F.coalesce(F.max("window"), F.lit(_NEVER - 1))).first()[0]
             if closing:
                 certain = max(certain, closing["window"]) if closing["by"] < newest else certain
                 furthest, newest = max(furthest, closing["window"]), max(newest, closing["by"])

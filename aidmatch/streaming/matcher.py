@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -116,17 +116,25 @@ class _Matcher:
         # Only what is set aside needs its original bytes.
         return decoded.withColumn("aside", aside).withColumn("value", F.when(F.isnotnull("aside"), F.col("value")))
 
+    def _contents(self, batch: MicroBatch) -> list[Column]:
+        """Aggregates of ``_sort_in``: whether it sets rows aside, and the earliest window of any record so far."""
+        arrival, known = F.when(F.isnull("aside"), self.policy.arrival()), F.lit(batch.before.get("earliest"))
+        kinds = (F.bool_or(F.col("aside") == name).alias(name) for name in ("quarantine", "late"))
+        return [*kinds, F.least(F.min(arrival), known).alias("earliest")]
+
     def _step(self, batch: MicroBatch) -> dict[str, DataFrame]:
-        rows, results = self.clock.mark_late(batch)
-        arrived = store(self._sort_in(rows), batch.own.path("arrived"), **BULK_LAYOUT)
-        since, until = first_open(batch), self.clock.advance(batch, arrived)
+        rows, of_clock = self.clock.mark_late(batch)
+        # Both are gathered as the rows are written. They hold only extremes, which a repeated task cannot change.
+        times, contents = Observation(), Observation()
+        decoded = self._sort_in(rows).observe(times, *self.clock.readings()).observe(contents, *self._contents(batch))
+        arrived = store(decoded, batch.own.path("arrived"), **BULK_LAYOUT)
+        since, until = first_open(batch), self.clock.advance(batch, times.get, **of_clock)
         set_aside = {
             "quarantine": messages.invalid_deliveries(arrived.where(F.col("aside") == "quarantine")),
             "late": arrived.where(F.col("aside") == "late").select("type", *ENVELOPE.names),
         }
-        arrival, known = F.when(F.isnull("aside"), self.policy.arrival()), F.lit(batch.before.get("earliest"))
-        kinds, earliest = arrived.agg(F.collect_set("aside"), F.least(F.min(arrival), known)).first()
-        results |= {name: set_aside[name] for name in set_aside.keys() & kinds}
+        results = of_clock | {name: table for name, table in set_aside.items() if contents.get[name]}
+        earliest = contents.get["earliest"]
 
         # The waiting records lie in one table of each retained batch.
         parts = batch.before.get("retained", {}) | {batch.own.name: "arrived"}

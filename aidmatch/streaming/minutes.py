@@ -42,7 +42,8 @@ def start_minute_report(
         kinds = zip(_COUNTS, (~late & valid, ~late & ~valid, late), strict=True)
         counted = by_minute.agg(*(F.count_if(kind).alias(name) for name, kind in kinds), F.max("publish_ts"))
         counted = batch.keep(counted.toDF("type", "window_start", *_COUNTS, "publish_ts"), "counts")
-        since, until, minute = first_open(batch), clock.advance(batch, counted), period_of("window_start")
+        seen = counted.agg(*clock.readings()).first().asDict()
+        since, until, minute = first_open(batch), clock.advance(batch, seen), period_of("window_start")
 
         new = counted.where(F.col("type") != HEARTBEAT).drop("publish_ts")
         earlier = [read_table(new.sparkSession, batch.previous.path("open"), new.schema)] if batch.previous else []

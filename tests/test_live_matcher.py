@@ -209,6 +209,31 @@ def test_a_logged_run_groups_its_pairs_once_and_times_them_without_a_shuffle(spa
         assert_rows(timed, [("matched", plain(at(5))), ("expired", None), ("refused", None)])
 
 
+@pytest.mark.parametrize("by_arrival", [False, True])
+def test_a_batch_is_not_read_again_to_move_the_clock(spark, job, by_arrival):
+    frame = type(spark.range(0))
+    with patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as collecting:
+        job.run([named(side, "r", at()) for side in SIDES], by_arrival=by_arrival)
+    summed_up = {file for call in collecting.call_args_list for file in call.args[0].inputFiles()}
+    waiting = waiting_records(spark, job.settings)
+    assert waiting.count() == 2 and summed_up.isdisjoint(waiting.inputFiles())
+
+
+@pytest.mark.parametrize("by_arrival", [False, True])
+def test_batches_without_records_lose_no_later_copies_or_null_keys(spark, job, by_arrival):
+    deliver(job.topics, [])
+    job.run(by_arrival=by_arrival)
+    assert waiting_records(spark, job.settings).isEmpty()
+    job.run([delivery(REQUEST, 1, at(), None)] * 2, by_arrival=by_arrival)
+    assert waiting_records(spark, job.settings).isEmpty()
+
+    without_city = [named(side, None, at(), city=None) for side in SIDES]
+    job.run((COUPLE_AND_LONER + without_city) * 2, END_OF_TIME, by_arrival=by_arrival)
+    assert job.names() == ([("r", "o")] * 4, ["alone"] * 2)
+    assert_rows(read_matched(spark, job.outputs.refused).select("city", "affected_name"), [(None, None)] * 4)
+    assert_rows(spark.read.parquet(job.outputs.quarantine).select("reason", "value"), [("empty", None)] * 2)
+
+
 def test_existing_rows_and_schemas_stay(spark, job):
     old_pair = dict.fromkeys([*MATCH_KEY, "affected_name", "volunteer_name"], "old")
     append_file(job.outputs.matched, [old_pair], schemas.MATCHED)
