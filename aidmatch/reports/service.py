@@ -25,9 +25,11 @@ from aidmatch.operators.matching import (
 )
 from aidmatch.operators.messages import has_whole_key, is_offer, is_request
 from aidmatch.operators.ordered import exact_percentiles
+from aidmatch.operators.skew import shuffle_partitions
 from aidmatch.schemas import MATCH_KEY
 
 SWEPT_POLICIES = tuple(RetryPolicy(*choice) for choice in product((30, 60, 300), (1, 7, 15)))
+_SETTING = ("window_seconds", "max_attempts")
 
 
 def _arrival_day() -> Column:
@@ -172,31 +174,54 @@ def next_offer_after_expiry(records: DataFrame, policy: RetryPolicy = STANDARD)
     )
 
 
+def _each_of(policies: Sequence[RetryPolicy]) -> Column:
+    """A generator of one row per distinct policy."""
+    listed = ", ".join(f"({policy.window_seconds}, {policy.max_attempts})" for policy in dict.fromkeys(policies))
+    return F.expr(f"inline(array({listed}))").alias(*_SETTING)
+
+
+def _sharing_tasks(policies: Sequence[RetryPolicy]) -> list[list[RetryPolicy]]:
+    """The distinct policies in groups, each of which cuts time into no more windows than the finest policy alone."""
+    shortest, groups = min(policy.window_seconds for policy in policies), [[]]
+    for policy in sorted(set(policies), key=lambda each: (each.max_attempts, each.window_seconds)):
+        if sum(shortest / each.window_seconds for each in (*groups[-1], policy)) > 1:
+            groups.append([])
+        groups[-1].append(policy)
+    return groups
+
+
+def _settle_under(counted: DataFrame, policies: Sequence[RetryPolicy]) -> DataFrame:
+    """The settled cohorts of each policy. Counts that are partitioned by key need no further shuffle."""
+    waiting = (
+        counted.select("*", _each_of(policies))
+        .withColumns(wait_columns(*map(F.col, _SETTING)))
+        .groupBy(*_SETTING, *COHORT)
+        .agg(F.sum("count").alias("records"))
+    )
+    return settle(waiting, (*MATCH_KEY, *_SETTING))
+
+
 def policy_sweep(records: DataFrame, policies: Sequence[RetryPolicy] = SWEPT_POLICIES) -> DataFrame:
     """Pairs, matched and expired records under each policy.
 
-    The records are read and counted once, in the longest windows that fit into those of all policies.
-    Only these counts are copied for each policy.
+    The records are read and counted once, in the longest windows that fit into those of all policies. These
+    counts are shuffled by key once, and only then copied for each policy. Each group of policies reads that shuffle
+    in tasks of its own, so that the copies of a hot key do not pile up in one. The number of partitions is stated,
+    since adaptive execution would size the tasks by their rows before the copying.
     """
     grain = gcd(*(policy.window_seconds for policy in policies))
-    setting = ("window_seconds", "max_attempts")
-    listed = ", ".join(f"({policy.window_seconds}, {policy.max_attempts})" for policy in dict.fromkeys(policies))
-    each_policy = F.expr(f"inline(array({listed}))").alias(*setting)
     counted = (
         records.withColumn("publish_ts", period_start(period_of("publish_ts", grain), grain))
         .groupBy(*MATCH_KEY, "type", "processed", "publish_ts")
         .count()
-        .select("*", each_policy)
-        .withColumns(wait_columns(*map(F.col, setting)))
-        .repartition(*MATCH_KEY, *setting)
-        .groupBy(*setting, *COHORT)
-        .agg(F.sum("count").alias("records"))
+        .repartition(shuffle_partitions(records), *MATCH_KEY)
     )
-    even_without_records = records.sparkSession.range(1, numPartitions=1).select(each_policy)
+    settled = (_settle_under(counted, group) for group in _sharing_tasks(policies))
+    even_without_records = records.sparkSession.range(1, numPartitions=1).select(_each_of(policies))
     matched = F.col("matched")
     return (
-        stack(settle(counted, (*MATCH_KEY, *setting)), even_without_records)
-        .groupBy(*setting)
+        stack(*settled, even_without_records)
+        .groupBy(*_SETTING)
         .agg(
             sum_if(is_request(), F.col("records") * F.col("offers")).alias("pairs"),
             sum_if(matched & is_request(), "records").alias("matched_requests"),

@@ -159,6 +159,17 @@ def test_extreme_counters_do_not_overflow(spark):
     ]
 
 
+def test_a_sweep_counts_copies_and_null_keys_once_under_each_distinct_policy(spark):
+    rows = [delivery(REQUEST, 1, at(), city=None), delivery(OFFER, 1, at(0, 45), city=None)] * 2
+    rows += [delivery(REQUEST, 2, at(), processed=-(2**63)), delivery(OFFER, 3, at(1_000_000))]
+    rows += [delivery(OFFER, 4, at(), city=""), delivery(REQUEST, 5, at(), None)]
+    apart, together = (1, 1, 1, 2, 3), (5, 3, 3, 0, 1)
+    expected = {(20, 2): apart, (20, 3): together, (45, 1): apart, (90, 1): together}
+    policies = [RetryPolicy(*setting) for setting in expected] * 2
+    swept = service.policy_sweep(messages.parse(deliveries_frame(spark, rows), ()), policies)
+    assert_rows(swept, [(*setting, *counts) for setting, counts in expected.items()])
+
+
 def test_a_policy_needs_a_window_and_an_attempt():
     for settings in ({"window_seconds": 0}, {"max_attempts": 0}):
         with pytest.raises(ValueError):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aidmatch.operators import matching, outcomes, skew
 from aidmatch.plans.catalog import QUERIES
-from aidmatch.reports import searches
+from aidmatch.reports import searches, service
 from aidmatch.schemas import MATCH_KEY, OFFER, REQUEST
 from aidmatch.sources.folder import DataFolder
 from aidmatch.sources.scratch import materialize
@@ -117,6 +117,14 @@ def test_only_a_scan_with_few_splits_is_shuffled_for_parsing(spark):
     assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == min(cores, 4)
 
 
+def test_a_sweep_shuffles_its_counts_once_and_gives_the_finest_policies_their_own_tasks(spark):
+    swept = service.policy_sweep(one_key(spark, records=1_000, minutes=100))
+    assert len(swept.collect()) == 9
+    ran = plan_of(swept).partition("== Initial Plan ==")[0]
+    assert sorted(re.findall(r"(\w*Exchange) .*REPARTITION", ran)) == ["Exchange"] + ["ReusedExchange"] * 5
+    assert all(f"inline([[30,{attempts}]])" in ran for attempts in (1, 7, 15))
+
+
 def test_a_hot_key_has_a_short_timeline_and_its_records_stay_spread(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = materialize(one_key(spark, records=200_000, minutes=100), "hot")
