retry_policy_sweep: shuffle narrower counts

Symptom: retry_policy_sweep wrote 21 MB of shuffle and read 38 MB for 7 MB of messages.
Evidence: 14 MB each way is the spreading of a small input. The rest is the counts, shuffled twice and then read by six groups of policies, with the side as text and the time in microseconds.
Fix: The counts carry a flag and a window number, which become side and time again after the shuffle. Partitioning by key is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1313 -> 1420 s, shuffle 3.70 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 1074 -> 155 MB; at 6 GB of input CPU 6221 -> 5528 s, shuffle 20.92 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 4.24 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 1846 -> 504 MB; with hot keys, at 1 GB of input CPU 1325 -> 1297 s, shuffle 3.70 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 1074 -> 155 MB.

@@ -26,7 +26,7 @@ from aidmatch.operators.matching import (
 from aidmatch.operators.messages import has_whole_key, is_offer, is_request
 from aidmatch.operators.ordered import exact_percentiles
 from aidmatch.operators.skew import shuffle_partitions
-from aidmatch.schemas import MATCH_KEY
+from aidmatch.schemas import MATCH_KEY, OFFER, REQUEST
 
 SWEPT_POLICIES = tuple(RetryPolicy(*choice) for choice in product((30, 60, 300), (1, 7, 15)))
 _SETTING = ("window_seconds", "max_attempts")
@@ -208,13 +208,17 @@ def policy_sweep(records: DataFrame, policies: Sequence[RetryPolicy] = SWEPT_POL
     counts are shuffled by key once, and only then copied for each policy. Each group of policies reads that shuffle
     in tasks of its own, so that the copies of a hot key do not pile up in one. The number of partitions is stated,
     since adaptive execution would size the tasks by their rows before the copying.
+
+    Since that shuffle is read several times, it carries the side as a flag and the time as a window number.
     """
     grain = gcd(*(policy.window_seconds for policy in policies))
     counted = (
-        records.withColumn("publish_ts", period_start(period_of("publish_ts", grain), grain))
-        .groupBy(*MATCH_KEY, "type", "processed", "publish_ts")
+        records.withColumns({"_request": is_request(), "_window": period_of("publish_ts", grain)})
+        .groupBy("_window", "_request", "processed", *MATCH_KEY)
         .count()
         .repartition(shuffle_partitions(records), *MATCH_KEY)
+        .withColumn("type", F.when(F.col("_request"), REQUEST).when(~F.col("_request"), OFFER))
+        .withColumn("publish_ts", period_start(F.col("_window"), grain))
     )
     settled = (_settle_under(counted, group) for group in _sharing_tasks(policies))
     even_without_records = records.sparkSession.range(1, numPartitions=1).select(_each_of(policies))

@@ -170,6 +170,13 @@ def test_a_sweep_counts_copies_and_null_keys_once_under_each_distinct_policy(spa
     assert_rows(swept, [(*setting, *counts) for setting, counts in expected.items()])
 
 
+def test_a_sweep_keeps_null_empty_and_similar_keys_apart(spark):
+    keys = [("a,b", "c"), ("a", "b,c"), (None, "a"), ("a", None), ("", "a"), (None, None)]
+    rows = [delivery(side, 1, at(), city=city, necessity=necessity) for city, necessity in keys for side in SIDES] * 2
+    swept = service.policy_sweep(messages.parse(deliveries_frame(spark, rows), ()), [matching.STANDARD])
+    assert_rows(swept, [(60, 7, 24, 12, 12, 0, 0)])
+
+
 def test_a_policy_needs_a_window_and_an_attempt():
     for settings in ({"window_seconds": 0}, {"max_attempts": 0}):
         with pytest.raises(ValueError):

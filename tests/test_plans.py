@@ -125,6 +125,13 @@ def test_a_sweep_shuffles_its_counts_once_and_gives_the_finest_policies_their_ow
     assert all(f"inline([[30,{attempts}]])" in ran for attempts in (1, 7, 15))
 
 
+def test_a_sweep_shuffles_narrow_counts(spark):
+    swept = service.policy_sweep(materialize(one_key(spark, records=1_000, minutes=100), "records"))
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: .*REPARTITION", plan_of(swept, "formatted"))
+    columns = {name for listed in shuffled for name in re.findall(r"(\w+)#", listed)}
+    assert columns == {"city", "necessity", "disponibility", "_request", "_window", "processed", "count"}
+
+
 def test_a_hot_key_has_a_short_timeline_and_its_records_stay_spread(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     records = materialize(one_key(spark, records=200_000, minutes=100), "hot")
