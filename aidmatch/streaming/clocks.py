@@ -63,11 +63,16 @@ class SlowerTopicClock:
         latest |= {kind: max(second, latest[kind]) for kind, second in seen.items() if second is not None}
         slower, faster = sorted(SIDES, key=latest.get)
         reached, idle = latest[slower], self.settings.idle_seconds
-        if idle is not None and reached < latest[faster] - idle:
+
+        def open_at(second: int) -> int:
+            complete = max(second - self.settings.lateness_seconds, latest[HEARTBEAT])
+            return max(first_open(batch), complete // self.window_seconds if complete > _NEVER else _NEVER)
+
+        until = open_at(reached)
+        # Looking for a backlog may read the whole topic, so it is done only if a window depends on the answer.
+        if idle is not None and (if_quiet := open_at(latest[faster] - idle)) > until:
             has_backlog = self.holds_later(slower, reached) if self.holds_later else seen[slower] is not None
-            reached = reached if has_backlog else latest[faster] - idle
-        complete = max(reached - self.settings.lateness_seconds, latest[HEARTBEAT])
-        until = max(first_open(batch), complete // self.window_seconds if complete > _NEVER else _NEVER)
+            until = until if has_backlog else if_quiet
         batch.notes.update(latest=latest, first_open=until)
         return until
 

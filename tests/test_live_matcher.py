@@ -278,6 +278,15 @@ def test_a_running_job_picks_up_heartbeats(spark, tmp_path):
         query.stop()
 
 
+def test_no_topic_is_searched_for_a_backlog_once_a_heartbeat_is_past_both(spark, job):
+    without_city = [named(side, None, at(), city=None) for side in SIDES]
+    with patch.object(Topics, "holds_later", return_value=False) as searching:
+        job.run([*COUPLE_AND_LONER, *without_city, named(REQUEST, "later", at(30))] * 2, END_OF_TIME)
+    assert not searching.called
+    assert job.names() == ([("r", "o")] * 4, ["alone", "alone", "later", "later"])
+    assert read_matched(spark, job.outputs.refused).count() == 4
+
+
 def test_single_attempts_resume(spark, tmp_path, awkward_dir):
     topics, settings = Topics.under(f"{tmp_path}/topics"), StreamSettings(f"{tmp_path}/checkpoint")
     for number, part in enumerate(in_parts(read_deliveries(awkward_dir), 3, "publish_ts"), start=1):
