@@ -49,9 +49,9 @@ class SlowerTopicClock:
     window_seconds: int = MINUTE
     holds_later: HoldsLater | None = None
 
-    def mark_late(self, batch: MicroBatch) -> tuple[DataFrame, dict[str, DataFrame]]:
-        """The batch's rows with ``too_late``, and any tables that the clock writes."""
-        return batch.rows.withColumn("too_late", period_of("publish_ts", self.window_seconds) < first_open(batch)), {}
+    def mark_late(self, batch: MicroBatch, rows: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The batch's ``rows``, however partitioned, with ``too_late``, and any tables that the clock writes."""
+        return rows.withColumn("too_late", period_of("publish_ts", self.window_seconds) < first_open(batch)), {}
 
     def readings(self) -> list[Column]:
         """The aggregates of a batch's ``type`` and ``publish_ts`` that the clock goes by."""
@@ -113,10 +113,10 @@ class ArrivalClock:
     def _last_closed(self) -> Column:
         return F.floor((F.unix_seconds("publish_ts") - self.settings.lateness_seconds) / self.window_seconds) - 1
 
-    def mark_late(self, batch: MicroBatch) -> tuple[DataFrame, dict[str, DataFrame]]:
-        """The batch's rows with ``too_late``, and any tables that the clock writes."""
-        rows = batch.rows.withColumn("window", period_of("publish_ts", self.window_seconds))
-        by_window = rows.groupBy("window", self._last_closed().alias("closes"))
+    def mark_late(self, batch: MicroBatch, rows: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The batch's ``rows``, however partitioned, with ``too_late``, and any tables that the clock writes."""
+        window = period_of("publish_ts", self.window_seconds)
+        by_window = batch.rows.groupBy(window.alias("window"), self._last_closed().alias("closes"))
         summed = batch.keep(by_window.agg(F.min("received_ts").alias("closed_ts"), F.count("*").alias("rows")), "times")
         still_open = F.isnotnull("closed_ts") & (F.col("closes") >= first_open(batch))
         known = closings = summed.where(still_open).select(F.col("closes").alias("window"), "closed_ts")
@@ -124,7 +124,7 @@ class ArrivalClock:
             carried = F.lit(closing["window"]), F.timestamp_micros(F.lit(closing["by"]))
             known = closings.union(rows.sparkSession.range(1, numPartitions=1).select(*carried))
         windows = summed.groupBy("window").agg(F.sum("rows").alias("rows"))
-        timed = with_closing_time(rows, windows, known)
+        timed = with_closing_time(rows.withColumn("window", window), windows, known)
         too_late = (F.col("window") < first_open(batch)) | (F.col("received_ts") > F.col("closed_ts"))
         return timed.select(*batch.rows.columns, too_late.alias("too_late")), {"closings": closings}
 

@@ -112,7 +112,7 @@ class _Matcher:
             .when(F.isnotnull("reason"), "quarantine")
             .when(F.col("too_late"), "late")
         )
-        decoded = messages.decode(spread(rows, "message_id"), self.details)
+        decoded = messages.decode(rows, self.details)
         # Only what is set aside needs its original bytes.
         return decoded.withColumn("aside", aside).withColumn("value", F.when(F.isnotnull("aside"), F.col("value")))
 
@@ -123,7 +123,8 @@ class _Matcher:
         return [*kinds, F.least(F.min(arrival), known).alias("earliest")]
 
     def _step(self, batch: MicroBatch) -> dict[str, DataFrame]:
-        rows, of_clock = self.clock.mark_late(batch)
+        # Spread first: counting the splits of rows that the clock has joined would run that join's stages once more.
+        rows, of_clock = self.clock.mark_late(batch, spread(batch.rows, "message_id"))
         # Both are gathered as the rows are written. They hold only extremes, which a repeated task cannot change.
         times, contents = Observation(), Observation()
         decoded = self._sort_in(rows).observe(times, *self.clock.readings()).observe(contents, *self._contents(batch))

@@ -17,7 +17,7 @@ from aidmatch.sources.files import Files
 from aidmatch.sources.tables import read_matched, read_unmatched
 from aidmatch.sources.topics import Topics
 from aidmatch.sources.versions import Versions
-from aidmatch.streaming import clocks
+from aidmatch.streaming import clocks, matcher
 from aidmatch.streaming.clocks import keep_time
 from aidmatch.streaming.matcher import (
     MatcherOutputs,
@@ -287,6 +287,18 @@ def test_no_topic_is_searched_for_a_backlog_once_a_heartbeat_is_past_both(spark,
     assert read_matched(spark, job.outputs.refused).count() == 4
 
 
+def test_closing_times_are_not_computed_just_to_count_the_splits_of_a_batch(spark, job):
+    without_city = [named(side, None, at(), city=None) for side in SIDES]
+    late = named(OFFER, "late", at()) | {"received_ts": at(3)}
+    arriving = [*COUPLE_AND_LONER, *without_city, delivery(REQUEST, 2, at(2), None), late] * 2
+    with patch.object(matcher, "spread", wraps=matcher.spread) as spreading:
+        job.run(arriving, END_OF_TIME, by_arrival=True)
+    assert "Join" not in spreading.call_args.args[0]._jdf.queryExecution().analyzed().toString()
+    assert job.names() == ([("r", "o")] * 4, ["alone"] * 2)
+    assert read_matched(spark, job.outputs.refused).count() == 4
+    assert_rows(spark.read.parquet(job.outputs.late).select("type", "message_id"), [(OFFER, 1)] * 2)
+
+
 def test_single_attempts_resume(spark, tmp_path, awkward_dir):
     topics, settings = Topics.under(f"{tmp_path}/topics"), StreamSettings(f"{tmp_path}/checkpoint")
     for number, part in enumerate(in_parts(read_deliveries(awkward_dir), 3, "publish_ts"), start=1):
